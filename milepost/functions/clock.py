@@ -35,8 +35,8 @@ def _needs_no_cleaning(text: ColumnOrName) -> Column:
     Text of this shape is its own clean form whether or not its fields are digits.
     """
     text = as_column(text)
-    colons = (F.substring(text, 3, 1) == ":") & (F.substring(text, 6, 1) == ":")
-    return (F.length(text) == 8) & (text >= "0") & (text < "24") & colons & ~text.endswith(" ")
+    colons = (F.locate(":", text) == 3) & (F.locate(":", text, 4) == 6)
+    return (F.octet_length(text) == 8) & (text >= "0") & (text < "24") & colons & ~text.endswith(" ")
 
 
 def clock_time(text: ColumnOrName) -> Column:

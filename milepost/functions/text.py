@@ -44,16 +44,24 @@ def stated(text: ColumnOrName) -> Column:
     return F.when(~F.lower(core).isin("", "nan"), core)
 
 
+def is_number(text: ColumnOrName) -> Column:
+    """Whether the text is a plain decimal number, with a dot or a comma and maybe padded with spaces."""
+    return as_column(text).rlike(_NUMBER)
+
+
 def number(text: ColumnOrName) -> Column:
-    """Read a plain decimal number, with a dot or a comma. Anything else is null, and -0 is 0."""
-    value = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(as_column(text).rlike(_NUMBER), value + 0.0)
+    """Read a number. Anything else is null, and -0 is 0."""
+    return F.when(is_number(text), F.replace(text, F.lit(","), F.lit(".")).try_cast("double") + 0.0)
+
+
+def whole_part(numeral: ColumnOrName) -> Column:
+    """Cut text that is known to be a number toward zero; null if it does not fit 32 bits."""
+    return F.substring_index(F.substring_index(numeral, ".", 1), ",", 1).try_cast("int")
 
 
 def integer(text: ColumnOrName) -> Column:
-    """Read a number and cut it toward zero; null if it does not fit 32 bits."""
-    whole_part = F.substring_index(F.substring_index(text, ".", 1), ",", 1)
-    return F.when(as_column(text).rlike(_NUMBER), whole_part.try_cast("int"))
+    """Read a number and cut it toward zero. Anything else is null, and so is a number beyond 32 bits."""
+    return F.when(is_number(text), whole_part(text))
 
 
 def title_case(text: ColumnOrName) -> Column:

@@ -30,10 +30,6 @@ def keep_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Co
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def least_by(leading: Column, fields: Sequence[str]) -> Column:
-    """Aggregate to the least struct of a non-null ``leading`` value and then ``fields``, nulls last.
-
-    The aggregate form of ``keep_first``: several fit into one pass, and it also runs on streams.
-    """
-    keyed = [part for name in fields for part in (F.isnull(name).alias(f"lacks_{name}"), name)]
-    return F.min(F.struct(leading.alias("leading"), *keyed))
+def sortable(fields: Sequence[str]) -> Column:
+    """A struct of the fields that compares from left to right with nulls last, for use with ``min``."""
+    return F.struct(*(part for name in fields for part in (F.isnull(name).alias(f"lacks_{name}"), name)))

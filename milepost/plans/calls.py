@@ -1,29 +1,26 @@
 """Stop times: the calls of trips at stops, by far the largest table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import clock_time, day_offset, service_seconds
-from milepost.functions.text import blank_to_null, integer
-from milepost.operators.selection import least_by
+from milepost.functions.text import blank_to_null, is_number, whole_part
+from milepost.operators.selection import sortable
 
 TRIP = ["feed_id", "trip_id"]
 
-# What decides between calls with the same sequence number, at either end of a trip.
-_TIE_BREAK = ("stop_id", "arrival_time", "departure_time", "arrival_day", "departure_day")
-
 
 def sequenced_calls(stop_times: DataFrame, *more: Column) -> DataFrame:
     """The calls that have a trip and a readable sequence number, with their stop and ``more`` columns."""
-    calls = stop_times.select(
-        *TRIP, integer("stop_sequence").alias("stop_sequence"), blank_to_null("stop_id").alias("stop_id"), *more
+    calls = stop_times.where(is_number("stop_sequence")).select(
+        *TRIP, whole_part("stop_sequence").alias("stop_sequence"), blank_to_null("stop_id").alias("stop_id"), *more
     )
     return calls.where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
 
 
-def _per_time(parse, suffix: str) -> list[Column]:
+def _per_time(parse: Callable[[str], Column], suffix: str) -> list[Column]:
     return [parse(f"{event}_time").alias(f"{event}_{suffix}") for event in ("arrival", "departure")]
 
 
@@ -32,30 +29,38 @@ def clean_stop_times(stop_times: DataFrame) -> DataFrame:
     return sequenced_calls(stop_times, *_per_time(clock_time, "time"), *_per_time(service_seconds, "seconds"))
 
 
-def _first_and_last(fields: Sequence[str]) -> list[Column]:
-    sequence = F.col("stop_sequence").cast("bigint")
-    return [least_by(sequence, fields).alias("departure"), least_by(-sequence, fields).alias("arrival")]
+def _packed_calls(stop_times: DataFrame, with_times: bool) -> DataFrame:
+    """Calls with their stop and times in the struct ``call``, whose order decides between equal sequence numbers."""
+    times = [*_per_time(clock_time, "time"), *_per_time(day_offset, "day")] if with_times else []
+    calls = sequenced_calls(stop_times, *times)
+    return calls.select(*TRIP, F.col("stop_sequence").cast("bigint"), sortable(calls.columns[3:]).alias("call"))
+
+
+def _first_and_last() -> list[Column]:
+    return [
+        F.expr("min(struct(stop_sequence AS rank, call)) AS departure"),
+        F.expr("min(struct(-stop_sequence AS rank, call)) AS arrival"),
+    ]
 
 
 def _end_columns(end: str) -> list[Column]:
     """Stop, time and seconds of one end. A call's time is its arrival, or else its departure."""
-    time = F.coalesce(f"{end}.arrival_time", f"{end}.departure_time")
-    days = F.expr(f"IF({end}.arrival_time IS NULL, {end}.departure_day, {end}.arrival_day)")
+    call = f"{end}.call"
+    time = F.coalesce(f"{call}.arrival_time", f"{call}.departure_time")
+    days = F.expr(f"IF({call}.arrival_time IS NULL, {call}.departure_day, {call}.arrival_day)")
     return [
-        F.col(f"{end}.stop_id").alias(f"{end}_stop_id"),
+        F.col(f"{call}.stop_id").alias(f"{end}_stop_id"),
         time.alias(f"{end}_time"),
         service_seconds(time, days).alias(f"{end}_seconds"),
     ]
 
 
-def _timed_calls(stop_times: DataFrame) -> DataFrame:
-    return sequenced_calls(stop_times, *_per_time(clock_time, "time"), *_per_time(day_offset, "day"))
-
-
 def end_stops(stop_times: DataFrame) -> DataFrame:
     """The first and last stop of every trip, without reading any time."""
-    ends = sequenced_calls(stop_times).groupBy(*TRIP).agg(*_first_and_last(_TIE_BREAK[:1]))
-    return ends.selectExpr(*TRIP, "departure.stop_id AS departure_stop_id", "arrival.stop_id AS arrival_stop_id")
+    ends = _packed_calls(stop_times, with_times=False).groupBy(*TRIP).agg(*_first_and_last())
+    return ends.selectExpr(
+        *TRIP, "departure.call.stop_id AS departure_stop_id", "arrival.call.stop_id AS arrival_stop_id"
+    )
 
 
 def trip_endpoints(stop_times: DataFrame) -> DataFrame:
@@ -64,13 +69,13 @@ def trip_endpoints(stop_times: DataFrame) -> DataFrame:
     Both ends come from one aggregation, so a task sends one row per trip however many calls it has read.
     Row order and repeats don't matter, and ``stop_times`` may be a stream.
     """
-    ends = _timed_calls(stop_times).groupBy(*TRIP).agg(*_first_and_last(_TIE_BREAK))
+    ends = _packed_calls(stop_times, with_times=True).groupBy(*TRIP).agg(*_first_and_last())
     return ends.select(
         *TRIP,
         *_end_columns("departure"),
         *_end_columns("arrival"),
-        F.col("departure.leading").cast("int").alias("first_sequence"),
-        (-F.col("arrival.leading")).cast("int").alias("last_sequence"),
+        F.expr("int(departure.rank) AS first_sequence"),
+        F.expr("int(-arrival.rank) AS last_sequence"),
     )
 
 
@@ -81,11 +86,13 @@ def counted_endpoints(stop_times: DataFrame) -> DataFrame:
     trip still leaves its task as a single row.
     """
     blocks = (
-        _timed_calls(stop_times)
+        _packed_calls(stop_times, with_times=True)
         .groupBy(*TRIP, F.shiftright("stop_sequence", 6))
-        .agg(*_first_and_last(_TIE_BREAK), F.expr("bit_or(shiftleft(1L, stop_sequence & 63))").alias("seen"))
+        .agg(*_first_and_last(), F.expr("bit_or(shiftleft(1L, int(stop_sequence & 63))) AS seen"))
     )
     ends = blocks.groupBy(*TRIP).agg(
-        F.min("departure").alias("departure"), F.min("arrival").alias("arrival"), F.sum(F.bit_count("seen")).alias("calls")
+        F.min("departure").alias("departure"),
+        F.min("arrival").alias("arrival"),
+        F.sum(F.bit_count("seen")).alias("calls"),
     )
     return ends.select(*TRIP, *_end_columns("departure"), *_end_columns("arrival"), "calls")

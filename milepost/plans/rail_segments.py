@@ -41,10 +41,9 @@ def extract_segments(timetable: Timetable, countries: DataFrame | None = None) -
         "feed_id", "stop_id", title_case("stop_name").alias("station"), "lat", "lon", F.upper("own_country").alias("side")
     )
     routes = kept_rows(timetable.routes, "route_id", through="route_type").withColumn("route_type", integer("route_type"))
-    trips = kept_rows(timetable.trips, "trip_id", through="service_id").join(trip_endpoints(timetable.stop_times), TRIP)
-    trips = lookup(trips, routes, _ROUTE)
+    trips = lookup(kept_rows(timetable.trips, "trip_id", through="service_id"), routes, _ROUTE)
     trips = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE)
-    trips = lookup_ends(trips, stops, ["stop_id"], ["feed_id"])
+    trips = lookup_ends(trips.join(trip_endpoints(timetable.stop_times), TRIP), stops, ["stop_id"], ["feed_id"])
     trips = trips.join(feeds_with_rows(timetable.feeds, stops).select("feed_id", "country", "operator"), "feed_id")
     trips = with_listed_country(trips, "country", countries)
     return trips.withColumn("is_cross_border", crosses_border(*end_columns("side"))).select(*SEGMENT_COLUMNS)
