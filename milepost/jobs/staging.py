@@ -103,8 +103,15 @@ class ArchiveStaging:
         fresh = current.where("known IS NULL").select(*newest.columns)
         if not fresh.isEmpty():
             to_unpack = archives.join(fresh, "file_id", "left_semi")
-            segments = extract_segments(as_timetable(to_unpack))
-            self._unpacked.append({"segments": segments, "unreadable": unreadable_archives(to_unpack), "versions": fresh})
+            timetable = as_timetable(to_unpack)
+            self._unpacked.append(
+                {
+                    "segments": extract_segments(timetable),
+                    "routes": timetable.routes.select("feed_id", "route_id"),
+                    "unreadable": unreadable_archives(to_unpack).selectExpr("file_id AS feed_id"),
+                    "versions": fresh,
+                }
+            )
         self._latest_run.replace({"archives": current.select(*newest.columns, F.lit(country).cast("string").alias("country"))})
 
     def stage_folder(self, folder: str, country: str | None = None) -> None:
@@ -116,12 +123,18 @@ class ArchiveStaging:
         versions = self._unpacked.read_loads("versions", self._FILES).withColumnRenamed("file_id", "feed_id")
         return self._latest_run.read("archives", f"{self._FILES}, country string").join(versions, _VERSION)
 
+    def _read(self, table: str, schema: str) -> DataFrame:
+        staged = self._unpacked.read_loads(table, schema).drop("country")
+        return lookup(staged, self._current(), ["feed_id", LOAD_NO], "inner")
+
     def segments(self) -> DataFrame:
-        """The segments of the latest run, with ``file_id`` in place of a feed's id."""
-        staged = self._unpacked.read_loads("segments", SEGMENTS_SCHEMA).drop("country")
-        return lookup(staged, self._current(), ["feed_id", LOAD_NO], "inner").select("file_id", *SEGMENT_COLUMNS[1:])
+        """The segments of the latest run; ``feed_id`` is the id of their file."""
+        return self._read("segments", SEGMENTS_SCHEMA).selectExpr("file_id AS feed_id", *SEGMENT_COLUMNS[1:])
+
+    def routes(self) -> DataFrame:
+        """The route ids that the archives of the latest run list."""
+        return self._read("routes", "feed_id bigint, route_id string").selectExpr("file_id AS feed_id", "route_id")
 
     def unreadable(self) -> DataFrame:
         """The archives of the latest run that were skipped as unreadable."""
-        skipped = self._unpacked.read_loads("unreadable", "file_id bigint").withColumnRenamed("file_id", "feed_id")
-        return self._current().join(skipped, ["feed_id", LOAD_NO], "left_semi").select("file_id", "path")
+        return self._read("unreadable", "feed_id bigint").select("file_id", "path")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.countries import country_code
@@ -20,11 +20,19 @@ from milepost.sources.gtfs import Timetable
 DROP_OUTCOMES = ("missing_critical", "invalid_coords", "distance_invalid", "distance_lt_min", "passed")
 
 
+def feed_sources(feeds: DataFrame) -> DataFrame:
+    """Every feed as a ``source`` of trips, with its ``url`` and ``country``."""
+    return feeds.select(F.col("feed_id").cast("string").alias("source"), "url", country_code("country").alias("country"))
+
+
+def flight_source(spark: SparkSession) -> DataFrame:
+    """The flight table as a ``source`` of trips, which has neither URL nor country."""
+    return spark.sql(f"VALUES ('{FLIGHTS_SOURCE}', string(NULL), string(NULL)) AS flights (source, url, country)")
+
+
 def trip_sources(feeds: DataFrame) -> DataFrame:
-    """``source``, ``url`` and ``country`` of every feed, and one more row for the flight table."""
-    flights = feeds.sparkSession.range(0, 1, 1, 1).select(F.lit(FLIGHTS_SOURCE).alias("source"))
-    listed = feeds.select(F.col("feed_id").cast("string").alias("source"), "url", country_code("country").alias("country"))
-    return listed.unionByName(flights, allowMissingColumns=True)
+    """The feeds and the flight table as sources."""
+    return feed_sources(feeds).union(flight_source(feeds.sparkSession))
 
 
 def source_yields(sources: DataFrame, extracted: DataFrame, kept: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from milepost.plans import rail_links as links
 from milepost.plans import rail_search as search
 from milepost.plans import rail_segments as segments
 from milepost.plans.countries import clean_countries
+from milepost.queries.inputs import night_operators
 from milepost.queries.pages import answer
-from milepost.settings import EXTENDED_RAIL
+from milepost.settings import EXTENDED_RAIL, RailSettings
 from milepost.sinks.database import embedded_database
 from milepost.sources.tables import Tables
 
@@ -25,17 +26,13 @@ TRIP_REQUESTS = {
 STATION_REQUESTS = {"de": {"country": "DE"}, "central": {"name": "central"}}
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> job.RailInputs:
-    return job.RailInputs.of(Tables(spark, data_dir))
-
-
 def _countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_countries(Tables(spark, data_dir).country_list)
 
 
 def _mart(spark: SparkSession, data_dir: str) -> rail_mart.RailMart:
-    inputs = _inputs(spark, data_dir)
-    return inputs.mart(inputs.links(inputs.segments()))
+    lists = job.RailLists.of(Tables(spark, data_dir))
+    return rail_mart.build_mart(rail_links(spark, data_dir), lists.country_list, lists.night_operators)
 
 
 def rail_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +45,18 @@ def rail_segments_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.valid_segments(rail_segments(spark, data_dir))
 
 
+def rail_segments_by_route_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments that pass the route type filter of ``EXTENDED_RAIL``."""
+    routes = Tables(spark, data_dir).gtfs("routes")
+    return segments.keep_route_types(rail_segments(spark, data_dir), routes, EXTENDED_RAIL)
+
+
+def rail_segments_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid segments if times may be missing and a located copy stands in for an unlocated one."""
+    settings = RailSettings(require_times=False, drop_unlocated_first=True)
+    return segments.valid_segments(rail_segments(spark, data_dir), settings)
+
+
 def degenerate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that end where they start."""
     return segments.circular_segments(rail_segments_valid(spark, data_dir))
@@ -86,8 +95,8 @@ def rail_dim_country_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rail_dim_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator dimension."""
-    inputs = _inputs(spark, data_dir)
-    return rail_mart.dim_operator(inputs.links(inputs.segments()), inputs.night_operators, clean_countries(inputs.country_list))
+    listed = night_operators(spark, data_dir)
+    return rail_mart.dim_operator(rail_links(spark, data_dir), listed, _countries(spark, data_dir))
 
 
 def rail_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,22 +121,23 @@ def rail_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rail_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job; returns the written facts."""
-    run = job.RailRun(scratch_folder(spark, "rail-mart"))
-    job.load_mart(_inputs(spark, data_dir), run)
+    tables, run = Tables(spark, data_dir), job.RailRun(scratch_folder(spark, "rail-mart"))
+    job.load_mart(tables.timetable, job.RailLists.of(tables), run)
     return job.read_mart(spark, run.mart_folder).fact_trip_segment
 
 
 def rail_mart_load_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job with the settings ``EXTENDED_RAIL``; returns the written facts."""
-    run = job.RailRun(scratch_folder(spark, "rail-mart"), report_drops=True)
-    job.load_mart(_inputs(spark, data_dir), run, EXTENDED_RAIL)
+    tables, run = Tables(spark, data_dir), job.RailRun(scratch_folder(spark, "rail-mart"), report_drops=True)
+    job.load_mart(tables.timetable, job.RailLists.of(tables), run, EXTENDED_RAIL)
     return job.read_mart(spark, run.mart_folder).fact_trip_segment
 
 
 def rail_mart_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job in an embedded database; returns the facts it then holds, with their times and date."""
+    tables = Tables(spark, data_dir)
     with embedded_database(spark) as database:
-        job.load_database(_inputs(spark, data_dir), database)
+        job.load_database(tables.timetable, job.RailLists.of(tables), database)
         mart = job.read_database(database)
     timed = lookup_ends(mart.fact_trip_segment, mart.dim_time.selectExpr("time_key", "time_value AS time"), ["time_key"])
     dated = lookup(timed, mart.dim_date, ["date_key"])
@@ -145,7 +155,7 @@ def rail_stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the segments of all downloaded archives; returns them as staged."""
     staging = ArchiveStaging(spark, scratch_folder(spark, "archive-staging"))
     staging.stage(Tables(spark, data_dir).files("input"), ARCHIVE_COUNTRY)
-    return staging.segments()
+    return staging.segments().withColumnRenamed("feed_id", "file_id")
 
 
 def rail_mart_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +179,11 @@ def rail_station_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer(search.search_stations, rail_dim_station(spark, data_dir), STATION_REQUESTS)
 
 
+def rail_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All operators in the order of their names."""
+    return search.list_operators(rail_dim_operator(spark, data_dir))
+
+
 def rail_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that have at least one trip."""
     return search.list_countries(_countries(spark, data_dir), rail_links(spark, data_dir))

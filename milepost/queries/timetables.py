@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.countries import plausible_country
-from milepost.plans import calendars, calls, countries, profiles, quality, stations, stops
+from milepost.plans import calendars, calls, countries, matching, profiles, quality, stations, stops
 from milepost.sources.tables import Tables
 
 
@@ -35,6 +35,11 @@ def station_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.point_clusters(Tables(spark, data_dir).gtfs("stops"))
 
 
+def station_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop with the station it is, matched across feeds despite other spellings and broken coordinates."""
+    return matching.match_stations(stops_resolved(spark, data_dir))
+
+
 def stop_times_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """All calls with parsed sequence numbers and times in one format."""
     return calls.clean_stop_times(Tables(spark, data_dir).gtfs("stop_times"))

@@ -8,6 +8,7 @@ from milepost.plans import flights, quality, transport_mart
 from milepost.plans import transport_search as search
 from milepost.plans import transport_trips as trips
 from milepost.queries.pages import answer
+from milepost.settings import TransportSettings
 from milepost.sinks.database import embedded_database
 from milepost.sources.tables import Tables
 
@@ -36,6 +37,12 @@ def timetable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.timetable_trips(Tables(spark, data_dir).timetable).drop("service_id")
 
 
+def timetable_trips_timed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same trips with their departure and arrival times."""
+    settings = TransportSettings(include_times=True)
+    return trips.timetable_trips(Tables(spark, data_dir).timetable, settings).drop("service_id")
+
+
 def airports_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable airport per four-character code."""
     return flights.clean_airports(Tables(spark, data_dir).airports)
@@ -53,6 +60,12 @@ def transport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.long_trips(trips.extract_trips(tables.timetable, tables.flights, tables.airports))
 
 
+def transport_trips_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose ends are really 100 km apart, whatever they declare, without implausible stop countries."""
+    tables, settings = Tables(spark, data_dir), TransportSettings(min_on_great_circle=True, country_box_margin=0.5)
+    return trips.long_trips(trips.extract_trips(tables.timetable, tables.flights, tables.airports, settings), settings)
+
+
 def feed_yield_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips each source gives, before and after the filters."""
     tables = Tables(spark, data_dir)
@@ -76,8 +89,8 @@ def _mart(spark: SparkSession, data_dir: str) -> transport_mart.TransportMart:
 
 def transport_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the tables; returns the written trajets."""
-    tables, run = Tables(spark, data_dir), job.TransportRun(scratch_folder(spark, "transport-mart"))
-    job.load_from_tables(tables.timetable, tables.flights, tables.airports, run)
+    run = job.TransportRun(scratch_folder(spark, "transport-mart"))
+    job.load_from_tables(Tables(spark, data_dir), run)
     return job.read_mart(spark, run.mart_folder).trajet
 
 

@@ -51,6 +51,7 @@ class TransportSettings:
     train_route_types: str = option(TRAIN_ROUTE_TYPES, "route types that are trains, as range text")
     air_route_types: str = option(AIR_ROUTE_TYPES, "route types that are flights, as range text")
     include_times: bool = option(False, "add departure and arrival times to timetable trips")
+    read_workbooks: bool = option(False, "read XLSX workbooks among the input files as night-train feeds")
     fill_missing_country: bool = option(True, "give stops without a country the country of their feed")
     default_feed_country: str | None = option(None, "country of feeds that state none")
     country_box_margin: float | None = option(None, "clear the country of stops this many degrees outside it")

@@ -91,6 +91,12 @@ class TableStore:
         """The current rows of a table."""
         return self.read_loads(table, schema).drop(LOAD_NO)
 
+    def read_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables as of the same moment, even if a load finishes meanwhile."""
+        loads = self.loads()
+        opened = concurrently(self.spark, *(partial(self.read_loads, table, None, loads) for table in tables))
+        return {table: rows.drop(LOAD_NO) for table, rows in zip(tables, opened)}
+
 
 class KeyedTable:
     """A stored table with upserts: each writes only its own rows, and the latest row of a key counts.

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.urls import file_stem
 from milepost.operators.lineage import concurrently, scratch_folder, scratch_table
 from milepost.sources.columns import same_names
-from milepost.sources.files import described, pick_fields, record_chunks
+from milepost.sources.files import described, pick_fields, record_chunks, stated_country
 from milepost.sources.gtfs import GTFS_COLUMNS, Timetable, member_name
 from milepost.sources.unpack_tasks import ZIP
 
@@ -43,7 +43,9 @@ def read_member(files: DataFrame, table: str) -> DataFrame:
     return pick_fields(record_chunks(files, F.lit(ZIP), [member_name(table)]), same_names(GTFS_COLUMNS[table]))
 
 
-def unpack_tables(files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS)) -> dict[str, DataFrame]:
+def unpack_tables(
+    files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS), packing: Column | None = None
+) -> dict[str, DataFrame]:
     """All timetable tables of all intact archives; those not among ``tables`` are empty.
 
     Archives are unpacked once, into the shared folder. Unlike an archive, what is written there can be split,
@@ -51,7 +53,7 @@ def unpack_tables(files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS))
     """
     spark = files.sparkSession
     path = f"{scratch_folder(spark, 'unpacked')}/records"
-    chunks = record_chunks(files, F.lit(ZIP), [member_name(table) for table in tables])
+    chunks = record_chunks(files, F.lit(ZIP) if packing is None else packing, [member_name(table) for table in tables])
     qualified = F.transform("header", lambda name: F.concat_ws("/", "member", name))
     records = pick_fields(chunks.withColumn("header", qualified), _SHARED_LAYOUT, keep=("file_id", "member"))
     records.write.partitionBy("member").parquet(path)
@@ -64,15 +66,22 @@ def unpack_tables(files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS))
     }
 
 
-def as_timetable(files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS)) -> Timetable:
-    """Treat each archive as a feed without a country, with the file's id as ``feed_id`` and its name as operator."""
+def as_timetable(
+    files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS), packing: Column | None = None
+) -> Timetable:
+    """Treat each archive as a feed, with the file's id as ``feed_id`` and its name as operator.
+
+    ``packing`` tells workbooks from ZIP archives; without it all files are taken for the latter.
+    """
     feeds = files.select(
         F.col("file_id").alias("feed_id"),
         F.col("path").alias("url"),
         file_stem("path").alias("operator"),
-        F.lit(None).cast("string").alias("country"),
-        F.lit(ZIP).alias("file_type"),
+        stated_country(files),
+        (F.lit(ZIP) if packing is None else packing).alias("file_type"),
         F.col("modified_at").alias("fetched_at"),
     )
-    feeds, unpacked = concurrently(files.sparkSession, lambda: scratch_table(feeds), lambda: unpack_tables(files, tables))
-    return Timetable(feeds, **{table: rows.withColumnRenamed("file_id", "feed_id") for table, rows in unpacked.items()})
+    feeds, unpacked = concurrently(
+        files.sparkSession, lambda: scratch_table(feeds), lambda: unpack_tables(files, tables, packing)
+    )
+    return Timetable(feeds, **{name: rows.withColumnRenamed("file_id", "feed_id") for name, rows in unpacked.items()})

@@ -1,4 +1,7 @@
-"""Delivered files as rows: ``file_id``, ``path``, ``modified_at``, ``content`` and ``size_bytes``."""
+"""Delivered files as rows: ``file_id``, ``path``, ``modified_at``, ``content`` and ``size_bytes``.
+
+A further column ``country`` may say where the trips of a file run.
+"""
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
@@ -29,6 +32,11 @@ def files_under(spark: SparkSession, *paths: str, pattern: str = "*") -> DataFra
     )
 
 
+def stated_country(files: DataFrame) -> Column:
+    """The country given with each file; null if the files have none."""
+    return F.col("country") if "country" in files.columns else F.lit(None).cast("string").alias("country")
+
+
 def newest_ids(files: DataFrame) -> DataFrame:
     """The ``file_id`` of the newest delivery of each path: latest modification, then highest id."""
     newest = F.max_by("file_id", F.struct("modified_at", "file_id"))
@@ -54,7 +62,7 @@ def text_lines(files: DataFrame) -> DataFrame:
 def described(files: DataFrame, packing: Column, members: Collection[str] = ()) -> DataFrame:
     """Replace ``content`` by ``members``: size, header and record count of each, or null for an unreadable file.
 
-    ``packing`` says how to open each file, as ``zip`` or ``csv``; files where it is null stay closed.
+    ``packing`` says how to open each file, as ``zip``, ``xlsx`` or ``csv``; files where it is null stay closed.
     """
     opened = files.withColumn("packing", packing).withColumn("content", F.when(packing.isNotNull(), F.col("content")))
     kept = [f"{name} {kind}" for name, kind in opened.dtypes if name != "content"]
@@ -77,16 +85,13 @@ def header_positions(header: Column, layout: Layout) -> dict[str, Column]:
     return {column: find(names) for column, names in layout.items()}
 
 
-def pick_fields(
-    chunks: DataFrame, layout: Layout, absent: Mapping[str, str] | None = None, keep: Sequence[str] = ("file_id",)
+def select_fields(
+    records: DataFrame, layout: Layout, keep: Sequence[str], absent: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Turn chunks into one row per record, with the columns to ``keep`` and those of ``layout`` as text.
+    """Replace the ``header_positions`` in each row by the fields that its array ``record`` has there.
 
-    Headers are searched once per chunk. Empty and missing fields are null, and so is a column that the file
-    lacks, unless ``absent`` has a value for it.
+    Empty and missing fields are null, and so is a column that the file lacks, unless ``absent`` has a value for it.
     """
-    located = chunks.withColumns(header_positions(F.col("header"), layout))
-    records = located.select(*keep, *layout, F.explode("records").alias("record"))
 
     def field(column: str) -> Column:
         value = F.try_element_at("record", column)
@@ -96,6 +101,14 @@ def pick_fields(
     return records.select(*keep, *(field(column).alias(column) for column in layout))
 
 
+def pick_fields(
+    chunks: DataFrame, layout: Layout, absent: Mapping[str, str] | None = None, keep: Sequence[str] = ("file_id",)
+) -> DataFrame:
+    """Turn chunks into one row per record, with the columns of ``layout``. Headers are searched once per chunk."""
+    located = chunks.withColumns(header_positions(F.col("header"), layout))
+    return select_fields(located.select(*keep, *layout, F.explode("records").alias("record")), layout, keep, absent)
+
+
 def csv_rows(files: DataFrame, layout: Layout) -> DataFrame:
     """The records of CSV files, whatever the order of their columns. Headers must match exactly."""
     return pick_fields(record_chunks(files, F.lit(unpack_tasks.CSV)), layout)

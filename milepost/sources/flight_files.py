@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.services import UNNAMED_PLANE
 from milepost.functions.text import blank_to_null, ends_with, number
-from milepost.operators.joins import end_columns
+from milepost.operators.joins import end_columns, lookup
 from milepost.sources.files import pick_fields, record_chunks
 from milepost.sources.unpack_tasks import CSV
 
@@ -42,13 +42,14 @@ def has_coordinates(header: Column) -> Column:
 def read_flight_files(files: DataFrame, default_country: str | None = None) -> DataFrame:
     """One row per record of each ``.csv`` file that has coordinates; other files give nothing.
 
-    ``default_country`` stands in for blank countries. ``triage`` reports the files that are skipped.
+    Blank countries take the file's country, or else ``default_country``. ``triage`` reports the skipped files.
     """
     chunks = record_chunks(files.where(ends_with("path", ".csv")), F.lit(CSV))
     usable = chunks.where(has_coordinates(F.col("header"))).withColumn("header", _lowered(F.col("header")))
-    flights = pick_fields(usable, FLIGHT_HEADERS, _WHEN_ABSENT).withColumns({name: number(name) for name in _COORDINATES})
-    if default_country is None:
-        return flights
-    return flights.withColumns(
-        {name: F.coalesce(blank_to_null(name), F.lit(default_country)) for name in end_columns("country")}
-    )
+    flights = pick_fields(usable, FLIGHT_HEADERS, _WHEN_ABSENT)
+    fallback = F.lit(default_country)
+    if "country" in files.columns:
+        flights = lookup(flights, files.select("file_id", "country"), ["file_id"])
+        fallback = F.coalesce("country", fallback)
+    countries = {name: F.coalesce(blank_to_null(name), fallback, name) for name in end_columns("country")}
+    return flights.withColumns(countries | {name: number(name) for name in _COORDINATES}).drop("country")

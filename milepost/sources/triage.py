@@ -8,19 +8,23 @@ from milepost.sources.archives import FEED_MEMBERS
 from milepost.sources.files import described
 from milepost.sources.flight_files import has_coordinates
 from milepost.sources.gtfs import REQUIRED_TABLES, member_name
-from milepost.sources.unpack_tasks import CSV, ZIP
+from milepost.sources.unpack_tasks import CSV, WORKBOOK, ZIP
 
 FEED = "feed"
 FLIGHTS = "flights"
 
 
-def packing() -> Column:
-    """How a file is to be opened, by its name and its first bytes; null if it is neither archive nor CSV."""
+def packing(workbooks: bool = False) -> Column:
+    """How a file is to be opened, by its name and its first bytes; null if it is of no known kind.
+
+    Unless ``workbooks`` is set, a workbook is taken for the ZIP archive that it also is.
+    """
+    is_workbook = F.lit(workbooks) & F.lower("path").rlike(r"\.xl[st][xm]\z")
     is_archive = ends_with("path", ".zip") | (F.substring("content", 1, 2) == F.lit(b"PK"))
-    return F.when(is_archive, ZIP).when(ends_with("path", ".csv"), CSV)
+    return F.when(is_workbook, WORKBOOK).when(is_archive, ZIP).when(ends_with("path", ".csv"), CSV)
 
 
-def triage(files: DataFrame) -> DataFrame:
+def triage(files: DataFrame, workbooks: bool = False) -> DataFrame:
     """Replace each file's content by a ``verdict``, the ``members`` found and those ``missing`` from a feed.
 
     Usable files are ``feed`` or ``flights``; the others are ``empty``, ``corrupt``, ``incomplete``,
@@ -31,12 +35,12 @@ def triage(files: DataFrame) -> DataFrame:
     as_flights = F.when(has_coordinates(F.get("members", 0)["header"]), FLIGHTS).otherwise("no_coordinates")
     verdict = (
         F.when(F.col("size_bytes") == 0, "empty")
-        .when(F.col("packing") == ZIP, as_archive)
+        .when(F.col("packing").isin(ZIP, WORKBOOK), as_archive)
         .when(F.col("packing") == CSV, as_flights)
         .otherwise("unsupported")
     )
     return (
-        described(files, packing(), FEED_MEMBERS)
+        described(files, packing(workbooks), FEED_MEMBERS)
         .withColumn("verdict", verdict)
         .withColumn("missing", F.when(F.col("verdict") == "incomplete", F.array_join(lacking, ",")))
     )

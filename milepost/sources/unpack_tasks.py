@@ -17,11 +17,14 @@ from typing import IO
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from milepost.sources.workbook_tasks import feed_sheets
+
 # Shipped with the tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ZIP = "zip"
 CSV = "csv"
+WORKBOOK = "xlsx"
 
 RECORDS_PER_CHUNK = 2_000
 _RECORDS_PER_BATCH = 20_000
@@ -69,9 +72,11 @@ def _members(content: bytes | None, packing: str | None, wanted: Collection[str]
     """Name, size and records of each wanted member, or None if the file is unreadable. A CSV file is one member."""
     if packing == CSV:
         return [("", len(content or b""), _csv_records(io.BytesIO(content)))]
-    archive = _intact_archive(content) if content and packing == ZIP else None
+    archive = _intact_archive(content) if content and packing else None
     if archive is None:
         return None
+    if packing == WORKBOOK:
+        return feed_sheets(archive)
     entries = {entry.filename.rpartition("/")[2]: entry for entry in archive.infolist()}
     return [(name, entry.file_size, _csv_records(archive.open(entry))) for name, entry in entries.items() if name in wanted]
 
