@@ -10,6 +10,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Hub stations and national feeds make hot join keys; splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stop times compress to some 6 bytes a row, so a split of the usual size would hold 20 million of them.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    # A whole job generates more classes than the default cache holds, and shares many between its steps.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No record is ever too late for the streams, so their state has to live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
