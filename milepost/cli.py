@@ -157,8 +157,8 @@ def _filters(search: Callable) -> list[inspect.Parameter]:
 
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search or summarise a published mart."""
-    search = SEARCHES[args.name]
-    mart = (rail if args.name.startswith("rail-") else transport).read_mart(spark, args.mart_folder)
+    search = SEARCHES[args.search]
+    mart = (rail if args.search.startswith("rail-") else transport).read_mart(spark, args.mart_folder)
     derived = {
         "mart": lambda: mart,
         "facts": lambda: rail_search.facts_with_owner(mart),
@@ -216,7 +216,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMED_TABLES)
     stream.add_argument("--interval", help="keep running, with a batch every '5 minutes' or so")
     stream.add_argument("--files-per-batch", type=int)
-    searches = command(_search).add_subparsers(dest="name", required=True, metavar="search")
+    searches = command(_search).add_subparsers(dest="search", required=True, metavar="search")
     for name, search in SEARCHES.items():
         sub = searches.add_parser(name, help=inspect.getdoc(search).splitlines()[0])
         sub.add_argument("--mart-folder", required=True)

@@ -44,7 +44,7 @@ class FeedStaging:
         current = folders.join(self.register().select("source_key", LOAD_NO, "url"), ["source_key", LOAD_NO])
         return current.select("feed_id", "url", *SEGMENT_COLUMNS[1:])
 
-    def stage(self, timetable: Timetable, countries: DataFrame, sources_per_load: int = 2000) -> DataFrame:
+    def stage(self, timetable: Timetable, countries: DataFrame | None, sources_per_load: int = 2000) -> DataFrame:
         """Stage the downloads that are newer than what their source holds; older ones replace nothing.
 
         Returns each given source's newest download with its ``status``: ``added``, ``replaced`` or ``reused``.

@@ -48,22 +48,22 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = Folder(spark, folder)
+        self.folder = Folder(spark, folder)
 
     def has(self, name: str) -> bool:
         """Tell whether the folder holds a table."""
-        return any((self._folder / f"{name}.{ending}").exists() for ending in ("parquet", "csv"))
+        return any((self.folder / f"{name}.{ending}").exists() for ending in ("parquet", "csv"))
 
     def _declared(self, name: str, optional: bool = False) -> DataFrame:
         if optional and not self.has(name):
             return no_rows(self.spark, _SCHEMAS[name])
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self._folder.path}/{name}.parquet")
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder.path}/{name}.parquet")
 
     def _as_published(self, name: str) -> DataFrame:
-        text = self._folder / f"{name}.csv"
+        text = self.folder / f"{name}.csv"
         if text.exists():
             return read_csv(self.spark, text.path)
-        return self.spark.read.parquet(f"{self._folder.path}/{name}.parquet")
+        return self.spark.read.parquet(f"{self.folder.path}/{name}.parquet")
 
     def gtfs(self, table: str) -> DataFrame:
         """One stacked timetable table, such as ``"stop_times"``."""
@@ -112,6 +112,6 @@ class Tables:
         reader = self.spark.readStream.schema(_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        table = self._folder / f"{name}.parquet"
+        table = self.folder / f"{name}.parquet"
         # A file stream takes a directory or a pattern, so a single file is named by a pattern that only it fits.
         return reader.parquet(re.sub(r"(.)\Z", r"[\1]", table.path) if table.is_file() else table.path)

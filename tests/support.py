@@ -1,18 +1,23 @@
 """Building small inputs and comparing results. All places, operators and hosts in the tests are made up."""
 
+import html
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.folders import Folder
 from milepost.sources.gtfs import FEEDS_SCHEMA, GTFS_COLUMNS, gtfs_schema
 from milepost.sources.tables import CATALOG_LAYOUT, COUNTRY_LIST_LAYOUT, FLIGHTS_SCHEMA, SOURCE_FILES_SCHEMA, with_size
 
@@ -84,6 +89,29 @@ def zipped(members: Mapping[str, str | bytes]) -> bytes:
     return content.getvalue()
 
 
+def workbook(sheets: Mapping[str, list[list]]) -> bytes:
+    """A minimal XLSX file: text goes to the shared strings, numbers stay in their cells, None leaves a gap."""
+    strings: list[str] = []
+
+    def cell(letter: str, value: object) -> str:
+        if isinstance(value, str):
+            strings.append(f"<si><t>{html.escape(value)}</t></si>")
+            return f'<c r="{letter}1" t="s"><v>{len(strings) - 1}</v></c>'
+        return "" if value is None else f'<c r="{letter}1"><v>{value}</v></c>'
+
+    def document(root: str, children: Iterable[str]) -> str:
+        return f'<{root} xmlns="urn:main" xmlns:r="urn:links">{"".join(children)}</{root}>'
+
+    parts = {
+        f"xl/{index}.xml": document("worksheet", (f"<row>{''.join(map(cell, 'ABCDEFGH', line))}</row>" for line in lines))
+        for index, lines in enumerate(sheets.values())
+    }
+    parts["xl/sharedStrings.xml"] = document("sst", strings)
+    parts["xl/workbook.xml"] = document("workbook", (f'<sheet name="{name}" r:id="{n}"/>' for n, name in enumerate(sheets)))
+    links = (f'<Relationship Id="{n}" Target="{n}.xml"/>' for n in range(len(sheets)))
+    return zipped({**parts, "xl/_rels/workbook.xml.rels": document("Relationships", links)})
+
+
 def feed_members(trips: Mapping[str, str], route_type: str = "2") -> dict[str, str]:
     """The files of ``feed`` as CSV text."""
     tables = feed(0, trips, route_type=route_type)
@@ -162,6 +190,37 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def _stopped_at_marker(load: int, folder_ending: str, marked: bool):
+    mark, stops = Folder.mark, []
+
+    def guarded(folder: Folder, marker: str) -> None:
+        finishing = marker in (f"{load}.replaced", f"{load}.appended") and folder.path.endswith(f"{folder_ending}/_loads")
+        if marked or not finishing:
+            mark(folder, marker)
+        if finishing:
+            stops.append(marker)
+            raise Stopped
+
+    with mock.patch.object(Folder, "mark", guarded), pytest.raises((Stopped, StreamingQueryException)):
+        yield
+    assert stops
+
+
+def stopped_before_publishing(load: int, folder_ending: str = ""):
+    """Cut the block short when the tables of a load are written but it is not yet marked as finished."""
+    return _stopped_at_marker(load, folder_ending, marked=False)
+
+
+def stopped_after_publishing(load: int, folder_ending: str = ""):
+    """Cut the block short right after a load is finished, before a stream can record that."""
+    return _stopped_at_marker(load, folder_ending, marked=True)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in settings}
