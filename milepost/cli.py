@@ -127,8 +127,10 @@ def _stage_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Unpack feed archives into six tables."""
-    landing.land_archives(files_under(spark, *args.inputs), args.target)
+    """Unpack feed archives into six tables, and flight lists into one."""
+    files = files_under(spark, *args.inputs)
+    landing.land_archives(files, f"{args.target}/timetables")
+    landing.land_flight_lists(files, f"{args.target}/flight_lists")
 
 
 def _sources(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -161,7 +163,7 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     mart = (rail if args.search.startswith("rail-") else transport).read_mart(spark, args.mart_folder)
     derived = {
         "mart": lambda: mart,
-        "facts": lambda: rail_search.facts_with_owner(mart),
+        "facts": lambda: mart.owned_facts,
         "trip_stop": lambda: rail.read_trip_stops(spark, args.mart_folder),
     }
     filters = {each.name: getattr(args, each.name) for each in _filters(search)}

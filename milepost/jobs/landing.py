@@ -1,4 +1,4 @@
-"""Landing raw feed archives as tables."""
+"""Landing raw feed archives and flight lists as tables."""
 
 import logging
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from milepost.sinks.store import TableStore
 from milepost.sources.archives import unpack_tables, unreadable_archives
+from milepost.sources.flight_files import lists_without_coordinates, read_flight_files
 
 log = logging.getLogger(__name__)
 
@@ -19,3 +20,15 @@ def land_archives(files: DataFrame, folder: str) -> TableStore:
     load = store.replace({**unpack_tables(files), "unreadable": unreadable_archives(files)})
     log.info("files that are no intact archive are listed in %s", store.path("unreadable", load))
     return store
+
+
+def land_flight_lists(files: DataFrame, folder: str, default_country: str | None = None) -> TableStore:
+    """Replace the table ``flights`` in ``folder`` by the records of all CSV files, in one layout.
+
+    The files that lack a coordinate column are listed in a second table, ``skipped``.
+    """
+    store = TableStore(files.sparkSession, folder)
+    flights = read_flight_files(files, default_country)
+    load = store.replace({"flights": flights, "skipped": lists_without_coordinates(files)})
+    log.info("flight lists without coordinates are listed in %s", store.path("skipped", load))
+    return store

@@ -101,10 +101,11 @@ def tree_roots(nodes: DataFrame, scope: str) -> DataFrame:
     node a root. Root and depth are null where the chain runs into a cycle. Each pass doubles the links that a
     node has followed, and only nodes still climbing are written again.
     """
-    known = nodes.select(scope, F.col("node").alias("parent"), F.lit(True).alias("exists"))
-    has_parent = F.col("exists").isNotNull()
+    known = nodes.select(scope, F.col("node").alias("wanted"), F.lit(True).alias("found"))
+    has_parent = F.expr("parent IS NOT NULL AND found IS NOT NULL")
+    # Roots look themselves up, so that they don't all meet under a null key.
     level = scratch_table(
-        lookup(nodes, known, [scope, "parent"]).select(
+        lookup(nodes.withColumn("wanted", F.coalesce("parent", "node")), known, [scope, "wanted"]).select(
             scope,
             "node",
             F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("root"),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 ENDS = ("departure", "arrival")
 
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
+_SAMPLED_SHARE = 0.005
+_MIN_HOT_ROWS = 10_000
 
 
 def end_columns(*fields: str) -> list[str]:
@@ -27,6 +30,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(_KEY_HASH)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
+    """Hashes of the keys that would each fill more than one of so many partitions, judged by a sample."""
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).rollup(F.xxhash64(*keys).alias("key")).count()
+    frequent = counts.where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLED_SHARE)
+    largest = dict(frequent.orderBy(F.desc("count")).take(partitions + 1))
+    sampled = largest.pop(None, 0)
+    return [key for key, count in largest.items() if count * partitions > sampled]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, source: DataFrame) -> DataFrame:
+    """A ``lookup`` that spreads hot keys over all partitions, without waiting for adaptive execution to notice.
+
+    That goes by compressed bytes, and overlooks millions of short rows. Hot keys are found in ``source``, a
+    cheap stand-in for ``rows`` such as the scan they come from; only their rows of ``table`` are repeated.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = _hot_keys(source, keys, partitions)
+    if not hot_keys:
+        return lookup(rows, table, keys, how)
+    is_hot = F.xxhash64(*keys).isin(hot_keys)
+    # Unlike a random number, the partition a row comes from is the same when a task is repeated.
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0))
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))))
+    return lookup(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
 def lookup_ends(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], shared: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import lookup
 from milepost.operators.lineage import scratch_table
 
+# Sets of similarity 0.7 miss each other in all 170 bands of 6 bins with a probability below one in a billion.
+_BANDS = 170
 # With two samples per bin, the standard error of an estimate is about 0.011 at most.
-_BINS = 1024
-# Sets of similarity 0.7 miss each other in all 128 bands of 6 bins with a probability of one in ten million.
-_BANDS = 128
-_BINS_PER_BAND = 6
+_BINS = 6 * _BANDS
 
 
 def _sketches(members: DataFrame) -> DataFrame:
@@ -29,7 +28,6 @@ def _candidates(shapes: DataFrame) -> DataFrame:
     """Pairs of different sketches that agree on a whole band."""
     bands = (
         shapes.select("shape", F.inline("sketch"))
-        .where(F.col("bin") < _BANDS * _BINS_PER_BAND)
         .groupBy("shape", (F.col("bin") % _BANDS).alias("band"))
         .agg(F.bit_xor("extremes.low").alias("signature"))
     )

@@ -98,7 +98,7 @@ def country_pair_flows(mart: TransportMart) -> DataFrame:
     countries = end_columns("pays")
     by_train, by_air = (F.col("type_transport") == mode for mode in (TRAIN, PLANE))
     flows = (
-        mart.detailed()
+        mart.detailed
         .dropna(subset=countries)
         .groupBy(*_unordered(countries, ["country_a", "country_b"]))
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import great_circle_km, has_valid_ends, is_valid_point, km_between_ends
-from milepost.operators.joins import lookup
+from milepost.operators.joins import lookup, salted_lookup
 from milepost.operators.selection import keep_first
 from milepost.plans.calls import TRIP, sequenced_calls
 from milepost.plans.feeds import kept_rows
@@ -53,9 +53,10 @@ def path_detours(timetable: Timetable, settings: TransportSettings = TransportSe
     routes = classify_routes(timetable.routes, settings).where(is_train()).join(timetable.feeds, "feed_id", "left_semi")
     trains = lookup(kept_rows(timetable.trips, "trip_id", through="route_id"), routes, ["feed_id", "route_id"], "left_semi")
     stops = resolve_parents(timetable.stops).where(is_valid_point("lat", "lon")).select("feed_id", "stop_id", "lat", "lon")
-    calls = lookup(sequenced_calls(timetable.stop_times), trains, TRIP, "left_semi")
-    calls = keep_first(lookup(calls, stops, ["feed_id", "stop_id"], "inner"), [*TRIP, "stop_sequence"], ["stop_id"])
-    pieces = calls.selectExpr(
+    raw = timetable.stop_times
+    calls = salted_lookup(sequenced_calls(raw), trains, TRIP, "left_semi", raw)
+    calls = salted_lookup(calls, stops, ["feed_id", "stop_id"], "inner", raw)
+    pieces = keep_first(calls, [*TRIP, "stop_sequence"], ["stop_id"]).selectExpr(
         *TRIP,
         f"shiftright(stop_sequence, {_STRETCH_BITS}) AS stretch",
         "stop_sequence AS sequence",

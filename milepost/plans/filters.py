@@ -1,5 +1,6 @@
 """Optional search filters and the shares that both marts report."""
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ def mentions(column: str, text: str | None) -> Column | None:
 
 def in_country(code: str | None, *columns: str) -> Column | None:
     """One of the columns holds the country code, given in any case; no filter if there is none."""
-    return reduce(lambda a, b: a | b, (F.col(column) == code.upper() for column in columns)) if code else None
+    return reduce(operator.or_, (F.col(column) == code.upper() for column in columns)) if code else None
 
 
 def matching(rows: DataFrame, *filters: Column | None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The rail mart: a fact table of links with six dimensions, and the table of all calls."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import date_key, is_night_time, service_seconds
 from milepost.functions.geo import is_strict_point
 from milepost.operators.constraints import TableSpec, check, rules_of
-from milepost.operators.joins import ENDS, both_ends, end_columns, lookup, lookup_ends
+from milepost.operators.joins import ENDS, both_ends, end_columns, lookup, lookup_ends, salted_lookup
 from milepost.operators.lineage import concurrently
 from milepost.operators.numbering import number_rows
 from milepost.operators.selection import keep_first
@@ -71,6 +71,32 @@ class RailMart:
         """The tables by name, dimensions first."""
         return {table.name: getattr(self, table.name) for table in TABLES}
 
+    @cached_property
+    def owned_facts(self) -> DataFrame:
+        """The facts with their ``country``, ``operator`` and ``trip_id``, named as in the links."""
+        countries = self.dim_country.selectExpr("country_key", "country_code AS country")
+        operators = self.dim_operator.selectExpr("operator_key", "operator_id AS operator")
+        facts = lookup(lookup(self.fact_trip_segment, countries, ["country_key"]), operators, ["operator_key"])
+        return facts.withColumn("trip_id", F.col("trip_business_id"))
+
+    @cached_property
+    def timed_facts(self) -> DataFrame:
+        """The facts with their ``departure_time``, ``arrival_time`` and ``date_value``."""
+        return self._with_times(self.fact_trip_segment)
+
+    @cached_property
+    def detailed(self) -> DataFrame:
+        """The facts with the values of all their dimensions."""
+        stations = self.dim_station.selectExpr(
+            "station_key", "station_name AS station", "station_lat AS lat", "station_lon AS lon"
+        )
+        routed = lookup(self.owned_facts, self.dim_route.select("route_key", "route_id"), ["route_key"])
+        return self._with_times(lookup_ends(routed, stations, ["station_key"]))
+
+    def _with_times(self, facts: DataFrame) -> DataFrame:
+        timed = lookup_ends(facts, self.dim_time.selectExpr("time_key", "time_value AS time"), ["time_key"])
+        return lookup(timed, self.dim_date, ["date_key"]).select(*facts.columns, *end_columns("time"), "date_value")
+
     def violations(self) -> DataFrame:
         """How many rows break each key, link and width rule, and how many facts found no dimension row."""
         return check(self.tables(), rules_of(TABLES, key_rule="unique", unmatched=True))
@@ -178,8 +204,9 @@ def trip_calls(timetable: Timetable, countries: DataFrame) -> DataFrame:
     trips = kept_rows(timetable.trips, "trip_id", through="service_id")
     dates = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE, "inner")
 
-    calls = lookup(clean_stop_times(timetable.stop_times), dates.selectExpr(*TRIP, "service_date AS date_value"), TRIP)
-    calls = lookup(calls, stops, ["feed_id", "stop_id"], "inner").select(*TRIP, *CALL_DETAILS)
+    raw = timetable.stop_times
+    calls = salted_lookup(clean_stop_times(raw), dates.selectExpr(*TRIP, "service_date AS date_value"), TRIP, "left", raw)
+    calls = salted_lookup(calls, stops, ["feed_id", "stop_id"], "inner", raw).select(*TRIP, *CALL_DETAILS)
     calls = keep_first(calls, _CALL, ["feed_id", "stop_id", "arrival_time", "departure_time"])
     owned = with_listed_country(calls.join(timetable.feeds.select("feed_id", "country", "operator"), "feed_id"), "country", countries)
     return _with_mart_names(owned).select("country_code", "operator_id", "trip_id", *CALL_DETAILS)

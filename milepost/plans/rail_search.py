@@ -7,7 +7,7 @@ row's ``position`` among all matches; ``limit=None`` returns them all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import end_columns, lookup, lookup_ends
+from milepost.operators.joins import end_columns, lookup
 from milepost.operators.numbering import page, running_total
 from milepost.plans.filters import equals, in_country, matching, mentions, shares
 from milepost.plans.rail_mart import CALL_DETAILS, RailMart
@@ -16,21 +16,6 @@ _OWNED_TRIP = ["trip_id", "operator_id", "country_code"]
 _NAMES = ("country_name_fr AS name_fr", "country_name_en AS name_en")
 
 
-def facts_with_owner(mart: RailMart) -> DataFrame:
-    """The facts with their ``country``, ``operator`` and ``trip_id``, named as in the links."""
-    facts = lookup(mart.fact_trip_segment, mart.dim_country.selectExpr("country_key", "country_code AS country"), ["country_key"])
-    facts = lookup(facts, mart.dim_operator.selectExpr("operator_key", "operator_id AS operator"), ["operator_key"])
-    return facts.withColumnRenamed("trip_business_id", "trip_id")
-
-
-def _with_dimensions(mart: RailMart) -> DataFrame:
-    stations = mart.dim_station.selectExpr("station_key", "station_name AS station", "station_lat AS lat", "station_lon AS lon")
-    facts = lookup(facts_with_owner(mart), mart.dim_route.select("route_key", "route_id"), ["route_key"])
-    facts = lookup_ends(facts, stations, ["station_key"])
-    facts = lookup_ends(facts, mart.dim_time.selectExpr("time_key", "time_value AS time"), ["time_key"])
-    return lookup(facts, mart.dim_date.selectExpr("date_key", "date_value AS departure_date"), ["date_key"])
-
-
 def search_trips(
     mart: RailMart,
     *,
@@ -44,7 +29,7 @@ def search_trips(
 ) -> DataFrame:
     """Find facts, with the values of all their dimensions."""
     found = matching(
-        _with_dimensions(mart),
+        mart.detailed,
         equals("is_night", is_night),
         in_country(country, "country"),
         equals("operator", operator),
@@ -58,7 +43,7 @@ def search_trips(
         "trip_id",
         "route_id",
         *end_columns("station", "lat", "lon", "time"),
-        "departure_date",
+        F.col("date_value").alias("departure_date"),
         "is_night",
         "is_cross_border",
     )
@@ -70,7 +55,7 @@ def itineraries(
 ) -> DataFrame:
     """The calls of each fact in their order, numbered by ``position``; all facts unless narrowed down."""
     wanted = (equals("trip_id", trip_id), equals("operator_id", operator), in_country(country, "country_code"))
-    facts = facts_with_owner(mart).selectExpr("fact_trip_key", "trip_id", "operator AS operator_id", "country AS country_code")
+    facts = mart.owned_facts.selectExpr("fact_trip_key", "trip_id", "operator AS operator_id", "country AS country_code")
     calls = lookup(matching(trip_stop, *wanted), matching(facts, *wanted), _OWNED_TRIP, "inner")
     numbered = running_total(
         calls.select("fact_trip_key", *CALL_DETAILS), ["fact_trip_key"], ["stop_sequence", "date_value"], F.lit(1), "position"
@@ -96,7 +81,7 @@ def _trips_per_country(facts: DataFrame) -> DataFrame:
 
 
 def list_countries(dim_country: DataFrame, facts: DataFrame) -> DataFrame:
-    """The countries with at least one trip. ``facts`` are links or ``facts_with_owner``."""
+    """The countries with at least one trip. ``facts`` are links or a mart's ``owned_facts``."""
     return dim_country.join(_trips_per_country(facts), "country_code", "left_semi").selectExpr("country_code", *_NAMES)
 
 

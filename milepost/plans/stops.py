@@ -23,7 +23,9 @@ def resolve_parents(stops: DataFrame) -> DataFrame:
     parsed = stops.drop("location_type").withColumns({"lat": number("stop_lat"), "lon": number("stop_lon")})
     kept = kept_rows(parsed, "stop_id")
     parents = kept.selectExpr("feed_id", "stop_id AS parent_station", *(f"{name} AS parent_{name}" for name in _INHERITED))
-    family = lookup(kept.withColumn("parent_station", stated("parent_station")), parents, ["feed_id", "parent_station"])
+    # Most stops have no parent. Standing in for it themselves, they spread evenly instead of sharing a null key.
+    children = kept.withColumn("parent_station", F.coalesce(stated("parent_station"), "stop_id"))
+    family = lookup(children, parents, ["feed_id", "parent_station"])
 
     def inherit(name: str, written_in: str) -> Column:
         return F.expr(f"IF(parent_{written_in} IS NULL, {name}, parent_{name})").alias(name)

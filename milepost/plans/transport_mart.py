@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,7 @@ class TransportMart:
         """The tables by name, dimensions first."""
         return {table.name: getattr(self, table.name) for table in TABLES}
 
+    @cached_property
     def detailed(self) -> DataFrame:
         """Each trajet with the columns of its vehicle and, prefixed by the end, of both its stations."""
         return lookup_ends(lookup(self.trajet, self.vehicule, ["vehicule_id"]), self.station, ["station_id"])
@@ -50,7 +51,7 @@ class TransportMart:
         """Each trajet with the names of its vehicle and stations, and ``more`` of its own columns."""
         own = [name for name in self.trajet.columns if name not in more]
         stations = (f"{end}_station_name AS {end}_station" for end in ENDS)
-        return self.detailed().selectExpr(*own, "type_transport", "specificite", *stations, *more)
+        return self.detailed.selectExpr(*own, "type_transport", "specificite", *stations, *more)
 
     def violations(self) -> DataFrame:
         """How many rows break each key, link and width rule of the mart."""

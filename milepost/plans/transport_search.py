@@ -51,7 +51,7 @@ def search_trips(
 ) -> DataFrame:
     """Find trajets as a traveller sees them. ``country`` may be that of either station."""
     found = matching(
-        mart.detailed().withColumn("operator", _operator()),
+        mart.detailed.withColumn("operator", _operator()),
         equals("type_transport", type_transport),
         equals("is_night", is_night),
         in_country(country, *_COUNTRIES),
@@ -93,7 +93,7 @@ def search_trajets(
 ) -> DataFrame:
     """Find trajets with all details of their vehicle and stations. Distance bounds are inclusive."""
     found = matching(
-        mart.detailed(),
+        mart.detailed,
         equals("type_transport", type_transport),
         mentions("specificite", specificite),
         equals("train_type", train_type),
@@ -165,7 +165,7 @@ def coverage(mart: TransportMart) -> DataFrame:
     """The trajets that touch each country, in the scopes ``all``, ``train`` and ``avion``."""
     touched = F.explode(F.array_distinct(F.array(*_COUNTRIES)))
     return (
-        mart.detailed()
+        mart.detailed
         .select("type_transport", touched.alias("country_code"))
         .where("country_code IS NOT NULL")
         .withColumn("scope", F.explode(F.array(F.lit(ALL_MODES), "type_transport")))
@@ -178,7 +178,7 @@ def coverage_stats(mart: TransportMart) -> DataFrame:
     """Night and cross-border shares in the scopes ``all``, ``train`` and ``avion``; an empty scope has zeros."""
     scopes = {ALL_MODES: F.lit(True), **{mode: F.col("type_transport") == mode for mode in (TRAIN, PLANE)}}
     rows = (F.struct(F.lit(name).alias("scope"), *shares(scope)) for name, scope in scopes.items())
-    trajets = mart.detailed().withColumn("is_cross_border", crosses_border(*_COUNTRIES))
+    trajets = mart.detailed.withColumn("is_cross_border", crosses_border(*_COUNTRIES))
     return trajets.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 

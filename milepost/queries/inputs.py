@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs.ignore_list import IgnoreList
-from milepost.jobs.landing import land_archives
+from milepost.jobs.landing import land_archives, land_flight_lists
 from milepost.operators.lineage import scratch_folder
 from milepost.plans import catalog
 from milepost.plans.transport_trips import from_timetable, long_trips, timetable_trips
 from milepost.sources import archives, lists
-from milepost.sources.flight_files import read_flight_files
 from milepost.sources.tables import Tables
 from milepost.sources.triage import triage
 
@@ -35,7 +34,7 @@ def archive_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_csv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights of all CSV files in one layout, whatever their publishers call the columns."""
-    return read_flight_files(Tables(spark, data_dir).files("input"))
+    return land_flight_lists(Tables(spark, data_dir).files("input"), scratch_folder(spark, "landing")).read("flights")
 
 
 def night_operators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import rail as job
 from milepost.jobs.staging import ArchiveStaging
-from milepost.operators.joins import lookup, lookup_ends
 from milepost.operators.lineage import scratch_folder
 from milepost.plans import quality, rail_mart
 from milepost.plans import rail_links as links
@@ -138,10 +137,7 @@ def rail_mart_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     with embedded_database(spark) as database:
         job.load_database(tables.timetable, job.RailLists.of(tables), database)
-        mart = job.read_database(database)
-    timed = lookup_ends(mart.fact_trip_segment, mart.dim_time.selectExpr("time_key", "time_value AS time"), ["time_key"])
-    dated = lookup(timed, mart.dim_date, ["date_key"])
-    return dated.select(*mart.fact_trip_segment.columns, "departure_time", "arrival_time", "date_value")
+        return job.read_database(database).timed_facts
 
 
 def rail_trip_stops_load(spark: SparkSession, data_dir: str) -> DataFrame:

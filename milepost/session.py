@@ -10,6 +10,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Hub stations and national feeds make hot join keys; splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Lookups whose partitions are this small are hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Stop times compress to some 6 bytes a row, so a split of the usual size would hold 20 million of them.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",

@@ -1,5 +1,6 @@
 """CSV files of flights with coordinates, whose headers differ by publisher."""
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.services import UNNAMED_PLANE
 from milepost.functions.text import blank_to_null, ends_with, number
 from milepost.operators.joins import end_columns, lookup
-from milepost.sources.files import pick_fields, record_chunks
+from milepost.sources.files import described, pick_fields, record_chunks
 from milepost.sources.unpack_tasks import CSV
 
 # The headers under which publishers give each column, best first.
@@ -36,13 +37,19 @@ def has_coordinates(header: Column) -> Column:
     """Whether a header, given as an array, has all four coordinate columns."""
     names = _lowered(header)
     found = (F.arrays_overlap(names, F.lit(list(FLIGHT_HEADERS[column]))) for column in _COORDINATES)
-    return reduce(lambda all_so_far, this: all_so_far & this, found)
+    return reduce(operator.and_, found)
+
+
+def lists_without_coordinates(files: DataFrame) -> DataFrame:
+    """Id and path of the ``.csv`` files that ``read_flight_files`` skips."""
+    lists = described(files.where(ends_with("path", ".csv")).select("file_id", "path", "content"), F.lit(CSV))
+    return lists.where(~has_coordinates(F.get("members", 0)["header"])).select("file_id", "path")
 
 
 def read_flight_files(files: DataFrame, default_country: str | None = None) -> DataFrame:
     """One row per record of each ``.csv`` file that has coordinates; other files give nothing.
 
-    Blank countries take the file's country, or else ``default_country``. ``triage`` reports the skipped files.
+    Blank countries take the file's country, or else ``default_country``.
     """
     chunks = record_chunks(files.where(ends_with("path", ".csv")), F.lit(CSV))
     usable = chunks.where(has_coordinates(F.col("header"))).withColumn("header", _lowered(F.col("header")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators import numbering
 from milepost.operators.constraints import TableSpec, check, rules_of
-from milepost.operators.joins import lookup
+from milepost.operators.joins import lookup, salted_lookup
 from milepost.operators.lineage import scratch_folder
 from milepost.operators.selection import keep_first
 from tests.support import AS_IF_LARGE, configured, final_plan, frame, rows
@@ -74,6 +74,15 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark):
         assert "skew=true" not in final_plan(facts.join(table, "k", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
+    facts = spark.range(0, 30_000, 1, 16).selectExpr("CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 8 END AS k", "id")
+    table = spark.range(20_000).selectExpr("id AS k", "-id AS v")
+    salted = salted_lookup(facts, table, ["k"], how, facts)
+    assert rows(salted) == rows(facts.join(table, "k", how))
+    assert len({task for key, task in rows(salted.select("k", F.spark_partition_id())) if key == 8}) > 3
+
+
 def test_constraint_check_counts_each_kind_of_violation(spark):
     dimension = TableSpec("dim", "id", required=("name",), widths={"name": 2})
     fact = TableSpec("fact", "id", dimensions={"dim_id": dimension})
