@@ -52,7 +52,9 @@ STREAMED_TABLES = {
 }
 
 
-def _add_option(parser: ArgumentParser, name: str, annotation: object, default: object, description: str | None) -> None:
+def _add_option(
+    parser: ArgumentParser, name: str, annotation: object, default: object, description: str | None
+) -> None:
     kind = next((choice for choice in typing.get_args(annotation) if choice is not type(None)), annotation)
     if typing.get_origin(annotation) is tuple:
         reading = {"nargs": "*"}
@@ -97,7 +99,9 @@ def _transport_database(spark: SparkSession, args: Namespace) -> None:
 def _rail(spark: SparkSession, args: Namespace) -> None:
     """Build the rail mart from a folder of tables."""
     tables = Tables(spark, args.data)
-    rail.load_mart(tables.timetable, rail.RailLists.of(tables), _settings(rail.RailRun, args), _settings(RailSettings, args))
+    rail.load_mart(
+        tables.timetable, rail.RailLists.of(tables), _settings(rail.RailRun, args), _settings(RailSettings, args)
+    )
     if args.trip_stops:
         rail.load_trip_stops(tables.timetable, tables.country_list, args.mart_folder)
 
@@ -199,7 +203,9 @@ def build_parser() -> ArgumentParser:
     command(_transport_restore, *transport_settings).add_argument("snapshots", nargs="+")
     to_database = command(_transport_database)
     to_database.add_argument("--mart-folder", required=True)
-    rail_mart, rail_database = command(_rail, *rail_settings, data=True), command(_rail_database, RailSettings, data=True)
+    rail_mart, rail_database = command(_rail, *rail_settings, data=True), command(
+        _rail_database, RailSettings, data=True
+    )
     for sub in (rail_mart, rail_database):
         sub.add_argument("--trip-stops", action="store_true", help="also load the table of all calls")
     for sub in (to_database, rail_database):

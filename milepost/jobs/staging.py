@@ -51,7 +51,9 @@ class FeedStaging:
         Sources are finished ``sources_per_load`` at a time, and a run that was stopped redoes only the rest.
         """
         source_key = F.md5(F.to_json(F.array(*_SOURCE)))
-        offered = newest_downloads(timetable.feeds, _SOURCE).select(source_key.alias("source_key"), *_SOURCE, "feed_id", "fetched_at")
+        offered = newest_downloads(timetable.feeds, _SOURCE).select(
+            source_key.alias("source_key"), *_SOURCE, "feed_id", "fetched_at"
+        )
         download = F.struct("fetched_at", "feed_id")
         held = self.register().select("source_key", download.alias("held"))
         status = F.when(F.isnull("held"), "added").when(download > F.col("held"), "replaced").otherwise("reused")
@@ -59,13 +61,17 @@ class FeedStaging:
 
         pending = sources.where("status != 'reused'").drop("status")
         remaining = pending
-        while feed_ids := [row.feed_id for row in remaining.select("feed_id").orderBy("feed_id").take(sources_per_load)]:
+        while feed_ids := [
+            row.feed_id for row in remaining.select("feed_id").orderBy("feed_id").take(sources_per_load)
+        ]:
             entries = pending.where(F.col("feed_id").between(feed_ids[0], feed_ids[-1]))
             # At most sources_per_load rows.
             keys = F.broadcast(entries.select("feed_id", "source_key"))
             segments = extract_segments(timetable.only(feed_ids), countries).join(keys, "feed_id")
             self._store.append(
-                {"segments": segments.hint("rebalance", "source_key"), "register": entries}, partition_by={"segments": "source_key"}
+                {"segments": segments.hint("rebalance", "source_key"), "register": entries}, partition_by={
+                    "segments": "source_key"
+                }
             )
             log.info("staged %d sources", len(feed_ids))
             remaining = pending.where(F.col("feed_id") > feed_ids[-1])
@@ -78,7 +84,12 @@ class FeedStaging:
             F.count_if("is_cross_border").alias("cross_border"),
             F.min("service_date").alias("first_date"),
         )
-        return self.register().select("feed_id", "url").join(counts, "feed_id", "left").fillna(0, ["segments", "cross_border"])
+        return (
+            self.register()
+            .select("feed_id", "url")
+            .join(counts, "feed_id", "left")
+            .fillna(0, ["segments", "cross_border"])
+        )
 
 
 class ArchiveStaging:
@@ -112,7 +123,9 @@ class ArchiveStaging:
                     "versions": fresh,
                 }
             )
-        self._latest_run.replace({"archives": current.select(*newest.columns, F.lit(country).cast("string").alias("country"))})
+        self._latest_run.replace(
+            {"archives": current.select(*newest.columns, F.lit(country).cast("string").alias("country"))}
+        )
 
     def stage_folder(self, folder: str, country: str | None = None) -> None:
         """Stage all archives at any depth of a folder."""

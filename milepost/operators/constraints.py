@@ -102,7 +102,9 @@ def check(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
 
     All rows that share a repeated key count. The rules must include the key of every dimension they point to.
     """
-    parts = [_row_violations(rows, [rule for rule in rules if rule.table.name == name]) for name, rows in tables.items()]
+    parts = [
+        _row_violations(rows, [rule for rule in rules if rule.table.name == name]) for name, rows in tables.items()
+    ]
     key_rules = [rule for rule in rules if rule.kind in (*_FORBID_REPEATS, "foreign_key")]
     return (
         reduce(DataFrame.union, parts)

@@ -20,5 +20,7 @@ def cross_fit(rows: DataFrame, group: str, label: str, learner: Learner, folds:
     rows = checkpoint(rows)
     fold = F.pmod(F.xxhash64(group), F.lit(folds))
     labelled = rows.where(F.col(label).isNotNull())
-    fits = (partial(learner, labelled.where(fold != held_out), rows.where(fold == held_out)) for held_out in range(folds))
+    fits = (
+        partial(learner, labelled.where(fold != held_out), rows.where(fold == held_out)) for held_out in range(folds)
+    )
     return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, *fits))

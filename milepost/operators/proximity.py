@@ -74,7 +74,9 @@ def _linked_cells(points: DataFrame, chord: float, keys: Sequence[str]) -> DataF
         return _squared_gap(*boxes) <= chord**2
 
     def has_partner(point: Column) -> Column:
-        return close(point, point, *other_box) & F.exists("other_points", lambda other: close(point, point, other, other))
+        return close(point, point, *other_box) & F.exists(
+            "other_points", lambda other: close(point, point, other, other)
+        )
 
     return (
         _nearby(cells, box[0], others, other_box[0], reach, keys)

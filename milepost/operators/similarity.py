@@ -58,7 +58,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .union(shapes.selectExpr("shape", "shape", "1D"))
     )
     owners = sketches.select("shape", "set_id")
-    found = lookup(lookup(owners, alike, ["shape"], "inner"), owners.toDF("other_shape", "other_id"), ["other_shape"], "inner")
+    found = lookup(
+        lookup(owners, alike, ["shape"], "inner"), owners.toDF("other_shape", "other_id"), ["other_shape"], "inner"
+    )
     return found.where("shape != other_shape OR set_id < other_id").selectExpr(
         "least(set_id, other_id) AS set_a", "greatest(set_id, other_id) AS set_b", "similarity"
     )

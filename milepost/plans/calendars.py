@@ -47,7 +47,9 @@ def running_days(calendar: DataFrame, calendar_dates: DataFrame, first: date, la
         for index, weekday in enumerate(WEEKDAYS)
     )
     weekly = (
-        calendar.select(*SERVICE, week.alias("week"), day_no("start_date").alias("start"), day_no("end_date").alias("stop"))
+        calendar.select(
+            *SERVICE, week.alias("week"), day_no("start_date").alias("start"), day_no("end_date").alias("stop")
+        )
         .where(f"start <= stop AND start <= {span} AND stop >= 0")
         .selectExpr(*SERVICE, "week", "greatest(start, 0) AS start", f"least(stop, {span}) AS stop")
         .selectExpr("*", f"explode(sequence(start DIV {_BLOCK_DAYS}, stop DIV {_BLOCK_DAYS})) AS block")

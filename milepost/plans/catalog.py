@@ -50,8 +50,12 @@ def top_feeds(catalog: DataFrame, choice: FeedChoice = FeedChoice()) -> DataFram
         picked = candidates.where(F.lower(F.trim("id")).isin([feed_id.lower() for feed_id in choice.feed_ids]))
     else:
         order = [F.desc("official"), F.desc("score"), "row_no"]
-        best = top_per_group(candidates.where(_among(choice.countries)), ["country"], order, choice.per_country, "place")
-        picked = best.selectExpr("*", "max(official) OVER (PARTITION BY country) AS has_official").where("official = has_official")
+        best = top_per_group(
+            candidates.where(_among(choice.countries)), ["country"], order, choice.per_country, "place"
+        )
+        picked = best.selectExpr("*", "max(official) OVER (PARTITION BY country) AS has_official").where(
+            "official = has_official"
+        )
     direct = _given("url_direct")
     return picked.select(
         "country",
@@ -66,7 +70,9 @@ def top_feeds(catalog: DataFrame, choice: FeedChoice = FeedChoice()) -> DataFram
 def first_feeds(catalog: DataFrame, countries: Sequence[str] = TRANSPORT_COUNTRIES, per_country: int = 3) -> DataFrame:
     """Each country's first entries whose URL looks like a timetable, whatever their status. No URL is contacted."""
     candidates = _with_url(catalog).where(_among(countries) & looks_like_feed("url")).select("country", "row_no", "url")
-    return top_per_group(candidates, ["country"], ["row_no"], per_country, "position").select("country", "position", "row_no", "url")
+    return top_per_group(candidates, ["country"], ["row_no"], per_country, "position").select(
+        "country", "position", "row_no", "url"
+    )
 
 
 def rail_sources(feeds: DataFrame, catalog: DataFrame, choice: FeedChoice = FeedChoice()) -> DataFrame:
@@ -87,15 +93,23 @@ def url_countries(catalog: DataFrame) -> DataFrame:
     ``countries`` counts all that it gives, which exposes names as common as ``latest.zip``.
     """
     urls = catalog.select(
-        "row_no", F.upper(trimmed("country_code")).alias("country"), F.explode(F.array(_given("url_latest"), _given("url_direct"))).alias("url")
+        "row_no", F.upper(trimmed("country_code")).alias("country"), F.explode(
+            F.array(_given("url_latest"), _given("url_direct"))
+        ).alias("url")
     ).where("country IS NOT NULL AND url IS NOT NULL")
-    keys = urls.withColumn("file_name", url_file_name("url")).unpivot(["row_no", "country"], ["url", "file_name"], "kind", "lookup")
+    keys = urls.withColumn("file_name", url_file_name("url")).unpivot(
+        ["row_no", "country"], ["url", "file_name"], "kind", "lookup"
+    )
     return (
         keys.where("lookup != ''")
         .groupBy("kind", "lookup", "country")
         .agg(F.min("row_no").alias("row_no"))
         .groupBy("kind", "lookup")
-        .agg(F.min_by("country", "row_no").alias("country"), F.min("row_no").alias("row_no"), F.count("*").alias("countries"))
+        .agg(
+            F.min_by("country", "row_no").alias("country"),
+            F.min("row_no").alias("row_no"),
+            F.count("*").alias("countries"),
+        )
     )
 
 
@@ -117,7 +131,9 @@ def manifest(entries: DataFrame, ignored: DataFrame, catalog: DataFrame) -> Data
         addresses = lookup(addresses.withColumn("lookup", key), of_kind, ["lookup"])
 
     def found(column: str, origin: str) -> Column:
-        return F.when(F.col(column).isNotNull(), F.struct(F.col(column).alias("country"), F.lit(origin).alias("origin")))
+        return F.when(
+            F.col(column).isNotNull(), F.struct(F.col(column).alias("country"), F.lit(origin).alias("origin"))
+        )
 
     stated = found("stated.country", "stated")
     stated_first = F.when(F.col("stated.line") == F.col("first_line"), stated)

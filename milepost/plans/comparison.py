@@ -30,21 +30,37 @@ def train_versus_plane(trains: DataFrame, flights: DataFrame, reach_km: float =
     codes = end_columns("stop_id")
     air = flights.where(F.col(codes[0]) != F.col(codes[1])).groupBy(*end_columns("stop_id", "lat", "lon"))
     rail = trains.groupBy(*end_columns("lat", "lon"))
-    figures = (F.count("*").alias("trips"), F.count_if("is_night").alias("night_trips"), F.sum("co2_kg").alias("co2_kg"))
-    air, rail = concurrently(trains.sparkSession, lambda: checkpoint(air.agg(*figures)), lambda: checkpoint(rail.agg(*figures)))
+    figures = (
+        F.count("*").alias("trips"),
+        F.count_if("is_night").alias("night_trips"),
+        F.sum("co2_kg").alias("co2_kg"),
+    )
+    air, rail = concurrently(
+        trains.sparkSession, lambda: checkpoint(air.agg(*figures)), lambda: checkpoint(rail.agg(*figures))
+    )
 
-    airports = both_ends(air, ["stop_id", "lat", "lon"]).selectExpr("stop_id AS airport", "lat AS airport_lat", "lon AS airport_lon")
+    airports = both_ends(air, ["stop_id", "lat", "lon"]).selectExpr(
+        "stop_id AS airport", "lat AS airport_lat", "lon AS airport_lon"
+    )
     places = both_ends(rail, ["lat", "lon"]).select("lat", "lon")
-    served = join_within(places.distinct(), ("lat", "lon"), airports.distinct(), ("airport_lat", "airport_lon"), reach_km)
+    served = join_within(
+        places.distinct(), ("lat", "lon"), airports.distinct(), ("airport_lat", "airport_lon"), reach_km
+    )
     mean_co2 = F.sum("co2_kg") / F.sum("trips")
     by_train = (
         lookup_ends(rail, served.select("lat", "lon", "airport"), ["lat", "lon"], how="inner")
         .select(*rail.columns, *_unordered(end_columns("airport"), _AIRPORT_PAIR))
         .distinct()
         .groupBy(*_AIRPORT_PAIR)
-        .agg(F.sum("trips").alias("train_trips"), F.sum("night_trips").alias("night_trips"), mean_co2.alias("train_co2_kg"))
+        .agg(
+            F.sum("trips").alias("train_trips"),
+            F.sum("night_trips").alias("night_trips"),
+            mean_co2.alias("train_co2_kg"),
+        )
+    )
+    by_air = air.groupBy(*_unordered(codes, _AIRPORT_PAIR)).agg(
+        F.sum("trips").alias("flights"), mean_co2.alias("flight_co2_kg")
     )
-    by_air = air.groupBy(*_unordered(codes, _AIRPORT_PAIR)).agg(F.sum("trips").alias("flights"), mean_co2.alias("flight_co2_kg"))
     return (
         by_air.join(by_train, _AIRPORT_PAIR, "left")
         .fillna(0, ["train_trips", "night_trips"])
@@ -73,7 +89,11 @@ def night_day_comparison(trips: DataFrame) -> DataFrame:
     trips through running counts over the distinct distances.
     """
     group = ["country", "kind"]
-    kind = F.when(F.col("transport_type") == PLANE, "plane").when(F.col("is_night"), "night_train").otherwise("day_train")
+    kind = (
+        F.when(F.col("transport_type") == PLANE, "plane")
+        .when(F.col("is_night"), "night_train")
+        .otherwise("day_train")
+    )
     lengths = checkpoint(
         trips.groupBy(or_empty("departure_country").alias("country"), kind.alias("kind"), "distance_km").agg(
             F.count("*").alias("alike"),
@@ -112,12 +132,16 @@ def country_pair_flows(mart: TransportMart) -> DataFrame:
     return flows.withColumn("rail_share", F.expr("train_links / (train_links + air_links)"))
 
 
-def distance_quantiles(trips: DataFrame, percents: Sequence[int] = (10, 50, 90, 99), rank_error: float = 0.001) -> DataFrame:
+def distance_quantiles(
+    trips: DataFrame, percents: Sequence[int] = (10, 50, 90, 99), rank_error: float = 0.001
+) -> DataFrame:
     """Estimated percentiles of trip length per mode and night flag; each is a length that some trip has."""
     sketch = F.percentile_approx("distance_km", [percent / 100 for percent in percents], round(1 / rank_error))
     return (
         trips.groupBy("transport_type", "is_night")
         .agg(F.count("*").alias("trips"), sketch.alias("lengths"))
         .select("*", F.posexplode("lengths").alias("index", "distance_km"))
-        .select("transport_type", "is_night", F.get(F.lit(list(percents)), "index").alias("percent"), "trips", "distance_km")
+        .select(
+            "transport_type", "is_night", F.get(F.lit(list(percents)), "index").alias("percent"), "trips", "distance_km"
+        )
     )

@@ -50,5 +50,7 @@ def default_countries(feeds: DataFrame, fallback: str | None = None) -> DataFram
 
 def feed_countries(feeds: DataFrame, countries: DataFrame) -> DataFrame:
     """Each feed's country by the built-in names and by the country list, side by side."""
-    both = feeds.select("feed_id", country_code("country").alias("default_country"), F.col("country").alias("rail_country"))
+    both = feeds.select(
+        "feed_id", country_code("country").alias("default_country"), F.col("country").alias("rail_country")
+    )
     return with_listed_country(both, "rail_country", countries)

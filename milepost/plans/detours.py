@@ -51,8 +51,14 @@ def path_detours(timetable: Timetable, settings: TransportSettings = TransportSe
     Calls are chained into stretches and stretches into trips, so no task has to sort a whole trip.
     """
     routes = classify_routes(timetable.routes, settings).where(is_train()).join(timetable.feeds, "feed_id", "left_semi")
-    trains = lookup(kept_rows(timetable.trips, "trip_id", through="route_id"), routes, ["feed_id", "route_id"], "left_semi")
-    stops = resolve_parents(timetable.stops).where(is_valid_point("lat", "lon")).select("feed_id", "stop_id", "lat", "lon")
+    trains = lookup(
+        kept_rows(timetable.trips, "trip_id", through="route_id"), routes, ["feed_id", "route_id"], "left_semi"
+    )
+    stops = (
+        resolve_parents(timetable.stops)
+        .where(is_valid_point("lat", "lon"))
+        .select("feed_id", "stop_id", "lat", "lon")
+    )
     raw = timetable.stop_times
     calls = salted_lookup(sequenced_calls(raw), trains, TRIP, "left_semi", raw)
     calls = salted_lookup(calls, stops, ["feed_id", "stop_id"], "inner", raw)
@@ -67,7 +73,9 @@ def path_detours(timetable: Timetable, settings: TransportSettings = TransportSe
         "0D AS longest_hop_km",
     )
     paths = _chain(_chain(pieces, [*TRIP, "stretch"]), TRIP).where("calls >= 2")
-    measured = paths.select(*TRIP, "calls", "path_km", "longest_hop_km", _km(F.col("start"), F.col("finish")).alias("direct_km"))
+    measured = paths.select(
+        *TRIP, "calls", "path_km", "longest_hop_km", _km(F.col("start"), F.col("finish")).alias("direct_km")
+    )
     return measured.withColumn("detour", F.expr(f"IF(direct_km < {_MIN_DIRECT_KM}, NULL, path_km / direct_km)"))
 
 

@@ -63,20 +63,26 @@ def screen_flights(flights: DataFrame, settings: TransportSettings = TransportSe
     )
 
 
-def locate_flights(screened: DataFrame, airports: DataFrame, settings: TransportSettings = TransportSettings()) -> DataFrame:
+def locate_flights(
+    screened: DataFrame, airports: DataFrame, settings: TransportSettings = TransportSettings()
+) -> DataFrame:
     """Add name, point and country of both airports, keeping flights between listed airports of the chosen countries.
 
     ``screened`` may be a stream.
     """
     places = clean_airports(airports).toDF(*END_FIELDS)
     if settings.default_flight_country:
-        places = places.withColumn("country", F.coalesce(blank_to_null("country"), F.lit(settings.default_flight_country)))
+        places = places.withColumn(
+            "country", F.coalesce(blank_to_null("country"), F.lit(settings.default_flight_country))
+        )
     if settings.flight_countries:
         places = places.where(F.col("country").isin(*settings.flight_countries))
     located = lookup_ends(screened, places, ["stop_id"], how="inner")
     return located.select("flight_id", "first_seen", "specificite", *end_columns(*END_FIELDS))
 
 
-def flight_trips(flights: DataFrame, airports: DataFrame, settings: TransportSettings = TransportSettings()) -> DataFrame:
+def flight_trips(
+    flights: DataFrame, airports: DataFrame, settings: TransportSettings = TransportSettings()
+) -> DataFrame:
     """One row per flight that passes the checks. Copies go before the airports widen the rows."""
     return locate_flights(screen_flights(flights, settings).distinct(), airports, settings)

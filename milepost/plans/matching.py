@@ -137,7 +137,9 @@ def _describe_stations(members: DataFrame) -> DataFrame:
         members.groupBy("station", "feed_id")
         .agg(F.min("stop_id").alias("stop_id"))
         .groupBy("station")
-        .agg(F.expr("min_by(concat(feed_id, ':', stop_id), feed_id) AS station_id"), F.count("*").alias("station_feeds"))
+        .agg(
+            F.expr("min_by(concat(feed_id, ':', stop_id), feed_id) AS station_id"), F.count("*").alias("station_feeds")
+        )
     )
     return feeds.join(elected, "station").selectExpr(
         "station",

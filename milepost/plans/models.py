@@ -37,10 +37,17 @@ def _minutes() -> Column:
 
 def _route_habits(timetable: Timetable) -> DataFrame:
     """Per route, the mean logarithm of its trips' length, stop spacing, speed and number of calls."""
-    trips = kept_rows(timetable.trips, "trip_id", through="route_id").join(counted_endpoints(timetable.stop_times), TRIP)
+    trips = kept_rows(timetable.trips, "trip_id", through="route_id").join(
+        counted_endpoints(timetable.stop_times), TRIP
+    )
     points = resolve_parents(timetable.stops).select("feed_id", "stop_id", "lat", "lon")
     km = F.col("km")
-    measures = {"length": km, "spacing": F.try_divide(km, F.col("calls") - 1), "speed": km / _minutes(), "calls": F.col("calls")}
+    measures = {
+        "length": km,
+        "spacing": F.try_divide(km, F.col("calls") - 1),
+        "speed": km / _minutes(),
+        "calls": F.col("calls"),
+    }
     return (
         lookup_ends(trips, points, ["stop_id"], ["feed_id"])
         .withColumn("km", F.when(has_valid_ends(), km_between_ends()))
@@ -74,14 +81,22 @@ def predict_route_modes(timetable: Timetable, settings: TransportSettings = Tran
         F.regexp_extract_all(short_name, F.lit(r"\S+"), 0),
         F.array(F.concat(F.lit("short name "), short_name)),
         F.regexp_extract_all(F.upper(or_empty("route_long_name")), F.lit(r"\p{L}+"), 0),
-        F.array(*(F.concat_ws(" ", F.lit(name), F.floor(F.col(name) * 2)) for name in habits.columns if name not in _ROUTE)),
+        F.array(
+            *(F.concat_ws(" ", F.lit(name), F.floor(F.col(name) * 2)) for name in habits.columns if name not in _ROUTE)
+        ),
     )
     routes = (
         kept_rows(timetable.routes, "route_id", through="route_long_name")
         .join(habits, _ROUTE, "left")
-        .select(*_ROUTE, in_ranges(integer("route_type"), settings.train_route_types).alias("is_train"), clues.alias("clues"))
+        .select(
+            *_ROUTE,
+            in_ranges(integer("route_type"), settings.train_route_types).alias("is_train"),
+            clues.alias("clues"),
+        )
     )
-    hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=_ROUTE_FEATURES, binary=True).transform(routes)
+    hashed = HashingTF(
+        inputCol="clues", outputCol="features", numFeatures=_ROUTE_FEATURES, binary=True
+    ).transform(routes)
     scored = cross_fit(hashed.drop("clues"), "route_id", "is_train", _classify)
     return scored.withColumn("predicted_train", F.col("p_train") >= 0.5)
 
@@ -117,4 +132,6 @@ def predict_durations(timetable: Timetable, settings: TransportSettings = Transp
         {**inputs, "minutes": _minutes(), "log_speed": F.when(speed.between(_SLOWEST, _FASTEST), F.log(speed))}
     )
     hashed = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_TRIP_FEATURES).transform(examples)
-    return cross_fit(hashed.select(*TRIP, "distance_km", "minutes", "log_speed", "features"), "trip_id", "log_speed", _regress)
+    return cross_fit(
+        hashed.select(*TRIP, "distance_km", "minutes", "log_speed", "features"), "trip_id", "log_speed", _regress
+    )

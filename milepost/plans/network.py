@@ -30,7 +30,9 @@ def network_components(links: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.min("node").alias("name"), F.count("*").alias("stations"), F.sum("departures").alias("links"))
     )
-    return lookup(stations, islands, ["component"], "inner").selectExpr("node AS station", "name AS component", "stations", "links")
+    return lookup(stations, islands, ["component"], "inner").selectExpr(
+        "node AS station", "name AS component", "stations", "links"
+    )
 
 
 def distances_from_hub(links: DataFrame) -> DataFrame:
@@ -44,5 +46,7 @@ def distances_from_hub(links: DataFrame) -> DataFrame:
     busiest = degrees.orderBy(F.desc("neighbours"), "node").first()
     hub = F.lit(busiest and busiest["node"]).cast("string")
     return shortest_paths(edges, edges.where(F.col("node") == hub)).select(
-        F.col("node").alias("station"), hub.alias("hub"), F.col("length").alias("distance_km"), F.col("legs").cast("int")
+        F.col("node").alias("station"), hub.alias("hub"), F.col("length").alias("distance_km"), F.col("legs").cast(
+            "int"
+        )
     )

@@ -22,7 +22,9 @@ DROP_OUTCOMES = ("missing_critical", "invalid_coords", "distance_invalid", "dist
 
 def feed_sources(feeds: DataFrame) -> DataFrame:
     """Every feed as a ``source`` of trips, with its ``url`` and ``country``."""
-    return feeds.select(F.col("feed_id").cast("string").alias("source"), "url", country_code("country").alias("country"))
+    return feeds.select(
+        F.col("feed_id").cast("string").alias("source"), "url", country_code("country").alias("country")
+    )
 
 
 def flight_source(spark: SparkSession) -> DataFrame:
@@ -48,7 +50,9 @@ def source_yields(sources: DataFrame, extracted: DataFrame, kept: DataFrame) ->
 
 def incomplete_feeds(feeds: DataFrame, needed: Mapping[str, DataFrame]) -> DataFrame:
     """The feeds that have no rows in some of the ``needed`` tables, with the names of these as ``missing``."""
-    present = reduce(DataFrame.union, (rows.select("feed_id", F.lit(name).alias("name")) for name, rows in needed.items()))
+    present = reduce(
+        DataFrame.union, (rows.select("feed_id", F.lit(name).alias("name")) for name, rows in needed.items())
+    )
     found = present.distinct().groupBy("feed_id").agg(F.collect_set("name").alias("found"))
     lacking = F.array_except(F.lit(list(needed)), F.coalesce("found", F.array()))
     report = feeds.join(found, "feed_id", "left").select("feed_id", "url", F.array_join(lacking, ",").alias("missing"))
@@ -85,7 +89,9 @@ def feed_integrity(timetable: Timetable) -> DataFrame:
 
     def mention(kind: str, column: str, defines: bool, bad: Column | None = None) -> Column:
         flaw = F.lit(False) if bad is None else bad
-        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"), F.lit(defines).alias("defines"), flaw.alias("bad"))
+        return F.struct(
+            F.lit(kind).alias("kind"), F.col(column).alias("id"), F.lit(defines).alias("defines"), flaw.alias("bad")
+        )
 
     bad_point = ~is_valid_point(number("stop_lat"), number("stop_lon"))
     bad_sequence = integer("stop_sequence").isNull()
@@ -98,10 +104,19 @@ def feed_integrity(timetable: Timetable) -> DataFrame:
     ids = (
         reduce(DataFrame.union, (rows.select("feed_id", F.inline(F.array(*found))) for rows, found in per_table))
         .groupBy("feed_id", "kind", "id")
-        .agg(F.count_if("defines").alias("defined"), F.count_if(~F.col("defines")).alias("used"), F.count_if("bad").alias("bad"))
+        .agg(
+            F.count_if("defines").alias("defined"),
+            F.count_if(~F.col("defines")).alias("used"),
+            F.count_if("bad").alias("bad"),
+        )
     )
     kinds = ("routes", "trips", "stops")
-    sizes = {"routes": ("routes", "defined"), "trips": ("trips", "defined"), "stop_times": ("trips", "used"), "stops": ("stops", "defined")}
+    sizes = {
+        "routes": ("routes", "defined"),
+        "trips": ("trips", "defined"),
+        "stop_times": ("trips", "used"),
+        "stops": ("stops", "defined"),
+    }
     flaws = {
         **{f"repeated_{kind}": (kind, "IF(id IS NULL, 0, greatest(defined - 1, 0))") for kind in kinds},
         **{f"unknown_{kind}": (kind, "IF(id IS NULL OR defined = 0, used, 0)") for kind in kinds},
@@ -109,7 +124,10 @@ def feed_integrity(timetable: Timetable) -> DataFrame:
         "bad_points": ("stops", "bad"),
     }
     counts = ids.groupBy("feed_id").agg(
-        *(F.expr(f"sum({amount}) FILTER (WHERE kind = '{kind}')").alias(name) for name, (kind, amount) in (sizes | flaws).items())
+        *(
+            F.expr(f"sum({amount}) FILTER (WHERE kind = '{kind}')").alias(name)
+            for name, (kind, amount) in (sizes | flaws).items()
+        )
     )
     report = timetable.feeds.select("feed_id").join(counts, "feed_id", "left").fillna(0)
     return report.select("feed_id", *sizes, (F.least(*sizes) > 0).alias("is_complete"), *flaws)

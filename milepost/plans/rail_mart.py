@@ -20,7 +20,9 @@ from milepost.plans.feeds import feeds_with_rows, kept_rows
 from milepost.plans.stops import located_stops
 from milepost.sources.gtfs import Timetable
 
-DIM_COUNTRY = TableSpec("dim_country", "country_key", unique=("country_code",), widths={"country_code": 4, "iso3_code": 4})
+DIM_COUNTRY = TableSpec(
+    "dim_country", "country_key", unique=("country_code",), widths={"country_code": 4, "iso3_code": 4}
+)
 DIM_OPERATOR = TableSpec(
     "dim_operator",
     "operator_key",
@@ -52,7 +54,16 @@ TABLES = (*DIMENSIONS, FACT)
 _ROUTE = ["route_id", "operator_id", "country_code"]
 _STATION = ["stop_id", "country_code"]
 _CALL = ["trip_id", "date_value", "stop_sequence"]
-CALL_DETAILS = ("stop_sequence", "stop_id", "stop_name", "stop_lat", "stop_lon", "arrival_time", "departure_time", "date_value")
+CALL_DETAILS = (
+    "stop_sequence",
+    "stop_id",
+    "stop_name",
+    "stop_lat",
+    "stop_lon",
+    "arrival_time",
+    "departure_time",
+    "date_value",
+)
 
 
 @dataclass(frozen=True)
@@ -138,7 +149,12 @@ def dim_operator(links: DataFrame, night_operators: DataFrame, countries: DataFr
 
 def dim_route(links: DataFrame) -> DataFrame:
     """One row per route id, operator and country."""
-    routes = _with_mart_names(links).where("route_id IS NOT NULL").groupBy(*_ROUTE).agg(F.min("route_type").alias("route_type"))
+    routes = (
+        _with_mart_names(links)
+        .where("route_id IS NOT NULL")
+        .groupBy(*_ROUTE)
+        .agg(F.min("route_type").alias("route_type"))
+    )
     return number_rows(routes, _ROUTE, DIM_ROUTE.key)
 
 
@@ -157,7 +173,9 @@ def dim_time(links: DataFrame) -> DataFrame:
     return (
         times.select(service_seconds("time_value").alias("time_key"), "time_value")
         .where("time_key IS NOT NULL")
-        .selectExpr("*", "int(time_key DIV 3600) AS hour", "int(time_key DIV 60 % 60) AS minute", "time_key % 60 AS second")
+        .selectExpr(
+            "*", "int(time_key DIV 3600) AS hour", "int(time_key DIV 60 % 60) AS minute", "time_key % 60 AS second"
+        )
         .withColumn("is_night", is_night_time("time_value"))
     )
 
@@ -169,7 +187,9 @@ def dim_date(links: DataFrame) -> DataFrame:
     return days.select(date_key("date_value").alias("date_key"), "date_value", *parts)
 
 
-def _facts(numbered: DataFrame, country: DataFrame, operator: DataFrame, route: DataFrame, station: DataFrame) -> DataFrame:
+def _facts(
+    numbered: DataFrame, country: DataFrame, operator: DataFrame, route: DataFrame, station: DataFrame
+) -> DataFrame:
     """Swap each link's values for keys. Time and date keys follow from the values and need no join."""
     facts = _with_mart_names(numbered)
     facts = lookup(facts, country.select("country_code", DIM_COUNTRY.key), ["country_code"])
@@ -179,7 +199,9 @@ def _facts(numbered: DataFrame, country: DataFrame, operator: DataFrame, route:
     facts = facts.withColumns(
         {**{f"{end}_time_key": service_seconds(f"{end}_time") for end in ENDS}, "date_key": date_key("service_date")}
     )
-    return facts.selectExpr(FACT.key, *FACT.dimensions, "trip_id AS trip_business_id", "is_night", "is_cross_border", "distance_km")
+    return facts.selectExpr(
+        FACT.key, *FACT.dimensions, "trip_id AS trip_business_id", "is_night", "is_cross_border", "distance_km"
+    )
 
 
 def build_mart(links: DataFrame, country_list: DataFrame, night_operators: DataFrame) -> RailMart:
@@ -205,10 +227,14 @@ def trip_calls(timetable: Timetable, countries: DataFrame) -> DataFrame:
     dates = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE, "inner")
 
     raw = timetable.stop_times
-    calls = salted_lookup(clean_stop_times(raw), dates.selectExpr(*TRIP, "service_date AS date_value"), TRIP, "left", raw)
+    calls = salted_lookup(
+        clean_stop_times(raw), dates.selectExpr(*TRIP, "service_date AS date_value"), TRIP, "left", raw
+    )
     calls = salted_lookup(calls, stops, ["feed_id", "stop_id"], "inner", raw).select(*TRIP, *CALL_DETAILS)
     calls = keep_first(calls, _CALL, ["feed_id", "stop_id", "arrival_time", "departure_time"])
-    owned = with_listed_country(calls.join(timetable.feeds.select("feed_id", "country", "operator"), "feed_id"), "country", countries)
+    owned = with_listed_country(
+        calls.join(timetable.feeds.select("feed_id", "country", "operator"), "feed_id"), "country", countries
+    )
     return _with_mart_names(owned).select("country_code", "operator_id", "trip_id", *CALL_DETAILS)
 
 

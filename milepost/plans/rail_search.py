@@ -55,10 +55,14 @@ def itineraries(
 ) -> DataFrame:
     """The calls of each fact in their order, numbered by ``position``; all facts unless narrowed down."""
     wanted = (equals("trip_id", trip_id), equals("operator_id", operator), in_country(country, "country_code"))
-    facts = mart.owned_facts.selectExpr("fact_trip_key", "trip_id", "operator AS operator_id", "country AS country_code")
+    facts = mart.owned_facts.selectExpr(
+        "fact_trip_key", "trip_id", "operator AS operator_id", "country AS country_code"
+    )
     calls = lookup(matching(trip_stop, *wanted), matching(facts, *wanted), _OWNED_TRIP, "inner")
     numbered = running_total(
-        calls.select("fact_trip_key", *CALL_DETAILS), ["fact_trip_key"], ["stop_sequence", "date_value"], F.lit(1), "position"
+        calls.select(
+            "fact_trip_key", *CALL_DETAILS
+        ), ["fact_trip_key"], ["stop_sequence", "date_value"], F.lit(1), "position"
     )
     return numbered.selectExpr("fact_trip_key", "int(position) AS position", *CALL_DETAILS)
 

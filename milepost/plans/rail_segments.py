@@ -38,9 +38,13 @@ def extract_segments(timetable: Timetable, countries: DataFrame | None = None) -
     ``countries`` (see ``clean_countries``) turns the feeds' countries into codes.
     """
     stops = located_stops(timetable.stops).select(
-        "feed_id", "stop_id", title_case("stop_name").alias("station"), "lat", "lon", F.upper("own_country").alias("side")
+        "feed_id", "stop_id", title_case("stop_name").alias("station"), "lat", "lon", F.upper("own_country").alias(
+            "side"
+        )
+    )
+    routes = kept_rows(timetable.routes, "route_id", through="route_type").withColumn(
+        "route_type", integer("route_type")
     )
-    routes = kept_rows(timetable.routes, "route_id", through="route_type").withColumn("route_type", integer("route_type"))
     trips = lookup(kept_rows(timetable.trips, "trip_id", through="service_id"), routes, _ROUTE)
     trips = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE)
     trips = lookup_ends(trips.join(trip_endpoints(timetable.stop_times), TRIP), stops, ["stop_id"], ["feed_id"])
@@ -102,7 +106,9 @@ def valid_segments(segments: DataFrame, settings: RailSettings = RailSettings())
     if settings.drop_circular:
         valid = valid.where(circular_reason().isNull())
     by_type = F.coalesce(in_ranges("route_type", settings.night_route_types), F.lit(False))
-    return valid.withColumn("is_night", by_type | is_night_time("departure_time") if settings.night_by_time else by_type)
+    return valid.withColumn(
+        "is_night", by_type | is_night_time("departure_time") if settings.night_by_time else by_type
+    )
 
 
 def circular_segments(valid: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def resolve_parents(stops: DataFrame) -> DataFrame:
     """
     parsed = stops.drop("location_type").withColumns({"lat": number("stop_lat"), "lon": number("stop_lon")})
     kept = kept_rows(parsed, "stop_id")
-    parents = kept.selectExpr("feed_id", "stop_id AS parent_station", *(f"{name} AS parent_{name}" for name in _INHERITED))
+    parents = kept.selectExpr(
+        "feed_id", "stop_id AS parent_station", *(f"{name} AS parent_{name}" for name in _INHERITED)
+    )
     # Most stops have no parent. Standing in for it themselves, they spread evenly instead of sharing a null key.
     children = kept.withColumn("parent_station", F.coalesce(stated("parent_station"), "stop_id"))
     family = lookup(children, parents, ["feed_id", "parent_station"])
@@ -52,7 +54,9 @@ def resolve_stops(stops: DataFrame, feeds: DataFrame, settings: TransportSetting
             .drop("default_country")
         )
     if settings.country_box_margin is not None:
-        resolved = resolved.withColumn("country", plausible_country("country", "lat", "lon", settings.country_box_margin))
+        resolved = resolved.withColumn(
+            "country", plausible_country("country", "lat", "lon", settings.country_box_margin)
+        )
     return resolved
 
 

@@ -19,9 +19,15 @@ from milepost.plans.transport_trips import FIGURES, TRIP_COLUMNS
 STATION = TableSpec(
     "station", "station_id", required=("latitude", "longitude"), widths={"stop_id": 128, "station_name": 256, "pays": 8}
 )
-VEHICULE = TableSpec("vehicule", "vehicule_id", required=("type_transport",), widths={"type_transport": 16, "specificite": 256})
+VEHICULE = TableSpec(
+    "vehicule", "vehicule_id", required=("type_transport",), widths={"type_transport": 16, "specificite": 256}
+)
 TRAJET = TableSpec(
-    "trajet", "trajet_id", dimensions={"vehicule_id": VEHICULE, "departure_station_id": STATION, "arrival_station_id": STATION}
+    "trajet", "trajet_id", dimensions={
+        "vehicule_id": VEHICULE,
+        "departure_station_id": STATION,
+        "arrival_station_id": STATION,
+    }
 )
 TABLES = (STATION, VEHICULE, TRAJET)
 
@@ -123,15 +129,21 @@ def build_stations(trips: DataFrame) -> DataFrame:
 
 def build_vehicles(trips: DataFrame) -> DataFrame:
     """The vehicle table alone: one row per mode, service class and train type."""
-    return number_rows(_vehicle_rows(trips.withColumnRenamed("transport_type", "type_transport")), _VEHICLE_KEY, VEHICULE.key)
+    return number_rows(
+        _vehicle_rows(trips.withColumnRenamed("transport_type", "type_transport")), _VEHICLE_KEY, VEHICULE.key
+    )
 
 
-def _numbered(rows: DataFrame, table: TableSpec, identity: Column, order: Sequence[str], earlier: TransportMart | None) -> DataFrame:
+def _numbered(
+    rows: DataFrame, table: TableSpec, identity: Column, order: Sequence[str], earlier: TransportMart | None
+) -> DataFrame:
     """Number the rows whose identity the earlier mart lacks, from its highest id on."""
     if earlier is None:
         return number_rows(rows, order, table.key)
     stored = earlier.tables()[table.name]
-    fresh = rows.withColumn("identity", identity).join(stored.select(identity.alias("identity")), "identity", "left_anti")
+    fresh = rows.withColumn("identity", identity).join(
+        stored.select(identity.alias("identity")), "identity", "left_anti"
+    )
     return number_rows(fresh.drop("identity"), order, table.key, after=stored.agg(F.max(table.key)).first()[0] or 0)
 
 
@@ -146,7 +158,10 @@ def build_mart(trips: DataFrame, earlier: TransportMart | None = None) -> Transp
         partial(_numbered, _station_rows(connections), STATION, _station_identity(), _STATION_ORDER, earlier),
         partial(_numbered, _vehicle_rows(connections), VEHICULE, F.struct(*_VEHICLE_KEY), _VEHICLE_KEY, earlier),
     )
-    known = (station, vehicule) if earlier is None else (earlier.station.union(station), earlier.vehicule.union(vehicule))
+    known = (station, vehicule) if earlier is None else (
+        earlier.station.union(station),
+        earlier.vehicule.union(vehicule),
+    )
     trajet = _numbered(_trajet_rows(connections, *known), TRAJET, F.struct(*_TRAJET_KEY), _TRAJET_KEY, earlier)
     return TransportMart(station, vehicule, trajet)
 
@@ -159,4 +174,8 @@ def count_trips(mart: TransportMart, **groups: DataFrame) -> DataFrame:
         .groupBy(*_TRAJET_KEY)
         .agg(*(F.sum(F.when(F.col("group") == name, F.col("trips"))).alias(name) for name in groups))
     )
-    return mart.trajet.join(counts, list(_TRAJET_KEY), "left").select(*mart.trajet.columns, *groups).fillna(0, list(groups))
+    return (
+        mart.trajet.join(counts, list(_TRAJET_KEY), "left")
+        .select(*mart.trajet.columns, *groups)
+        .fillna(0, list(groups))
+    )

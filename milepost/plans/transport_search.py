@@ -104,7 +104,12 @@ def search_trajets(
         None if min_distance_km is None else F.col("distance_km") >= min_distance_km,
         None if max_distance_km is None else F.col("distance_km") <= max_distance_km,
     )
-    details = ("type_transport", "specificite", "train_type", *end_columns("station_name", "latitude", "longitude", "pays"))
+    details = (
+        "type_transport",
+        "specificite",
+        "train_type",
+        *end_columns("station_name", "latitude", "longitude", "pays"),
+    )
     return page(found.select(*mart.trajet.columns, *details), ["trajet_id"], limit, offset)
 
 
@@ -112,7 +117,9 @@ def stations_served_by(mart: TransportMart, type_transport: str) -> DataFrame:
     """The stations at either end of a trajet of the given mode."""
     vehicles = mart.vehicule.where(F.col("type_transport") == type_transport)
     trajets = lookup(mart.trajet, vehicles, ["vehicule_id"], "left_semi")
-    return mart.station.join(both_ends(trajets, ["station_id"]).select("station_id").distinct(), "station_id", "left_semi")
+    return mart.station.join(
+        both_ends(trajets, ["station_id"]).select("station_id").distinct(), "station_id", "left_semi"
+    )
 
 
 def search_stations(
@@ -141,7 +148,9 @@ def search_vehicles(
 ) -> DataFrame:
     """Find vehicles by mode, part of their name and train type."""
     found = matching(
-        vehicule, equals("type_transport", type_transport), mentions("specificite", specificite), equals("train_type", train_type)
+        vehicule, equals("type_transport", type_transport), mentions("specificite", specificite), equals(
+            "train_type", train_type
+        )
     )
     return page(found, ["vehicule_id"], limit, offset)
 
@@ -189,4 +198,6 @@ def totals(mart: TransportMart) -> DataFrame:
         .unionByName(mart.vehicule.agg(F.count("*").alias("total_vehicules")), allowMissingColumns=True)
         .unionByName(mart.station.agg(F.count("*").alias("total_stations")), allowMissingColumns=True)
     )
-    return sizes.agg(*(F.sum(name).alias(name) for name in ("total_trajets", "total_vehicules", "total_stations", "night_trajets")))
+    return sizes.agg(
+        *(F.sum(name).alias(name) for name in ("total_trajets", "total_vehicules", "total_stations", "night_trajets"))
+    )

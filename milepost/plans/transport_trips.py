@@ -41,7 +41,10 @@ def is_train() -> Column:
 def classify_routes(routes: DataFrame, settings: TransportSettings = TransportSettings()) -> DataFrame:
     """The train and air routes, with service class, night flag and the figures their publisher declares."""
     typed = kept_rows(routes, "route_id").withColumns(
-        {"route_type": integer("route_type"), "label": F.concat_ws(" ", "route_short_name", "route_long_name", "route_desc")}
+        {
+            "route_type": integer("route_type"),
+            "label": F.concat_ws(" ", "route_short_name", "route_long_name", "route_desc"),
+        }
     )
     typed = typed.withColumn("transport_type", services.transport_type("route_type", settings))
     train = is_train()
@@ -81,7 +84,9 @@ def timetable_trips(
     feeds = feeds_with_rows(timetable.feeds, timetable.stops).select(
         "feed_id", (F.col("file_type") == NIGHT_FILE_TYPE).alias("night_feed")
     )
-    routed = lookup(own.join(endpoints, TRIP), classify_routes(timetable.routes, settings), ["feed_id", "route_id"], "inner")
+    routed = lookup(
+        own.join(endpoints, TRIP), classify_routes(timetable.routes, settings), ["feed_id", "route_id"], "inner"
+    )
     trips = routed.join(feeds, "feed_id").withColumns(
         {
             "is_night": is_train() & F.expr("is_night OR named_night OR night_feed"),
@@ -96,16 +101,24 @@ def timetable_trips(
 
 def from_timetable(trips: DataFrame) -> DataFrame:
     """Timetable trips in the common form, in which the feed's id is the ``source``."""
-    return trips.withColumn("feed_id", F.col("feed_id").cast("string")).withColumnRenamed("feed_id", "source").drop("service_id")
+    return (
+        trips.withColumn("feed_id", F.col("feed_id").cast("string"))
+        .withColumnRenamed("feed_id", "source")
+        .drop("service_id")
+    )
 
 
 def from_flights(flights: DataFrame, source: Column, trip_id: Column) -> DataFrame:
     """Located flights in the common form. They declare no figures and are never night services."""
     labelled = flights.withColumns({"transport_type": F.lit(PLANE), "is_night": F.lit(False)})
-    return _padded(labelled).select(source.cast("string").alias("source"), trip_id.cast("string").alias("trip_id"), *TRIP_COLUMNS)
+    return _padded(labelled).select(
+        source.cast("string").alias("source"), trip_id.cast("string").alias("trip_id"), *TRIP_COLUMNS
+    )
 
 
-def observed_flights(flights: DataFrame, airports: DataFrame, settings: TransportSettings = TransportSettings()) -> DataFrame:
+def observed_flights(
+    flights: DataFrame, airports: DataFrame, settings: TransportSettings = TransportSettings()
+) -> DataFrame:
     """The trips of a flight table in the common form."""
     return from_flights(flight_trips(flights, airports, settings), F.lit(FLIGHTS_SOURCE), F.col("flight_id"))
 
@@ -119,7 +132,9 @@ def extract_trips(
 
 
 def _padded(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_TYPES.items() if name not in trips.columns})
+    return trips.withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_TYPES.items() if name not in trips.columns}
+    )
 
 
 def with_figures(trips: DataFrame, settings: TransportSettings = TransportSettings()) -> DataFrame:

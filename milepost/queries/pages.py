@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def answer(search: Callable[..., DataFrame], subject: object, requests: Mapping[str, Mapping[str, object]]) -> DataFrame:
+def answer(
+    search: Callable[..., DataFrame], subject: object, requests: Mapping[str, Mapping[str, object]]
+) -> DataFrame:
     """Stack the pages of named requests, each labelled in the column ``request``."""
     pages = (search(subject, **filters).select(F.lit(name).alias("request"), "*") for name, filters in requests.items())
     return reduce(DataFrame.union, pages)

@@ -23,7 +23,9 @@ def stream_feed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of incoming archives."""
-    return _caught_up(ArchiveIntake(Tables(spark, data_dir).stream("source_files"), scratch_folder(spark, "archive-intake")))
+    return _caught_up(
+        ArchiveIntake(Tables(spark, data_dir).stream("source_files"), scratch_folder(spark, "archive-intake"))
+    )
 
 
 def stream_trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

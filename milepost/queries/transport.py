@@ -16,7 +16,12 @@ TRIP_REQUESTS = {
     "night_fr": {"is_night": True, "country": "FR"},
     "tgv": {"train_kind": "tgv"},
     "ter": {"operator": "TER"},
-    "air": {"type_transport": "avion", "departure_station": "airport", "arrival_station": "international", "offset": 100},
+    "air": {
+        "type_transport": "avion",
+        "departure_station": "airport",
+        "arrival_station": "international",
+        "offset": 100,
+    },
 }
 TRAJET_REQUESTS = {
     "intercity": {"specificite": "interc", "min_distance_km": 200, "max_distance_km": 800},

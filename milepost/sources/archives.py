@@ -16,7 +16,9 @@ FEED_MEMBERS = tuple(map(member_name, GTFS_COLUMNS))
 
 # One layout for the records of all members: the n-th slot holds the n-th column of whichever table it is.
 _SHARED_LAYOUT = {
-    f"slot_{slot}": [f"{member_name(table)}/{names[slot]}" for table, names in GTFS_COLUMNS.items() if slot < len(names)]
+    f"slot_{slot}": [
+        f"{member_name(table)}/{names[slot]}" for table, names in GTFS_COLUMNS.items() if slot < len(names)
+    ]
     for slot in range(max(map(len, GTFS_COLUMNS.values())))
 }
 

@@ -98,7 +98,9 @@ class Tables:
     @cached_property
     def catalog(self) -> DataFrame:
         """The public list of feeds on offer; ``row_no`` is its order."""
-        listed = self._as_published("feed_catalog") if self.has("feed_catalog") else no_rows(self.spark, "row_no bigint")
+        listed = self._as_published("feed_catalog") if self.has("feed_catalog") else no_rows(
+            self.spark, "row_no bigint"
+        )
         if "row_no" not in listed.columns:
             listed = listed.withColumn("row_no", F.monotonically_increasing_id())
         return conform(listed, CATALOG_LAYOUT)

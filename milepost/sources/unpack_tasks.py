@@ -31,7 +31,9 @@ _RECORDS_PER_BATCH = 20_000
 _BLOCK_BYTES = 1 << 20
 
 _FIELDS = pa.list_(pa.string())
-_MEMBERS = pa.list_(pa.struct({"member": pa.string(), "size_bytes": pa.int64(), "header": _FIELDS, "records": pa.int64()}))
+_MEMBERS = pa.list_(
+    pa.struct({"member": pa.string(), "size_bytes": pa.int64(), "header": _FIELDS, "records": pa.int64()})
+)
 _CHUNKS = pa.schema({"file_id": pa.int64(), "member": pa.string(), "header": _FIELDS, "records": pa.list_(_FIELDS)})
 
 # All that zipfile raises for archives that are cut short, damaged, encrypted or packed in an unknown way.
@@ -68,7 +70,9 @@ def _intact_archive(content: bytes) -> zipfile.ZipFile | None:
     return archive
 
 
-def _members(content: bytes | None, packing: str | None, wanted: Collection[str]) -> list[tuple[str, int, Records]] | None:
+def _members(
+    content: bytes | None, packing: str | None, wanted: Collection[str]
+) -> list[tuple[str, int, Records]] | None:
     """Name, size and records of each wanted member, or None if the file is unreadable. A CSV file is one member."""
     if packing == CSV:
         return [("", len(content or b""), _csv_records(io.BytesIO(content)))]
@@ -78,7 +82,9 @@ def _members(content: bytes | None, packing: str | None, wanted: Collection[str]
     if packing == WORKBOOK:
         return feed_sheets(archive)
     entries = {entry.filename.rpartition("/")[2]: entry for entry in archive.infolist()}
-    return [(name, entry.file_size, _csv_records(archive.open(entry))) for name, entry in entries.items() if name in wanted]
+    return [
+        (name, entry.file_size, _csv_records(archive.open(entry))) for name, entry in entries.items() if name in wanted
+    ]
 
 
 def _opened(batch: pa.RecordBatch, wanted: Collection[str]) -> Iterator[list[tuple[str, int, Records]] | None]:

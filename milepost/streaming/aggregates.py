@@ -44,7 +44,9 @@ def flight_emissions(
         .groupBy("day", "departure_country")
         .agg(F.count("*").alias("flights"), F.count_if("crosses").alias("cross_border"), F.sum("km").alias("total_km"))
     )
-    return StoredAggregate(totals.withColumn("co2_kg", F.col("total_km") * settings.co2_air), ["day", "departure_country"], folder)
+    return StoredAggregate(
+        totals.withColumn("co2_kg", F.col("total_km") * settings.co2_air), ["day", "departure_country"], folder
+    )
 
 
 def air_links(

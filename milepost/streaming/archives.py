@@ -56,11 +56,15 @@ class ArchiveIntake:
         digest = F.sha2(F.coalesce("content", F.lit(b"")), 256).alias("digest")
         arrived = self._deliveries.upsert(batch.select("path", "file_id", "modified_at", "size_bytes", digest))
         paths = arrived.select("path").distinct()
-        registered = self._register.read(paths).select("path", "digest", F.struct("verdict", "stop_times").alias("known"))
+        registered = self._register.read(paths).select(
+            "path", "digest", F.struct("verdict", "stop_times").alias("known")
+        )
         touched = scratch_table(_histories(self._deliveries.read(paths)).join(registered, ["path", "digest"], "left"))
         changed = batch.join(touched.where("known IS NULL"), "file_id", "left_semi")
         entries = lookup(touched, _findings(changed), ["file_id"]).withColumn("content", F.coalesce("known", "found"))
-        self._register.upsert(entries.select("path", "file_id", "modified_at", "content.*", "deliveries", "versions", "digest"))
+        self._register.upsert(
+            entries.select("path", "file_id", "modified_at", "content.*", "deliveries", "versions", "digest")
+        )
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""

@@ -14,7 +14,14 @@ NAMES = [
 ]
 POINTS = [
     *[("48.85", "2.35"), ("48.85004", "2.35"), ("48,85005", " 2.35005 "), ("48.8505", "2.3505"), ("52.5", "13.4")] * 2,
-    *[("45.75", "4.85"), ("51.5", "-0.12"), ("51.5", "0.00004"), ("41.9", "12.5"), ("52.2", "10.4"), ("40.5", "-6.1")] * 2,
+    *[
+        ("45.75", "4.85"),
+        ("51.5", "-0.12"),
+        ("51.5", "0.00004"),
+        ("41.9", "12.5"),
+        ("52.2", "10.4"),
+        ("40.5", "-6.1"),
+    ] * 2,
     *[("-33.9", "179.9999"), ("-33.9", "-179.9999"), ("89.9999", "10"), ("9.9", "9.9"), ("0", "20"), ("91", "2")],
     *[("NaN", "2"), ("1e1", "20"), (None, "2"), ("", ""), ("48.85\n", "2.35")],
 ]
@@ -25,9 +32,31 @@ TIMES = [
     *("24:00:00", "08:60:00", "0a:00:00", "08:00:00\n", " noon ", "1:2:3:4", *BLANKS),
 ]
 AMOUNTS = [*[None] * 8, "250,5", "100", "99.9", "0", "-1", "n/a", " 700 ", "1200"]
-DATES = ["20250101", "20250304", " 20250305 ", "20250630", "20251231", "20241220", "20260110", "20250230", "2025011", None]
+DATES = [
+    "20250101",
+    "20250304",
+    " 20250305 ",
+    "20250630",
+    "20251231",
+    "20241220",
+    "20260110",
+    "20250230",
+    "2025011",
+    None,
+]
 ROUTE_TYPES = ["2", "2.0", " 101 ", "102", "105", "109,9", "117", "1100", "1107", "3", "118", "x", "4294967298", None]
-LABELS = ["TGV inOui", "Winterthur", "Intercité", "INTERCITY", "rer B", "Nuit", "Couchette", "y" * 256, "Line 1", *BLANKS]
+LABELS = [
+    "TGV inOui",
+    "Winterthur",
+    "Intercité",
+    "INTERCITY",
+    "rer B",
+    "Nuit",
+    "Couchette",
+    "y" * 256,
+    "Line 1",
+    *BLANKS,
+]
 URLS = [
     *(f"https://{host}.example/{name}" for host in "ab" for name in ("latest.zip", "GTFS/", "f.csv?x=/y#z", "page")),
     *("plain.gtfs", " https://a.example/latest.zip ", "nan", "NaN", *BLANKS),
@@ -65,10 +94,15 @@ def _lists(pick) -> list[tuple]:
         return pick([*URLS, "https://c.example/latest.zip", "a|b"]) or ""
 
     def agency() -> str:
-        return ",".join(map(pick, (["op1", "night", ""], ['"Owl, ""the"" line"', '"two\nlines"', '""'], [" fra ", "de", " "])))
+        return ",".join(
+            map(pick, (["op1", "night", ""], ['"Owl, ""the"" line"', '"two\nlines"', '""'], [" fra ", "de", " "]))
+        )
 
     contents = [
-        *(("input_list", text(address() + pick(["", "", "|fr", " | ÉSP ", "|", "|F1"]) for _ in range(12))) for _ in range(3)),
+        *(
+            ("input_list", text(address() + pick(["", "", "|fr", " | ÉSP ", "|", "|F1"]) for _ in range(12)))
+            for _ in range(3)
+        ),
         ("ignore_list", text(["# comment", "", f" {URLS[3]} ", "https://feeds.example/1"])),
         ("ignore_list", None),
         ("night_operators", text(["agency_id,agency_name,agency_state", *(agency() for _ in range(12)), "", "short"])),
@@ -83,14 +117,20 @@ def write_dirty_tables(folder: Path, seed: int) -> str:
     pick = random.Random(seed).choice
     instants = [at(1, 5), at(1, 5), at(2, 10), at(3) - timedelta(microseconds=1), at(3), at(3, 2, 23)]
     operators, classes = ["AAA", "AAA", "aaa ", "BBB", " ", None], [*["L2J"] * 6, "l1T", "L2J\n", " L2J", "H1T", None]
-    flights = [(number, *map(pick, ([*instants, None], AIRPORTS, AIRPORTS, operators, classes))) for number in range(400)]
+    flights = [
+        (number, *map(pick, ([*instants, None], AIRPORTS, AIRPORTS, operators, classes))) for number in range(400)
+    ]
     feed_values = (["op1", "op2", "o" * 70], FEED_COUNTRIES, ["zip", "zip", "xlsx"], instants)
     catalog_values = (
         *(["a", " b ", "nan", None], ["gtfs", "GTFS", "gtfs ", None], ["National Railways", "db", "nan", None]),
         *(["True", "t", "1", " true", "False", "0", None], ["TGV", "City bus", ""], ["intercity", None]),
         *(["active", "Active", "old"], [*COUNTRIES, "it", "FI"], ["Town", " nan ", *BLANKS], URLS, URLS),
     )
-    country_values = (["France", " Germany ", "The United Kingdom", None], ["Allemagne", None], ["FRA", "", "TOOLONG", None])
+    country_values = (
+        ["France", " Germany ", "The United Kingdom", None],
+        ["Allemagne", None],
+        ["FRA", "", "TOOLONG", None],
+    )
     return write_tables(
         folder,
         _timetables(pick, list(range(1, 16))),
@@ -98,12 +138,20 @@ def write_dirty_tables(folder: Path, seed: int) -> str:
             "feeds": [(number, f"https://feeds.example/{number % 6}", *map(pick, feed_values)) for number in range(15)],
             "flights": flights + flights[::7],
             "airports": [
-                (code, pick(NAMES), *pick(POINTS), pick(["FR", "DE", "IT"] * 4 + ["fr", "US", None])) for code in AIRPORTS * 2
+                (
+                    code,
+                    pick(NAMES),
+                    *pick(POINTS),
+                    pick(["FR", "DE", "IT"] * 4 + ["fr", "US", None]),
+                ) for code in AIRPORTS * 2
             ],
             "feed_catalog": [(3 * number, *map(pick, catalog_values)) for number in range(150)],
             "country_ref": [
                 ("FR", "France", "France", "FRA", "T"),
-                *((code, *map(pick, (*country_values, "TF", "TF", "tF"))) for code in ("de", "DE", "UK", "GB", "X_LONG", None)),
+                *(
+                    (code, *map(pick, (*country_values, "TF", "TF", "tF")))
+                    for code in ("de", "DE", "UK", "GB", "X_LONG", None)
+                ),
             ],
             "source_files": _lists(pick),
         },

@@ -4,7 +4,7 @@ import html
 import io
 import math
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -30,7 +30,12 @@ SCHEMAS = {
     "country_ref": ", ".join(f"{name} string" for name in COUNTRY_LIST_LAYOUT),
     "source_files": SOURCE_FILES_SCHEMA,
 }
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 # Keeps shuffle partitions apart and joins shuffled, as they would be with much data.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -65,7 +70,9 @@ def write_tables(folder: Path, *parts: Mapping[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def feed(feed_id: int, trips: Mapping[str, str], url: str = "", fetched_at: datetime = at(1), route_type: str = "2") -> dict:
+def feed(
+    feed_id: int, trips: Mapping[str, str], url: str = "", fetched_at: datetime = at(1), route_type: str = "2"
+) -> dict:
     """A clean French feed with one route. ``trips`` maps each trip id to its stops, as in ``"Alder Birch"``."""
     return {
         "feeds": [(feed_id, url or f"https://feeds.example/{feed_id}.zip", "rail", "fr", "zip", fetched_at)],
@@ -103,11 +110,15 @@ def workbook(sheets: Mapping[str, list[list]]) -> bytes:
         return f'<{root} xmlns="urn:main" xmlns:r="urn:links">{"".join(children)}</{root}>'
 
     parts = {
-        f"xl/{index}.xml": document("worksheet", (f"<row>{''.join(map(cell, 'ABCDEFGH', line))}</row>" for line in lines))
+        f"xl/{index}.xml": document(
+            "worksheet", (f"<row>{''.join(map(cell, 'ABCDEFGH', line))}</row>" for line in lines)
+        )
         for index, lines in enumerate(sheets.values())
     }
     parts["xl/sharedStrings.xml"] = document("sst", strings)
-    parts["xl/workbook.xml"] = document("workbook", (f'<sheet name="{name}" r:id="{n}"/>' for n, name in enumerate(sheets)))
+    parts["xl/workbook.xml"] = document(
+        "workbook", (f'<sheet name="{name}" r:id="{n}"/>' for n, name in enumerate(sheets))
+    )
     links = (f'<Relationship Id="{n}" Target="{n}.xml"/>' for n in range(len(sheets)))
     return zipped({**parts, "xl/_rels/workbook.xml.rels": document("Relationships", links)})
 
@@ -199,7 +210,9 @@ def _stopped_at_marker(load: int, folder_ending: str, marked: bool):
     mark, stops = Folder.mark, []
 
     def guarded(folder: Folder, marker: str) -> None:
-        finishing = marker in (f"{load}.replaced", f"{load}.appended") and folder.path.endswith(f"{folder_ending}/_loads")
+        finishing = marker in (f"{load}.replaced", f"{load}.appended") and folder.path.endswith(
+            f"{folder_ending}/_loads"
+        )
         if marked or not finishing:
             mark(folder, marker)
         if finishing:

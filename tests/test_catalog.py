@@ -30,12 +30,20 @@ def test_official_feeds_push_out_all_others_of_their_country(tables):
 
 
 def test_chosen_ids_override_countries_and_scores(tables):
-    assert rows(catalog.top_feeds(tables.catalog, FeedChoice(feed_ids=("US-1", "fr-1"))), "operator") == [("fr-1",), ("us-1",)]
+    assert rows(
+        catalog.top_feeds(tables.catalog, FeedChoice(feed_ids=("US-1", "fr-1"))), "operator"
+    ) == [("fr-1",), ("us-1",)]
 
 
 @pytest.mark.parametrize(
     ("choice", "operators"),
-    [(FeedChoice(max_feeds=0), ["rail", "de-2", "fr-2"]), (FeedChoice(max_feeds=2), ["rail", "de-2"]), (FeedChoice(("de",)), ["de-2"])],
+    [
+        (FeedChoice(max_feeds=0), ["rail", "de-2", "fr-2"]),
+        (FeedChoice(max_feeds=2), ["rail", "de-2"]),
+        (FeedChoice(("de",)), ["de-2"]),
+    ],
 )
 def test_sources_follow_the_countries_and_the_cap(tables, choice, operators):
-    assert rows(catalog.rail_sources(tables.feeds, tables.catalog, choice), "position", "operator") == list(enumerate(operators, 1))
+    assert rows(
+        catalog.rail_sources(tables.feeds, tables.catalog, choice), "position", "operator"
+    ) == list(enumerate(operators, 1))

@@ -18,7 +18,9 @@ def command(spark, tmp_path_factory):
 
 
 def test_every_search_runs_on_a_mart_built_from_tables(command, tmp_path):
-    data = write_tables(tmp_path / "data", feed(1, {"T": "Alder Elm"}), {"country_ref": [("FR", "France", None, None, "T")]})
+    data = write_tables(
+        tmp_path / "data", feed(1, {"T": "Alder Elm"}), {"country_ref": [("FR", "France", None, None, "T")]}
+    )
     command("transport", "--data", data, "--mart-folder", tmp_path / "transport", "--min-distance-km", 5)
     command("rail", "--data", data, "--mart-folder", tmp_path / "rail", "--min-distance-km", 5, "--trip-stops")
     for name in cli.SEARCHES:

@@ -44,14 +44,18 @@ def test_mirrors_among_tiny_large_and_repeated_feeds(spark):
 
 
 def test_mirrors_among_the_sample_feeds(spark, sample_dir):
-    assert_mirrors_match(timetables.mirror_feeds_approx(spark, sample_dir), Tables(spark, sample_dir).gtfs("stop_times"))
+    assert_mirrors_match(
+        timetables.mirror_feeds_approx(spark, sample_dir), Tables(spark, sample_dir).gtfs("stop_times")
+    )
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "dirty_dir"])
 def test_distinct_counts_are_close(spark, request, data):
     folder = request.getfixturevalue(data)
     counts = "SELECT feed_id, count(*), count(DISTINCT trip_id), count(DISTINCT stop_id) FROM gtfs_stop_times GROUP BY 1"
-    for estimate, exact in zip(rows(timetables.feed_cardinalities_approx(spark, folder)), rows(run_sql(folder, counts)), strict=True):
+    for estimate, exact in zip(
+        rows(timetables.feed_cardinalities_approx(spark, folder)), rows(run_sql(folder, counts)), strict=True
+    ):
         assert estimate[:2] == exact[:2] and estimate[2:] == pytest.approx(exact[2:], rel=0.02)
 
 
@@ -62,7 +66,9 @@ def test_distinct_counts_of_none_and_of_many(spark):
 
 def test_quantiles_are_lengths_of_about_the_right_rank(spark, sample_dir):
     lengths = defaultdict(list)
-    for mode, is_night, length in rows(transport.transport_trips(spark, sample_dir), "transport_type", "is_night", "distance_km"):
+    for mode, is_night, length in rows(
+        transport.transport_trips(spark, sample_dir), "transport_type", "is_night", "distance_km"
+    ):
         lengths[mode, is_night].append(length)
     quantiles = rows(analyses.distance_quantiles_approx(spark, sample_dir))
     assert len(quantiles) == 4 * len(lengths)
@@ -85,7 +91,9 @@ def test_cross_fitting_scores_every_row_once_and_never_with_its_own_group(spark)
 
 def test_route_modes_are_recognised(spark, sample_dir):
     scored = rows(analyses.route_mode_model(spark, sample_dir), "is_train", "p_train", "predicted_train")
-    assert len(scored) == run_sql(sample_dir, "SELECT DISTINCT feed_id, route_id FROM gtfs_routes WHERE route_id IS NOT NULL").num_rows
+    assert len(scored) == run_sql(
+        sample_dir, "SELECT DISTINCT feed_id, route_id FROM gtfs_routes WHERE route_id IS NOT NULL"
+    ).num_rows
     assert all(0 <= p_train <= 1 and predicted == (p_train >= 0.5) for _, p_train, predicted in scored)
     for label in (True, False):
         assert mean(predicted == label for is_train, _, predicted in scored if is_train == label) >= 0.9

@@ -22,12 +22,35 @@ def evaluate(spark, function, arguments: list[tuple], types: str) -> list:
 
 TEXT_CASES = {
     text.number: {"2": 2.0, " 2,5 ": 2.5, "-1.5": -1.5, "1e3": None, "+1": None, ".5": None, "NaN": None, "2\n": None},
-    text.integer: {" 2,9": 2, "-2.9": -2, "-0.5": 0, "2147483647.9": 2147483647, "2147483648": None, "": None, "٣": None},
+    text.integer: {
+        " 2,9": 2,
+        "-2.9": -2,
+        "-0.5": 0,
+        "2147483647.9": 2147483647,
+        "2147483648": None,
+        "": None,
+        "٣": None,
+    },
     text.title_case: {" GARE du  nord ": "Gare Du  Nord", "l'ORME-sur-mer": "L'orme-sur-mer", "élan": "Élan", "": ""},
     text.stated: {" a ": "a", " NaN ": None, "  ": None, "\t": "\t", None: None},
     clock.service_day: {" 20250228 ": date(2025, 2, 28), "20250229": None, "2025011": None, "00000101": None},
-    clock.is_night_time: {"19:59:59": False, "20:00": True, "5:59": True, "6:00": False, "29:00": True, "x": False, None: False},
-    countries.country_code: {" fr ": "FR", "POL": "POL", "Czech__Republic.": "CZ", "great-britain": "GB", "Suède": None, "": None},
+    clock.is_night_time: {
+        "19:59:59": False,
+        "20:00": True,
+        "5:59": True,
+        "6:00": False,
+        "29:00": True,
+        "x": False,
+        None: False,
+    },
+    countries.country_code: {
+        " fr ": "FR",
+        "POL": "POL",
+        "Czech__Republic.": "CZ",
+        "great-britain": "GB",
+        "Suède": None,
+        "": None,
+    },
     countries.country_name: {"DE": "Germany", "UK": "Great Britain", "XX": "XX"},
     services.service_class: {"RER TGV": "TGV", "Winterthur": "TER", "service": "ICE", "Intercité": "TER", "Bus": None},
     services.hints_at_night: {"Nightjet": True, "COUCHETTE": True, "day": False, None: False},
@@ -73,17 +96,33 @@ def test_minus_zero_is_zero(spark):
 
 
 def test_day_of_an_instant_is_utc(spark):
-    assert evaluate(spark, clock.utc_day, [(at(3, 1, 23),), (at(3, 2),)], "timestamp") == [date(2025, 3, 1), date(2025, 3, 2)]
+    assert evaluate(spark, clock.utc_day, [(at(3, 1, 23),), (at(3, 2),)], "timestamp") == [
+        date(2025, 3, 1),
+        date(2025, 3, 2),
+    ]
 
 
 def test_valid_and_strict_points(spark):
-    points = [(0.0, 15.0), (15.0, 0.0), (91.0, 1.0), (None, 20.0), (math.nan, 20.0), (9.9, -9.9), (10.0, 9.9), (-90.0, 180.0)]
+    points = [
+        (0.0, 15.0),
+        (15.0, 0.0),
+        (91.0, 1.0),
+        (None, 20.0),
+        (math.nan, 20.0),
+        (9.9, -9.9),
+        (10.0, 9.9),
+        (-90.0, 180.0),
+    ]
     assert evaluate(spark, geo.is_valid_point, points, "double double") == [False] * 5 + [True] * 3
     assert evaluate(spark, geo.is_strict_point, points, "double double") == [False] * 6 + [True] * 2
 
 
 def test_distance_is_symmetric_and_defined_everywhere(spark):
-    pairs = [(48.85, 2.35, 52.5, 13.4), (1.0, 1.0, 1.0, 1.0), *((lat / 7, 10.0, -lat / 7, -170.0) for lat in range(600))]
+    pairs = [
+        (48.85, 2.35, 52.5, 13.4),
+        (1.0, 1.0, 1.0, 1.0),
+        *((lat / 7, 10.0, -lat / 7, -170.0) for lat in range(600)),
+    ]
     forward = evaluate(spark, geo.great_circle_km, pairs, "double " * 4)
     assert forward == evaluate(spark, geo.great_circle_km, [(*pair[2:], *pair[:2]) for pair in pairs], "double " * 4)
     assert forward == pytest.approx([km(pair[:2], pair[2:]) for pair in pairs], abs=1e-3)
@@ -91,7 +130,9 @@ def test_distance_is_symmetric_and_defined_everywhere(spark):
 
 
 def test_rounding_is_decimal_and_away_from_zero(spark):
-    assert evaluate(spark, geo.to_grid, [(48.00005,), (-48.00005,), (1.00015,), (-0.00004,)], "double") == [480001, -480001, 10002, 0]
+    assert evaluate(
+        spark, geo.to_grid, [(48.00005,), (-48.00005,), (1.00015,), (-0.00004,)], "double"
+    ) == [480001, -480001, 10002, 0]
 
 
 def test_country_boxes_include_their_widened_edges(spark):
@@ -100,8 +141,18 @@ def test_country_boxes_include_their_widened_edges(spark):
 
 
 def test_the_first_emission_factor_that_applies_counts(spark):
-    vehicles = [("avion", "TGV", None), ("train", "RER", 101), ("train", "RER", 102), ("train", "x", 109), ("train", None, None)]
-    trips = frame(spark, [(n, *vehicle) for n, vehicle in enumerate(vehicles)], "n int, transport_type string, specificite string, train_type int")
+    vehicles = [
+        ("avion", "TGV", None),
+        ("train", "RER", 101),
+        ("train", "RER", 102),
+        ("train", "x", 109),
+        ("train", None, None),
+    ]
+    trips = frame(
+        spark,
+        [(n, *vehicle) for n, vehicle in enumerate(vehicles)],
+        "n int, transport_type string, specificite string, train_type int",
+    )
     emitted = trips.withColumn("distance_km", F.lit(100.0)).select("n", services.estimated_co2_kg(TransportSettings()))
     assert [kg for _, kg in rows(emitted)] == pytest.approx([10.08, 0.29, 0.9, 2.77, 0.9])
 

@@ -79,7 +79,9 @@ def degrees(point: tuple[int, int]) -> tuple[float, float]:
 
 def test_join_within_finds_each_close_pair_once(spark):
     left, right = (list(map(degrees, scattered(60, 8000, seed))) for seed in (4, 5))
-    found = join_within(frame(spark, left, "a double, b double"), ("a", "b"), frame(spark, right, "c double, d double"), ("c", "d"), 30)
+    found = join_within(
+        frame(spark, left, "a double, b double"), ("a", "b"), frame(spark, right, "c double, d double"), ("c", "d"), 30
+    )
     assert rows(found.drop("km")) == sorted((*p, *q) for p in left for q in right if km(p, q) <= 30)
 
 

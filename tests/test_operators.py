@@ -29,7 +29,9 @@ def test_numbers_are_dense_and_ordered(spark, size):
 
 def test_numbering_puts_nulls_first_and_compares_code_points(spark):
     values = [None, "", "Z", "a", "～", "\U0001f686"]
-    assert rows(numbering.number_rows(frame(spark, zip(values[::-1]), "v string"), ["v"], "id")) == list(enumerate(values, 1))
+    assert rows(
+        numbering.number_rows(frame(spark, zip(values[::-1]), "v string"), ["v"], "id")
+    ) == list(enumerate(values, 1))
 
 
 def test_running_total_of_a_group_that_spans_partitions(spark):
@@ -40,7 +42,9 @@ def test_running_total_of_a_group_that_spans_partitions(spark):
     assert set(rows(totals)) == expected
 
 
-@pytest.mark.parametrize(("limit", "offset"), [(3, 0), (3, 4), (3, numbering.TOP_K_ROWS), (None, numbering.TOP_K_ROWS + 5)])
+@pytest.mark.parametrize(
+    ("limit", "offset"), [(3, 0), (3, 4), (3, numbering.TOP_K_ROWS), (None, numbering.TOP_K_ROWS + 5)]
+)
 def test_pages_near_and_deep(spark, limit, offset):
     size = numbering.TOP_K_ROWS + 10
     expected = [(value + 1, value) for value in range(size)[offset:][:limit]]
@@ -76,7 +80,9 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
-    facts = spark.range(0, 30_000, 1, 16).selectExpr("CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 8 END AS k", "id")
+    facts = spark.range(0, 30_000, 1, 16).selectExpr(
+        "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 8 END AS k", "id"
+    )
     table = spark.range(20_000).selectExpr("id AS k", "-id AS v")
     salted = salted_lookup(facts, table, ["k"], how, facts)
     assert rows(salted) == rows(facts.join(table, "k", how))

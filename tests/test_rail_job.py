@@ -66,14 +66,21 @@ def test_calls_load_into_time_columns(spark, tables):
     inputs = tables(feed(1, {"T": "Alder"}), {"gtfs_stop_times": [(1, "T", "Birch", "5", "on request", "25:30")]})
     with embedded_database(spark) as database:
         job.load_database_trip_stops(inputs.timetable, inputs.country_list, database)
-        assert rows(database.read(TRIP_STOP), "arrival_time", "departure_time") == [("08:00:00", None), (None, "01:30:00")]
+        assert rows(database.read(TRIP_STOP), "arrival_time", "departure_time") == [
+            ("08:00:00", None),
+            (None, "01:30:00"),
+        ]
 
 
 def test_a_newer_download_replaces_only_its_own_source(spark, tables, tmp_path):
     area = staging.FeedStaging(spark, str(tmp_path))
     first = [feed(number, {f"T{number}": "Alder Birch"}, url, at(2)) for number, url in enumerate("abc", 1)]
     area.stage(tables(*first).timetable, None)
-    later = [feed(4, {"T4": "Alder Cedar"}, "a", at(2)), feed(5, {}, "b", at(3)), feed(6, {"stale": "Alder Dale"}, "c", at(1))]
+    later = [
+        feed(4, {"T4": "Alder Cedar"}, "a", at(2)),
+        feed(5, {}, "b", at(3)),
+        feed(6, {"stale": "Alder Dale"}, "c", at(1)),
+    ]
     statuses = area.stage(tables(*first, *later, feed(7, {"T7": "Birch Dale"}, "d")).timetable, None)
 
     assert rows(statuses, "url", "status") == [("a", "replaced"), ("b", "replaced"), ("c", "reused"), ("d", "added")]
@@ -117,4 +124,6 @@ def test_sample_archives_give_the_segments_of_their_unpacked_tables(spark, sampl
     files = unpacked.newest([file for file in unpacked.deliveries(sample_dir) if file.path.lower().endswith(".zip")])
     expected = support.run_sql(unpacked.as_tables(tmp_path, files, "FR"), load_statements(SQL_FOLDER)["rail_segments"])
     assert expected.num_rows
-    support.assert_same_rows(rail_stage_archives(spark, sample_dir).toArrow(), expected.rename_columns({"feed_id": "file_id"}))
+    support.assert_same_rows(
+        rail_stage_archives(spark, sample_dir).toArrow(), expected.rename_columns({"feed_id": "file_id"})
+    )

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from milepost.queries import inputs
@@ -27,13 +26,17 @@ def test_sample_archives_read_like_a_plain_unpacking(spark, sample_dir):
     ]
     assert rows(inputs.archive_members(spark, sample_dir)) == sorted(members)
     for query, table in ((inputs.archive_stops, "stops"), (inputs.archive_tables_load, "stop_times")):
-        assert Counter(rows(query(spark, sample_dir))) == Counter(record for file in files for record in file.table(table))
+        assert Counter(rows(query(spark, sample_dir))) == Counter(
+            record for file in files for record in file.table(table)
+        )
 
 
 def test_every_sample_flight_list_gives_all_its_records(spark, sample_dir):
     verdicts = dict(rows(inputs.input_file_triage(spark, sample_dir), "file_id", "verdict"))
     files = deliveries(sample_dir)
-    expected = Counter({file.file_id: len(parse_csv(file.content)) - 1 for file in files if verdicts[file.file_id] == "flights"})
+    expected = Counter(
+        {file.file_id: len(parse_csv(file.content)) - 1 for file in files if verdicts[file.file_id] == "flights"}
+    )
     assert len(verdicts) == len(files)
     assert expected and Counter(file_id for file_id, *_ in rows(inputs.flight_csv_trips(spark, sample_dir))) == expected
 
@@ -48,7 +51,12 @@ def test_triage_gives_every_file_a_verdict(spark):
         ("cut.zip", intact[:-30], "corrupt", None),
         ("checksum.zip", intact.replace(b"surplus", b"damaged"), "corrupt", None),
         ("page.zip", b"<html>", "corrupt", None),
-        ("part.bin", zipped({"x/stops.txt": "", "Routes.txt": ""}), "incomplete", "routes.txt,stop_times.txt,trips.txt"),
+        (
+            "part.bin",
+            zipped({"x/stops.txt": "", "Routes.txt": ""}),
+            "incomplete",
+            "routes.txt,stop_times.txt,trips.txt",
+        ),
         ("bare.zip", zipped({}), "incomplete", "routes.txt,stop_times.txt,stops.txt,trips.txt"),
         ("f.CSV", b"\xef\xbb\xbf" + FLIGHT_HEADER, "flights", None),
         ("g.csv", b"origin_lat,to_lat\n\xff\x00", "no_coordinates", None),
@@ -73,7 +81,9 @@ def test_large_members_and_fields_arrive_whole(spark):
     count, long_name = 25 * RECORDS_PER_CHUNK + 1, "n" * 300_000
     member = "\n".join(["stop_id,stop_name", *map(str, range(count))]) + f",{long_name}"
     stops = archives.read_member(delivered(spark, ("a.zip", zipped({"stops.txt": member}))), "stops")
-    assert tuple(stops.agg(F.count("*"), F.count_distinct("stop_id"), F.max("stop_name")).first()) == (count, count, long_name)
+    assert tuple(
+        stops.agg(F.count("*"), F.count_distinct("stop_id"), F.max("stop_name")).first()
+    ) == (count, count, long_name)
 
 
 def test_flight_lists_take_the_best_header_and_fill_what_is_absent(spark):
@@ -88,15 +98,24 @@ def test_flight_lists_take_the_best_header_and_fill_what_is_absent(spark):
         (2, "Avion", "Unknown", 1.0, 2.0, None, "Unknown", 3.0, 4.0, None),
     ]
     located = files.withColumn("country", F.expr("IF(file_id = 1, 'DE', NULL)"))
-    assert rows(read_flight_files(located, "FR"), "departure_country", "arrival_country") == [("DE", "DE"), ("FR", "FR")]
+    assert rows(read_flight_files(located, "FR"), "departure_country", "arrival_country") == [
+        ("DE", "DE"),
+        ("FR", "FR"),
+    ]
 
 
 def test_workbook_sheets_become_members_if_asked(spark):
-    sheets = {"GTFS Stop-Times.txt": [["trip_id", "stop_id", "stop_sequence"], ["T <1>", None, 7], [], ["T2"]], "Notes": [["x"]]}
+    sheets = {
+        "GTFS Stop-Times.txt": [["trip_id", "stop_id", "stop_sequence"], ["T <1>", None, 7], [], ["T2"]],
+        "Notes": [["x"]],
+    }
     files = delivered(spark, ("night.XLSX", workbook(sheets)), ("damaged.xlsx", zipped({"xl/workbook.xml": "<"})))
     stop_times = archives.unpack_tables(files, packing=packing(workbooks=True))["stop_times"]
     assert rows(stop_times, "trip_id", "stop_id", "stop_sequence") == [("T <1>", None, "7"), ("T2", None, None)]
-    assert rows(triage(files, workbooks=True), "verdict", "missing") == [("corrupt", None), ("incomplete", "routes.txt,stops.txt,trips.txt")]
+    assert rows(triage(files, workbooks=True), "verdict", "missing") == [
+        ("corrupt", None),
+        ("incomplete", "routes.txt,stops.txt,trips.txt"),
+    ]
 
 
 def test_unpacked_feeds_are_split_among_tasks_and_read_by_their_own_headers(spark, tmp_path):

@@ -66,7 +66,10 @@ def far_west_jvm(spark):
 
 @pytest.mark.usefixtures("far_west_jvm")
 def test_values_come_back_unchanged_however_often_they_are_loaded(spark, database):
-    records = [(1, "23:59:59", date(2025, 3, 30), " Ž\U0001f686 " * 20_000, 0.1, True), (2**40, None, None, None, None, None)]
+    records = [
+        (1, "23:59:59", date(2025, 3, 30), " Ž\U0001f686 " * 20_000, 0.1, True),
+        (2**40, None, None, None, None, None),
+    ]
     tables = {
         "parent": frame(spark, records, "id bigint, hour string, day date, name string, km double, night boolean"),
         "child": frame(spark, [(1, 1), (2, None)], "id bigint, parent_id bigint"),
@@ -78,7 +81,10 @@ def test_values_come_back_unchanged_however_often_they_are_loaded(spark, databas
 
 
 def test_the_database_enforces_foreign_keys(spark, database):
-    tables = {"parent": frame(spark, [], "id bigint, hour string"), "child": frame(spark, [(1, 7)], "id bigint, parent_id bigint")}
+    tables = {
+        "parent": frame(spark, [], "id bigint, hour string"),
+        "child": frame(spark, [(1, 7)], "id bigint, parent_id bigint"),
+    }
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.replace([PARENT, CHILD], tables)
 

@@ -18,8 +18,14 @@ from tests.support import at, feed_members, rows, zipped
 
 STREAMS = {
     "stream_trip_endpoints": ("gtfs_stop_times", lambda stream, _, folder: aggregates.trip_endpoints(stream, folder)),
-    "stream_flight_emissions": ("flights", lambda stream, rest, folder: aggregates.flight_emissions(stream, rest.airports, folder)),
-    "stream_air_links_upsert": ("flights", lambda stream, rest, folder: aggregates.air_links(stream, rest.airports, folder)),
+    "stream_flight_emissions": (
+        "flights",
+        lambda stream, rest, folder: aggregates.flight_emissions(stream, rest.airports, folder),
+    ),
+    "stream_air_links_upsert": (
+        "flights",
+        lambda stream, rest, folder: aggregates.air_links(stream, rest.airports, folder),
+    ),
     "stream_feed_staging": ("feeds", lambda stream, rest, folder: FeedStream(stream, rest.folder.path, folder)),
 }
 
@@ -33,7 +39,9 @@ def test_shuffled_batches_and_a_replay_end_in_the_batch_result(spark, dirty_dir,
     inbox.mkdir()
 
     def catch_up():
-        stream = build(Tables(spark, str(tmp_path)).stream(table, files_per_batch=1), Tables(spark, dirty_dir), str(target))
+        stream = build(
+            Tables(spark, str(tmp_path)).stream(table, files_per_batch=1), Tables(spark, dirty_dir), str(target)
+        )
         stream.start().awaitTermination()
         return stream.read()
 
@@ -49,9 +57,15 @@ def test_shuffled_batches_and_a_replay_end_in_the_batch_result(spark, dirty_dir,
 
 
 def test_intake_counts_each_delivery_once_and_unpacks_only_new_content(spark, tmp_path):
-    short, long, twin = (zipped(feed_members({"T": stops})) for stops in ("Alder Birch", "Alder Birch Cedar", "Birch Cedar Alder"))
+    short, long, twin = (
+        zipped(feed_members({"T": stops})) for stops in ("Alder Birch", "Alder Birch Cedar", "Birch Cedar Alder")
+    )
     batches = [
-        [(1, "input", "a.zip", at(2), short), (2, "input", "b.ZIP", at(1), long), (3, "input_list", "c.zip", at(1), b"")],
+        [
+            (1, "input", "a.zip", at(2), short),
+            (2, "input", "b.ZIP", at(1), long),
+            (3, "input_list", "c.zip", at(1), b""),
+        ],
         [(4, "input", "a.zip", at(2), short), (5, "input", "b.ZIP", at(1), b"?" * len(long))],
         [(6, "input", "a.zip", at(1), twin), (7, "input", "d.zip", at(1), None)],
     ]
@@ -72,7 +86,11 @@ def test_intake_counts_each_delivery_once_and_unpacks_only_new_content(spark, tm
         with support.stopped_before_publishing(2, "/register"):
             deliver(1)
         register = deliver(2)
-    assert rows(register.drop("modified_at")) == [("a.zip", 4, "feed", 2, 3, 2), ("b.ZIP", 5, "corrupt", 0, 2, 1), ("d.zip", 7, "empty", 0, 1, 1)]
+    assert rows(register.drop("modified_at")) == [
+        ("a.zip", 4, "feed", 2, 3, 2),
+        ("b.ZIP", 5, "corrupt", 0, 2, 1),
+        ("d.zip", 7, "empty", 0, 1, 1),
+    ]
     # Neither the repeat (4) nor the stale delivery (6) is opened; 5 is again because the stop lost its result.
     assert unpacked_ids == [1, 2, 5, 5, 7]
 
@@ -83,6 +101,14 @@ def test_intake_of_the_sample_archives(spark, sample_dir):
     deliveries = Counter(file.path for file in files)
     versions = Counter(path for path, *_ in {(file.path, file.modified_at, len(file.content or b"")) for file in files})
     assert rows(stream_archive_intake(spark, sample_dir)) == sorted(
-        (file.path, file.file_id, file.modified_at, verdicts[file.file_id], len(file.table("stop_times")), deliveries[file.path], versions[file.path])
+        (
+            file.path,
+            file.file_id,
+            file.modified_at,
+            verdicts[file.file_id],
+            len(file.table("stop_times")),
+            deliveries[file.path],
+            versions[file.path],
+        )
         for file in unpacked.newest(files)
     )

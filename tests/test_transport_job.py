@@ -26,22 +26,35 @@ def tables(spark, tmp_path_factory):
 
 
 def published(spark, run, *more):
-    return rows(job.read_mart(spark, run.mart_folder).named(), "trajet_id", "departure_station", "arrival_station", *more)
+    return rows(
+        job.read_mart(spark, run.mart_folder).named(), "trajet_id", "departure_station", "arrival_station", *more
+    )
 
 
 def test_a_run_publishes_reports_and_lists_barren_feeds(spark, tables, run, tmp_path):
     useful = feed(1, {"out": "Alder Elm Birch", "back": "Birch Alder", "short": "Alder Elm"})
     buses, stopless = feed(3, {"T": "Alder Cedar"}, route_type="3"), feed(2, {"T": "Alder Cedar"}) | {"gtfs_stops": []}
-    assert job.load_from_tables(tables(useful, buses, stopless), run, TransportSettings(detour_factor=2, co2_high_speed=0.5))
+    assert job.load_from_tables(
+        tables(useful, buses, stopless), run, TransportSettings(detour_factor=2, co2_high_speed=0.5)
+    )
 
     direct = km(PLACES["Alder"], PLACES["Birch"])
-    assert published(spark, run, "distance_km", "co2_kg") == [(1, "Alder", "Birch", pytest.approx(2 * direct), pytest.approx(direct))]
+    assert published(spark, run, "distance_km", "co2_kg") == [
+        (1, "Alder", "Birch", pytest.approx(2 * direct), pytest.approx(direct))
+    ]
     reports = run.reports(spark)
     assert rows(reports.read("skipped"), "source", "missing") == [("2", "stops.txt")]
-    assert rows(reports.read("yields"), "source", "extracted", "after_filter") == [("1", 3, 2), ("2", 0, 0), ("3", 0, 0), ("flights", 0, 0)]
+    assert rows(reports.read("yields"), "source", "extracted", "after_filter") == [
+        ("1", 3, 2),
+        ("2", 0, 0),
+        ("3", 0, 0),
+        ("flights", 0, 0),
+    ]
 
     def listed(load):
-        return "".join(part.read_text() for part in sorted(tmp_path.glob(f"mart/ignore_list/urls/load_no={load}/part-*")))
+        return "".join(
+            part.read_text() for part in sorted(tmp_path.glob(f"mart/ignore_list/urls/load_no={load}/part-*"))
+        )
 
     run.ignore_list(spark).update(frame(spark, [("https://feeds.example/3.zip",)], "url string"))
     assert listed(1) == listed(2) == "https://feeds.example/2.zip\nhttps://feeds.example/3.zip\n"
@@ -94,7 +107,11 @@ def test_raw_files_of_every_kind_make_one_mart(spark, run):
         ("spoilt.zip", zipped(feed_members({"T": "Cedar Dale"})), at(1)),
     )
     job.load_from_files(files, run, TransportSettings(read_workbooks=True))
-    assert published(spark, run, "is_night") == [(1, "Yew", "Zinnia", False), (2, "Alder", "Birch", False), (3, "Birch", "Cedar", True)]
+    assert published(spark, run, "is_night") == [
+        (1, "Yew", "Zinnia", False),
+        (2, "Alder", "Birch", False),
+        (3, "Birch", "Cedar", True),
+    ]
     assert rows(run.reports(spark).read("skipped"), "url", "verdict") == [("spoilt.zip", "corrupt")]
 
 

@@ -19,7 +19,9 @@ _FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,]*)),')
 
 def parse_csv(data: bytes | None) -> list[list[str]]:
     records = _RECORD.findall((data or b"").decode("utf-8-sig", "replace"))
-    return [[quoted.replace('""', '"') or plain for quoted, plain in _FIELD.findall(f"{record},")] for record in records]
+    return [
+        [quoted.replace('""', '"') or plain for quoted, plain in _FIELD.findall(f"{record},")] for record in records
+    ]
 
 
 def by_header(lines: list[list[str]], columns: tuple[str, ...]) -> list[tuple]:
@@ -62,5 +64,7 @@ def newest(files: list[Delivery]) -> list[Delivery]:
 def as_tables(folder: Path, files: list[Delivery], country: str | None = None) -> str:
     """Write the archives as the feeds of a data folder, on which the SQL statements can run."""
     tables = {f"gtfs_{table}": [record for file in files for record in file.table(table)] for table in GTFS_COLUMNS}
-    feeds = [(file.file_id, file.path, file.path.split("/")[-1][:-4], country, "zip", file.modified_at) for file in files]
+    feeds = [
+        (file.file_id, file.path, file.path.split("/")[-1][:-4], country, "zip", file.modified_at) for file in files
+    ]
     return write_tables(folder, tables, {"feeds": feeds})
