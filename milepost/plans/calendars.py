@@ -66,7 +66,10 @@ def running_days(calendar: DataFrame, calendar_dates: DataFrame, first: date, la
         calendar_dates.withColumn("day_no", day_no("date"))
         .where(F.col("day_no").between(0, span))
         .selectExpr(
-            *SERVICE, f"day_no DIV {_BLOCK_DAYS} AS block", f"shiftleft(1L, day_no % {_BLOCK_DAYS}) AS days", "exception_type"
+            *SERVICE,
+            f"day_no DIV {_BLOCK_DAYS} AS block",
+            f"shiftleft(1L, day_no % {_BLOCK_DAYS}) AS days",
+            "exception_type",
         )
     )
     added, removed = (F.expr(f"bit_or(IF(exception_type = '{kind}', days, 0))") for kind in (_ADDED, _REMOVED))

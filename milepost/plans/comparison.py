@@ -78,7 +78,11 @@ def nearest_stations(airports: DataFrame, stations: DataFrame, reach_km: float =
         .agg(nearest.alias("nearest"), F.count("*").alias("candidates"))
     )
     return located.join(found, "icao_code", "left").selectExpr(
-        "icao_code", "nearest.station_id", "nearest.station_name", "nearest.distance_km", "coalesce(candidates, 0) AS candidates"
+        "icao_code",
+        "nearest.station_id",
+        "nearest.station_name",
+        "nearest.distance_km",
+        "coalesce(candidates, 0) AS candidates",
     )
 
 

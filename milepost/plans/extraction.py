@@ -19,7 +19,7 @@ from milepost.sources.unpack_tasks import CSV
 
 @dataclass(frozen=True)
 class Extract:
-    """Unfiltered ``trips``, all ``sources`` they could have come from, the ``feeds`` among these, and those ``skipped``."""
+    """Unfiltered ``trips``, all their possible ``sources``, the ``feeds`` among these, and those ``skipped``."""
 
     trips: DataFrame
     sources: DataFrame

@@ -59,7 +59,11 @@ def screen_flights(flights: DataFrame, settings: TransportSettings = TransportSe
         if "icao_aircraft_class" in flights.columns:
             flights = flights.where(F.col("icao_aircraft_class").rlike(_AIRLINER))
     return flights.selectExpr(
-        "flight_id", "first_seen", "specificite", "upper(trim(adep)) AS departure_stop_id", "upper(trim(ades)) AS arrival_stop_id"
+        "flight_id",
+        "first_seen",
+        "specificite",
+        "upper(trim(adep)) AS departure_stop_id",
+        "upper(trim(ades)) AS arrival_stop_id",
     )
 
 

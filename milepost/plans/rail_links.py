@@ -97,7 +97,7 @@ def _unify_stations(runs: DataFrame, takes_part: Column) -> DataFrame:
 
 
 def build_links(valid: DataFrame, settings: RailSettings = RailSettings()) -> DataFrame:
-    """One long-enough segment per country, operator and pair of stations, whichever way it runs, with ``distance_km``."""
+    """One long-enough segment per country, operator and unordered pair of stations, with ``distance_km``."""
     runs = _runs(valid)
     if settings.unify_stations:
         countries = [code.upper() for code in settings.unify_countries]

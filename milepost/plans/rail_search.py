@@ -51,7 +51,12 @@ def search_trips(
 
 
 def itineraries(
-    mart: RailMart, trip_stop: DataFrame, *, trip_id: str | None = None, operator: str | None = None, country: str | None = None
+    mart: RailMart,
+    trip_stop: DataFrame,
+    *,
+    trip_id: str | None = None,
+    operator: str | None = None,
+    country: str | None = None,
 ) -> DataFrame:
     """The calls of each fact in their order, numbered by ``position``; all facts unless narrowed down."""
     wanted = (equals("trip_id", trip_id), equals("operator_id", operator), in_country(country, "country_code"))
@@ -68,7 +73,12 @@ def itineraries(
 
 
 def search_stations(
-    dim_station: DataFrame, *, country: str | None = None, name: str | None = None, limit: int | None = 5000, offset: int = 0
+    dim_station: DataFrame,
+    *,
+    country: str | None = None,
+    name: str | None = None,
+    limit: int | None = 5000,
+    offset: int = 0,
 ) -> DataFrame:
     """Find stations, in the order of their names."""
     found = matching(dim_station, in_country(country, "country_code"), mentions("station_name", name))
