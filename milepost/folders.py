@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Tell whether anything, folder or file, lies at this path."""
         return self._files.exists(self._handle)
@@ -33,11 +40,18 @@ class Folder:
         """Create an empty marker file inside. Fails if it exists, so a marker also serves as a claim."""
         self._files.create((self / name)._handle, False).close()
 
-    def make_temporary(self, name: str) -> "Folder":
-        """Create a new subfolder that goes away when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
-        self._files.mkdirs(child._handle)
-        self._files.deleteOnExit(child._handle)
-        return child
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that goes away when it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._handle)
+        self._files.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        """Remove the folder with everything in it."""
+        self._files.delete(self._handle, True)
+        self._files.cancelDeleteOnExit(self._handle)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators import graph_tasks
 from milepost.operators.joins import lookup
-from milepost.operators.lineage import checkpoint, scratch_table
+from milepost.operators.lineage import checkpoint, scratch_scope, scratch_table
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -49,19 +49,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     needs only logarithmically many passes. Tasks merge all they can see, not just direct neighbours, and the
     edges of a hub may be split among tasks.
     """
-    levels = []
-    edges = scratch_table(edges.select("node", "neighbour"))
-    for seed in itertools.count():
-        levels.append(scratch_table(_elect_leaders(edges, seed)))
-        edges = scratch_table(_contract(edges, levels[-1]))
-        if edges.isEmpty():
-            break
 
     def relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
         merged = lookup(fine, coarse.toDF("component", "merged"), ["component"])
         return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
-    return reduce(relabel, reversed(levels))
+    with scratch_scope() as keep:
+        levels = []
+        edges = scratch_table(edges.select("node", "neighbour"))
+        for seed in itertools.count():
+            levels.append(scratch_table(_elect_leaders(edges, seed)))
+            edges = scratch_table(_contract(edges, levels[-1]))
+            if edges.isEmpty():
+                return keep(reduce(relabel, reversed(levels)))
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:

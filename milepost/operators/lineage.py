@@ -1,39 +1,47 @@
 """Intermediate results that are computed once and survive the loss of executors."""
 
-import tempfile
 import threading
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.folders import Folder
+from milepost.folders import Folder, TemporaryFolder
 from milepost.session import is_single_process
 
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+
+
+def _warehouse_subfolder(spark: SparkSession) -> str:
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.uri.startswith("file:") and not is_single_process(spark):
+        raise ValueError(f"set {_SETTING} to a folder that all executors share")
+    return TemporaryFolder(spark, warehouse.path, "scratch").path
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's part of the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-process session may leave the setting out: other machines cannot see a temporary folder.
+    Without that setting it lies in the session's warehouse, provided that all tasks are sure to see it.
     """
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get(_SETTING, None)
-            if not configured and not is_single_process(spark):
-                raise ValueError(f"set {_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="milepost-"))
+            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _warehouse_subfolder(spark))
         return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}").path
+    """Create an empty shared folder that lasts as long as the enclosing ``scratch_scope``, or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -54,8 +62,24 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables and folders made inside the block when it ends.
+
+    Yields a ``scratch_table`` for the block's results, whose tables outlast it.
+    """
+    outside, made = copy_context(), []
+    token = _made_in_scope.set(made)
+    try:
+        yield lambda rows: outside.copy().run(scratch_table, rows)
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
