@@ -1,6 +1,7 @@
 """Joins against lookup tables, and the two ends that every trip row has."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _SAMPLED_SHARE = 0.005
 _MIN_HOT_ROWS = 10_000
+# A Bloom filter has at most so many 64-bit words: 1 % false positives at five million keys.
+_BLOOM_WORDS = 1 << 20
 
 
 def end_columns(*fields: str) -> list[str]:
@@ -30,6 +33,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(_KEY_HASH)
 
 
+def _probe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_maybe``, which is false only where ``table`` lacks the row's keys. Their types must be the same."""
+    key_hash = F.xxhash64(*keys)
+    word = key_hash.bitwiseAND(_BLOOM_WORDS - 1).alias("_word")
+    # A shift counts modulo 64, so these are three bits chosen by different parts of the hash.
+    shifts = (F.shiftrightunsigned(key_hash, skipped).cast("int") for skipped in (40, 48, 56))
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), by) for by in shifts))
+    bloom = table.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    return probed.withColumn("_maybe", F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)).drop("_word", "_bits")
+
+
+def maybe_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` are in ``table`` and a few others, found without shuffling ``rows``.
+
+    The keys are broadcast as a Bloom filter of bounded size. The fuller it gets, the more other rows pass.
+    """
+    return _probe(rows, table, keys).where("_maybe").drop("_maybe")
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` for wide rows of which few find a match: only those that may match are shuffled.
+
+    Both sides are read twice, so they should be stored tables.
+    """
+    probed = _probe(rows, table, keys)
+    joined = lookup(probed.where("_maybe"), table, keys, how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(probed.where("NOT _maybe"), allowMissingColumns=True)
+    return joined.drop("_maybe")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
     """Hashes of the keys that would each fill more than one of so many partitions, judged by a sample."""
     counts = rows.sample(_SAMPLED_SHARE, seed=0).rollup(F.xxhash64(*keys).alias("key")).count()
