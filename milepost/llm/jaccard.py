@@ -143,6 +143,16 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Keep the rows with the least id of each class of ``similarity_classes``, and those without an id."""
+    """Keep one row with the least id of each class of ``similarity_classes``, and all rows without an id.
+
+    Of rows that share the id, one with the longest text stays.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
     surplus = similarity_classes(docs, width, threshold).where("doc_id <> component_id")
-    return corpus.without(docs, F.col("doc_id").cast("bigint"), surplus.select("doc_id"))
+    kept = corpus.without(docs, doc_id, surplus.select("doc_id"))
+    repeated = scratch_table(docs.groupBy(doc_id.alias("key")).count().where("count > 1").select("key").dropna())
+    if repeated.isEmpty():
+        return kept
+    longest = F.max_by(F.struct("*"), F.struct(F.length("text"), corpus.row_hash())).alias("document")
+    chosen = kept.groupBy(doc_id.alias("key")).agg(longest).join(repeated, "key", "left_semi")
+    return corpus.without(kept, doc_id, repeated).union(chosen.select("document.*"))

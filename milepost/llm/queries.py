@@ -1,8 +1,21 @@
 """Ready-made queries. Each takes ``(spark, data_dir)`` and applies one operator to a whole table of that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from milepost.llm import embeddings, jaccard
+from milepost.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    secret_scan,
+    sharding,
+    substrings,
+    token_counts,
+)
+from milepost.llm.token_store import TokenStore
+from milepost.operators.lineage import scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +31,83 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's class of near duplicates, by a cosine of 0.95."""
     return embeddings.similarity_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, each ended by id 2, and read back where they lie and a checksum."""
+    store = TokenStore(spark, scratch_folder(spark, "token-store"))
+    store.write(read_table(spark, data_dir, "documents"), end_id=2)
+    return store.read(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), packed=True, round_trip=True)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
+    return substrings.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets by kind and by verdict, taking a source for an owner and a document for a repository."""
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("findings", lambda finding: finding[field].isin(*values))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
+
+    def counts(field: str, values: tuple[str, ...]) -> list[Column]:
+        return [F.size(having(field, value)).cast("bigint").alias(f"n_{value}") for value in values]
+
+    return secret_scan.scan(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *counts("kind", secret_scan.BASE_KINDS),
+        F.sha2(listed(having("kind", *secret_scan.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        *counts("verdict", secret_scan.VERDICTS),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned without the quarter of them that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    identified = language.identify(docs, language.fit_profiles(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds items of the benchmark, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_leaks(docs, benchmark)
+
+
+def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and how they divide among its lines."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, clustered by language, source and length."""
+    dimensions = {name: F.col(name) for name in ("lang", "source", "n_chars")}
+    return sharding.assign_shards(read_table(spark, data_dir, "documents"), dimensions, 8, "bytes").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
