@@ -52,10 +52,14 @@ def _code(token: Column, word: Column) -> Column:
 
 
 def _with_codes(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ``codes`` of its tokens."""
+    """Replace ``text`` by the ``codes`` of its tokens. The first word of a name stands for all of it."""
+
+    def opens_token(code: Column, position: Column) -> Column:
+        return (_type(code) != _NAME) | ~_type(F.get("each", position - 1)).eqNullSafe(_NAME)
+
     tokens = rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    codes = F.zip_with("tokens", F.transform("tokens", F.lower), _code)
-    return tokens.withColumn("codes", codes).drop("text", "tokens")
+    coded = tokens.withColumn("each", F.zip_with("tokens", F.transform("tokens", F.lower), _code))
+    return coded.withColumn("codes", F.filter("each", opens_token)).drop("text", "tokens", "each")
 
 
 def _window_key(codes: list[Column]) -> Column:
@@ -79,12 +83,11 @@ def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Each item as written, and once more with its names as plain words to match copies in one case."""
-    distinct = benchmark.select("item_id", corpus.whole_text().alias("text")).distinct()
-    coded = _with_codes(distinct.withColumn("item", F.xxhash64("text")))
-    nameless = F.transform("codes", lambda code: F.when(_type(code) == _NAME, code - _NAME).otherwise(code))
-    spellings = F.explode(F.array_distinct(F.array("codes", nameless)))
-    return coded.select("item_id", "item", F.size("codes").alias("n_tokens"), spellings.alias("codes"))
+    """Each item as written, and once more without names, as it reads in a copy that is all in one case."""
+    text = corpus.whole_text()
+    spellings = F.explode(F.array(text, F.lower(text))).alias("text")
+    coded = _with_codes(benchmark.select("item_id", F.xxhash64(text).alias("item"), spellings))
+    return coded.distinct().withColumn("n_tokens", F.size("codes"))
 
 
 def _is_consistent(slots: Column) -> Column:
@@ -152,7 +155,8 @@ def find_leaks(
                 F.max(consistent & ~unchanged("slots")).alias("reparameterised"),
             )
             .where(F.col("n_covered") >= needed)
-            .selectExpr("row", "item_id", "n_covered / n_tokens AS coverage", "reparameterised")
+            .groupBy("row", "item_id")
+            .agg(F.expr("max(n_covered / n_tokens) AS coverage"), F.max("reparameterised").alias("reparameterised"))
         )
 
 
