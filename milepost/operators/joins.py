@@ -65,23 +65,33 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_maybe")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that would each fill more than one of so many partitions, judged by a sample."""
-    counts = rows.sample(_SAMPLED_SHARE, seed=0).rollup(F.xxhash64(*keys).alias("key")).count()
+def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]], partitions: int) -> list[list[int]]:
+    """For each set of key columns, the hashes that would fill more than one of so many partitions, by one sample."""
+    hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("key_set", "hash")
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).select(hashes)
+    counts = sample.rollup(F.struct("key_set", "hash").alias("key")).count()
     frequent = counts.where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLED_SHARE)
-    largest = dict(frequent.orderBy(F.desc("count")).take(partitions + 1))
-    sampled = largest.pop(None, 0)
-    return [key for key, count in largest.items() if count * partitions > sampled]
+    largest = dict(frequent.orderBy(F.desc("count")).take(len(key_sets) * partitions + 1))
+    sampled = largest.pop(None, 0) / len(key_sets)
+    hot = [key for key, count in largest.items() if count * partitions > sampled]
+    return [[key.hash for key in hot if key.key_set == number] for number in range(len(key_sets))]
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, source: DataFrame) -> DataFrame:
-    """A ``lookup`` that spreads hot keys over all partitions, without waiting for adaptive execution to notice.
+def salted_lookups(rows: DataFrame, source: DataFrame, *lookups: tuple[DataFrame, Sequence[str], str]) -> DataFrame:
+    """Apply each ``(table, keys, how)`` as a ``lookup`` that spreads its hot keys over all partitions.
 
-    That goes by compressed bytes, and overlooks millions of short rows. Hot keys are found in ``source``, a
-    cheap stand-in for ``rows`` such as the scan they come from; only their rows of ``table`` are repeated.
+    Adaptive execution goes by compressed bytes, and overlooks millions of short rows. Hot keys are found in one
+    scan of ``source``, a cheap stand-in for ``rows``; only their rows of each table are repeated.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = _hot_keys(source, keys, partitions)
+    for step, hot_keys in zip(lookups, _hot_keys(source, [keys for _, keys, _ in lookups], partitions)):
+        rows = _salted_lookup(rows, *step, hot_keys, partitions)
+    return rows
+
+
+def _salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_keys: list[int], partitions: int
+) -> DataFrame:
     if not hot_keys:
         return lookup(rows, table, keys, how)
     is_hot = F.xxhash64(*keys).isin(hot_keys)

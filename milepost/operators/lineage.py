@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,11 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_tables(*tables: DataFrame) -> list[DataFrame]:
+    """Compute several independent tables side by side, each into a ``scratch_table``."""
+    return concurrently(tables[0].sparkSession, *(partial(scratch_table, rows) for rows in tables))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch tables and folders made inside the block when it ends.

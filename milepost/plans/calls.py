@@ -10,6 +10,7 @@ from milepost.functions.text import blank_to_null, is_number, whole_part
 from milepost.operators.selection import sortable
 
 TRIP = ["feed_id", "trip_id"]
+STOP = ["feed_id", "stop_id"]
 
 
 def sequenced_calls(stop_times: DataFrame, *more: Column) -> DataFrame:

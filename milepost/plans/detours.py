@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import great_circle_km, has_valid_ends, is_valid_point, km_between_ends
-from milepost.operators.joins import lookup, salted_lookup
+from milepost.operators.joins import lookup, salted_lookups
 from milepost.operators.selection import keep_first
-from milepost.plans.calls import TRIP, sequenced_calls
+from milepost.plans.calls import STOP, TRIP, sequenced_calls
 from milepost.plans.feeds import kept_rows
 from milepost.plans.stops import resolve_parents
 from milepost.plans.transport_trips import classify_routes, is_train
@@ -60,8 +60,7 @@ def path_detours(timetable: Timetable, settings: TransportSettings = TransportSe
         .select("feed_id", "stop_id", "lat", "lon")
     )
     raw = timetable.stop_times
-    calls = salted_lookup(sequenced_calls(raw), trains, TRIP, "left_semi", raw)
-    calls = salted_lookup(calls, stops, ["feed_id", "stop_id"], "inner", raw)
+    calls = salted_lookups(sequenced_calls(raw), raw, (trains, TRIP, "left_semi"), (stops, STOP, "inner"))
     pieces = keep_first(calls, [*TRIP, "stop_sequence"], ["stop_id"]).selectExpr(
         *TRIP,
         f"shiftright(stop_sequence, {_STRETCH_BITS}) AS stretch",

@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.folders import Folder
 from milepost.operators import numbering
 from milepost.operators.constraints import TableSpec, check, rules_of
-from milepost.operators.joins import lookup, salted_lookup
-from milepost.operators.lineage import scratch_folder
+from milepost.operators.joins import lookup, maybe_matching, salted_lookups, sparse_lookup
+from milepost.operators.lineage import scratch_folder, scratch_scope, scratch_tables
 from milepost.operators.selection import keep_first
 from tests.support import AS_IF_LARGE, configured, final_plan, frame, rows
 
@@ -84,7 +85,7 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
         "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 8 END AS k", "id"
     )
     table = spark.range(20_000).selectExpr("id AS k", "-id AS v")
-    salted = salted_lookup(facts, table, ["k"], how, facts)
+    salted = salted_lookups(facts, facts, (facts.select("id"), ["id"], "left_semi"), (table, ["k"], how))
     assert rows(salted) == rows(facts.join(table, "k", how))
     assert len({task for key, task in rows(salted.select("k", F.spark_partition_id())) if key == 8}) > 3
 
@@ -108,3 +109,21 @@ def test_constraint_check_counts_each_kind_of_violation(spark):
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_keeps_its_results(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            [step] = scratch_tables(spark.range(3))
+            result = keep(step)
+            step_file, result_file = (Folder(spark, table.inputFiles()[0]) for table in (step, result))
+        assert not step_file.exists() and result.count() == 3
+    assert not result_file.exists()
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_sparse_lookups_equal_plain_joins_and_pass_few_other_rows(spark, how):
+    facts = spark.range(20_000).selectExpr("IF(id % 9 = 0, NULL, id) AS k", "id")
+    table = spark.range(0, 30_000, 50).selectExpr("id AS k", "-id AS v")
+    assert rows(sparse_lookup(facts, table, ["k"], how)) == rows(facts.join(table, "k", how))
+    assert maybe_matching(facts, table, ["k"]).count() < 400
