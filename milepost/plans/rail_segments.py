@@ -7,7 +7,8 @@ from milepost.functions.clock import is_night_time
 from milepost.functions.geo import km_between_ends
 from milepost.functions.services import crosses_border, in_ranges
 from milepost.functions.text import integer, title_case, trimmed
-from milepost.operators.joins import ENDS, end_columns, lookup, lookup_ends
+from milepost.operators.joins import ENDS, end_columns, lookup, lookup_ends, maybe_matching
+from milepost.operators.lineage import scratch_tables
 from milepost.operators.selection import keep_first
 from milepost.plans.calendars import SERVICE, service_dates
 from milepost.plans.calls import TRIP, trip_endpoints
@@ -31,24 +32,28 @@ SEGMENT_COLUMNS = tuple(_SEGMENT_TYPES)
 SEGMENTS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SEGMENT_TYPES.items())
 
 
-def extract_segments(timetable: Timetable, countries: DataFrame | None = None) -> DataFrame:
-    """One row per trip of any mode that has calls, with its ends, border flag and service date.
+def extract_segments(
+    timetable: Timetable, countries: DataFrame | None = None, settings: RailSettings = RailSettings()
+) -> DataFrame:
+    """One row per trip that has calls, with its ends, border flag and service date.
 
     A stop without a trustworthy point counts as unknown, and a feed without any such stop gives nothing.
-    ``countries`` (see ``clean_countries``) turns the feeds' countries into codes.
+    ``countries`` (see ``clean_countries``) turns the feeds' countries into codes. If ``settings`` name route
+    types, the other trips go first, and their calls as they are scanned.
     """
-    stops = located_stops(timetable.stops).select(
-        "feed_id", "stop_id", title_case("stop_name").alias("station"), "lat", "lon", F.upper("own_country").alias(
-            "side"
-        )
-    )
-    routes = kept_rows(timetable.routes, "route_id", through="route_type").withColumn(
-        "route_type", integer("route_type")
-    )
-    trips = lookup(kept_rows(timetable.trips, "trip_id", through="service_id"), routes, _ROUTE)
+    station, side = title_case("stop_name").alias("station"), F.upper("own_country").alias("side")
+    stops = located_stops(timetable.stops).select("feed_id", "stop_id", station, "lat", "lon", side)
+    routes = kept_rows(timetable.routes, "route_id", through="route_type")
+    trips = kept_rows(timetable.trips, "trip_id", through="service_id")
+    trips = lookup(trips, routes.withColumn("route_type", integer("route_type")), _ROUTE)
+    trips = keep_route_types(trips, timetable.routes, settings)
     trips = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE)
-    trips = lookup_ends(trips.join(trip_endpoints(timetable.stop_times), TRIP), stops, ["stop_id"], ["feed_id"])
-    trips = trips.join(feeds_with_rows(timetable.feeds, stops).select("feed_id", "country", "operator"), "feed_id")
+    trips, stops = scratch_tables(trips.select(*TRIP, "route_id", "route_type", "service_date"), stops)
+
+    calls = maybe_matching(timetable.stop_times, trips, TRIP) if settings.route_types else timetable.stop_times
+    trips = lookup_ends(trips.join(trip_endpoints(calls), TRIP), stops, ["stop_id"], ["feed_id"])
+    owners = feeds_with_rows(timetable.feeds, stops).select("feed_id", "country", "operator")
+    trips = lookup(trips, owners, ["feed_id"], "inner")
     trips = with_listed_country(trips, "country", countries)
     return trips.withColumn("is_cross_border", crosses_border(*end_columns("side"))).select(*SEGMENT_COLUMNS)
 

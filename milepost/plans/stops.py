@@ -49,7 +49,7 @@ def resolve_stops(stops: DataFrame, feeds: DataFrame, settings: TransportSetting
     resolved = resolve_parents(stops)
     if settings.fill_missing_country:
         resolved = (
-            resolved.join(default_countries(feeds, settings.default_feed_country), "feed_id", "left")
+            lookup(resolved, default_countries(feeds, settings.default_feed_country), ["feed_id"])
             .withColumn("country", F.coalesce("country", "default_country"))
             .drop("default_country")
         )

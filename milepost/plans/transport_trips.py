@@ -1,5 +1,7 @@
 """Trips by train and plane: extraction from timetables, length filter, distance and CO2."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from milepost.functions import services
 from milepost.functions.geo import has_valid_ends, km_between_ends
 from milepost.functions.services import PLANE, SLEEPER_ROUTE_TYPE, TRAIN
 from milepost.functions.text import integer, number, trimmed
-from milepost.operators.joins import end_columns, lookup, lookup_ends
+from milepost.operators.joins import end_columns, lookup, lookup_ends, maybe_matching
+from milepost.operators.lineage import scratch_tables
 from milepost.plans.calls import TRIP, end_stops, trip_endpoints
 from milepost.plans.feeds import feeds_with_rows, kept_rows
 from milepost.plans.flights import END_FIELDS, flight_trips
@@ -61,18 +64,11 @@ def classify_routes(routes: DataFrame, settings: TransportSettings = TransportSe
     )
 
 
-def timetable_trips(
-    timetable: Timetable, settings: TransportSettings = TransportSettings(), endpoints: DataFrame | None = None
-) -> DataFrame:
-    """One row per train or air trip, with its class, night flag, declared figures and both end stations.
+def classified_trips(timetable: Timetable, settings: TransportSettings = TransportSettings()) -> DataFrame:
+    """The train and air trips of the listed feeds that have stops, with class, night flag and declared figures.
 
-    Feeds that came as workbooks hold night trains only. ``endpoints`` replaces the table of first and last
-    stops, and any further columns it has are passed on.
+    Feeds that came as workbooks hold night trains only.
     """
-    if endpoints is None and settings.include_times:
-        endpoints = trip_endpoints(timetable.stop_times).select(*TRIP, *end_columns("stop_id", "time"))
-    elif endpoints is None:
-        endpoints = end_stops(timetable.stop_times)
     own = kept_rows(timetable.trips, "trip_id").select(
         *TRIP,
         "route_id",
@@ -84,19 +80,38 @@ def timetable_trips(
     feeds = feeds_with_rows(timetable.feeds, timetable.stops).select(
         "feed_id", (F.col("file_type") == NIGHT_FILE_TYPE).alias("night_feed")
     )
-    routed = lookup(
-        own.join(endpoints, TRIP), classify_routes(timetable.routes, settings), ["feed_id", "route_id"], "inner"
-    )
-    trips = routed.join(feeds, "feed_id").withColumns(
+    routed = lookup(own, classify_routes(timetable.routes, settings), ["feed_id", "route_id"], "inner")
+    trips = lookup(routed, feeds, ["feed_id"], "inner").withColumns(
         {
             "is_night": is_train() & F.expr("is_night OR named_night OR night_feed"),
             "distance_km": F.coalesce("own_km", "distance_km"),
             "co2_kg": F.coalesce("own_co2", "co2_kg"),
         }
     )
+    return trips.select(*TRIP, *VEHICLE, *FIGURES, "service_id")
+
+
+def _timed_end_stops(stop_times: DataFrame) -> DataFrame:
+    return trip_endpoints(stop_times).select(*TRIP, *end_columns("stop_id", "time"))
+
+
+def timetable_trips(
+    timetable: Timetable,
+    settings: TransportSettings = TransportSettings(),
+    find_ends: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """One row per train or air trip, with its class, night flag, declared figures and both end stations.
+
+    Stops are resolved once. The calls of other modes and of unlisted feeds are dropped as they are scanned.
+    ``find_ends`` replaces the search for first and last stops, and any further columns it gives are passed on.
+    """
     stops = resolve_stops(timetable.stops, timetable.feeds, settings).drop("own_country").toDF("feed_id", *END_FIELDS)
-    passed_on = [name for name in endpoints.columns if name not in (*TRIP, *TRIP_COLUMNS)]
-    return lookup_ends(trips, stops, ["stop_id"], ["feed_id"]).select(*TRIP, *TRIP_COLUMNS, *passed_on, "service_id")
+    trips, stops = scratch_tables(classified_trips(timetable, settings), stops)
+    find_ends = find_ends or (_timed_end_stops if settings.include_times else end_stops)
+    ends = find_ends(maybe_matching(timetable.stop_times, trips, TRIP))
+    passed_on = [name for name in ends.columns if name not in (*TRIP, *TRIP_COLUMNS)]
+    located = lookup_ends(trips.join(ends, TRIP), stops, ["stop_id"], ["feed_id"])
+    return located.select(*TRIP, *TRIP_COLUMNS, *passed_on, "service_id")
 
 
 def from_timetable(trips: DataFrame) -> DataFrame:
@@ -152,7 +167,7 @@ def with_figures(trips: DataFrame, settings: TransportSettings = TransportSettin
 
 
 def long_trips(trips: DataFrame, settings: TransportSettings = TransportSettings()) -> DataFrame:
-    """The trips with valid points at both ends and at least the minimum length, with distance and CO2."""
+    """The trips with valid points, a positive distance and at least the minimum length, with distance and CO2."""
     length = km_between_ends() if settings.min_on_great_circle else F.col("distance_km")
-    long_enough = length >= settings.min_distance_km if settings.min_distance_km > 0 else length > 0
+    long_enough = (length >= settings.min_distance_km) & (length > 0) & (F.col("distance_km") > 0)
     return with_figures(trips.where(has_valid_ends()), settings).where(long_enough)
