@@ -25,9 +25,11 @@ _ROUTE = ["feed_id", "route_id"]
 _ROUTE_FEATURES = 1 << 14
 _TRIP_FEATURES = 1 << 8
 
-# Average speeds in km/h: the guess without any example, and the range outside which a timetable is broken.
+# The average speed in km/h that is guessed without any example.
 _USUAL_SPEED = 90.0
-_SLOWEST, _FASTEST = 5.0, 600.0
+# Beyond this error in the logarithm of the speed, the Huber loss grows only linearly.
+_HUBER_LIMIT = 0.25
+_REWEIGHTINGS = 2
 
 
 def _minutes() -> Column:
@@ -102,13 +104,18 @@ def predict_route_modes(timetable: Timetable, settings: TransportSettings = Tran
 
 
 def _regress(examples: DataFrame, trips: DataFrame) -> DataFrame:
-    """Ridge regression of the logarithm of the speed, solved in one pass over the examples."""
-    if examples.isEmpty():
-        log_speed = F.lit(math.log(_USUAL_SPEED))
-    else:
-        learner = LinearRegression(labelCol="log_speed", solver="normal", regParam=1e-4, standardization=False)
-        trips = learner.fit(examples).transform(trips)
-        log_speed = F.greatest(F.least("prediction", F.lit(math.log(_FASTEST))), F.lit(math.log(_SLOWEST)))
+    """Huber regression of the logarithm of the speed, by least squares that are reweighted a few times."""
+    log_speed = F.lit(math.log(_USUAL_SPEED))
+    if not examples.isEmpty():
+        learner = LinearRegression(
+            labelCol="log_speed", weightCol="weight", solver="normal", regParam=1e-4, standardization=False
+        )
+        weight = _HUBER_LIMIT / F.greatest(F.abs(F.col("log_speed") - F.col("prediction")), F.lit(_HUBER_LIMIT))
+        guessed = examples.withColumn("prediction", log_speed)
+        for _ in range(1 + _REWEIGHTINGS):
+            model = learner.fit(guessed.withColumn("weight", weight).drop("prediction"))
+            guessed = model.transform(examples)
+        trips, log_speed = model.transform(trips), F.col("prediction")
     return trips.select(*TRIP, "minutes", (60 * F.col("distance_km") / F.exp(log_speed)).alias("predicted_minutes"))
 
 
@@ -116,9 +123,9 @@ def predict_durations(timetable: Timetable, settings: TransportSettings = Transp
     """The travel time of each long-distance train as timetabled (``minutes``) and as a model expects it.
 
     The model knows length, calls, class, type and country, but no time. No trip is predicted by a model that
-    saw its id, and timetables that imply an impossible speed teach it nothing.
+    saw its id. All labelled trips teach it, and a robust loss keeps broken timetables from pulling it far.
     """
-    trips = timetable_trips(timetable, settings, counted_endpoints(timetable.stop_times))
+    trips = timetable_trips(timetable, settings, counted_endpoints)
     speed = 60 * F.col("distance_km") / _minutes()
     inputs = {
         "log_km": F.log("distance_km"),
@@ -129,7 +136,7 @@ def predict_durations(timetable: Timetable, settings: TransportSettings = Transp
         "departure_country": F.col("departure_country"),
     }
     examples = long_trips(trips.where(is_train()), settings).withColumns(
-        {**inputs, "minutes": _minutes(), "log_speed": F.when(speed.between(_SLOWEST, _FASTEST), F.log(speed))}
+        {**inputs, "minutes": _minutes(), "log_speed": F.log(speed)}
     )
     hashed = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_TRIP_FEATURES).transform(examples)
     return cross_fit(
