@@ -74,3 +74,9 @@ def page(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None, offs
         numbered = number_rows(rows, order, "position")
     numbered = numbered.where(F.col("position") > offset)
     return numbered if limit is None else numbered.where(F.col("position") <= offset + limit)
+
+
+def in_page_order(rows: DataFrame, limit: int | None) -> DataFrame:
+    """Restore the order of a ``page`` after joins. Knowing its size, Spark needs no range shuffle for that."""
+    ordered = rows.orderBy("position")
+    return ordered.limit(limit) if limit is not None and limit <= TOP_K_ROWS else ordered

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import lookup
+
 
 def equals(column: str, value: object) -> Column | None:
     """The column has the value; no filter if the value is None."""
@@ -30,6 +32,14 @@ def matching(rows: DataFrame, *filters: Column | None) -> DataFrame:
     return rows
 
 
+def referring_to(facts: DataFrame, reference: str, dimension: DataFrame, *filters: Column | None) -> DataFrame:
+    """The facts whose ``reference`` is the key, or first column, of a matching row. Without filters there is no join."""
+    if all(condition is None for condition in filters):
+        return facts
+    keys = matching(dimension, *filters).select(F.col(dimension.columns[0]).alias(reference))
+    return lookup(facts, keys, [reference], "left_semi").select(*facts.columns)
+
+
 def shares(scope: Column) -> list[Column]:
     """Aggregates over the rows in ``scope``: their number, and how many run at night or cross a border."""
     total = F.count_if(scope)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import date_key, is_night_time, service_seconds
 from milepost.functions.geo import is_strict_point
 from milepost.operators.constraints import TableSpec, check, rules_of
-from milepost.operators.joins import ENDS, both_ends, end_columns, lookup, lookup_ends, salted_lookup
-from milepost.operators.lineage import concurrently
+from milepost.operators.joins import ENDS, both_ends, end_columns, lookup, lookup_ends, maybe_matching, salted_lookups
+from milepost.operators.lineage import concurrently, scratch_table, scratch_tables
 from milepost.operators.numbering import number_rows
 from milepost.operators.selection import keep_first
 from milepost.plans.calendars import SERVICE, service_dates
-from milepost.plans.calls import TRIP, clean_stop_times
+from milepost.plans.calls import STOP, TRIP, clean_stop_times
 from milepost.plans.countries import COUNTRY_ATTRIBUTES, clean_countries, with_listed_country
 from milepost.plans.feeds import feeds_with_rows, kept_rows
 from milepost.plans.stops import located_stops
@@ -82,6 +82,10 @@ class RailMart:
         """The tables by name, dimensions first."""
         return {table.name: getattr(self, table.name) for table in TABLES}
 
+    def stored(self) -> "RailMart":
+        """The mart as scratch tables, whose sizes the planner can see as it does those of a published mart."""
+        return RailMart(*scratch_tables(*self.tables().values()))
+
     @cached_property
     def owned_facts(self) -> DataFrame:
         """The facts with their ``country``, ``operator`` and ``trip_id``, named as in the links."""
@@ -105,8 +109,10 @@ class RailMart:
         return self._with_times(lookup_ends(routed, stations, ["station_key"]))
 
     def _with_times(self, facts: DataFrame) -> DataFrame:
-        timed = lookup_ends(facts, self.dim_time.selectExpr("time_key", "time_value AS time"), ["time_key"])
-        return lookup(timed, self.dim_date, ["date_key"]).select(*facts.columns, *end_columns("time"), "date_value")
+        # A day has 86,400 seconds, and a key of eight digits names fewer than four million dates.
+        times, dates = F.broadcast(self.dim_time.selectExpr("time_key", "time_value AS time")), F.broadcast(self.dim_date)
+        timed = lookup(lookup_ends(facts, times, ["time_key"]), dates, ["date_key"])
+        return timed.select(*facts.columns, *end_columns("time"), "date_value")
 
     def violations(self) -> DataFrame:
         """How many rows break each key, link and width rule, and how many facts found no dimension row."""
@@ -209,7 +215,8 @@ def build_mart(links: DataFrame, country_list: DataFrame, night_operators: DataF
     links = number_rows(links, TRIP, FACT.key)
     country, operator, route, station = concurrently(
         links.sparkSession,
-        lambda: dim_country_from_links(links) if country_list.isEmpty() else dim_country(country_list),
+        # Stored, so that the planner sees how few countries there are and shuffles no fact by country.
+        lambda: scratch_table(dim_country_from_links(links) if country_list.isEmpty() else dim_country(country_list)),
         partial(dim_operator, links, night_operators, clean_countries(country_list)),
         partial(dim_route, links),
         partial(dim_station, links),
@@ -218,8 +225,11 @@ def build_mart(links: DataFrame, country_list: DataFrame, night_operators: DataF
     return RailMart(country, operator, route, station, dim_time(links), dim_date(links), facts)
 
 
-def trip_calls(timetable: Timetable, countries: DataFrame) -> DataFrame:
-    """Every call at a located stop, once per trip id, date and sequence number even if several feeds have it."""
+def trip_calls(timetable: Timetable, countries: DataFrame, trip_ids: DataFrame | None = None) -> DataFrame:
+    """Every call at a located stop, once per trip id, date and sequence number even if several feeds have it.
+
+    Given a stored table of ``trip_ids``, nearly all calls of other trips are dropped as they are scanned.
+    """
     feeds = feeds_with_rows(timetable.feeds, timetable.trips)
     stops = located_stops(timetable.stops).join(feeds, "feed_id", "left_semi")
     stops = stops.selectExpr("feed_id", "stop_id", "stop_name", "lat AS stop_lat", "lon AS stop_lon")
@@ -227,14 +237,12 @@ def trip_calls(timetable: Timetable, countries: DataFrame) -> DataFrame:
     dates = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE, "inner")
 
     raw = timetable.stop_times
-    calls = salted_lookup(
-        clean_stop_times(raw), dates.selectExpr(*TRIP, "service_date AS date_value"), TRIP, "left", raw
-    )
-    calls = salted_lookup(calls, stops, ["feed_id", "stop_id"], "inner", raw).select(*TRIP, *CALL_DETAILS)
+    calls = clean_stop_times(raw if trip_ids is None else maybe_matching(raw, trip_ids.toDF("trip_id"), ["trip_id"]))
+    dates = dates.selectExpr(*TRIP, "service_date AS date_value")
+    calls = salted_lookups(calls, raw, (dates, TRIP, "left"), (stops, STOP, "inner")).select(*TRIP, *CALL_DETAILS)
     calls = keep_first(calls, _CALL, ["feed_id", "stop_id", "arrival_time", "departure_time"])
-    owned = with_listed_country(
-        calls.join(timetable.feeds.select("feed_id", "country", "operator"), "feed_id"), "country", countries
-    )
+    owners = with_listed_country(timetable.feeds.select("feed_id", "country", "operator"), "country", countries)
+    owned = lookup(calls, scratch_table(owners), ["feed_id"], "inner")
     return _with_mart_names(owned).select("country_code", "operator_id", "trip_id", *CALL_DETAILS)
 
 

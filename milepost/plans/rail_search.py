@@ -1,15 +1,18 @@
 """Searches and statistics on the rail mart.
 
 Every filter is optional, text filters ignore case, and null never matches. Searches return one page, with each
-row's ``position`` among all matches; ``limit=None`` returns them all.
+row's ``position`` among all matches; ``limit=None`` returns them all. Dimensions are filtered before
+they meet the facts, and values are looked up only for the rows of the page.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import end_columns, lookup
-from milepost.operators.numbering import page, running_total
-from milepost.plans.filters import equals, in_country, matching, mentions, shares
+from milepost.operators.joins import ENDS, end_columns, lookup
+from milepost.operators.numbering import in_page_order, page, running_total
+from milepost.plans.filters import equals, in_country, matching, mentions, referring_to, shares
 from milepost.plans.rail_mart import CALL_DETAILS, RailMart
 
 _OWNED_TRIP = ["trip_id", "operator_id", "country_code"]
@@ -28,15 +31,15 @@ def search_trips(
     offset: int = 0,
 ) -> DataFrame:
     """Find facts, with the values of all their dimensions."""
-    found = matching(
-        mart.detailed,
-        equals("is_night", is_night),
-        in_country(country, "country"),
-        equals("operator", operator),
-        mentions("departure_station", departure_station),
-        mentions("arrival_station", arrival_station),
-    )
-    shown = found.select(
+    found = matching(mart.fact_trip_segment, equals("is_night", is_night))
+    # Country codes are unique, so this is one row at most.
+    found = referring_to(found, "country_key", F.broadcast(mart.dim_country), in_country(country, "country_code"))
+    found = referring_to(found, "operator_key", mart.dim_operator, equals("operator_id", operator))
+    for end, name in zip(ENDS, (departure_station, arrival_station)):
+        found = referring_to(found, f"{end}_station_key", mart.dim_station, mentions("station_name", name))
+    paged = replace(mart, fact_trip_segment=page(found, ["fact_trip_key"], limit, offset))
+    return in_page_order(paged.detailed, limit).select(
+        "position",
         "fact_trip_key",
         "country",
         "operator",
@@ -47,7 +50,6 @@ def search_trips(
         "is_night",
         "is_cross_border",
     )
-    return page(shown, ["fact_trip_key"], limit, offset)
 
 
 def itineraries(
@@ -64,11 +66,8 @@ def itineraries(
         "fact_trip_key", "trip_id", "operator AS operator_id", "country AS country_code"
     )
     calls = lookup(matching(trip_stop, *wanted), matching(facts, *wanted), _OWNED_TRIP, "inner")
-    numbered = running_total(
-        calls.select(
-            "fact_trip_key", *CALL_DETAILS
-        ), ["fact_trip_key"], ["stop_sequence", "date_value"], F.lit(1), "position"
-    )
+    calls = calls.select("fact_trip_key", *CALL_DETAILS)
+    numbered = running_total(calls, ["fact_trip_key"], ["stop_sequence", "date_value"], F.lit(1), "position")
     return numbered.selectExpr("fact_trip_key", "int(position) AS position", *CALL_DETAILS)
 
 

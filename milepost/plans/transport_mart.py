@@ -11,7 +11,7 @@ from milepost.functions.geo import rounded
 from milepost.functions.text import blank_to_null, trimmed
 from milepost.operators.constraints import TableSpec, check, rules_of
 from milepost.operators.joins import ENDS, end_columns, lookup, lookup_ends
-from milepost.operators.lineage import checkpoint, concurrently
+from milepost.operators.lineage import checkpoint, concurrently, scratch_tables
 from milepost.operators.numbering import number_rows
 from milepost.operators.selection import keep_first
 from milepost.plans.transport_trips import FIGURES, TRIP_COLUMNS
@@ -23,11 +23,7 @@ VEHICULE = TableSpec(
     "vehicule", "vehicule_id", required=("type_transport",), widths={"type_transport": 16, "specificite": 256}
 )
 TRAJET = TableSpec(
-    "trajet", "trajet_id", dimensions={
-        "vehicule_id": VEHICULE,
-        "departure_station_id": STATION,
-        "arrival_station_id": STATION,
-    }
+    "trajet", "trajet_id", dimensions={"vehicule_id": VEHICULE, **dict.fromkeys(end_columns("station_id"), STATION)}
 )
 TABLES = (STATION, VEHICULE, TRAJET)
 
@@ -48,13 +44,17 @@ class TransportMart:
         """The tables by name, dimensions first."""
         return {table.name: getattr(self, table.name) for table in TABLES}
 
+    def stored(self) -> "TransportMart":
+        """The mart as scratch tables, whose sizes the planner can see as it does those of a published mart."""
+        return TransportMart(*scratch_tables(*self.tables().values()))
+
     @cached_property
     def detailed(self) -> DataFrame:
         """Each trajet with the columns of its vehicle and, prefixed by the end, of both its stations."""
         return lookup_ends(lookup(self.trajet, self.vehicule, ["vehicule_id"]), self.station, ["station_id"])
 
     def named(self, *more: str) -> DataFrame:
-        """Each trajet with the names of its vehicle and stations, and ``more`` of its own columns."""
+        """Each trajet with the names of its vehicle and stations, and ``more`` SQL expressions."""
         own = [name for name in self.trajet.columns if name not in more]
         stations = (f"{end}_station_name AS {end}_station" for end in ENDS)
         return self.detailed.selectExpr(*own, "type_transport", "specificite", *stations, *more)
@@ -158,10 +158,9 @@ def build_mart(trips: DataFrame, earlier: TransportMart | None = None) -> Transp
         partial(_numbered, _station_rows(connections), STATION, _station_identity(), _STATION_ORDER, earlier),
         partial(_numbered, _vehicle_rows(connections), VEHICULE, F.struct(*_VEHICLE_KEY), _VEHICLE_KEY, earlier),
     )
-    known = (station, vehicule) if earlier is None else (
-        earlier.station.union(station),
-        earlier.vehicule.union(vehicule),
-    )
+    known = (station, vehicule)
+    if earlier is not None:
+        known = (earlier.station.union(station), earlier.vehicule.union(vehicule))
     trajet = _numbered(_trajet_rows(connections, *known), TRAJET, F.struct(*_TRAJET_KEY), _TRAJET_KEY, earlier)
     return TransportMart(station, vehicule, trajet)
 

@@ -1,18 +1,21 @@
 """Searches and statistics on the trains-and-planes mart.
 
 Every filter is optional, text filters ignore case, and null never matches. Searches return one page, with each
-row's ``position`` among all matches; ``limit=None`` returns them all.
+row's ``position`` among all matches; ``limit=None`` returns them all. Dimensions are filtered before
+they meet the trajets, and names are looked up only for the rows of the page.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.countries import country_name
 from milepost.functions.services import PLANE, SLEEPER_ROUTE_TYPE, TRAIN, crosses_border
 from milepost.functions.text import contains_any
-from milepost.operators.joins import ENDS, both_ends, end_columns, lookup
-from milepost.operators.numbering import page
-from milepost.plans.filters import equals, in_country, matching, mentions, shares
+from milepost.operators.joins import ENDS, both_ends, end_columns, lookup, lookup_ends
+from milepost.operators.numbering import in_page_order, page
+from milepost.plans.filters import equals, in_country, matching, mentions, referring_to, shares
 from milepost.plans.transport_mart import TransportMart
 
 _INTERCITY = ("intercite", "intercité", "intercity")
@@ -36,6 +39,27 @@ def _of_kind(train_kind: str | None) -> Column | None:
     return (F.col("type_transport") == TRAIN) & contains_any("specificite", words)
 
 
+def _vehicle_filters(mode: str | None, name: str | None, train_type: int | None) -> list[Column | None]:
+    return [equals("type_transport", mode), mentions("specificite", name), equals("train_type", train_type)]
+
+
+def _between(
+    trajets: DataFrame, station: DataFrame, country: str | None, departure: str | None, arrival: str | None
+) -> DataFrame:
+    """The trajets whose stations have these words in their names, and of which one lies in the country."""
+    for end, name in zip(ENDS, (departure, arrival)):
+        trajets = referring_to(trajets, f"{end}_station_id", station, mentions("station_name", name))
+    if not country:
+        return trajets
+    inland = matching(station, in_country(country, "pays")).selectExpr("station_id", "true AS inland")
+    touching = lookup_ends(trajets, inland, ["station_id"]).where("departure_inland OR arrival_inland")
+    return touching.select(*trajets.columns)
+
+
+def _detailed_page(mart: TransportMart, trajets: DataFrame, limit: int | None, offset: int) -> DataFrame:
+    return in_page_order(replace(mart, trajet=page(trajets, ["trajet_id"], limit, offset)).detailed, limit)
+
+
 def search_trips(
     mart: TransportMart,
     *,
@@ -50,21 +74,16 @@ def search_trips(
     offset: int = 0,
 ) -> DataFrame:
     """Find trajets as a traveller sees them. ``country`` may be that of either station."""
-    found = matching(
-        mart.detailed.withColumn("operator", _operator()),
-        equals("type_transport", type_transport),
-        equals("is_night", is_night),
-        in_country(country, *_COUNTRIES),
-        equals("operator", operator),
-        _of_kind(train_kind),
-        mentions("departure_station_name", departure_station),
-        mentions("arrival_station_name", arrival_station),
-    )
+    vehicles = mart.vehicule.withColumn("operator", _operator())
+    of_vehicle = (equals("type_transport", type_transport), equals("operator", operator), _of_kind(train_kind))
+    found = referring_to(matching(mart.trajet, equals("is_night", is_night)), "vehicule_id", vehicles, *of_vehicle)
+    found = _between(found, mart.station, country, departure_station, arrival_station)
     renamed = {"station_name": "station", "latitude": "lat", "longitude": "lon"}
-    shown = found.select(
+    return _detailed_page(mart, found, limit, offset).select(
+        "position",
         "trajet_id",
         F.coalesce(*_COUNTRIES).alias("country"),
-        "operator",
+        _operator().alias("operator"),
         "type_transport",
         "specificite",
         *(F.col(f"{end}_{old}").alias(f"{end}_{new}") for end in ENDS for old, new in renamed.items()),
@@ -73,7 +92,6 @@ def search_trips(
         "is_night",
         crosses_border(*_COUNTRIES).alias("is_cross_border"),
     )
-    return page(shown, ["trajet_id"], limit, offset)
 
 
 def search_trajets(
@@ -93,24 +111,18 @@ def search_trajets(
 ) -> DataFrame:
     """Find trajets with all details of their vehicle and stations. Distance bounds are inclusive."""
     found = matching(
-        mart.detailed,
-        equals("type_transport", type_transport),
-        mentions("specificite", specificite),
-        equals("train_type", train_type),
+        mart.trajet,
         equals("is_night", is_night),
-        in_country(country, *_COUNTRIES),
-        mentions("departure_station_name", departure_station),
-        mentions("arrival_station_name", arrival_station),
         None if min_distance_km is None else F.col("distance_km") >= min_distance_km,
         None if max_distance_km is None else F.col("distance_km") <= max_distance_km,
     )
-    details = (
-        "type_transport",
-        "specificite",
-        "train_type",
-        *end_columns("station_name", "latitude", "longitude", "pays"),
+    of_vehicle = _vehicle_filters(type_transport, specificite, train_type)
+    found = referring_to(found, "vehicule_id", mart.vehicule, *of_vehicle)
+    found = _between(found, mart.station, country, departure_station, arrival_station)
+    stations = end_columns("station_name", "latitude", "longitude", "pays")
+    return _detailed_page(mart, found, limit, offset).select(
+        "position", *mart.trajet.columns, "type_transport", "specificite", "train_type", *stations
     )
-    return page(found.select(*mart.trajet.columns, *details), ["trajet_id"], limit, offset)
 
 
 def stations_served_by(mart: TransportMart, type_transport: str) -> DataFrame:
@@ -147,11 +159,7 @@ def search_vehicles(
     offset: int = 0,
 ) -> DataFrame:
     """Find vehicles by mode, part of their name and train type."""
-    found = matching(
-        vehicule, equals("type_transport", type_transport), mentions("specificite", specificite), equals(
-            "train_type", train_type
-        )
-    )
+    found = matching(vehicule, *_vehicle_filters(type_transport, specificite, train_type))
     return page(found, ["vehicule_id"], limit, offset)
 
 

@@ -161,13 +161,15 @@ def rail_mart_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rail_trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of facts for each of ``TRIP_REQUESTS``."""
-    return answer(search.search_trips, _mart(spark, data_dir), TRIP_REQUESTS)
+    return answer(search.search_trips, _mart(spark, data_dir).stored(), TRIP_REQUESTS)
 
 
 def rail_trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered calls of every fact."""
-    calls = rail_mart.trip_calls(Tables(spark, data_dir).timetable, _countries(spark, data_dir))
-    return search.itineraries(_mart(spark, data_dir), calls)
+    mart = _mart(spark, data_dir).stored()
+    trip_ids = mart.fact_trip_segment.select("trip_business_id")
+    calls = rail_mart.trip_calls(Tables(spark, data_dir).timetable, _countries(spark, data_dir), trip_ids)
+    return search.itineraries(mart, calls)
 
 
 def rail_station_search(spark: SparkSession, data_dir: str) -> DataFrame:
