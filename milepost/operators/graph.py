@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators import graph_tasks
-from milepost.operators.joins import lookup
-from milepost.operators.lineage import checkpoint, scratch_scope, scratch_table
+from milepost.operators.joins import lookup, maybe_matching
+from milepost.operators.lineage import scratch_scope, scratch_table
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -70,28 +70,28 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` are directed ``(node, neighbour, length, region)`` with non-negative whole lengths. Each pass of
     this Bellman-Ford lets every task relax its own edges until nothing improves. Edges are partitioned by
     ``region``, any value that neighbouring edges tend to share, so passes grow with the partitions that a path
-    crosses and not with its legs. Regions affect only the speed, and large ones are split.
+    crosses and not with its legs. A pass shuffles only the regions in which the last one improved a node, and
+    writes only its own improvements. Regions affect only the speed, and large ones are split.
     """
-    node_type = edges.schema["node"].dataType.simpleString()
-    edges = checkpoint(edges.select("node", "neighbour", F.col("length").cast("bigint").alias("step"), "region"))
-    zero = F.lit(0).cast("bigint")
-    best = sources.select("node", zero.alias("length"), zero.alias("legs")).distinct()
-    while True:
-        offers = (
-            lookup(edges, best, ["node"])
-            .hint("rebalance", "region")
-            .drop("region")
-            .mapInArrow(graph_tasks.local_distances, f"node {node_type}, length bigint, legs bigint")
-        )
-        cost = F.col("length") + F.col("legs")
-        merged = checkpoint(
-            offers.unionByName(best.withColumn("known", cost), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.min(name).alias(name) for name in ("length", "legs", "known")))
-        )
-        best = merged.drop("known")
-        if merged.where(~cost.eqNullSafe(F.col("known"))).isEmpty():
-            return best
+    schema = f"node {edges.schema['node'].dataType.simpleString()}, length bigint, legs bigint"
+    cost = F.col("length") + F.col("legs")
+
+    def least(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("node").agg(*(F.min(name).alias(name) for name in paths.columns[1:]))
+
+    with scratch_scope() as keep:
+        steps = edges.select("node", "neighbour", F.col("length").cast("bigint").alias("step"), "region")
+        edges = scratch_table(steps.withColumn("region", F.xxhash64("region")))
+        improved = [scratch_table(sources.selectExpr("node", "0L AS length", "0L AS legs").distinct())]
+        while True:
+            best = least(reduce(DataFrame.union, improved))
+            if improved[-1].isEmpty():
+                return keep(best)
+            frontier = maybe_matching(edges, maybe_matching(edges, improved[-1], ["node"]), ["region"])
+            offers = lookup(frontier, best, ["node"]).hint("rebalance", "region").drop("region")
+            offers = offers.mapInArrow(graph_tasks.local_distances, schema)
+            merged = least(offers.unionByName(best.withColumn("known", cost), allowMissingColumns=True))
+            improved.append(scratch_table(merged.where(~cost.eqNullSafe(F.col("known"))).drop("known")))
 
 
 def tree_roots(nodes: DataFrame, scope: str) -> DataFrame:

@@ -43,11 +43,17 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _relaxed(size: int, tails: np.ndarray, heads: np.ndarray, steps: np.ndarray, known: pa.ChunkedArray) -> np.ndarray:
-    """Spread the costs ``known`` at the tails along the edges until none improves."""
+    """Spread the costs ``known`` at the sorted tails, each time along the edges of the nodes that just improved."""
     cost = np.full(size, _UNREACHED)
     cost[tails] = known.fill_null(_UNREACHED).to_numpy()
-    while (better := cost[tails] + steps < cost[heads]).any():
+    firsts = np.searchsorted(tails, np.arange(size + 1))
+    frontier = np.flatnonzero(cost < _UNREACHED)
+    while len(frontier):
+        degrees = firsts[frontier + 1] - firsts[frontier]
+        edges = np.repeat(firsts[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())
+        better = edges[cost[tails[edges]] + steps[edges] < cost[heads[edges]]]
         np.minimum.at(cost, heads[better], cost[tails[better]] + steps[better])
+        frontier = np.unique(heads[better])
     return cost
 
 
@@ -58,6 +64,8 @@ def local_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return
     edges = pa.Table.from_batches(batches)
     nodes, tails, heads = _indexed(edges)
+    by_tail = np.argsort(tails)
+    edges, tails, heads = edges.take(by_tail), tails[by_tail], heads[by_tail]
     steps = edges["step"].to_numpy()
     length = _relaxed(len(nodes), tails, heads, steps, edges["length"])
     legs = _relaxed(len(nodes), tails, heads, np.ones_like(steps), edges["legs"])

@@ -45,8 +45,5 @@ def distances_from_hub(links: DataFrame) -> DataFrame:
     degrees = edges.groupBy("node").agg(F.count_if(F.col("node") != F.col("neighbour")).alias("neighbours"))
     busiest = degrees.orderBy(F.desc("neighbours"), "node").first()
     hub = F.lit(busiest and busiest["node"]).cast("string")
-    return shortest_paths(edges, edges.where(F.col("node") == hub)).select(
-        F.col("node").alias("station"), hub.alias("hub"), F.col("length").alias("distance_km"), F.col("legs").cast(
-            "int"
-        )
-    )
+    paths = shortest_paths(edges, edges.where(F.col("node") == hub)).withColumn("hub", hub)
+    return paths.selectExpr("node AS station", "hub", "length AS distance_km", "int(legs) AS legs")
