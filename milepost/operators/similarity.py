@@ -25,12 +25,23 @@ def _sketches(members: DataFrame) -> DataFrame:
 
 
 def _candidates(shapes: DataFrame) -> DataFrame:
-    """Pairs of different sketches that agree on a whole band."""
-    bands = (
-        shapes.select("shape", F.inline("sketch"))
-        .groupBy("shape", (F.col("bin") % _BANDS).alias("band"))
-        .agg(F.bit_xor("extremes.low").alias("signature"))
-    )
+    """Pairs of different sketches that agree on a whole band.
+
+    An empty bin borrows from a filled one that its own hash picks (Shrivastava, 2017). So the bands of a small set
+    have six values too, and sharing a single element makes no candidates.
+    """
+    lows = F.map_from_arrays("sketch.bin", "sketch.extremes.low")
+
+    def value(number: Column) -> Column:
+        lenders = F.transform("sketch", lambda own: F.struct(F.xxhash64(number, own.bin), own.extremes.low.alias("low")))
+        return F.coalesce(F.try_element_at("lows", number), F.array_min(lenders).low)
+
+    def signature(band: Column) -> Column:
+        return F.xxhash64(F.transform(F.sequence(band, F.lit(_BINS - 1), F.lit(_BANDS)), value))
+
+    signatures = F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), signature)
+    bands = shapes.withColumn("lows", lows).select("shape", F.posexplode(signatures).alias("band", "signature"))
+    bands = scratch_table(bands)
     pairs = lookup(bands, bands.withColumnRenamed("shape", "other_shape"), ["band", "signature"], "inner")
     return pairs.where("shape < other_shape").select("shape", "other_shape").distinct()
 

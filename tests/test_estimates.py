@@ -9,6 +9,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.operators import similarity
 from milepost.operators.learning import cross_fit
 from milepost.plans import profiles
 from milepost.queries import analyses, timetables, transport
@@ -22,7 +23,7 @@ def assert_mirrors_match(found, stop_times):
     for feed_id, *call in rows(stop_times, "feed_id", "trip_id", "stop_id", "stop_sequence", "departure_time"):
         contents[feed_id].add(tuple(call))
     pairs = rows(found)
-    estimates = {(a, b): similarity for a, b, similarity in pairs}
+    estimates = {(a, b): estimate for a, b, estimate in pairs}
     assert estimates and len(estimates) == len(pairs)
     for a, b in itertools.combinations(sorted(contents), 2):
         true = len(contents[a] & contents[b]) / len(contents[a] | contents[b])
@@ -43,6 +44,11 @@ def test_mirrors_among_tiny_large_and_repeated_feeds(spark):
     assert_mirrors_match(profiles.mirror_feeds(stop_times), stop_times)
 
 
+def test_tiny_sets_that_share_one_element_are_rarely_compared(spark):
+    members = spark.range(5 * 2000).selectExpr("id DIV 5 AS set_id", "xxhash64(IF(id % 5 = 0, 0, id)) AS hash")
+    assert similarity.similar_sets(members, threshold=0).count() < 2000 * 1999 / 2 / 100
+
+
 def test_mirrors_among_the_sample_feeds(spark, sample_dir):
     assert_mirrors_match(
         timetables.mirror_feeds_approx(spark, sample_dir), Tables(spark, sample_dir).gtfs("stop_times")
