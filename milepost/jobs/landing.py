@@ -1,34 +1,83 @@
-"""Landing raw feed archives and flight lists as tables."""
+"""Landing raw feeds and flight files as tables, with a report of what had to be skipped."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from milepost.operators.joins import lookup, sparse_lookup
+from milepost.operators.lineage import scratch_table
+from milepost.plans.flights import delivered_flight_trips
+from milepost.settings import TransportSettings
 from milepost.sinks.store import TableStore
-from milepost.sources.archives import unpack_tables, unreadable_archives
-from milepost.sources.flight_files import lists_without_coordinates, read_flight_files
+from milepost.sources.archives import unpack
+from milepost.sources.feed_folders import find_feed_folders, read_feed_folders
+from milepost.sources.files import current_files
+from milepost.sources.flight_files import read_flight_lists, read_flight_tables
+from milepost.sources.gtfs import GTFS_COLUMNS, REQUIRED_TABLES
+from milepost.sources.triage import unusable
+from milepost.sources.unpack_tasks import WORKBOOK, recognised
 
 log = logging.getLogger(__name__)
 
 
+def _publish(folder: str, tables: dict[str, DataFrame], skipped: DataFrame) -> TableStore:
+    store = TableStore(skipped.sparkSession, folder)
+    load = store.replace({**tables, "skipped": skipped})
+    log.info("skipped inputs are listed in %s", store.path("skipped", load))
+    return store
+
+
 def land_archives(files: DataFrame, folder: str) -> TableStore:
     """Replace the six timetable tables in ``folder`` by the members of all intact archives, values as written.
 
-    A table that no archive has is written empty. The other files are listed in a seventh table, ``unreadable``.
+    A table that no archive has is written empty. The other files are listed in the table ``skipped``.
     """
-    store = TableStore(files.sparkSession, folder)
-    load = store.replace({**unpack_tables(files), "unreadable": unreadable_archives(files)})
-    log.info("files that are no intact archive are listed in %s", store.path("unreadable", load))
-    return store
+    unpacked = unpack(files)
+    return _publish(folder, unpacked.tables, unpacked.unreadable())
+
+
+def land_workbooks(files: DataFrame, folder: str) -> TableStore:
+    """Replace the four main timetable tables in ``folder`` by the sheets of the current workbooks that have all four.
+
+    A workbook is known by its content, whatever its name. ``skipped`` lists the unreadable and incomplete ones.
+    """
+    unpacked = unpack(current_files(files), REQUIRED_TABLES, recognised(WORKBOOK))
+    skipped = scratch_table(unusable(unpacked.files.where("packing IS NOT NULL")))
+    tables = {name: sparse_lookup(unpacked.tables[name], skipped, ["file_id"], "left_anti") for name in REQUIRED_TABLES}
+    return _publish(folder, tables, skipped)
+
+
+def land_feed_folders(files: DataFrame, folder: str) -> TableStore:
+    """Replace the four main timetable tables in ``folder`` by the current files of all complete unpacked feeds.
+
+    Each row names the ``folder`` of its feed. ``skipped`` lists the folders that have only some of the files.
+    """
+    current = current_files(files)
+    found = find_feed_folders(current)
+    timetable = read_feed_folders(current, found, REQUIRED_TABLES)
+    names = timetable.feeds.selectExpr("feed_id", "url AS folder")
+    tables = {
+        name: lookup(getattr(timetable, name), names, ["feed_id"], "inner").select("folder", *GTFS_COLUMNS[name])
+        for name in REQUIRED_TABLES
+    }
+    return _publish(folder, tables, found.where("missing IS NOT NULL").selectExpr("url AS folder", "missing"))
 
 
 def land_flight_lists(files: DataFrame, folder: str, default_country: str | None = None) -> TableStore:
     """Replace the table ``flights`` in ``folder`` by the records of all CSV files, in one layout.
 
-    The files that lack a coordinate column are listed in a second table, ``skipped``.
+    ``skipped`` lists the files that lack a coordinate column.
     """
-    store = TableStore(files.sparkSession, folder)
-    flights = read_flight_files(files, default_country)
-    load = store.replace({"flights": flights, "skipped": lists_without_coordinates(files)})
-    log.info("flight lists without coordinates are listed in %s", store.path("skipped", load))
-    return store
+    flights, opened = read_flight_lists(files, default_country)
+    return _publish(folder, {"flights": flights}, unusable(opened))
+
+
+def land_flight_tables(
+    files: DataFrame, airports: DataFrame, folder: str, settings: TransportSettings = TransportSettings()
+) -> TableStore:
+    """Replace the table ``flights`` in ``folder`` by the trips of the current Parquet files of flights.
+
+    ``skipped`` lists the files that are unreadable or don't name both airports.
+    """
+    records, opened = read_flight_tables(current_files(files))
+    return _publish(folder, {"flights": delivered_flight_trips(records, airports, settings)}, unusable(opened))

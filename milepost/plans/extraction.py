@@ -1,20 +1,24 @@
 """Trips from each kind of input, in one form and with an account of where they came from."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.text import ends_with
+from milepost.operators.lineage import concurrently
 from milepost.plans import quality
+from milepost.plans.flights import delivered_flight_trips
 from milepost.plans.transport_trips import from_flights, from_timetable, observed_flights, timetable_trips
 from milepost.settings import TransportSettings
-from milepost.sources.archives import as_timetable
+from milepost.sources.archives import unpack
 from milepost.sources.columns import no_rows
-from milepost.sources.files import among, newest_ids, stated_country
-from milepost.sources.flight_files import read_flight_files
+from milepost.sources.feed_folders import find_feed_folders, is_feed_member, read_feed_folders
+from milepost.sources.files import current_files, stated_country
+from milepost.sources.flight_files import read_flight_lists, read_flight_tables
 from milepost.sources.gtfs import FEEDS_SCHEMA, REQUIRED_TABLES, Timetable, member_name
-from milepost.sources.triage import FEED, FLIGHTS, packing, triage
-from milepost.sources.unpack_tasks import CSV
+from milepost.sources.triage import unusable
+from milepost.sources.unpack_tasks import CSV, PARQUET, WORKBOOK, ZIP, recognised
 
 
 @dataclass(frozen=True)
@@ -49,19 +53,56 @@ def of_flights(flights: DataFrame, airports: DataFrame, settings: TransportSetti
     return Extract(trips, quality.flight_source(spark), no_rows(spark, FEEDS_SCHEMA), skipped)
 
 
+def _account(files: DataFrame, opened: DataFrame, trips: DataFrame, feeds: DataFrame) -> Extract:
+    """Trips from some of the ``files``, with those of the ``opened`` ones that were of no use."""
+    named = (F.col("file_id").cast("string").alias("source"), F.col("path").alias("url"))
+    skipped = unusable(opened).select(*named, "verdict", "missing")
+    return Extract(trips, files.select(*named, stated_country(files)), feeds, skipped)
+
+
+def _of_downloads(files: DataFrame, settings: TransportSettings, more_feeds: Timetable | None = None) -> Extract:
+    packing = recognised(ZIP, CSV, WORKBOOK) if settings.read_workbooks else recognised(ZIP, CSV)
+    unpacked, (flights, _) = concurrently(
+        files.sparkSession,
+        lambda: unpack(files, REQUIRED_TABLES, packing),
+        lambda: read_flight_lists(files, settings.default_flight_country, recognised(CSV)),
+    )
+    timetable = unpacked.as_timetable() if more_feeds is None else unpacked.as_timetable() + more_feeds
+    trips = from_timetable(timetable_trips(timetable, settings)).unionByName(
+        from_flights(flights, F.col("file_id"), F.lit(None)), allowMissingColumns=True
+    )
+    return _account(files, unpacked.files, trips, timetable.feeds)
+
+
 def of_files(files: DataFrame, settings: TransportSettings = TransportSettings()) -> Extract:
     """Extract from raw downloads, the newest of each path; no older one stands in for it.
 
     Files that are neither a complete feed nor a flight list with coordinates are skipped.
     """
-    current = among(files, newest_ids(files))
-    kind = packing(settings.read_workbooks)
-    timetable = as_timetable(current.where(kind != CSV), REQUIRED_TABLES, kind)
-    flights = read_flight_files(current.where(kind == CSV), settings.default_flight_country)
-    trips = from_timetable(timetable_trips(timetable, settings)).unionByName(
-        from_flights(flights, F.col("file_id"), F.lit(None)), allowMissingColumns=True
+    return _of_downloads(current_files(files), settings)
+
+
+def _of_flight_tables(files: DataFrame, airports: DataFrame, settings: TransportSettings) -> Extract:
+    records, opened = read_flight_tables(files)
+    trips = from_flights(delivered_flight_trips(records, airports, settings), F.col("file_id"), F.lit(None))
+    return _account(files.limit(0), opened, trips, no_rows(files.sparkSession, FEEDS_SCHEMA))
+
+
+def of_folder_tree(
+    files: DataFrame, airports: DataFrame | None, settings: TransportSettings = TransportSettings()
+) -> Extract:
+    """Extract as ``of_files`` does, and also from unpacked feeds and, given ``airports``, Parquet files of flights.
+
+    All feeds share one plan, however they are packed.
+    """
+    current = current_files(files)
+    folders = find_feed_folders(current)
+    extract = _of_downloads(
+        current.where(~is_feed_member()), settings, read_feed_folders(current, folders, REQUIRED_TABLES)
     )
-    named = (F.col("file_id").cast("string").alias("source"), F.col("path").alias("url"))
-    skipped = triage(current, settings.read_workbooks).where(~F.col("verdict").isin(FEED, FLIGHTS))
-    sources = current.select(*named, stated_country(files))
-    return Extract(trips, sources, timetable.feeds, skipped.select(*named, "verdict", "missing"))
+    incomplete = folders.where("missing IS NOT NULL").selectExpr("string(feed_id)", "url", "'incomplete'", "missing")
+    sources, skipped = extract.sources.union(quality.feed_sources(folders)), extract.skipped.union(incomplete)
+    if airports is None:
+        return replace(extract, sources=sources, skipped=skipped)
+    extract = replace(extract, sources=sources, skipped=skipped.where(~ends_with("url", f".{PARQUET}")))
+    return extract + _of_flight_tables(current, airports, settings)

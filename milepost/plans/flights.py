@@ -9,6 +9,7 @@ from milepost.operators.joins import end_columns, lookup_ends
 from milepost.operators.selection import keep_first
 from milepost.settings import TransportSettings
 from milepost.sources.columns import conform, same_names
+from milepost.sources.flight_files import OBSERVED_HEADERS
 
 # The headers under which airport lists and flight tables give each column, best first.
 _AIRPORT_LAYOUT = {
@@ -18,10 +19,7 @@ _AIRPORT_LAYOUT = {
     "longitude": ("longitude_deg", "lon", "longitude"),
     "country": ("iso_country", "country", "country_code"),
 }
-_FLIGHT_LAYOUT = {
-    **same_names(("flight_id", "first_seen", "adep", "ades", "icao_aircraft_class")),
-    "specificite": ("icao_operator", "operator", "airline", "carrier"),
-}
+_FLIGHT_LAYOUT = {**same_names(("flight_id", "first_seen")), **OBSERVED_HEADERS}
 # ICAO type description of a landplane with jet or turboprop engines.
 _AIRLINER = r"^[Ll][0-9][JT]\z"
 
@@ -48,6 +46,7 @@ def screen_flights(flights: DataFrame, settings: TransportSettings = TransportSe
     Only ``adep`` and ``ades`` are required. A check whose column the table lacks is not made.
     """
     flights = conform(flights, _FLIGHT_LAYOUT, required=("adep", "ades"), pad=False)
+    flights = flights.withColumnRenamed("icao_operator", "specificite")
     stand_ins = {
         "flight_id": F.monotonically_increasing_id(),
         "first_seen": F.lit(None).cast("timestamp"),
@@ -90,3 +89,11 @@ def flight_trips(
 ) -> DataFrame:
     """One row per flight that passes the checks. Copies go before the airports widen the rows."""
     return locate_flights(screen_flights(flights, settings).distinct(), airports, settings)
+
+
+def delivered_flight_trips(
+    records: DataFrame, airports: DataFrame, settings: TransportSettings = TransportSettings()
+) -> DataFrame:
+    """One row per record of ``read_flight_tables`` that passes the checks. Records have no ids, so repeats stay."""
+    screened = screen_flights(records.withColumnRenamed("file_id", "flight_id"), settings)
+    return locate_flights(screened, airports, settings).withColumnRenamed("flight_id", "file_id").drop("first_seen")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.jobs import landing
 from milepost.jobs.ignore_list import IgnoreList
-from milepost.jobs.landing import land_archives, land_flight_lists
 from milepost.operators.lineage import scratch_folder
 from milepost.plans import catalog
 from milepost.plans.transport_trips import from_timetable, long_trips, timetable_trips
@@ -24,17 +24,37 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of all archives in one schema."""
-    return archives.read_member(Tables(spark, data_dir).files("input"), "stops")
+    return archives.unpack(Tables(spark, data_dir).files("input"), ["stops"]).tables["stops"]
 
 
 def archive_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all archives as six tables; returns the written stop times."""
-    return land_archives(Tables(spark, data_dir).files("input"), scratch_folder(spark, "landing")).read("stop_times")
+    files = Tables(spark, data_dir).files("input")
+    return landing.land_archives(files, scratch_folder(spark, "landing")).read("stop_times")
+
+
+def workbook_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the delivered night-train workbooks as four tables; returns the written stop times."""
+    files = Tables(spark, data_dir).deliveries
+    return landing.land_workbooks(files, scratch_folder(spark, "landing")).read("stop_times")
+
+
+def feed_folders_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the unpacked feeds of the delivered folder tree as four tables; returns the written stops."""
+    files = Tables(spark, data_dir).deliveries
+    return landing.land_feed_folders(files, scratch_folder(spark, "landing")).read("stops")
 
 
 def flight_csv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights of all CSV files in one layout, whatever their publishers call the columns."""
-    return land_flight_lists(Tables(spark, data_dir).files("input"), scratch_folder(spark, "landing")).read("flights")
+    files = Tables(spark, data_dir).files("input")
+    return landing.land_flight_lists(files, scratch_folder(spark, "landing")).read("flights")
+
+
+def flight_parquet_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commercial European flights of all delivered Parquet files, each read by its own schema."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "landing")
+    return landing.land_flight_tables(tables.deliveries, tables.airports, folder).read("flights")
 
 
 def night_operators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Feed archives: ZIP files whose members are the files of one timetable feed."""
+"""Feed archives: ZIP files whose members are the files of one timetable feed, and workbooks with a sheet for each."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.urls import file_stem
-from milepost.operators.lineage import concurrently, scratch_folder, scratch_table
-from milepost.sources.columns import same_names
-from milepost.sources.files import described, pick_fields, record_chunks, stated_country
+from milepost.operators.lineage import scratch_table
+from milepost.sources.files import Reading, described, stated_country
 from milepost.sources.gtfs import GTFS_COLUMNS, Timetable, member_name
-from milepost.sources.unpack_tasks import ZIP
+from milepost.sources.unpack_tasks import CSV, WORKBOOK, ZIP, Packing
 
 FEED_MEMBERS = tuple(map(member_name, GTFS_COLUMNS))
 
@@ -23,67 +23,53 @@ _SHARED_LAYOUT = {
 }
 
 
-def inspect_archives(files: DataFrame) -> DataFrame:
-    """The files with their timetable ``members``, which is null if the content is no intact archive."""
-    return described(files, F.lit(ZIP), FEED_MEMBERS)
+@dataclass(frozen=True)
+class Unpacked:
+    """All six timetable ``tables``, each with ``file_id`` and its text columns, and the ``files`` as described."""
+
+    tables: dict[str, DataFrame]
+    files: DataFrame
+
+    def unreadable(self) -> DataFrame:
+        """Id and path of the files that were opened but cannot be read wholly."""
+        return self.files.where(F.col("members").isNull()).select("file_id", "path")
+
+    def as_timetable(self, feeds: DataFrame | None = None) -> Timetable:
+        """The tables of ``feeds``; by default each file is one, with its id as ``feed_id`` and its name as operator."""
+        if feeds is None:
+            feeds = self.files.where(F.col("packing").isin(ZIP, WORKBOOK)).select(
+                F.col("file_id").alias("feed_id"),
+                F.col("path").alias("url"),
+                file_stem("path").alias("operator"),
+                stated_country(self.files),
+                F.col("packing").alias("file_type"),
+                F.col("modified_at").alias("fetched_at"),
+            )
+        tables = {name: rows.withColumnRenamed("file_id", "feed_id") for name, rows in self.tables.items()}
+        return Timetable(scratch_table(feeds), **tables)
 
 
 def list_members(files: DataFrame) -> DataFrame:
     """One row per intact archive and timetable member, with its unpacked size, header and record count."""
-    members = inspect_archives(files.select("file_id", "content")).select("file_id", F.inline("members"))
+    members = described(files, ZIP, FEED_MEMBERS).select("file_id", F.inline("members"))
     return members.withColumn("header", F.array_join("header", ","))
 
 
-def unreadable_archives(files: DataFrame) -> DataFrame:
-    """Id and path of the files that cannot be read wholly as ZIP."""
-    opened = described(files.select("file_id", "path", "content"), F.lit(ZIP))
-    return opened.where(F.col("members").isNull()).select("file_id", "path")
-
-
-def read_member(files: DataFrame, table: str) -> DataFrame:
-    """One table of all intact archives, with ``file_id`` and its fixed text columns."""
-    return pick_fields(record_chunks(files, F.lit(ZIP), [member_name(table)]), same_names(GTFS_COLUMNS[table]))
+def _qualified(header: Column) -> Column:
+    return F.transform(header, lambda name: F.concat_ws("/", "member", name))
 
 
-def unpack_tables(
-    files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS), packing: Column | None = None
-) -> dict[str, DataFrame]:
-    """All timetable tables of all intact archives; those not among ``tables`` are empty.
+def unpack(files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS), packing: Packing = ZIP) -> Unpacked:
+    """Read ``tables`` from all intact files in one pass; the other tables are empty.
 
-    Archives are unpacked once, into the shared folder. Unlike an archive, what is written there can be split,
-    so everything after this step spreads even one huge member over many tasks.
+    With the packing ``csv``, each file is itself the member that its name says.
     """
-    spark = files.sparkSession
-    path = f"{scratch_folder(spark, 'unpacked')}/records"
-    chunks = record_chunks(files, F.lit(ZIP) if packing is None else packing, [member_name(table) for table in tables])
-    qualified = F.transform("header", lambda name: F.concat_ws("/", "member", name))
-    records = pick_fields(chunks.withColumn("header", qualified), _SHARED_LAYOUT, keep=("file_id", "member"))
-    records.write.partitionBy("member").parquet(path)
-    written = spark.read.schema(records.schema).parquet(path)
-    return {
-        table: written.where(F.col("member") == member_name(table)).selectExpr(
+    kinds = (CSV,) if packing == CSV else (ZIP, WORKBOOK)
+    records, opened = Reading(packing, kinds, _SHARED_LAYOUT, _qualified, tuple(map(member_name, tables))).read(files)
+    by_table = {
+        table: records.where(F.col("member") == member_name(table)).selectExpr(
             "file_id", *(f"{slot} AS {name}" for slot, name in zip(_SHARED_LAYOUT, columns))
         )
         for table, columns in GTFS_COLUMNS.items()
     }
-
-
-def as_timetable(
-    files: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS), packing: Column | None = None
-) -> Timetable:
-    """Treat each archive as a feed, with the file's id as ``feed_id`` and its name as operator.
-
-    ``packing`` tells workbooks from ZIP archives; without it all files are taken for the latter.
-    """
-    feeds = files.select(
-        F.col("file_id").alias("feed_id"),
-        F.col("path").alias("url"),
-        file_stem("path").alias("operator"),
-        stated_country(files),
-        (F.lit(ZIP) if packing is None else packing).alias("file_type"),
-        F.col("modified_at").alias("fetched_at"),
-    )
-    feeds, unpacked = concurrently(
-        files.sparkSession, lambda: scratch_table(feeds), lambda: unpack_tables(files, tables, packing)
-    )
-    return Timetable(feeds, **{name: rows.withColumnRenamed("file_id", "feed_id") for name, rows in unpacked.items()})
+    return Unpacked(by_table, opened)

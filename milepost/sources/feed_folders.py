@@ -1,52 +1,51 @@
-"""Feeds that lie unpacked in folders. Spark splits their files among tasks, so they may be of any size."""
+"""Feeds that lie unpacked in folders. Their files are read by the same rules as the members of an archive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.urls import last_segment
 from milepost.operators.lineage import scratch_table
-from milepost.sources.columns import same_names
-from milepost.sources.files import files_under, header_positions, select_fields
-from milepost.sources.gtfs import GTFS_COLUMNS, Timetable, member_name
-
-
-def _folder_of(path: Column | str) -> Column:
-    return F.regexp_replace(path, r"/[^/]*\z", "")
+from milepost.sources.archives import FEED_MEMBERS, unpack
+from milepost.sources.files import stated_country
+from milepost.sources.gtfs import GTFS_COLUMNS, REQUIRED_TABLES, Timetable, member_name
+from milepost.sources.unpack_tasks import CSV
 
 
-def _feed_id() -> Column:
-    return F.xxhash64(_folder_of("_metadata.file_path")).alias("feed_id")
+def folder_of_file() -> Column:
+    """A file's path before the last slash; empty without one."""
+    return F.regexp_replace("path", r"/?[^/]*\z", "")
 
 
-def _read_table(spark: SparkSession, roots: list[str], table: str) -> DataFrame:
-    """One file of all feeds in a single scan. Fields are read by position, and named by each file's own header."""
-    layout = same_names(GTFS_COLUMNS[table])
-    options = {"recursiveFileLookup": True, "pathGlobFilter": member_name(table)}
-    lines = spark.read.text(roots, **options).where("_metadata.file_block_start = 0 AND value != ''")
-    names = F.regexp_replace(F.min_by("value", "line_no"), r'^﻿|"', "")
-    headers = scratch_table(
-        lines.select(_feed_id(), "value", F.monotonically_increasing_id().alias("line_no"))
-        .groupBy("feed_id")
-        .agg(F.split(names, ",").alias("header"))
-        .withColumns(header_positions(F.col("header"), layout))
-    )
-    slots = [f"_{slot}" for slot in range(headers.agg(F.max(F.size("header"))).first()[0] or 1)]
-    records = spark.read.csv(roots, ", ".join(f"{slot} string" for slot in slots), header=True, escape='"', **options)
-    located = records.select(_feed_id(), F.array(*slots).alias("record")).join(headers, "feed_id")
-    return select_fields(located, layout, keep=["feed_id"])
+def is_feed_member() -> Column:
+    """Whether a file is named like one of the files of a feed."""
+    return last_segment("path").isin(*FEED_MEMBERS)
 
 
-def read_feed_folders(spark: SparkSession, *roots: str, country: str | None = None) -> Timetable:
-    """Every folder at any depth of ``roots`` that has a ``stops.txt``, as a feed whose operator is its name.
+def find_feed_folders(files: DataFrame) -> DataFrame:
+    """Every folder, at any depth, that directly holds a required file of a feed, as a row of ``feeds``.
 
-    Columns may come in any order or be absent. As GTFS demands, no field may contain a line break.
+    Its path is the ``url`` and its name the operator. ``missing`` lists the required files it lacks, if any.
     """
-    feeds = files_under(spark, *roots, pattern=member_name("stops")).select(
-        _feed_id(),
-        _folder_of("path").alias("url"),
-        last_segment(_folder_of("path")).alias("operator"),
-        F.lit(country).cast("string").alias("country"),
-        F.lit("folder").alias("file_type"),
-        F.col("modified_at").alias("fetched_at"),
+    required = [member_name(table) for table in REQUIRED_TABLES]
+    lacking = F.array_except(F.lit(required), F.collect_set(last_segment("path")))
+    folders = (
+        files.where(last_segment("path").isin(required))
+        .groupBy(folder_of_file().alias("url"))
+        .agg(
+            F.max(stated_country(files)).alias("country"),
+            F.lit("folder").alias("file_type"),
+            F.max("modified_at").alias("fetched_at"),
+            F.nullif(F.array_join(lacking, ","), F.lit("")).alias("missing"),
+        )
     )
-    return Timetable(scratch_table(feeds), **{table: _read_table(spark, list(roots), table) for table in GTFS_COLUMNS})
+    named = (F.xxhash64("url").alias("feed_id"), "url", last_segment("url").alias("operator"))
+    return scratch_table(folders.select(*named, "country", "file_type", "fetched_at", "missing"))
+
+
+def read_feed_folders(files: DataFrame, folders: DataFrame, tables: Sequence[str] = tuple(GTFS_COLUMNS)) -> Timetable:
+    """All ``folders`` in one plan. The complete ones are the feeds, and extraction skips the rows of the others."""
+    members = files.where(last_segment("path").isin(*map(member_name, tables)))
+    unpacked = unpack(members.withColumn("file_id", F.xxhash64(folder_of_file())), tables, CSV)
+    return unpacked.as_timetable(folders.where("missing IS NULL").drop("missing"))

@@ -1,33 +1,35 @@
-"""Delivered files as rows: ``file_id``, ``path``, ``modified_at``, ``content`` and ``size_bytes``.
+"""Files as rows: ``file_id``, ``path``, ``modified_at``, ``size_bytes``, and their ``content`` or its ``uri``.
 
 A further column ``country`` may say where the trips of a file run.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from milepost.operators.lineage import scratch_table
-from milepost.sources import unpack_tasks
+from milepost.operators.joins import sparse_lookup
+from milepost.operators.lineage import scratch_folder, scratch_table
+from milepost.sources import byte_tasks, unpack_tasks
 from milepost.sources.columns import Layout
-
-_MEMBERS_TYPE = "array<struct<member string, size_bytes bigint, header array<string>, records bigint>>"
-_CHUNKS_SCHEMA = "file_id bigint, member string, header array<string>, records array<array<string>>"
+from milepost.sources.unpack_tasks import CSV, PARQUET, Packing
 
 
 def files_under(spark: SparkSession, *paths: str, pattern: str = "*") -> DataFrame:
     """The given files, and those at any depth of the given folders, whose name fits a glob ``pattern``.
 
-    Content is read only by plans that use it. The id is a hash of the path, so it is the same in every run.
+    Nothing is read here: a task that needs a file streams it through ``pyarrow.fs``, so it may be of any size.
+    The id is a hash of the path, and the same in every run.
     """
     listed = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(list(paths))
     return listed.select(
         F.xxhash64("path").alias("file_id"),
         "path",
         F.col("modificationTime").alias("modified_at"),
-        "content",
+        F.col("_metadata.file_path").alias("uri"),
         F.col("length").alias("size_bytes"),
     )
 
@@ -37,78 +39,161 @@ def stated_country(files: DataFrame) -> Column:
     return F.col("country") if "country" in files.columns else F.lit(None).cast("string").alias("country")
 
 
-def newest_ids(files: DataFrame) -> DataFrame:
-    """The ``file_id`` of the newest delivery of each path: latest modification, then highest id."""
-    newest = F.max_by("file_id", F.struct("modified_at", "file_id"))
-    return files.groupBy("path").agg(newest.alias("file_id")).select("file_id")
-
+def current_files(files: DataFrame) -> DataFrame:
+    """The newest delivery of each path: latest modification, then highest id.
 
-def among(files: DataFrame, ids: DataFrame) -> DataFrame:
-    """The files whose id is in ``ids``.
-
-    The ids are written first. Knowing their true size, Spark broadcasts them if they are few, and the content
-    then stays out of the shuffle.
+    Only the content of files that may be superseded is shuffled.
     """
-    return files.join(scratch_table(ids.select("file_id")), "file_id", "left_semi")
+    newest = files.groupBy("path").agg(F.max_by("file_id", F.struct("modified_at", "file_id")).alias("file_id"))
+    superseded = scratch_table(files.select("file_id").join(newest, "file_id", "left_anti"))
+    return sparse_lookup(files, superseded, ["file_id"], "left_anti")
 
 
 def text_lines(files: DataFrame) -> DataFrame:
-    """The trimmed lines of text files: ``file_id``, ``line_no`` and ``line``."""
+    """The trimmed lines of text files that come with their content: ``file_id``, ``line_no`` and ``line``."""
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"^\uFEFF", "")
     lines = files.select("file_id", F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line"))
     return lines.withColumn("line", F.trim("line"))
 
 
-def described(files: DataFrame, packing: Column, members: Collection[str] = ()) -> DataFrame:
-    """Replace ``content`` by ``members``: size, header and record count of each, or null for an unreadable file.
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _spread(files: DataFrame, n_bytes: Column) -> DataFrame:
+    """Deal stored files to tasks by their size. Left to itself, Spark would go by the size of their rows."""
+    spark = files.sparkSession
+    files = scratch_table(files)
+    total, n_files = files.agg(F.sum(n_bytes), F.count("*")).first()
+    n_tasks = max((total or 0) // _split_bytes(spark) + 1, spark.sparkContext.defaultParallelism)
+    return files.repartition(max(min(n_tasks, n_files), 1))
+
+
+def _record_starts(blocks: DataFrame, block_bytes: int) -> DataFrame:
+    """Move the ``start`` of each block of a CSV file to the next line, leaving out those within a quoted field.
 
-    ``packing`` says how to open each file, as ``zip``, ``xlsx`` or ``csv``; files where it is null stay closed.
+    Whether a block starts inside quotes depends on all text before it. Each block says how it would end in either
+    case, which fixes the state, flips it or keeps it; a running count of these gives the true states.
     """
-    opened = files.withColumn("packing", packing).withColumn("content", F.when(packing.isNotNull(), F.col("content")))
-    kept = [f"{name} {kind}" for name, kind in opened.dtypes if name != "content"]
-    return opened.mapInArrow(partial(unpack_tasks.describe, members), ", ".join([*kept, f"members {_MEMBERS_TYPE}"]))
+    states = _spread(blocks, F.lit(block_bytes)).mapInArrow(
+        partial(byte_tasks.quote_states, block_bytes),
+        "uri string, start bigint, from_outside boolean, from_inside boolean",
+    )
+    in_order = Window.partitionBy("uri").orderBy("start")
+    since_fixed = Window.partitionBy("uri", "n_fixed").orderBy("start")
+    return (
+        states.withColumn("n_fixed", F.count_if(F.col("from_outside") == F.col("from_inside")).over(in_order))
+        .withColumn("ends_inside", F.count_if("from_outside").over(since_fixed) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_order))
+        .where("NOT starts_inside")
+        .select("uri", "start")
+    )
 
 
-def record_chunks(files: DataFrame, packing: Column, members: Collection[str] = ()) -> DataFrame:
-    """Unpack files into chunks of raw records: ``file_id``, ``member``, ``header`` and ``records``."""
-    opened = files.select("file_id", "content", packing.alias("packing"))
-    return opened.mapInArrow(partial(unpack_tasks.chunks, members), _CHUNKS_SCHEMA)
+def in_splits(files: DataFrame, kind: str) -> DataFrame:
+    """Cut stored CSV or Parquet files into ranges from ``start`` to ``end``, so that many tasks read a large one."""
+    if "uri" not in files.columns:
+        return files
+    step = _split_bytes(files.sparkSession)
+    every_step = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(step))).alias("start")
+    starts = files.where(F.col("size_bytes") > step).select("uri", every_step).distinct()
+    if kind == CSV:
+        starts = _record_starts(starts, step)
+    splits = starts.withColumn("end", F.lead("start").over(Window.partitionBy("uri").orderBy("start")))
+    return files.join(splits, "uri", "left").withColumns(
+        {"start": F.coalesce("start", F.lit(0)), "end": F.coalesce("end", "size_bytes")}
+    )
 
 
-def header_positions(header: Column, layout: Layout) -> dict[str, Column]:
-    """For each column of ``layout``, where its best header stands, from 1; null if the file has none."""
+def _chunks(files: DataFrame, packing: Packing, wanted: Collection[str], emitted: Collection[str]) -> DataFrame:
+    source = [name for name in ("content", "uri", "start", "end") if name in files.columns]
+    files = files.select("file_id", "path", "size_bytes", *source)
+    if "uri" in source:
+        files = _spread(files, F.col("end") - F.col("start") if "start" in source else F.col("size_bytes"))
+    read = partial(unpack_tasks.chunks, packing, wanted, emitted)
+    return files.mapInArrow(read, from_arrow_schema(unpack_tasks.CHUNKS))
 
-    def find(names) -> Column:
-        found = F.array(*(F.array_position(header, name) for name in names))
-        return F.get(F.array_remove(found, 0), 0).cast("int")
 
-    return {column: find(names) for column, names in layout.items()}
+def _with_outcomes(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The size comes back from the task too, so that this second look at the files need not read their content."""
+    members = F.when(F.bool_and(F.col("members").isNotNull()), F.max("members")).alias("members")
+    outcomes = (
+        rows.where("outcome IS NOT NULL")
+        .select("file_id", "outcome.*")
+        .groupBy("file_id")
+        .agg(*(F.max(name).alias(name) for name in ("size_bytes", "packing")), members)
+    )
+    return files.drop("content", "uri", "size_bytes").join(outcomes, "file_id")
 
 
-def select_fields(
-    records: DataFrame, layout: Layout, keep: Sequence[str], absent: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Replace the ``header_positions`` in each row by the fields that its array ``record`` has there.
+def described(files: DataFrame, packing: Packing, wanted: Collection[str] = ()) -> DataFrame:
+    """Replace each file's content by its ``packing`` and its ``wanted`` ``members``, null if it is unreadable.
 
-    Empty and missing fields are null, and so is a column that the file lacks, unless ``absent`` has a value for it.
+    A member has a size, a header and a record count. A CSV or Parquet file is one member, read up to its header.
     """
+    return _with_outcomes(files, _chunks(files, packing, wanted, ()))
 
-    def field(column: str) -> Column:
-        value = F.try_element_at("record", column)
-        value = F.when(value != "", value)
-        return value.when(F.isnull(column), absent[column]) if absent and column in absent else value
 
-    return records.select(*keep, *(field(column).alias(column) for column in layout))
+def _pick_fields(chunks: DataFrame, layout: Layout, absent: Mapping[str, str]) -> DataFrame:
+    """Turn chunks into one row per record, with the columns of ``layout``. Headers are searched once per chunk."""
 
+    def position(names: Collection[str]) -> Column:
+        found = F.array(*(F.array_position("header", name) for name in names))
+        return F.get(F.array_remove(found, 0), 0).cast("int")
 
-def pick_fields(
-    chunks: DataFrame, layout: Layout, absent: Mapping[str, str] | None = None, keep: Sequence[str] = ("file_id",)
-) -> DataFrame:
-    """Turn chunks into one row per record, with the columns of ``layout``. Headers are searched once per chunk."""
-    located = chunks.withColumns(header_positions(F.col("header"), layout))
-    return select_fields(located.select(*keep, *layout, F.explode("records").alias("record")), layout, keep, absent)
+    def field(column: str) -> Column:
+        value = F.try_element_at("record", column)
+        return F.when(value != "", value).when(F.isnull(column), F.lit(absent.get(column))).alias(column)
+
+    kept = ("file_id", "member", "outcome")
+    located = chunks.withColumns({column: position(names) for column, names in layout.items()})
+    records = located.select(*kept, *layout, F.explode_outer("records").alias("record"))
+    return records.select(*kept, *map(field, layout))
 
 
 def csv_rows(files: DataFrame, layout: Layout) -> DataFrame:
     """The records of CSV files, whatever the order of their columns. Headers must match exactly."""
-    return pick_fields(record_chunks(files, F.lit(unpack_tasks.CSV)), layout)
+    chunks = _chunks(in_splits(files, CSV), CSV, (), [CSV]).where("outcome IS NULL")
+    return _pick_fields(chunks, layout, {}).select("file_id", *layout)
+
+
+@dataclass(frozen=True)
+class Reading:
+    """How to get records from files: which to open, what to take from which kinds, and in which layout.
+
+    ``header`` rewrites a member's column names before they are matched; where it is null, the member is left out.
+    Empty and missing fields are null, and so is a column that a member lacks, unless ``absent`` has a value for it.
+    """
+
+    packing: Packing
+    kinds: tuple[str, ...]
+    layout: Layout
+    header: Callable[[Column], Column]
+    wanted: Collection[str] = ()
+    absent: Mapping[str, str] | None = None
+
+    def read(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The records of the readable files, with ``file_id`` and ``member``, and all files as ``described``.
+
+        Each file is read once, into the shared folder. Unlike an archive, what is written there can be split, so
+        everything after this step spreads even one huge member over many tasks.
+        """
+        spark = files.sparkSession
+        splits = in_splits(files, *self.kinds) if self.kinds in ((CSV,), (PARQUET,)) else files
+        chunks = _chunks(splits, self.packing, self.wanted, self.kinds)
+        chunks = chunks.withColumn("header", self.header(F.col("header")))
+        rows = _pick_fields(chunks.where("header IS NOT NULL OR outcome IS NOT NULL"), self.layout, self.absent or {})
+        folder = (
+            F.when(F.col("outcome").isNotNull(), "outcomes")
+            .when(F.col("member").isin(*self.wanted), F.col("member"))
+            .otherwise("records")
+        )
+        rows, path = rows.withColumn("member", folder), f"{scratch_folder(spark, 'unpacked')}/records"
+        rows.write.partitionBy("member").parquet(path)
+
+        written = spark.read.schema(rows.schema).parquet(path)
+        outcomes, records = written.where("member = 'outcomes'"), written.where("member != 'outcomes'").drop("outcome")
+        spoilt = outcomes.where("outcome.spoilt").select("file_id")
+        if not spoilt.isEmpty():
+            records = sparse_lookup(records, spoilt, ["file_id"], "left_anti")
+        return records, _with_outcomes(files, outcomes)

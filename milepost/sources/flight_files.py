@@ -1,4 +1,4 @@
-"""CSV files of flights with coordinates, whose headers differ by publisher."""
+"""Files of flights whose columns differ by publisher: CSV with coordinates, and Parquet with airport codes."""
 
 import operator
 from functools import reduce
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from milepost.functions.services import UNNAMED_PLANE
 from milepost.functions.text import blank_to_null, ends_with, number
 from milepost.operators.joins import end_columns, lookup
-from milepost.sources.files import described, pick_fields, record_chunks
-from milepost.sources.unpack_tasks import CSV
+from milepost.sources.columns import same_names
+from milepost.sources.files import Reading
+from milepost.sources.unpack_tasks import CSV, PARQUET, Packing
 
 # The headers under which publishers give each column, best first.
 FLIGHT_HEADERS = {
@@ -24,8 +25,17 @@ FLIGHT_HEADERS = {
     "arrival_lon": ("destination_lon", "destination_lng", "dest_lon", "to_lon", "arrival_lon", "destination_longitude"),
     "arrival_country": ("destination_country", "to_country", "arrival_country", "destination_iso"),
 }
+OBSERVED_HEADERS = {
+    **same_names(("adep", "ades", "icao_aircraft_class")),
+    "icao_operator": ("icao_operator", "operator", "airline", "carrier"),
+}
 
-_WHEN_ABSENT = {"specificite": UNNAMED_PLANE, **dict.fromkeys(end_columns("station"), "Unknown")}
+# What a file that lacks a column is taken to say. Without an aircraft class, a flight counts as a twin jet.
+_WHEN_ABSENT = {
+    **dict.fromkeys(("specificite", "icao_operator"), UNNAMED_PLANE),
+    **dict.fromkeys(end_columns("station"), "Unknown"),
+    "icao_aircraft_class": "L2J",
+}
 _COORDINATES = end_columns("lat", "lon")
 
 
@@ -40,23 +50,43 @@ def has_coordinates(header: Column) -> Column:
     return reduce(operator.and_, found)
 
 
-def lists_without_coordinates(files: DataFrame) -> DataFrame:
-    """Id and path of the ``.csv`` files that ``read_flight_files`` skips."""
-    lists = described(files.where(ends_with("path", ".csv")).select("file_id", "path", "content"), F.lit(CSV))
-    return lists.where(~has_coordinates(F.get("members", 0)["header"])).select("file_id", "path")
+def has_airports(header: Column) -> Column:
+    """Whether a header, given as an array, has the codes of both airports."""
+    return F.array_contains(_lowered(header), "adep") & F.array_contains(_lowered(header), "ades")
+
+
+def read_flight_tables(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of each ``.parquet`` file that names both airports, and all such files as described.
+
+    Every file has its own schema, so one file's columns never affect another's rows.
+    """
+    wanted = [name for names in OBSERVED_HEADERS.values() for name in names]
+
+    def usable(header: Column) -> Column:
+        return F.when(has_airports(header), _lowered(header))
+
+    reading = Reading(PARQUET, (PARQUET,), OBSERVED_HEADERS, usable, wanted, _WHEN_ABSENT)
+    flights, opened = reading.read(files.where(ends_with("path", ".parquet")))
+    return flights.drop("member"), opened
 
 
-def read_flight_files(files: DataFrame, default_country: str | None = None) -> DataFrame:
-    """One row per record of each ``.csv`` file that has coordinates; other files give nothing.
+def read_flight_lists(
+    files: DataFrame, default_country: str | None = None, packing: Packing = CSV
+) -> tuple[DataFrame, DataFrame]:
+    """The records of each ``.csv`` file that has coordinates, and all such files as described.
 
     Blank countries take the file's country, or else ``default_country``.
     """
-    chunks = record_chunks(files.where(ends_with("path", ".csv")), F.lit(CSV))
-    usable = chunks.where(has_coordinates(F.col("header"))).withColumn("header", _lowered(F.col("header")))
-    flights = pick_fields(usable, FLIGHT_HEADERS, _WHEN_ABSENT)
+
+    def usable(header: Column) -> Column:
+        return F.when(has_coordinates(header), _lowered(header))
+
+    reading = Reading(packing, (CSV,), FLIGHT_HEADERS, usable, absent=_WHEN_ABSENT)
+    flights, opened = reading.read(files.where(ends_with("path", ".csv")))
     fallback = F.lit(default_country)
     if "country" in files.columns:
         flights = lookup(flights, files.select("file_id", "country"), ["file_id"])
         fallback = F.coalesce("country", fallback)
     countries = {name: F.coalesce(blank_to_null(name), fallback, name) for name in end_columns("country")}
-    return flights.withColumns(countries | {name: number(name) for name in _COORDINATES}).drop("country")
+    parsed = flights.withColumns(countries | {name: number(name) for name in _COORDINATES})
+    return parsed.select("file_id", *FLIGHT_HEADERS), opened

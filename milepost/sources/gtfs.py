@@ -46,6 +46,10 @@ class Timetable:
     calendar: DataFrame
     calendar_dates: DataFrame
 
+    def __add__(self, other: "Timetable") -> "Timetable":
+        names = (table.name for table in fields(self))
+        return Timetable(*(getattr(self, name).unionByName(getattr(other, name)) for name in names))
+
     def with_feeds(self, feeds: DataFrame) -> "Timetable":
         """The same files with another list of downloads. Extraction skips feeds that are not listed."""
         return replace(self, feeds=feeds)

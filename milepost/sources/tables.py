@@ -14,6 +14,7 @@ FLIGHTS_SCHEMA = (
     "flight_id bigint, first_seen timestamp, adep string, ades string, icao_operator string, icao_aircraft_class string"
 )
 SOURCE_FILES_SCHEMA = "file_id bigint, kind string, path string, modified_at timestamp, content binary"
+DELIVERED_FILES_SCHEMA = "file_id bigint, path string, modified_at timestamp, content binary"
 
 COUNTRY_LIST_LAYOUT = same_names(("cntr_id", "name_engl", "name_fren", "iso3_code", "eu_stat", "efta_stat", "cc_stat"))
 
@@ -30,6 +31,7 @@ _SCHEMAS = {
     "feeds": FEEDS_SCHEMA,
     "flights": FLIGHTS_SCHEMA,
     "source_files": SOURCE_FILES_SCHEMA,
+    "delivered_files": DELIVERED_FILES_SCHEMA,
     **{f"gtfs_{table}": gtfs_schema(table) for table in GTFS_COLUMNS},
 }
 
@@ -98,9 +100,9 @@ class Tables:
     @cached_property
     def catalog(self) -> DataFrame:
         """The public list of feeds on offer; ``row_no`` is its order."""
-        listed = self._as_published("feed_catalog") if self.has("feed_catalog") else no_rows(
-            self.spark, "row_no bigint"
-        )
+        if not self.has("feed_catalog"):
+            return conform(no_rows(self.spark, "row_no bigint"), CATALOG_LAYOUT)
+        listed = self._as_published("feed_catalog")
         if "row_no" not in listed.columns:
             listed = listed.withColumn("row_no", F.monotonically_increasing_id())
         return conform(listed, CATALOG_LAYOUT)
@@ -109,6 +111,11 @@ class Tables:
         """Delivered files of a kind: ``input``, ``input_list``, ``ignore_list`` or ``night_operators``."""
         return with_size(self._declared("source_files", optional=True).where(F.col("kind") == kind)).drop("kind")
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """Every delivery of a file to the shared folder tree."""
+        return with_size(self._declared("delivered_files", optional=True))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it, with its declared schema."""
         reader = self.spark.readStream.schema(_SCHEMAS[name])

@@ -1,46 +1,45 @@
 """Telling feed archives from flight files, and both from downloads that are of no use."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.text import ends_with
 from milepost.sources.archives import FEED_MEMBERS
 from milepost.sources.files import described
-from milepost.sources.flight_files import has_coordinates
+from milepost.sources.flight_files import has_airports, has_coordinates
 from milepost.sources.gtfs import REQUIRED_TABLES, member_name
-from milepost.sources.unpack_tasks import CSV, WORKBOOK, ZIP
+from milepost.sources.unpack_tasks import CSV, PARQUET, ZIP, recognised
 
 FEED = "feed"
 FLIGHTS = "flights"
 
 
-def packing(workbooks: bool = False) -> Column:
-    """How a file is to be opened, by its name and its first bytes; null if it is of no known kind.
+def with_verdicts(opened: DataFrame) -> DataFrame:
+    """Give described files a ``verdict``, and list the members ``missing`` from a feed.
 
-    Unless ``workbooks`` is set, a workbook is taken for the ZIP archive that it also is.
-    """
-    is_workbook = F.lit(workbooks) & F.lower("path").rlike(r"\.xl[st][xm]\z")
-    is_archive = ends_with("path", ".zip") | (F.substring("content", 1, 2) == F.lit(b"PK"))
-    return F.when(is_workbook, WORKBOOK).when(is_archive, ZIP).when(ends_with("path", ".csv"), CSV)
-
-
-def triage(files: DataFrame, workbooks: bool = False) -> DataFrame:
-    """Replace each file's content by a ``verdict``, the ``members`` found and those ``missing`` from a feed.
-
-    Usable files are ``feed`` or ``flights``; the others are ``empty``, ``corrupt``, ``incomplete``,
-    ``no_coordinates`` or ``unsupported``. No content makes this fail.
+    Usable files are ``feed`` or ``flights``; the others are ``empty``, ``unsupported``, ``corrupt``,
+    ``no_coordinates``, ``no_airports`` or ``incomplete``.
     """
     lacking = F.array_except(F.lit([member_name(table) for table in REQUIRED_TABLES]), "members.member")
-    as_archive = F.when(F.isnull("members"), "corrupt").when(F.size(lacking) > 0, "incomplete").otherwise(FEED)
-    as_flights = F.when(has_coordinates(F.get("members", 0)["header"]), FLIGHTS).otherwise("no_coordinates")
+    header = F.get("members", 0)["header"]
     verdict = (
         F.when(F.col("size_bytes") == 0, "empty")
-        .when(F.col("packing").isin(ZIP, WORKBOOK), as_archive)
-        .when(F.col("packing") == CSV, as_flights)
-        .otherwise("unsupported")
-    )
-    return (
-        described(files, packing(workbooks), FEED_MEMBERS)
-        .withColumn("verdict", verdict)
-        .withColumn("missing", F.when(F.col("verdict") == "incomplete", F.array_join(lacking, ",")))
+        .when(F.isnull("packing"), "unsupported")
+        .when(F.isnull("members"), "corrupt")
+        .when(F.col("packing") == CSV, F.when(has_coordinates(header), FLIGHTS).otherwise("no_coordinates"))
+        .when(F.col("packing") == PARQUET, F.when(has_airports(header), FLIGHTS).otherwise("no_airports"))
+        .when(F.size(lacking) > 0, "incomplete")
+        .otherwise(FEED)
     )
+    judged = opened.withColumn("verdict", verdict)
+    return judged.withColumn("missing", F.when(F.col("verdict") == "incomplete", F.array_join(lacking, ",")))
+
+
+def unusable(opened: DataFrame) -> DataFrame:
+    """Id, path, ``verdict`` and ``missing`` members of the described files that have to be skipped."""
+    skipped = with_verdicts(opened).where(~F.col("verdict").isin(FEED, FLIGHTS))
+    return skipped.select("file_id", "path", "verdict", "missing")
+
+
+def triage(files: DataFrame) -> DataFrame:
+    """Open downloads as archives or flight lists and judge them, without keeping a record. No content makes it fail."""
+    return with_verdicts(described(files, recognised(ZIP, CSV), FEED_MEMBERS))

@@ -1,4 +1,4 @@
-"""Opening ZIP archives and splitting CSV records inside tasks, which Spark's own readers cannot do for a column.
+"""Opening archives, workbooks, CSV and Parquet files of any layout inside tasks, which Spark's readers cannot do.
 
 Nothing here knows what the columns mean: headers are matched and fields picked by Spark expressions.
 """
@@ -10,14 +10,17 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
 from itertools import islice
 from typing import IO
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 
-from milepost.sources.workbook_tasks import feed_sheets
+from milepost.sources.byte_tasks import file_rows, open_file
+from milepost.sources.workbook_tasks import WORKBOOK_PART, feed_sheets
 
 # Shipped with the tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,95 +28,138 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ZIP = "zip"
 CSV = "csv"
 WORKBOOK = "xlsx"
+PARQUET = "parquet"
 
 RECORDS_PER_CHUNK = 2_000
 _RECORDS_PER_BATCH = 20_000
 _BLOCK_BYTES = 1 << 20
 
 _FIELDS = pa.list_(pa.string())
-_MEMBERS = pa.list_(
-    pa.struct({"member": pa.string(), "size_bytes": pa.int64(), "header": _FIELDS, "records": pa.int64()})
+_MEMBER = pa.struct({"member": pa.string(), "size_bytes": pa.int64(), "header": _FIELDS, "records": pa.int64()})
+_OUTCOME = pa.struct(
+    {"size_bytes": pa.int64(), "packing": pa.string(), "members": pa.list_(_MEMBER), "spoilt": pa.bool_()}
+)
+CHUNKS = pa.schema(
+    {"file_id": pa.int64(), "member": pa.string(), "header": _FIELDS, "records": pa.list_(_FIELDS), "outcome": _OUTCOME}
 )
-_CHUNKS = pa.schema({"file_id": pa.int64(), "member": pa.string(), "header": _FIELDS, "records": pa.list_(_FIELDS)})
 
-# All that zipfile raises for archives that are cut short, damaged, encrypted or packed in an unknown way.
+# All that is raised for files that are cut short, damaged, encrypted or packed in an unknown way.
 _UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
+    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error),
+    *(ArithmeticError, EOFError, LookupError, OSError, RuntimeError, SyntaxError, ValueError),
 )
+_ENDINGS = {"zip": ZIP, "csv": CSV, "parquet": PARQUET, **dict.fromkeys(("xlsx", "xlsm", "xltx", "xltm"), WORKBOOK)}
 
 Records = Iterator[list[str]]
+# How files are opened: all in the same way, or as a function of path and bytes says. None leaves a file closed.
+Packing = str | Callable[[str, IO[bytes]], str | None]
 
 
-def _csv_records(data: IO[bytes]) -> Records:
-    csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(io.TextIOWrapper(data, encoding="utf-8-sig", errors="replace", newline="")))
+def _is_workbook(data: IO[bytes]) -> bool:
+    try:
+        return WORKBOOK_PART in zipfile.ZipFile(data).namelist()
+    except _UNREADABLE:
+        return False
 
 
-def _intact_archive(content: bytes) -> zipfile.ZipFile | None:
-    """The archive, if every entry unpacks and matches its checksum."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for entry in archive.infolist():
-            with archive.open(entry) as data:
+def _recognise(kinds: Collection[str], path: str, data: IO[bytes]) -> str | None:
+    by_name = _ENDINGS.get(path.lower().rpartition(".")[2]) if "." in path else None
+    if data.read(2) != b"PK":
+        candidates = [by_name]
+    elif WORKBOOK in kinds and _is_workbook(data):
+        candidates = [WORKBOOK]
+    else:
+        candidates = [ZIP, WORKBOOK] if by_name == WORKBOOK else [ZIP]
+    return next((kind for kind in candidates if kind in kinds), None)
+
+
+def recognised(*kinds: str) -> Packing:
+    """Open the files whose first bytes, or else whose names, show them to be of these kinds."""
+    return partial(_recognise, kinds)
+
+
+def _csv_records(data: IO[bytes], encoding: str = "utf-8-sig") -> Records:
+    csv.field_size_limit(2**31 - 1)
+    return filter(None, csv.reader(io.TextIOWrapper(data, encoding=encoding, errors="replace", newline="")))
+
+
+def _csv_split(file: dict) -> Records:
+    records = _csv_records(open_file(file))
+    if file.get("start"):
+        # Only empty lines may lie before the header, and then this split begins with it.
+        yield from islice(_csv_records(open_file({**file, "end": file["start"]})), 1)
+        data = open_file(file)
+        data.seek(file["start"])
+        records = _csv_records(data, "utf-8")
+    yield from records
+
+
+def _parquet_split(file: dict, columns: Collection[str]) -> Records:
+    """The row groups are dealt to the splits as if they were all equally large."""
+    table = pq.ParquetFile(open_file({**file, "end": None}))
+    names = list(dict.fromkeys(name for name in table.schema_arrow.names if name.lower() in columns))
+    yield names
+    size, n_groups = file["size_bytes"], table.num_row_groups
+    groups = [n for n in range(n_groups) if file.get("start", 0) <= n * size // n_groups < file.get("end", size)]
+    if names and groups:
+        for batch in table.iter_batches(_RECORDS_PER_BATCH, groups, names, use_threads=False):
+            values = (batch[batch.column_names.index(name)].cast(pa.string()).to_pylist() for name in names)
+            yield from map(list, zip(*values))
+
+
+def _members(file: dict, packing: str, wanted: Collection[str]) -> Iterator[tuple[str, int, Records]]:
+    """Name, size and records of each wanted member. An archive's other entries are unpacked to test their checksums."""
+    if packing in (CSV, PARQUET):
+        records = _csv_split(file) if packing == CSV else _parquet_split(file, wanted)
+        yield file["path"].rpartition("/")[2], file["size_bytes"], records
+        return
+    archive = zipfile.ZipFile(open_file(file))
+    if packing == WORKBOOK:
+        yield from feed_sheets(archive)
+        return
+    last_of_name = {entry.filename.rpartition("/")[2]: entry for entry in archive.infolist()}
+    names = {entry: name for name, entry in last_of_name.items() if name in wanted}
+    for entry in archive.infolist():
+        with archive.open(entry) as data:
+            if entry in names:
+                yield names[entry], entry.file_size, _csv_records(data)
+            else:
                 while data.read(_BLOCK_BYTES):
                     pass
-    except _UNREADABLE:
-        return None
-    return archive
-
-
-def _members(
-    content: bytes | None, packing: str | None, wanted: Collection[str]
-) -> list[tuple[str, int, Records]] | None:
-    """Name, size and records of each wanted member, or None if the file is unreadable. A CSV file is one member."""
-    if packing == CSV:
-        return [("", len(content or b""), _csv_records(io.BytesIO(content)))]
-    archive = _intact_archive(content) if content and packing else None
-    if archive is None:
-        return None
-    if packing == WORKBOOK:
-        return feed_sheets(archive)
-    entries = {entry.filename.rpartition("/")[2]: entry for entry in archive.infolist()}
-    return [
-        (name, entry.file_size, _csv_records(archive.open(entry))) for name, entry in entries.items() if name in wanted
-    ]
-
 
-def _opened(batch: pa.RecordBatch, wanted: Collection[str]) -> Iterator[list[tuple[str, int, Records]] | None]:
-    for content, packing in zip(batch["content"], batch["packing"].to_pylist()):
-        yield _members(content.as_py(), packing, wanted)
 
+def _file_chunks(file: dict, packing: Packing, wanted: Collection[str], emitted: Collection[str]) -> Iterator[dict]:
+    kind = packing if isinstance(packing, str) else packing(file["path"], open_file(file))
+    members, has_emitted = [], "start" in file
+    try:
+        for name, size, records in _members(file, kind, wanted) if kind else ():
+            header, n_records = next(records, []), 0
+            while (kind in emitted or kind in (ZIP, WORKBOOK)) and (chunk := list(islice(records, RECORDS_PER_CHUNK))):
+                n_records += len(chunk)
+                if kind in emitted:
+                    has_emitted = True
+                    yield {"member": name, "header": header, "records": chunk}
+            members.append((name, size, header, n_records))
+    except _UNREADABLE:
+        members = None
+    yield {"outcome": (file["size_bytes"], kind, members, members is None and has_emitted)}
 
-def describe(wanted: Collection[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the content of each file by the size, header and record count of its members."""
-    for batch in batches:
-        described = [
-            members and [(name, size, next(records, []), sum(1 for _ in records)) for name, size, records in members]
-            for members in _opened(batch, wanted)
-        ]
-        yield batch.drop_columns(["content"]).append_column("members", pa.array(described, _MEMBERS))
 
+def chunks(
+    packing: Packing, wanted: Collection[str], emitted: Collection[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Read each file once, streaming the records of the ``emitted`` kinds in chunks so that none is held whole.
 
-def chunks(wanted: Collection[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream the records of all members in chunks, so that no member is ever held whole."""
+    A last row gives the file's ``outcome``: its ``members``, or null if it is unreadable. It is also ``spoilt`` if
+    some of its records may be out already. ``wanted`` names members of archives and columns of Parquet files.
+    """
     pending, pending_records = [], 0
-    for batch in batches:
-        for file_id, members in zip(batch["file_id"].to_pylist(), _opened(batch, wanted)):
-            for name, _, records in members or ():
-                header = next(records, [])
-                while chunk := list(islice(records, RECORDS_PER_CHUNK)):
-                    pending.append({"file_id": file_id, "member": name, "header": header, "records": chunk})
-                    pending_records += len(chunk)
-                    if pending_records >= _RECORDS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, _CHUNKS)
-                        pending, pending_records = [], 0
+    for file in file_rows(batches):
+        for chunk in _file_chunks(file, packing, wanted, emitted):
+            pending.append({"file_id": file["file_id"], **chunk})
+            pending_records += len(chunk.get("records", [None]))
+            if pending_records >= _RECORDS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(pending, CHUNKS)
+                pending, pending_records = [], 0
     if pending:
-        yield pa.RecordBatch.from_pylist(pending, _CHUNKS)
+        yield pa.RecordBatch.from_pylist(pending, CHUNKS)

@@ -1,5 +1,6 @@
 """Reading the sheets of an XLSX workbook as records of text, inside tasks."""
 
+import math
 import posixpath
 import re
 import sys
@@ -7,11 +8,14 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
+import numpy as np
 from pyspark import cloudpickle
 
 # Shipped with the tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WORKBOOK_PART = "xl/workbook.xml"
+
 # The sheet names under which workbooks carry each file of a feed.
 _SHEET_NAMES = {
     "routes.txt": ("routes", "route", "gtfs_routes"),
@@ -21,47 +25,77 @@ _SHEET_NAMES = {
 }
 _MEMBER_OF_SHEET = {sheet: member for member, sheets in _SHEET_NAMES.items() for sheet in sheets}
 
+# The built-in number formats of Office Open XML that show hours.
+_HOUR_FORMATS = ("18", "19", "20", "21", "22", "46")
+# What a format code holds besides its fields: quoted and escaped text, padding, colours, locales and conditions.
+_FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[(?!h+\])[^\]]*\]')
+
+
+def _elements(book: zipfile.ZipFile, part: str, path: str) -> list[ElementTree.Element]:
+    return ElementTree.parse(book.open(part)).findall(path) if part in book.namelist() else []
+
+
+def _streamed(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    for _, element in ElementTree.iterparse(book.open(part)):
+        if element.tag.rpartition("}")[2] == tag:
+            yield element
+            element.clear()
+
+
+def _text(string: ElementTree.Element) -> str:
+    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in string.iterfind(path))
+
+
+def _time_styles(book: zipfile.ZipFile) -> set[int]:
+    shows_hours = dict.fromkeys(_HOUR_FORMATS, True)
+    for own in _elements(book, "xl/styles.xml", "{*}numFmts/{*}numFmt"):
+        shows_hours[own.get("numFmtId")] = "h" in _FORMAT_DECORATION.sub("", own.get("formatCode", "").lower())
+    styles = _elements(book, "xl/styles.xml", "{*}cellXfs/{*}xf")
+    return {number for number, style in enumerate(styles) if shows_hours.get(style.get("numFmtId"))}
+
 
-def _text(element: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in element.iterfind(".//{*}t"))
+def _value(cell: ElementTree.Element, strings: list[str], time_styles: set[int]) -> str:
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{cell.tag[:-1]}v")
+    if kind == "inlineStr":
+        return "".join(map(_text, cell))
+    if not stored or kind == "e":
+        return ""
+    if kind != "n":
+        return strings[int(stored)] if kind == "s" else stored
+    if int(cell.get("s", 0)) not in time_styles:
+        return np.format_float_positional(float(stored) + 0.0, trim="-")
+    minutes, seconds = divmod(math.floor(abs(float(stored)) * 86_400 + 0.5), 60)
+    return f"{'-' * (float(stored) < 0)}{minutes // 60:02}:{minutes % 60:02}:{seconds:02}"
 
 
-def _rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[list[str]]:
-    for _, row in ElementTree.iterparse(book.open(part)):
-        if not row.tag.endswith("}row"):
-            continue
+def _rows(book: zipfile.ZipFile, part: str, strings: list[str], time_styles: set[int]) -> Iterator[list[str]]:
+    for row in _streamed(book, part, "row"):
         fields: list[str] = []
         for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
+            letters = cell.get("r", "").rstrip("0123456789")[-3:]
             column = sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
             fields += [""] * (column - 1 - len(fields))
-            value = cell.findtext("{*}v") or _text(cell)
-            fields.append(strings[int(value)] if cell.get("t") == "s" else value)
-        row.clear()
+            fields.append(_value(cell, strings, time_styles))
         if any(fields):
             yield fields
 
 
-def feed_sheets(book: zipfile.ZipFile) -> list[tuple[str, int, Iterator[list[str]]]] | None:
-    """Member name, size and records of the first sheet for each file of a feed; None for a damaged workbook.
+def feed_sheets(book: zipfile.ZipFile) -> Iterator[tuple[str, int, Iterator[list[str]]]]:
+    """Member name, size and records of the first sheet for each file of a feed.
 
-    Cells come as stored, so a time that the sheet holds as a number is a fraction of a day.
+    A number whose format shows hours reads as ``HH:MM:SS``, with hours beyond 23; any other as its shortest
+    decimal. A formula gives its stored result, and an error is an empty field.
     """
-    try:
-        links = ElementTree.parse(book.open("xl/_rels/workbook.xml.rels")).getroot()
-        targets = {link.get("Id"): posixpath.join("/xl", link.get("Target")).lstrip("/") for link in links}
-        strings = []
-        if "xl/sharedStrings.xml" in book.namelist():
-            strings = [_text(entry) for entry in ElementTree.parse(book.open("xl/sharedStrings.xml")).getroot()]
-        parts: dict[str, str] = {}
-        for sheet in ElementTree.parse(book.open("xl/workbook.xml")).iterfind(".//{*}sheet"):
-            words = re.findall(r"[^ _.,;-]+", sheet.attrib["name"].lower().replace(".txt", ""))
-            if member := _MEMBER_OF_SHEET.get("_".join(words)):
-                link_ids = [value for name, value in sheet.items() if name.endswith("}id")]
-                parts.setdefault(member, targets[link_ids[0]])
-        # Damage must show before the first record is handed out.
-        for part in parts.values():
-            sum(1 for _ in _rows(book, part, strings))
-    except (LookupError, ValueError, ElementTree.ParseError):
-        return None
-    return [(member, book.getinfo(part).file_size, _rows(book, part, strings)) for member, part in parts.items()]
+    links = ElementTree.parse(book.open("xl/_rels/workbook.xml.rels")).getroot()
+    targets = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target", "")))[1:] for link in links}
+    parts: dict[str, str] = {}
+    for sheet in ElementTree.parse(book.open(WORKBOOK_PART)).iterfind(".//{*}sheet"):
+        words = re.findall(r"[^ _.,;-]+", sheet.attrib["name"].lower().replace(".txt", ""))
+        if member := _MEMBER_OF_SHEET.get("_".join(words)):
+            link_ids = [value for name, value in sheet.items() if name.endswith("}id")]
+            parts.setdefault(member, targets[link_ids[0]])
+    shared = "xl/sharedStrings.xml"
+    strings = list(map(_text, _streamed(book, shared, "si"))) if shared in book.namelist() else []
+    time_styles = _time_styles(book)
+    for member, part in parts.items():
+        yield member, book.getinfo(part).file_size, _rows(book, part, strings, time_styles)

@@ -6,7 +6,7 @@ import math
 import zipfile
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -97,13 +97,15 @@ def zipped(members: Mapping[str, str | bytes]) -> bytes:
 
 
 def workbook(sheets: Mapping[str, list[list]]) -> bytes:
-    """A minimal XLSX file: text goes to the shared strings, numbers stay in their cells, None leaves a gap."""
+    """A minimal XLSX file: text goes to shared strings, numbers and times stay in their cells, None is a gap."""
     strings: list[str] = []
 
     def cell(letter: str, value: object) -> str:
         if isinstance(value, str):
             strings.append(f"<si><t>{html.escape(value)}</t></si>")
             return f'<c r="{letter}1" t="s"><v>{len(strings) - 1}</v></c>'
+        if isinstance(value, timedelta):
+            return f'<c r="{letter}1" s="{1 + value.days}"><v>{value / timedelta(days=1)}</v></c>'
         return "" if value is None else f'<c r="{letter}1"><v>{value}</v></c>'
 
     def document(root: str, children: Iterable[str]) -> str:
@@ -115,6 +117,9 @@ def workbook(sheets: Mapping[str, list[list]]) -> bytes:
         )
         for index, lines in enumerate(sheets.values())
     }
+    own_formats = '<numFmt numFmtId="164" formatCode="0 &quot;each&quot;"/><numFmt numFmtId="165" formatCode="[H]:mm"/>'
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (164, 21, 165))
+    parts["xl/styles.xml"] = document("styleSheet", [f"<numFmts>{own_formats}</numFmts><cellXfs>{styles}</cellXfs>"])
     parts["xl/sharedStrings.xml"] = document("sst", strings)
     parts["xl/workbook.xml"] = document(
         "workbook", (f'<sheet name="{name}" r:id="{n}"/>' for n, name in enumerate(sheets))
@@ -123,6 +128,19 @@ def workbook(sheets: Mapping[str, list[list]]) -> bytes:
     return zipped({**parts, "xl/_rels/workbook.xml.rels": document("Relationships", links)})
 
 
+def parquet_file(row_group_size: int | None = None, **columns: list) -> bytes:
+    content = io.BytesIO()
+    pq.write_table(pa.table(columns), content, row_group_size)
+    return content.getvalue()
+
+
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def feed_members(trips: Mapping[str, str], route_type: str = "2") -> dict[str, str]:
     """The files of ``feed`` as CSV text."""
     tables = feed(0, trips, route_type=route_type)

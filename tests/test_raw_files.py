@@ -1,18 +1,24 @@
 """Archives, workbooks, unpacked feeds, flight lists and text lists. All broken files are made up for the tests."""
 
+import random
 from collections import Counter
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from milepost.jobs import landing
 from milepost.queries import inputs
 from milepost.sources import archives, lists
-from milepost.sources.feed_folders import read_feed_folders
-from milepost.sources.flight_files import read_flight_files
-from milepost.sources.triage import packing, triage
-from milepost.sources.unpack_tasks import RECORDS_PER_CHUNK
-from tests.support import configured, delivered, feed_members, rows, workbook, zipped
+from milepost.sources.files import files_under, in_splits
+from milepost.sources.flight_files import read_flight_lists
+from milepost.sources.gtfs import GTFS_COLUMNS
+from milepost.sources.triage import triage
+from milepost.sources.unpack_tasks import CSV, RECORDS_PER_CHUNK
+from tests.support import configured, delivered, feed_members, frame, parquet_file, rows, workbook, write_files, zipped
 from tests.unpacked import deliveries, parse_csv
 
+# Makes every file of a few kilobytes too large for one value, and for one task.
+AS_IF_HUGE = {"spark.sql.sources.binaryFile.maxLength": "100", "spark.sql.files.maxPartitionBytes": "1k"}
 FEED = feed_members({"T1": "Alder Birch"})
 FLIGHT_HEADER = b"Origin_Lat,origin_lng,to_lat,to_lon"
 
@@ -70,8 +76,7 @@ def test_members_are_read_by_header_whatever_their_quoting(spark):
     stops = b'\xef\xbb\xbf"stop_name",extra,stop_id,stop_name\r\n"A, ""B""\r\nC",x, 1 ,second\r\n\r\n""\r\nbad \xff,,2,,surplus'
     files = delivered(spark, ("a.zip", zipped({"stops.txt": "stop_id\nearlier", "nested/stops.txt": stops})))
     expected = [(" 1 ", 'A, "B"\r\nC', None), ("2", "bad �", None), (None, None, None)]
-    assert rows(archives.read_member(files, "stops"), "stop_id", "stop_name", "stop_lat") == expected
-    tables = archives.unpack_tables(files)
+    tables = archives.unpack(files).tables
     assert rows(tables["stops"], "stop_id", "stop_name", "stop_lat") == expected
     assert tables["calendar_dates"].isEmpty()
     assert rows(archives.list_members(files)) == [(1, "stops.txt", len(stops), "stop_name,extra,stop_id,stop_name", 3)]
@@ -80,10 +85,11 @@ def test_members_are_read_by_header_whatever_their_quoting(spark):
 def test_large_members_and_fields_arrive_whole(spark):
     count, long_name = 25 * RECORDS_PER_CHUNK + 1, "n" * 300_000
     member = "\n".join(["stop_id,stop_name", *map(str, range(count))]) + f",{long_name}"
-    stops = archives.read_member(delivered(spark, ("a.zip", zipped({"stops.txt": member}))), "stops")
-    assert tuple(
-        stops.agg(F.count("*"), F.count_distinct("stop_id"), F.max("stop_name")).first()
-    ) == (count, count, long_name)
+    # The second archive turns out to be damaged only after most of its records have been read.
+    intact = zipped({"stops.txt": member})
+    files = delivered(spark, ("a.zip", intact), ("b.zip", intact.replace(b"n" * 9, b"m" * 9, 1)))
+    stops = archives.unpack(files).tables["stops"]
+    assert rows(stops.agg(F.count("*"), F.count_distinct("stop_id"), F.max("stop_name"))) == [(count, count, long_name)]
 
 
 def test_flight_lists_take_the_best_header_and_fill_what_is_absent(spark):
@@ -93,46 +99,82 @@ def test_flight_lists_take_the_best_header_and_fill_what_is_absent(spark):
         ("bare.csv", FLIGHT_HEADER + b"\n1,2,3,4"),
         ("useless.csv", b"origin,to\na,b"),
     )
-    assert rows(read_flight_files(files)) == [
+    assert rows(read_flight_lists(files)[0]) == [
         (1, "Owl Air", " Alder ", 48.5, 2.0, " ", None, None, 4.0, None),
         (2, "Avion", "Unknown", 1.0, 2.0, None, "Unknown", 3.0, 4.0, None),
     ]
     located = files.withColumn("country", F.expr("IF(file_id = 1, 'DE', NULL)"))
-    assert rows(read_flight_files(located, "FR"), "departure_country", "arrival_country") == [
+    assert rows(read_flight_lists(located, "FR")[0], "departure_country", "arrival_country") == [
         ("DE", "DE"),
         ("FR", "FR"),
     ]
 
 
-def test_workbook_sheets_become_members_if_asked(spark):
-    sheets = {
-        "GTFS Stop-Times.txt": [["trip_id", "stop_id", "stop_sequence"], ["T <1>", None, 7], [], ["T2"]],
-        "Notes": [["x"]],
-    }
-    files = delivered(spark, ("night.XLSX", workbook(sheets)), ("damaged.xlsx", zipped({"xl/workbook.xml": "<"})))
-    stop_times = archives.unpack_tables(files, packing=packing(workbooks=True))["stop_times"]
-    assert rows(stop_times, "trip_id", "stop_id", "stop_sequence") == [("T <1>", None, "7"), ("T2", None, None)]
-    assert rows(triage(files, workbooks=True), "verdict", "missing") == [
-        ("corrupt", None),
-        ("incomplete", "routes.txt,stops.txt,trips.txt"),
+def test_workbooks_land_by_content_with_times_as_times(spark, tmp_path):
+    calls = [
+        ["trip_id", "stop_id", "stop_sequence", "arrival_time"],
+        ["T <1>", None, 7.0, timedelta(hours=21)],
+        [],
+        [" T2", 1e-7, 48.1, timedelta(hours=25, minutes=30)],
+    ]
+    partial = {"GTFS Stop-Times.txt": calls, "stoptimes": [["trip_id"], ["second sheet"]], "Notes": [["x"]]}
+    files = delivered(
+        spark,
+        ("night.bin", workbook({**partial, "Route": [], "trips": [], "_stops_": []})),
+        ("partial.XLSX", workbook(partial)),
+        ("damaged.xlsx", zipped({"xl/workbook.xml": "<"})),
+        ("feed.zip", zipped(FEED)),
+    )
+    landed = landing.land_workbooks(files, str(tmp_path))
+    assert rows(landed.read("stop_times")) == [
+        (1, " T2", "0.0000001", "48.1", "25:30:00", None),
+        (1, "T <1>", None, "7", "21:00:00", None),
+    ]
+    assert rows(landed.read("skipped"), "path", "verdict", "missing") == [
+        ("damaged.xlsx", "corrupt", None),
+        ("partial.XLSX", "incomplete", "routes.txt,stops.txt,trips.txt"),
     ]
 
 
-def test_unpacked_feeds_are_split_among_tasks_and_read_by_their_own_headers(spark, tmp_path):
-    texts = {
-        "first feed/stops.txt": '﻿"stop_id",stop_name\r\n' + "".join(f'{n},"Halt, {n}"\r\n' for n in range(500)),
-        "deep/second/stops.txt": "zone,stop_name,stop_id,stop_lat\n\nz,Alder,A,48,surplus\nz,Birch\n",
-        "no feed/trips.txt": "trip_id\nT",
+def test_a_feed_of_any_size_reads_the_same_zipped_unpacked_and_nested(spark, tmp_path):
+    chance = random.Random(1)
+    names = ['"Alder\nNorth"', '"A, ""B""\r\n\r\n"', '5" gauge', '""', "é", '"\n"', '"long' + ",x\n" * 900 + '"']
+    stops = '\ufeff"stop_id",stop_name\r\n' + "".join(f"{n},{chance.choice(names)}\r\n" for n in range(60))
+    members = {**FEED, "stops.txt": stops + "".join(chance.choices('",\n\rx', k=9000))}
+    folders = ("first feed", "first feed/100% in/side é")
+    contents = {f"{folder}/{name}": text for folder in folders for name, text in members.items()}
+    root = write_files(tmp_path / "in", {**contents, "feed.zip": zipped(members), "part/trips.txt": "trip_id\nT"})
+    with configured(spark, AS_IF_HUGE):
+        files = files_under(spark, root)
+        assert in_splits(files.where(F.col("path").endswith("feed/stops.txt")), CSV).count() > 5
+        packed = rows(archives.unpack(files).tables["stops"], *GTFS_COLUMNS["stops"])
+        landed = landing.land_feed_folders(files, str(tmp_path / "out"))
+    assert "Alder\nNorth" in {name for _, name, *_ in packed}
+    for folder in folders:
+        assert rows(landed.read("stops").where(F.col("folder").endswith(folder)), *GTFS_COLUMNS["stops"]) == packed
+    assert rows(landed.read("skipped"), "missing") == [("routes.txt,stop_times.txt,stops.txt",)]
+
+
+def test_parquet_flights_are_checked_by_the_columns_of_their_own_file(spark, tmp_path):
+    airports = [(code, "50", "4", "FR") for code in ("AAAA", "BBBB")]
+    airports = frame(spark, airports, "icao string, lat string, lon string, country string")
+    route = {"ADEP": ["AAAA"] * 300, "ades": [" bbbb"] * 300}
+    contents = {
+        "bare.PARQUET": parquet_file(20, **route, extra=[[1]] * 300),
+        "full.parquet": parquet_file(
+            **route,
+            carrier=["worse"] * 300,
+            Operator=["OWL", None, "OWL"] * 100,
+            icao_aircraft_class=["L2J", "L2J", None] * 100,
+        ),
+        "other.parquet": parquet_file(adep=["AAAA"]),
+        "cut.parquet": parquet_file(**route)[:-20],
     }
-    for name, content in texts.items():
-        (tmp_path / name).parent.mkdir(parents=True)
-        (tmp_path / name).write_bytes(content.encode())
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        timetable = read_feed_folders(spark, str(tmp_path))
-        stops = rows(timetable.stops.join(timetable.feeds, "feed_id"), "operator", "stop_id", "stop_name", "stop_lat")
-    first = [("first feed", str(n), f"Halt, {n}", None) for n in range(500)]
-    assert stops == [*sorted(first), ("second", "A", "Alder", "48"), ("second", None, "Birch", None)]
-    assert timetable.calendar.isEmpty()
+    with configured(spark, AS_IF_HUGE):
+        files = files_under(spark, write_files(tmp_path / "in", contents))
+        landed = landing.land_flight_tables(files, airports, str(tmp_path / "out"))
+    assert rows(landed.read("flights").groupBy("specificite").count()) == [("Avion", 300), ("OWL", 100)]
+    assert rows(landed.read("skipped"), "verdict") == [("corrupt",), ("no_airports",)]
 
 
 def test_input_lists_survive_bytes_that_are_not_text(spark):
