@@ -1,18 +1,21 @@
 """Staging rail segments source by source, so that a run works only on what has changed."""
 
 import logging
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.folders import Folder
 from milepost.functions.text import ends_with
 from milepost.operators.joins import lookup
-from milepost.operators.lineage import checkpoint, scratch_table
+from milepost.operators.lineage import scratch_scope, scratch_table
 from milepost.operators.selection import keep_first
 from milepost.plans.feeds import newest_downloads
 from milepost.plans.rail_segments import SEGMENT_COLUMNS, SEGMENTS_SCHEMA, extract_segments
 from milepost.sinks.store import LOAD_NO, TableStore
-from milepost.sources.archives import as_timetable, unreadable_archives
+from milepost.sources.archives import unpack
+from milepost.sources.columns import no_rows
 from milepost.sources.files import files_under
 from milepost.sources.gtfs import Timetable
 
@@ -29,26 +32,60 @@ class FeedStaging:
     published together, so a newer download replaces its source's segments even if it has none itself.
     """
 
-    _REGISTER = "source_key string, url string, operator string, country string, feed_id bigint, fetched_at timestamp"
+    _REGISTER = (
+        "source_key string, url string, operator string, country string, feed_id bigint, fetched_at timestamp, "
+        "earlier_load int"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._store = TableStore(spark, folder)
 
     def register(self) -> DataFrame:
-        """One row per source: the download it holds, and the ``load_no`` that staged it."""
-        return keep_first(self._store.read_loads("register", self._REGISTER), ["source_key"], [F.desc(LOAD_NO)])
+        """One row per source: the download it holds, and the ``load_no`` that staged it. Every load writes it anew."""
+        latest = self._store.read_loads("register", self._REGISTER, self._store.loads()[-1:])
+        return latest.withColumn(LOAD_NO, F.coalesce("earlier_load", LOAD_NO)).drop("earlier_load")
+
+    def _current_folders(self, register: DataFrame) -> list[str]:
+        """The folders that the register names. A source without segments has none."""
+        names = F.collect_list(F.concat(F.lit("source_key="), "source_key"))
+        folders = []
+        for load, wanted in register.groupBy(LOAD_NO).agg(names).toLocalIterator():
+            written = Folder(self._spark, self._store.path("segments", load))
+            folders += [f"{written.path}/{name}" for name in set(wanted).intersection(written.names())]
+        return folders
 
     def segments(self) -> DataFrame:
-        """The staged segments of all sources as one table, each with its ``url``."""
-        folders = self._store.read_loads("segments", f"{SEGMENTS_SCHEMA}, source_key string")
-        current = folders.join(self.register().select("source_key", LOAD_NO, "url"), ["source_key", LOAD_NO])
-        return current.select("feed_id", "url", *SEGMENT_COLUMNS[1:])
-
-    def stage(self, timetable: Timetable, countries: DataFrame | None, sources_per_load: int = 2000) -> DataFrame:
+        """The staged segments of all sources as one table, each with its ``url``. No superseded folder is opened."""
+        register, staged = self.register(), no_rows(self._spark, SEGMENTS_SCHEMA)
+        if folders := self._current_folders(register):
+            staged = self._spark.read.schema(SEGMENTS_SCHEMA).parquet(*folders)
+        with_urls = lookup(staged, register.select("feed_id", "url"), ["feed_id"])
+        return with_urls.select("feed_id", "url", *SEGMENT_COLUMNS[1:])
+
+    def _load(self, timetable: Timetable, countries: DataFrame | None, entries: DataFrame) -> None:
+        others = self.register().withColumnRenamed(LOAD_NO, "earlier_load").join(entries, "source_key", "left_anti")
+        # One load's sources, which are at most sources_per_load.
+        keys = F.broadcast(entries.select("feed_id", "source_key"))
+        with scratch_scope():
+            tables = {
+                "segments": extract_segments(timetable, countries).join(keys, "feed_id").hint("rebalance", "source_key"),
+                "register": others.unionByName(entries, allowMissingColumns=True),
+            }
+            self._store.append(tables, partition_by={"segments": "source_key"})
+
+    def stage(
+        self,
+        timetable: Timetable,
+        countries: DataFrame | None,
+        calls_per_load: int = 100_000_000,
+        sources_per_load: int = 2000,
+    ) -> DataFrame:
         """Stage the downloads that are newer than what their source holds; older ones replace nothing.
 
         Returns each given source's newest download with its ``status``: ``added``, ``replaced`` or ``reused``.
-        Sources are finished ``sources_per_load`` at a time, and a run that was stopped redoes only the rest.
+        Sources are finished in loads of at most ``calls_per_load`` stop times, a larger source on its own, so a
+        stop costs no more than that and the next run does only the rest.
         """
         source_key = F.md5(F.to_json(F.array(*_SOURCE)))
         offered = newest_downloads(timetable.feeds, _SOURCE).select(
@@ -57,24 +94,18 @@ class FeedStaging:
         download = F.struct("fetched_at", "feed_id")
         held = self.register().select("source_key", download.alias("held"))
         status = F.when(F.isnull("held"), "added").when(download > F.col("held"), "replaced").otherwise("reused")
-        sources = checkpoint(offered.join(held, "source_key", "left").select(*offered.columns, status.alias("status")))
-
-        pending = sources.where("status != 'reused'").drop("status")
-        remaining = pending
-        while feed_ids := [
-            row.feed_id for row in remaining.select("feed_id").orderBy("feed_id").take(sources_per_load)
-        ]:
-            entries = pending.where(F.col("feed_id").between(feed_ids[0], feed_ids[-1]))
-            # At most sources_per_load rows.
-            keys = F.broadcast(entries.select("feed_id", "source_key"))
-            segments = extract_segments(timetable.only(feed_ids), countries).join(keys, "feed_id")
-            self._store.append(
-                {"segments": segments.hint("rebalance", "source_key"), "register": entries}, partition_by={
-                    "segments": "source_key"
-                }
-            )
+        sources = offered.join(held, "source_key", "left").select(*offered.columns, status.alias("status"))
+        sources = scratch_table(sources)
+
+        calls = timetable.stop_times.groupBy("feed_id").count()
+        pending = scratch_table(sources.where("status != 'reused'").join(calls, "feed_id", "left").fillna(0, ["count"]))
+        while following := pending.select("feed_id", "count").orderBy("feed_id").take(sources_per_load):
+            feed_ids, sizes = zip(*following)
+            feed_ids = feed_ids[: max(sum(total <= calls_per_load for total in accumulate(sizes)), 1)]
+            entries = pending.where(F.col("feed_id") <= feed_ids[-1]).select(*offered.columns)
+            self._load(timetable.only(feed_ids), countries, entries)
             log.info("staged %d sources", len(feed_ids))
-            remaining = pending.where(F.col("feed_id") > feed_ids[-1])
+            pending = pending.where(F.col("feed_id") > feed_ids[-1])
         return sources
 
     def summary(self) -> DataFrame:
@@ -95,50 +126,58 @@ class FeedStaging:
 class ArchiveStaging:
     """The segments of a collection of feed archives. Each archive is a feed whose operator is its file name.
 
-    A version of an archive, told by path, size and modification time, is unpacked only the first time it is seen.
+    A register says which load holds each archive of the latest run. An archive whose path, size and modification
+    time are unchanged is not opened again, and loads that hold no current archive are not read.
     """
 
-    _FILES = "file_id bigint, path string, size_bytes bigint, modified_at timestamp"
+    _REGISTER = (
+        "file_id bigint, path string, size_bytes bigint, modified_at timestamp, feed_id bigint, unpacked_in int, "
+        "country string"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._unpacked = TableStore(spark, f"{folder}/unpacked")
         self._latest_run = TableStore(spark, f"{folder}/latest_run")
 
+    def _register(self) -> DataFrame:
+        return self._latest_run.read("archives", self._REGISTER)
+
+    def _load(self, archives: DataFrame) -> int:
+        unpacked = unpack(archives)
+        timetable = unpacked.as_timetable()
+        return self._unpacked.append(
+            {
+                "segments": extract_segments(timetable),
+                "routes": timetable.routes.select("feed_id", "route_id"),
+                "unreadable": unpacked.unreadable().selectExpr("file_id AS feed_id"),
+            }
+        )
+
     def stage(self, files: DataFrame, country: str | None = None) -> None:
         """Make the staged segments those of the newest ``.zip`` file of each path; unreadable ones give none."""
         archives = files.where(ends_with("path", ".zip"))
         newest = keep_first(archives.select("file_id", *_VERSION), ["path"], [F.desc("modified_at"), F.desc("file_id")])
-        known = self._unpacked.read("versions", self._FILES).select(*_VERSION, F.lit(True).alias("known"))
-        current = scratch_table(newest.join(known, _VERSION, "left"))
-        fresh = current.where("known IS NULL").select(*newest.columns)
-        if not fresh.isEmpty():
-            to_unpack = archives.join(fresh, "file_id", "left_semi")
-            timetable = as_timetable(to_unpack)
-            self._unpacked.append(
-                {
-                    "segments": extract_segments(timetable),
-                    "routes": timetable.routes.select("feed_id", "route_id"),
-                    "unreadable": unreadable_archives(to_unpack).selectExpr("file_id AS feed_id"),
-                    "versions": fresh,
-                }
-            )
-        self._latest_run.replace(
-            {"archives": current.select(*newest.columns, F.lit(country).cast("string").alias("country"))}
-        )
+        with scratch_scope():
+            current = scratch_table(newest.join(self._register().drop("file_id"), _VERSION, "left"))
+            fresh = current.where("unpacked_in IS NULL")
+            load = None if fresh.isEmpty() else self._load(archives.join(fresh, "file_id", "left_semi"))
+            placed = {
+                "feed_id": F.coalesce("feed_id", "file_id"),
+                "unpacked_in": F.coalesce("unpacked_in", F.lit(load)),
+                "country": F.lit(country).cast("string"),
+            }
+            self._latest_run.replace({"archives": current.withColumns(placed)})
 
     def stage_folder(self, folder: str, country: str | None = None) -> None:
         """Stage all archives at any depth of a folder."""
         self.stage(files_under(self._spark, folder, pattern="*.[zZ][iI][pP]"), country)
 
-    def _current(self) -> DataFrame:
-        """The archives of the latest run, each with the load and the ``feed_id`` under which it was unpacked."""
-        versions = self._unpacked.read_loads("versions", self._FILES).withColumnRenamed("file_id", "feed_id")
-        return self._latest_run.read("archives", f"{self._FILES}, country string").join(versions, _VERSION)
-
     def _read(self, table: str, schema: str) -> DataFrame:
-        staged = self._unpacked.read_loads(table, schema).drop("country")
-        return lookup(staged, self._current(), ["feed_id", LOAD_NO], "inner")
+        register = self._register().withColumnRenamed("unpacked_in", LOAD_NO)
+        loads = [load for (load,) in register.select(LOAD_NO).distinct().collect()]
+        staged = self._unpacked.read_loads(table, schema, loads).drop("country")
+        return lookup(staged, register, ["feed_id", LOAD_NO], "inner")
 
     def segments(self) -> DataFrame:
         """The segments of the latest run; ``feed_id`` is the id of their file."""

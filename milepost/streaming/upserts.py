@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.operators.lineage import scratch_scope
 from milepost.sinks.store import KeyedTable
 
 
@@ -14,12 +15,17 @@ def start_batches(
     """Pass each batch of new or changed rows to ``handle``, which must tolerate seeing a batch twice.
 
     Progress is kept in ``folder``, so a restart resumes where the stream stopped. Without an ``interval`` such
-    as ``"5 minutes"``, the query ends once it has worked off what has arrived.
+    as ``"5 minutes"``, the query ends once it has worked off what has arrived. A batch leaves no scratch data.
     """
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{folder}/_progress")
         .trigger(**trigger)
         .start()

@@ -87,13 +87,14 @@ def test_a_newer_download_replaces_only_its_own_source(spark, tables, tmp_path):
     assert rows(area.segments(), "url", "trip_id") == [("a", "T4"), ("c", "T3"), ("d", "T7")]
     assert rows(area.summary(), "feed_id", "segments") == [(3, 1), (4, 1), (5, 0), (7, 1)]
     assert len(list(tmp_path.glob("segments/load_no=2/source_key=*"))) == 2
+    assert len({os.path.dirname(file) for file in area.segments().inputFiles() if "source_key=" in file}) == 3
 
 
 def test_staging_resumes_with_the_unfinished_sources(spark, tables, tmp_path):
     area = staging.FeedStaging(spark, str(tmp_path))
     timetable = tables(*(feed(number, {"T": "Alder Birch"}) for number in (1, 2, 3))).timetable
     with support.stopped_before_publishing(2):
-        area.stage(timetable, None, sources_per_load=2)
+        area.stage(timetable, None, calls_per_load=5)
     assert rows(area.segments(), "feed_id") == [(1,), (2,)]
     assert rows(area.stage(timetable, None), "feed_id", "status") == [(1, "reused"), (2, "reused"), (3, "added")]
     assert rows(area.segments(), "feed_id") == [(1,), (2,), (3,)]
@@ -112,7 +113,7 @@ def test_only_changed_archives_are_unpacked_again(spark, tmp_path):
 
     (inbox / "lark.zip").write_bytes(zipped(feed_members({"new": "Alder Cedar"})))
     os.utime(inbox / "lark.zip", (2e9, 2e9))
-    with mock.patch.object(staging, "as_timetable", wraps=staging.as_timetable) as unpack:
+    with mock.patch.object(staging, "unpack", wraps=staging.unpack) as unpack:
         for _ in range(2):
             area.stage_folder(str(inbox), "DE")
     assert [call.args[0].count() for call in unpack.call_args_list] == [1]

@@ -7,6 +7,8 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from milepost.folders import Folder
+from milepost.operators.lineage import shared_folder
 from milepost.queries.inputs import input_file_triage
 from milepost.queries.statements import SQL_FOLDER, load_statements
 from milepost.queries.streams import stream_archive_intake
@@ -81,6 +83,8 @@ def test_intake_counts_each_delivery_once_and_unpacks_only_new_content(spark, tm
         unpacked_ids.extend(file_id for (file_id,) in rows(files, "file_id"))
         return triage(files)
 
+    scratch = Folder(spark, shared_folder(spark))
+    earlier_scratch = set(scratch.names())
     with mock.patch.object(archives, "triage", watched_triage):
         deliver(0)
         with support.stopped_before_publishing(2, "/register"):
@@ -93,6 +97,7 @@ def test_intake_counts_each_delivery_once_and_unpacks_only_new_content(spark, tm
     ]
     # Neither the repeat (4) nor the stale delivery (6) is opened; 5 is again because the stop lost its result.
     assert unpacked_ids == [1, 2, 5, 5, 7]
+    assert set(scratch.names()) <= earlier_scratch
 
 
 def test_intake_of_the_sample_archives(spark, sample_dir):
