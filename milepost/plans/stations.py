@@ -1,6 +1,6 @@
 """Physical stations across feeds, found by proximity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import from_grid, is_valid_point, to_grid
@@ -12,15 +12,17 @@ from milepost.plans.stops import resolve_parents
 _POINT = ["lat_e4", "lon_e4"]
 
 
-def point_clusters(stops: DataFrame, link_km: float = 0.1) -> DataFrame:
+def point_clusters(stops: DataFrame, link_km: float = 0.1, wanted: Column | None = None) -> DataFrame:
     """Group the located stops of all feeds that chains of short hops connect, whatever their names.
 
-    Each stop gets its cluster's least rounded point, and the cluster's numbers of stops and of feeds.
+    Each stop gets its cluster's least rounded point, and the cluster's numbers of stops and of feeds. A
+    condition ``wanted`` on the resolved stops chooses which are returned; the others still belong to the clusters.
     """
     located = checkpoint(
         resolve_parents(stops)
         .where(is_valid_point("lat", "lon"))
-        .select("feed_id", "stop_id", to_grid("lat").alias("lat_e4"), to_grid("lon").alias("lon_e4"))
+        .withColumn("wanted", F.lit(True) if wanted is None else wanted)
+        .select("feed_id", "stop_id", "wanted", to_grid("lat").alias("lat_e4"), to_grid("lon").alias("lon_e4"))
     )
     members = checkpoint(lookup(located, cluster_points(located, link_km), _POINT, "inner"))
     clusters = (
@@ -29,7 +31,7 @@ def point_clusters(stops: DataFrame, link_km: float = 0.1) -> DataFrame:
         .groupBy("cluster")
         .agg(F.min("least").alias("least"), F.sum("stops").alias("cluster_stops"), F.count("*").alias("cluster_feeds"))
     )
-    return lookup(members, clusters, ["cluster"], "inner").select(
+    return lookup(members.where("wanted"), clusters, ["cluster"], "inner").select(
         "feed_id",
         "stop_id",
         from_grid("least.lat_e4").alias("cluster_lat"),

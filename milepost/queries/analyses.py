@@ -1,9 +1,13 @@
 """Queries that compare modes, measure the network and fit models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.services import TRAIN
-from milepost.plans import comparison, detours, models, network, supply
+from milepost.jobs.transport import load_connections
+from milepost.operators.lineage import scratch_folder
+from milepost.plans import comparison, detours, journeys, models, network, supply
 from milepost.plans.transport_mart import build_mart
 from milepost.plans.transport_search import stations_served_by
 from milepost.plans.transport_trips import is_train, long_trips, observed_flights
@@ -11,6 +15,7 @@ from milepost.queries import rail, transport
 from milepost.sources.tables import Tables
 
 REPORT_YEAR = 2025
+TRAVEL_DAY = date(2025, 3, 12)
 
 
 def train_versus_plane(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +71,16 @@ def rail_shortest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.distances_from_hub(rail.rail_links(spark, data_dir))
 
 
+def direct_train_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all direct long-distance train connections, intermediate stops included; returns them as written."""
+    return load_connections(Tables(spark, data_dir).timetable, scratch_folder(spark, "connections"))
+
+
+def earliest_train_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early trains reach each station from the busiest hub on ``TRAVEL_DAY``, changing across operators."""
+    return journeys.earliest_arrivals(Tables(spark, data_dir).timetable, TRAVEL_DAY)
+
+
 def route_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each route is a train, also where its type is unreadable."""
     return models.predict_route_modes(Tables(spark, data_dir).timetable)

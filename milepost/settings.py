@@ -48,6 +48,9 @@ class TransportSettings:
     co2_intercity: float = option(0.009, "kg of CO2 per kilometre by intercity train")
     co2_suburban: float = option(0.0277, "kg of CO2 per kilometre by suburban train")
     co2_other_train: float = option(0.009, "kg of CO2 per kilometre by any other train")
+    high_speed_route_types: str = option("101", "route types that emit like high-speed trains, as range text")
+    intercity_route_types: str = option("102-103", "route types that emit like intercity trains, as range text")
+    suburban_route_types: str = option("109", "route types that emit like suburban trains, as range text")
     train_route_types: str = option(TRAIN_ROUTE_TYPES, "route types that are trains, as range text")
     air_route_types: str = option(AIR_ROUTE_TYPES, "route types that are flights, as range text")
     include_times: bool = option(False, "add departure and arrival times to timetable trips")
@@ -94,3 +97,19 @@ class FeedChoice:
     per_country: int = option(1, "catalogue feeds per country")
     feed_ids: tuple[str, ...] = option((), "catalogue ids to take instead of the best per country")
     max_feeds: int = option(40, "cap on the whole list of sources; 0 means all")
+
+
+@dataclass(frozen=True)
+class CatalogPicks:
+    """Which feeds of the catalogue a trains-and-planes run takes besides its listed inputs."""
+
+    countries: tuple[str, ...] = option(TRANSPORT_COUNTRIES, "target countries")
+    per_country: int = option(3, "catalogue feeds per country")
+
+
+@dataclass(frozen=True)
+class JourneyRules:
+    """When a traveller sets out, and how fast they change trains."""
+
+    start_seconds: int = option(6 * 3600, "earliest departure from the hub, in seconds of the service day")
+    change_seconds: int = option(300, "least time between arriving at a station and leaving it on another ride")
