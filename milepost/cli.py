@@ -2,22 +2,25 @@
 
 import inspect
 import logging
+import os
 import typing
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import MISSING, fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import landing, rail, transport
 from milepost.jobs.staging import ArchiveStaging, FeedStaging
-from milepost.plans import catalog, rail_search, transport_search
+from milepost.plans import catalog, journeys, rail_search, transport_search
 from milepost.plans.countries import clean_countries
 from milepost.queries.index import all_queries
 from milepost.session import build_session
-from milepost.settings import FeedChoice, RailSettings, TransportSettings
+from milepost.settings import CatalogPicks, FeedChoice, JourneyRules, RailSettings, TransportSettings
 from milepost.sinks.database import Database
 from milepost.sources.files import files_under
+from milepost.sources.lists import split_entries
 from milepost.sources.tables import Tables
 from milepost.streaming import aggregates
 from milepost.streaming.archives import ArchiveIntake
@@ -70,7 +73,10 @@ def _settings[Settings](kind: type[Settings], args: Namespace) -> Settings:
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
-    return Database(spark, args.jdbc_url, schema=args.schema, connections=args.connections, batch_size=args.batch_size)
+    password = os.environ[args.password_variable] if args.password_variable else None
+    given = {"user": args.user, "password": password, "driver": args.jdbc_class}
+    properties = {name: value for name, value in given.items() if value is not None}
+    return Database(spark, args.jdbc_url, properties, args.schema, args.connections, args.batch_size)
 
 
 def _transport(spark: SparkSession, args: Namespace) -> None:
@@ -79,10 +85,17 @@ def _transport(spark: SparkSession, args: Namespace) -> None:
     transport.load_from_tables(Tables(spark, args.data), run, settings)
 
 
+def _transport_lists(spark: SparkSession, args: Namespace) -> None:
+    """Build the trains-and-planes mart from the feeds that input lists, ignore lists and the catalogue choose."""
+    kinds = (transport.TransportRun, TransportSettings, CatalogPicks)
+    transport.load_from_lists(Tables(spark, args.data), *(_settings(kind, args) for kind in kinds))
+
+
 def _transport_files(spark: SparkSession, args: Namespace) -> None:
-    """Build the trains-and-planes mart from feed archives, unpacked feeds and flight lists."""
-    paths = {path: country.upper() or None for path, _, country in (given.partition("|") for given in args.inputs)}
-    transport.load_from_paths(spark, paths, _settings(transport.TransportRun, args), _settings(TransportSettings, args))
+    """Build the trains-and-planes mart from archives, workbooks, unpacked feeds and flight files at any depth."""
+    paths = dict(split_entries(spark.createDataFrame(zip(args.inputs), "line string")).collect())
+    run, settings = _settings(transport.TransportRun, args), _settings(TransportSettings, args)
+    transport.load_from_paths(spark, paths, run, settings, Tables(spark, args.data).airports if args.data else None)
 
 
 def _transport_restore(spark: SparkSession, args: Namespace) -> None:
@@ -131,10 +144,24 @@ def _stage_feeds(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Unpack feed archives into six tables, and flight lists into one."""
+    """Land archives, workbooks, unpacked feeds and flight files as tables, each kind in a folder of its own."""
     files = files_under(spark, *args.inputs)
     landing.land_archives(files, f"{args.target}/timetables")
+    landing.land_workbooks(files, f"{args.target}/workbooks")
+    landing.land_feed_folders(files, f"{args.target}/feed_folders")
     landing.land_flight_lists(files, f"{args.target}/flight_lists")
+    if args.data:
+        landing.land_flight_tables(files, Tables(spark, args.data).airports, f"{args.target}/flight_tables")
+
+
+def _connections(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of direct long-distance train connections, intermediate stops included."""
+    transport.load_connections(Tables(spark, args.data).timetable, args.target, _settings(TransportSettings, args))
+
+
+def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find how early trains reach each station from the busiest hub of a day."""
+    return journeys.earliest_arrivals(Tables(spark, args.data).timetable, args.day, _settings(JourneyRules, args))
 
 
 def _sources(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -199,17 +226,25 @@ def build_parser() -> ArgumentParser:
 
     transport_settings, rail_settings = (transport.TransportRun, TransportSettings), (rail.RailRun, RailSettings)
     command(_transport, *transport_settings, data=True)
-    command(_transport_files, *transport_settings).add_argument("inputs", nargs="+", help="PATH or 'PATH|COUNTRY'")
+    command(_transport_lists, *transport_settings, CatalogPicks, data=True)
+    from_files, land = command(_transport_files, *transport_settings), command(_land, target=True)
+    from_files.add_argument("inputs", nargs="+", help="PATH or 'PATH|CC', with a country code")
+    from_files.set_defaults(read_workbooks=True)
+    land.add_argument("inputs", nargs="+", help="files, or folders of them")
+    for sub in (from_files, land):
+        sub.add_argument("--data", help="folder with the airport list, which Parquet files of flights need")
     command(_transport_restore, *transport_settings).add_argument("snapshots", nargs="+")
     to_database = command(_transport_database)
     to_database.add_argument("--mart-folder", required=True)
-    rail_mart, rail_database = command(_rail, *rail_settings, data=True), command(
-        _rail_database, RailSettings, data=True
-    )
+    rail_mart = command(_rail, *rail_settings, data=True)
+    rail_database = command(_rail_database, RailSettings, data=True)
     for sub in (rail_mart, rail_database):
         sub.add_argument("--trip-stops", action="store_true", help="also load the table of all calls")
     for sub in (to_database, rail_database):
         sub.add_argument("--jdbc-url", required=True)
+        sub.add_argument("--jdbc-class", help="class that implements JDBC for the database, if the URL doesn't tell")
+        sub.add_argument("--user")
+        sub.add_argument("--password-variable", help="environment variable that holds the password")
         sub.add_argument("--schema", help="existing database schema for the tables")
         sub.add_argument("--connections", type=int, default=Database.connections, help="tasks that write at once")
         sub.add_argument("--batch-size", type=int, default=Database.batch_size, help="rows per insert")
@@ -218,7 +253,8 @@ def build_parser() -> ArgumentParser:
     archives.add_argument("--country", help="code of the country that the archives belong to")
     archives.add_argument("--data", help="folder with the country list and the night operators")
     command(_stage_feeds, data=True, target=True)
-    command(_land, target=True).add_argument("inputs", nargs="+", help="archives, or folders of them")
+    command(_connections, TransportSettings, data=True, target=True)
+    command(_arrivals, JourneyRules, data=True).add_argument("day", type=date.fromisoformat, help="YYYY-MM-DD")
     command(_sources, FeedChoice, data=True)
     stream = command(_stream, data=True, target=True)
     stream.add_argument("name", choices=STREAMED_TABLES)

@@ -57,12 +57,15 @@ def hints_at_night(label: ColumnOrName) -> Column:
 
 def estimated_co2_kg(settings: TransportSettings) -> Column:
     """Emissions of a trip row: its distance times the factor of its mode, class or train type."""
-    name, train_type = F.col("specificite"), F.col("train_type")
+
+    def is_of_class(route_types: str, *names: str) -> Column:
+        return F.col("specificite").isin(*names) | in_ranges("train_type", route_types)
+
     factor = (
         F.when(F.col("transport_type") == PLANE, settings.co2_air)
-        .when((name == "TGV") | (train_type == 101), settings.co2_high_speed)
-        .when(name.isin("Intercite", "Intercity") | train_type.isin(102, 103), settings.co2_intercity)
-        .when((name == "RER") | (train_type == 109), settings.co2_suburban)
+        .when(is_of_class(settings.high_speed_route_types, "TGV"), settings.co2_high_speed)
+        .when(is_of_class(settings.intercity_route_types, "Intercite", "Intercity"), settings.co2_intercity)
+        .when(is_of_class(settings.suburban_route_types, "RER"), settings.co2_suburban)
         .otherwise(settings.co2_other_train)
     )
     return F.col("distance_km") * factor

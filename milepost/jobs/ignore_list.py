@@ -21,9 +21,14 @@ class IgnoreList:
         """The listed URLs; none before the first update."""
         return self._store.read(_TABLE, _SCHEMA) if self._store.loads() else no_rows(self._store.spark, _SCHEMA)
 
-    def update(self, barren: DataFrame, listed_elsewhere: DataFrame | None = None) -> DataFrame:
-        """Add the ``barren`` URLs and those of other lists; returns each URL with ``was_listed`` and ``is_barren``."""
-        listed = self.urls() if listed_elsewhere is None else self.urls().union(listed_elsewhere)
+    def update(self, barren: DataFrame, listed_elsewhere: DataFrame | None = None, reset: bool = False) -> DataFrame:
+        """Add the ``barren`` URLs and those of other lists, after forgetting the stored ones if ``reset`` is set.
+
+        Returns each URL with ``was_listed`` and ``is_barren``.
+        """
+        listed = self.urls().limit(0) if reset else self.urls()
+        if listed_elsewhere is not None:
+            listed = listed.union(listed_elsewhere)
         merged = checkpoint(merge_ignore_list(listed, barren))
         self._store.replace({_TABLE: merged.select("url").orderBy("url")})
         return merged

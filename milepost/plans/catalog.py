@@ -11,7 +11,7 @@ from milepost.operators.joins import lookup
 from milepost.operators.numbering import number_rows, page
 from milepost.operators.selection import top_per_group
 from milepost.plans.feeds import newest_downloads
-from milepost.settings import TRANSPORT_COUNTRIES, FeedChoice
+from milepost.settings import TRANSPORT_COUNTRIES, CatalogPicks, FeedChoice
 
 # Words in a catalogue entry that suggest a national rail feed; each scores one point.
 RAIL_WORDS = ("rail", "railway", "train", "railways", "national", "sncf", "db", "tgv", "ic", "intercity")
@@ -92,11 +92,9 @@ def url_countries(catalog: DataFrame) -> DataFrame:
 
     ``countries`` counts all that it gives, which exposes names as common as ``latest.zip``.
     """
-    urls = catalog.select(
-        "row_no", F.upper(trimmed("country_code")).alias("country"), F.explode(
-            F.array(_given("url_latest"), _given("url_direct"))
-        ).alias("url")
-    ).where("country IS NOT NULL AND url IS NOT NULL")
+    country = F.upper(trimmed("country_code")).alias("country")
+    url = F.explode(F.array(_given("url_latest"), _given("url_direct"))).alias("url")
+    urls = catalog.select("row_no", country, url).where("country IS NOT NULL AND url IS NOT NULL")
     keys = urls.withColumn("file_name", url_file_name("url")).unpivot(
         ["row_no", "country"], ["url", "file_name"], "kind", "lookup"
     )
@@ -142,6 +140,21 @@ def manifest(entries: DataFrame, ignored: DataFrame, catalog: DataFrame) -> Data
     return number_rows(resolved, ["file_id", "line_no"], "position").select("entry", "position", "answer.*")
 
 
+def listed_feeds(entries: DataFrame, ignored: DataFrame, catalog: DataFrame, picks: CatalogPicks) -> DataFrame:
+    """The ``url`` and ``listed_country`` of a run's inputs: the manifest, then the first feeds of the catalogue.
+
+    Ignored addresses go, and a repeated one counts once, with its first country.
+    """
+    listed = manifest(entries, ignored, catalog).selectExpr("entry AS url", "country", "1 AS origin", "position")
+    picked = first_feeds(catalog, picks.countries, picks.per_country).join(ignored, "url", "left_anti")
+    place = F.when(F.col("country").isNotNull(), F.struct("origin", "position"))
+    return (
+        listed.union(picked.selectExpr("url", "country", "2", "row_no"))
+        .groupBy("url")
+        .agg(F.min_by("country", place).alias("listed_country"))
+    )
+
+
 def barren_urls(feeds: DataFrame, trips: DataFrame) -> DataFrame:
     """The URLs whose newest download is the ``source`` of none of the long ``trips``."""
     newest = newest_downloads(feeds).selectExpr("string(feed_id) AS source", "url")

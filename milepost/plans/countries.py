@@ -44,8 +44,9 @@ def with_listed_country(rows: DataFrame, column: str, countries: DataFrame | Non
 
 
 def default_countries(feeds: DataFrame, fallback: str | None = None) -> DataFrame:
-    """Each feed's ``default_country`` by the built-in names, which need no country list."""
-    return feeds.select("feed_id", F.coalesce(country_code("country"), F.lit(fallback)).alias("default_country"))
+    """Each feed's ``default_country``: the one it was listed with, if the feeds are listed, else by built-in names."""
+    code = F.col("listed_country") if "listed_country" in feeds.columns else country_code("country")
+    return feeds.select("feed_id", F.coalesce(code, F.lit(fallback)).alias("default_country"))
 
 
 def feed_countries(feeds: DataFrame, countries: DataFrame) -> DataFrame:

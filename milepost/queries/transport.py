@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import transport as job
+from milepost.operators.joins import ENDS
 from milepost.operators.lineage import checkpoint, scratch_folder
 from milepost.plans import flights, quality, transport_mart
 from milepost.plans import transport_search as search
@@ -106,6 +107,20 @@ def transport_mart_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read_mart(spark, run.mart_folder).named()
 
 
+def transport_mart_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on the delivered folder tree; returns the written trajets with their names."""
+    tables, run = Tables(spark, data_dir), job.TransportRun(scratch_folder(spark, "transport-mart"))
+    job.load_from_folder_tree(tables.deliveries, run, airports=tables.airports)
+    return job.read_mart(spark, run.mart_folder).named()
+
+
+def transport_mart_from_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on what the lists and the catalogue name; returns the trajets with names and countries."""
+    run = job.TransportRun(scratch_folder(spark, "transport-mart"))
+    job.load_from_lists(Tables(spark, data_dir), run)
+    return job.read_mart(spark, run.mart_folder).named(*(f"{end}_pays AS {end}_country" for end in ENDS))
+
+
 def transport_mart_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the mart into an embedded database; returns the trajets it then holds, with their names."""
     with embedded_database(spark) as database:
@@ -115,12 +130,12 @@ def transport_mart_database_load(spark: SparkSession, data_dir: str) -> DataFram
 
 def trip_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of trips for each of ``TRIP_REQUESTS``."""
-    return answer(search.search_trips, _mart(spark, data_dir), TRIP_REQUESTS)
+    return answer(search.search_trips, _mart(spark, data_dir).stored(), TRIP_REQUESTS)
 
 
 def trajet_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of trajets for each of ``TRAJET_REQUESTS``."""
-    return answer(search.search_trajets, _mart(spark, data_dir), TRAJET_REQUESTS)
+    return answer(search.search_trajets, _mart(spark, data_dir).stored(), TRAJET_REQUESTS)
 
 
 def station_search(spark: SparkSession, data_dir: str) -> DataFrame:

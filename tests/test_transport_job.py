@@ -26,9 +26,8 @@ def tables(spark, tmp_path_factory):
 
 
 def published(spark, run, *more):
-    return rows(
-        job.read_mart(spark, run.mart_folder).named(), "trajet_id", "departure_station", "arrival_station", *more
-    )
+    named = job.read_mart(spark, run.mart_folder).named("departure_pays")
+    return rows(named, "trajet_id", "departure_station", "arrival_station", *more)
 
 
 def test_a_run_publishes_reports_and_lists_barren_feeds(spark, tables, run, tmp_path):
@@ -72,6 +71,44 @@ def test_the_old_mart_outlasts_an_empty_run_and_a_stopped_one(spark, tables, run
     assert published(spark, run) == [(1, "Cedar", "Dale")]
 
 
+def test_a_stopped_run_does_not_shorten_the_inputs_of_its_rerun(spark, tables, run):
+    run = replace(run, skip_ignored=True)
+    inputs = tables(feed(1, {"T": "Alder Birch"}, "u", at(1)), feed(2, {}, "u", at(2)), feed(3, {"T": "Cedar Dale"}))
+    with support.stopped_before_publishing(1, "/mart"):
+        job.load_from_tables(inputs, run)
+    job.load_from_tables(inputs, run)
+    assert published(spark, run) == [(1, "Alder", "Birch"), (2, "Cedar", "Dale")]
+    assert rows(run.ignore_list(spark).urls()) == [("u",)]
+
+
+def test_lists_and_catalogue_choose_the_feeds_and_their_countries(spark, tables, run):
+    offers = enumerate({"listed.zip": "ES", "picked.zip": "it", "ignored.zip": "IT"}.items())
+    inputs = tables(
+        feed(1, {"T": "Alder Birch"}, "listed.zip"),
+        feed(2, {"T": "Cedar Dale"}, "picked.zip"),
+        feed(3, {"T": "Alder Dale"}, "ignored.zip"),
+        feed(4, {"T": "Birch Dale"}, "unlisted.zip"),
+        feed(5, {"T": "Birch Cedar"}, "emptied"),
+        feed(6, {}, "emptied", at(2)),
+        feed(7, {"T": "Cedar Elm"}, "stateless"),
+        {
+            "feed_catalog": [(row_no, *[None] * 7, country, None, url) for row_no, (url, country) in offers],
+            "source_files": [
+                (1, "input_list", "in", at(1), b"listed.zip|de\nemptied\nstateless\nnever fetched"),
+                (2, "ignore_list", "out", at(1), b"ignored.zip"),
+            ],
+        },
+    )
+    job.load_from_lists(inputs, run)
+    expected = [(1, "Alder", "Birch", "DE"), (2, "Cedar", "Elm", None), (3, "Cedar", "Dale", "IT")]
+    assert published(spark, run, "departure_pays") == expected
+    assert rows(run.reports(spark).read("skipped"), "url") == [("emptied",), ("never fetched",)]
+    assert rows(run.ignore_list(spark).urls()) == [("emptied",), ("ignored.zip",)]
+
+    job.load_from_lists(inputs, replace(run, reset_ignore_list=True))
+    assert len(published(spark, run)) == 4 and rows(run.ignore_list(spark).urls()) == [("emptied",)]
+
+
 def test_appending_keeps_ids_and_adds_nothing_twice(spark, tables, run):
     run = replace(run, append=True)
     job.load_from_tables(tables(feed(1, {"T": "Birch Cedar"})), run)
@@ -103,14 +140,20 @@ def test_raw_files_of_every_kind_make_one_mart(spark, run):
         ("day.zip", zipped(feed_members({"T": "Alder Birch"}))),
         ("night.xlsx", support.workbook(sheets)),
         ("air.csv", b"from,to,from_lat,from_lon,to_lat,to_lon\nYew,Zinnia,40,3,50,8\nZinnia,Yew,50,8,40,3"),
+        *((f"deep/er/{name}", text.encode()) for name, text in feed_members({"T": "Alder Dale"}).items()),
+        ("air.parquet", support.parquet_file(adep=["ZZZA"], ades=["ZZZB"])),
         ("spoilt.zip", b"PK and no more", at(2)),
         ("spoilt.zip", zipped(feed_members({"T": "Cedar Dale"})), at(1)),
     )
-    job.load_from_files(files, run, TransportSettings(read_workbooks=True))
+    airports = [("ZZZA", "40", "3", "ES"), ("ZZZB", "50", "8", "DE")]
+    airports = frame(spark, airports, "icao string, lat string, lon string, country string")
+    job.load_from_folder_tree(files, run, airports=airports)
     assert published(spark, run, "is_night") == [
         (1, "Yew", "Zinnia", False),
-        (2, "Alder", "Birch", False),
-        (3, "Birch", "Cedar", True),
+        (2, "ZZZA", "ZZZB", False),
+        (3, "Alder", "Birch", False),
+        (4, "Alder", "Dale", False),
+        (5, "Birch", "Cedar", True),
     ]
     assert rows(run.reports(spark).read("skipped"), "url", "verdict") == [("spoilt.zip", "corrupt")]
 
