@@ -1,5 +1,9 @@
 """Station matching on made-up stops whose true stations are known."""
 
+import math
+import re
+from collections import Counter
+
 from milepost.queries.timetables import station_fuzzy_matching
 from tests.support import at, partition_of, rows, write_tables
 
@@ -52,3 +56,17 @@ def test_every_dirty_stop_gets_exactly_one_station(spark, dirty_dir):
     stops = spark.read.parquet(f"{dirty_dir}/gtfs_stops.parquet").select("feed_id", "stop_id").dropna().distinct()
     assert [stop[:2] for stop in found] == rows(stops)
     assert all(station_id for *_, station_id in found)
+
+
+def test_pairwise_precision_and_recall_on_the_sample(spark, sample_dir):
+    # The sample's publishers each wrap the number of the true place in their own kind of stop id.
+    place_number = re.compile(r"(?:Area:[A-Z]*|[a-z]+:\d+:|80+)?(\d+)")
+    matched = rows(station_fuzzy_matching(spark, sample_dir), "stop_id", "station_id")
+    labelled = [(place[1], station) for stop_id, station in matched if (place := place_number.match(stop_id))]
+
+    def n_pairs(labels):
+        return sum(math.comb(count, 2) for count in Counter(labels).values())
+
+    true_pairs, found_pairs = map(n_pairs, zip(*labelled))
+    assert len(labelled) > 0.9 * len(matched)
+    assert n_pairs(labelled) / found_pairs >= 0.98 and n_pairs(labelled) / true_pairs >= 0.95
