@@ -68,10 +68,8 @@ class FeedStaging:
         # One load's sources, which are at most sources_per_load.
         keys = F.broadcast(entries.select("feed_id", "source_key"))
         with scratch_scope():
-            tables = {
-                "segments": extract_segments(timetable, countries).join(keys, "feed_id").hint("rebalance", "source_key"),
-                "register": others.unionByName(entries, allowMissingColumns=True),
-            }
+            segments = extract_segments(timetable, countries).join(keys, "feed_id").hint("rebalance", "source_key")
+            tables = {"segments": segments, "register": others.unionByName(entries, allowMissingColumns=True)}
             self._store.append(tables, partition_by={"segments": "source_key"})
 
     def stage(

@@ -1,6 +1,6 @@
 """Finding similar sets, however large, from fixed-size samples of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup
@@ -33,8 +33,8 @@ def _candidates(shapes: DataFrame) -> DataFrame:
     lows = F.map_from_arrays("sketch.bin", "sketch.extremes.low")
 
     def value(number: Column) -> Column:
-        lenders = F.transform("sketch", lambda own: F.struct(F.xxhash64(number, own.bin), own.extremes.low.alias("low")))
-        return F.coalesce(F.try_element_at("lows", number), F.array_min(lenders).low)
+        lenders = F.transform("sketch", lambda own: F.struct(F.xxhash64(number, own.bin), own.extremes.alias("lent")))
+        return F.coalesce(F.try_element_at("lows", number), F.array_min(lenders).lent.low)
 
     def signature(band: Column) -> Column:
         return F.xxhash64(F.transform(F.sequence(band, F.lit(_BINS - 1), F.lit(_BANDS)), value))

@@ -33,7 +33,7 @@ def matching(rows: DataFrame, *filters: Column | None) -> DataFrame:
 
 
 def referring_to(facts: DataFrame, reference: str, dimension: DataFrame, *filters: Column | None) -> DataFrame:
-    """The facts whose ``reference`` is the key, or first column, of a matching row. Without filters there is no join."""
+    """The facts whose ``reference`` is the key, or first column, of a matching row. No filters, no join."""
     if all(condition is None for condition in filters):
         return facts
     keys = matching(dimension, *filters).select(F.col(dimension.columns[0]).alias(reference))

@@ -63,10 +63,11 @@ def direct_connections(timetable: Timetable, settings: TransportSettings = Trans
         F.expr("transform(calls, call -> call.departure - origin) AS departures"),
     ).agg(F.count("*").alias("trains"), F.count_if("is_night").alias("night_trains"))
 
+    direct_km = great_circle_km("start.lat", "start.lon", "finish.lat", "finish.lon")
     rides = (
         patterns.selectExpr("*", "posexplode(stations) AS (boarded, start)")
         .selectExpr("*", "posexplode(slice(stations, boarded + 2, size(stations))) AS (passed, finish)")
-        .withColumn("km", great_circle_km("start.lat", "start.lon", "finish.lat", "finish.lon") * settings.detour_factor)
+        .withColumn("km", direct_km * settings.detour_factor)
         .where((F.col("km") > 0) & (F.col("km") >= settings.min_distance_km))
     )
     # A train that calls at a station twice has several rides for one pair, of which only the widest counts it.
@@ -75,8 +76,8 @@ def direct_connections(timetable: Timetable, settings: TransportSettings = Trans
         " AND NOT array_contains(slice(stations, boarded + passed + 3, size(stations)), finish)"
     )
     seconds = F.expr("arrivals[boarded + passed + 1] - departures[boarded]")
-    ends = (("start", "from"), ("finish", "to"))
-    return rides.groupBy(*(F.col(f"{end}.{axis}").alias(f"{name}_{axis}") for end, name in ends for axis in _STATION)).agg(
+    pair = ("start.lat AS from_lat", "start.lon AS from_lon", "finish.lat AS to_lat", "finish.lon AS to_lon")
+    return rides.groupBy(*map(F.expr, pair)).agg(
         F.max("km").alias("distance_km"),
         *(F.sum(F.when(counts, F.col(name))).alias(name) for name in ("trains", "night_trains")),
         F.min(F.when(seconds > 0, seconds)).alias("fastest_seconds"),

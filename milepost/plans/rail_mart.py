@@ -110,8 +110,8 @@ class RailMart:
 
     def _with_times(self, facts: DataFrame) -> DataFrame:
         # A day has 86,400 seconds, and a key of eight digits names fewer than four million dates.
-        times, dates = F.broadcast(self.dim_time.selectExpr("time_key", "time_value AS time")), F.broadcast(self.dim_date)
-        timed = lookup(lookup_ends(facts, times, ["time_key"]), dates, ["date_key"])
+        times = F.broadcast(self.dim_time.selectExpr("time_key", "time_value AS time"))
+        timed = lookup(lookup_ends(facts, times, ["time_key"]), F.broadcast(self.dim_date), ["date_key"])
         return timed.select(*facts.columns, *end_columns("time"), "date_value")
 
     def violations(self) -> DataFrame:

@@ -58,10 +58,9 @@ def test_mirrors_among_the_sample_feeds(spark, sample_dir):
 @pytest.mark.parametrize("data", ["sample_dir", "dirty_dir"])
 def test_distinct_counts_are_close(spark, request, data):
     folder = request.getfixturevalue(data)
-    counts = "SELECT feed_id, count(*), count(DISTINCT trip_id), count(DISTINCT stop_id) FROM gtfs_stop_times GROUP BY 1"
-    for estimate, exact in zip(
-        rows(timetables.feed_cardinalities_approx(spark, folder)), rows(run_sql(folder, counts)), strict=True
-    ):
+    counts = "feed_id, count(*), count(DISTINCT trip_id), count(DISTINCT stop_id)"
+    counted = rows(run_sql(folder, f"SELECT {counts} FROM gtfs_stop_times GROUP BY 1"))
+    for estimate, exact in zip(rows(timetables.feed_cardinalities_approx(spark, folder)), counted, strict=True):
         assert estimate[:2] == exact[:2] and estimate[2:] == pytest.approx(exact[2:], rel=0.02)
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from milepost.plans import journeys
 from milepost.settings import JourneyRules
 from milepost.sources.tables import Tables
-from tests.support import PLACES, at, feed, rows, write_tables
+from tests.support import PLACES, at, feed, write_tables
 
 NAMES = {point: name for name, point in PLACES.items()}
 SERVICE_DAY = date(2025, 1, 5)

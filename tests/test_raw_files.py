@@ -73,7 +73,8 @@ def test_triage_gives_every_file_a_verdict(spark):
 
 
 def test_members_are_read_by_header_whatever_their_quoting(spark):
-    stops = b'\xef\xbb\xbf"stop_name",extra,stop_id,stop_name\r\n"A, ""B""\r\nC",x, 1 ,second\r\n\r\n""\r\nbad \xff,,2,,surplus'
+    header = b'\xef\xbb\xbf"stop_name",extra,stop_id,stop_name\r\n'
+    stops = header + b'"A, ""B""\r\nC",x, 1 ,second\r\n\r\n""\r\nbad \xff,,2,,surplus'
     files = delivered(spark, ("a.zip", zipped({"stops.txt": "stop_id\nearlier", "nested/stops.txt": stops})))
     expected = [(" 1 ", 'A, "B"\r\nC', None), ("2", "bad �", None), (None, None, None)]
     tables = archives.unpack(files).tables
