@@ -1,16 +1,17 @@
 """Compares items that share a key in tiles of bounded size, and turns the links into classes.
 
-Every item lies in one block: items of one size band that are likely to resemble each other. A tile is a pair of
-blocks that share a key and whose bands are equal or adjacent. So no pair is compared twice, however many keys it
-shares, and a huge group of near copies spreads over many tasks. Pairs never become rows: a tile reports for each
-item how many links it found and the least item it is connected with.
+Every item lies in one block: items of one size band that are likely to resemble each other. Two blocks must meet
+if they share a key and their bands are equal or adjacent. A tile is a block with so many of its lighter partners
+as weigh about one full block. So no pair is compared twice, however many keys it shares, and a huge group of near
+copies spreads over many tasks. Pairs never become rows: a tile reports for each item how many links it found and
+the least item it is connected with.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.kernels.arrays import least_connected
@@ -21,7 +22,7 @@ from milepost.operators.lineage import scratch_table
 BLOCK_ITEMS = 1024
 _BLOCK_VALUES = 1 << 20
 
-# Takes the values of the left and right items and a matrix of the pairs to test; returns a matrix of the links.
+# Takes the values of two lists of items and a matrix of the pairs to test; returns a matrix of the links.
 Comparison = Callable[[pa.Array, pa.Array, np.ndarray], np.ndarray]
 
 
@@ -41,40 +42,56 @@ def with_representatives(rows: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(items: DataFrame, keys: DataFrame, block_items: int) -> DataFrame:
-    """Gather items by band around the least item they share a key with, and split what is too much for a block."""
+def _anchors(keys: DataFrame) -> DataFrame:
+    """For each item, the least item it shares a key with."""
     first_holders = keys.groupBy("key").agg(F.min("item").alias("anchor"))
     anchors = lookup(keys, first_holders, ["key"], "inner").groupBy("item").agg(F.min("anchor").alias("anchor"))
-    anchored = scratch_table(items.select("item", "band", "size").join(anchors, "item"))
-    share = F.greatest("size", F.lit(_BLOCK_VALUES // block_items))
-    parts = anchored.groupBy("anchor", "band").agg(F.ceil(F.sum(share) / _BLOCK_VALUES).alias("parts"))
-    part = F.pmod(F.xxhash64("item"), F.coalesce("parts", F.lit(1)))
-    split = lookup(anchored, parts.where("parts > 1"), ["anchor", "band"])
-    return split.select("item", "band", F.xxhash64("anchor", "band", part).alias("block"))
+    return anchors.withColumn("component", F.lit(None).cast("bigint"))
 
 
-def _tiles(blocks: DataFrame, keys: DataFrame) -> DataFrame:
-    holders = scratch_table(
-        keys.join(blocks, "item").groupBy("key", "block", "band").agg(F.max("leading").alias("leading"))
-    )
-    smaller = holders.where("leading").select("key", F.col("block").alias("other"), F.col("band").alias("lower_band"))
+def _blocks(anchored: DataFrame, block_items: int) -> DataFrame:
+    """Gather items by band and by their known component or else their anchor; split what is too much for a block."""
+    cell = F.xxhash64(F.isnull("component"), F.coalesce("component", "anchor"), "band")
+    anchored = scratch_table(anchored.select("item", "band", "size", "anchor", "component", cell.alias("cell")))
+    total = F.sum(F.greatest("size", F.lit(_BLOCK_VALUES // block_items)))
+    cells = anchored.groupBy("cell").agg(total.alias("total"), F.ceil(total / _BLOCK_VALUES).alias("parts"))
+    block = F.xxhash64("cell", F.pmod(F.xxhash64("item"), "parts"))
+    placed = lookup(anchored, cells, ["cell"]).withColumns({"block": block, "weight": F.expr("total DIV parts")})
+    return scratch_table(placed.drop("cell", "total"))
+
+
+def _holders(blocks: DataFrame, keys: DataFrame) -> DataFrame:
+    held = keys.join(blocks, "item").groupBy("key", "band", "component", F.struct("weight", "block").alias("own"))
+    return held.agg(F.max("leading").alias("leading"))
+
+
+def _all_meetings(holders: DataFrame) -> DataFrame:
+    holders = scratch_table(holders)
+    lower = holders.where("leading").selectExpr("key", "own AS other", "band AS lower_band", "component AS theirs")
+    return lower.join(holders, "key").where("band - lower_band IN (0, 1) AND (component = theirs) IS NOT TRUE")
+
+
+def _tiles(meetings: DataFrame) -> DataFrame:
+    """The blocks of each tile ``(left, part)``, and whether each ``is_right`` of the comparison."""
+    pairs = meetings.select(F.greatest("own", "other").block.alias("left"), F.least("own", "other").alias("right"))
+    filled = F.sum("right.weight").over(Window.partitionBy("left").orderBy("right"))
     return (
-        smaller.join(holders, "key")
-        .where((F.col("band") - F.col("lower_band")).between(0, 1))
-        .select(F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-        .distinct()
+        pairs.distinct()
+        .withColumn("part", F.floor((filled - 1) / _BLOCK_VALUES))
+        .withColumn("block", F.explode(F.array("left", "right.block")))
+        .groupBy("left", "part", "block")
+        .agg(F.max(F.col("block") == F.col("right.block")).alias("is_right"))
     )
 
 
 def _compare_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     tile = tile.sort_by("item")
     items, copies, values = tile["item"].to_numpy(), tile["copies"].to_numpy(), tile["values"].combine_chunks()
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("left", "right"))
-    wanted = np.ones((len(left), len(right)), bool)
-    if len(left) == len(tile):
-        wanted = np.triu(wanted, 1)
-    rows, columns = np.nonzero(compare(values.take(left), values.take(right), wanted))
-    tails, heads = left[rows], right[columns]
+    is_left = tile["block"].to_numpy() == tile["left"].to_numpy()
+    left, right = np.flatnonzero(is_left), np.flatnonzero(tile["is_right"].to_numpy())
+    wanted = ~is_left[right, None] | (right[:, None] < left)
+    rows, columns = np.nonzero(compare(values.take(right), values.take(left), wanted))
+    tails, heads = right[rows], left[columns]
     n_links = np.zeros(len(tile), np.int64)
     np.add.at(n_links, tails, copies[heads])
     np.add.at(n_links, heads, copies[tails])
@@ -83,24 +100,32 @@ def _compare_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     return pa.table({"item": items[linked], "least": least[linked], "n_links": n_links[linked]})
 
 
-def compare_in_tiles(items: DataFrame, keys: DataFrame, compare: Comparison, block_items: int) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("item <> least").select("item", "least").toDF("node", "neighbour"))
+
+
+def compare_in_tiles(
+    items: DataFrame, keys: DataFrame, compare: Comparison, block_items: int
+) -> DataFrame:
     """Test at least all pairs that share a key which is ``leading`` for the item of the lower or the same band.
 
     ``items`` is a stored table of ``(item, copies, band, size, values)``, where ``size`` counts the values, and
     ``keys`` one of ``(item, key, leading)``. Returns ``(item, least, n_links)`` per tile and linked item.
     """
-    blocks = scratch_table(_blocks(items, keys, block_items))
-    sides = _tiles(blocks, keys).withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    placed = items.select("item", "copies", "values").join(blocks.drop("band"), "item").join(sides, "block")
-    return placed.groupBy("left", "right").applyInArrow(
-        lambda tile: _compare_tile(tile, compare), "item bigint, least bigint, n_links bigint"
-    )
+
+    def compared(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+        placed = items.select("item", "copies", "values").join(blocks.select("item", "block"), "item")
+        tiles = placed.join(_tiles(meetings), "block").groupBy("left", "part")
+        schema = "item bigint, least bigint, n_links bigint"
+        return scratch_table(tiles.applyInArrow(lambda tile: _compare_tile(tile, compare), schema))
+
+    blocks = _blocks(items.join(_anchors(keys), "item"), block_items)
+    return compared(blocks, _all_meetings(_holders(blocks, keys)))
 
 
 def with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``n_links`` to the rows of ``with_representatives``, given the links of their items."""
-    links = scratch_table(links)
-    components = connected_components(links.where("item <> least").select("item", "least").toDF("node", "neighbour"))
+    components = _components(links)
     least = components.groupBy("component").agg(F.min("node").alias("component_id"))
     classes = (
         lookup(components, least, ["component"], "inner")
