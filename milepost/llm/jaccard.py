@@ -119,12 +119,17 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def similarity_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, block_items: int = tiles.BLOCK_ITEMS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    block_items: int = tiles.BLOCK_ITEMS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns one row per ``doc_id`` with ``n_shingles``, ``component_id`` (the least id that links lead to) and
     ``n_links`` (other documents linked directly). Words are separated by ASCII white space, with A-Z lower-cased.
+    Without ``count_links`` that column is left out, and a huge group of near copies takes about linear time.
 
     A text of fewer words is one shingle; a null or wordless text has none and links with nothing. Texts of any
     length are taken whole. Rows without an id are left out, and of rows that share one, the largest set counts.
@@ -137,9 +142,9 @@ def similarity_classes(
         members = scratch_table(tiles.with_representatives(_screen(texts, width, ratio)))
         sets = scratch_table(_promising_sets(texts, members, width, ratio))
         compare = partial(similar_sets, threshold=ratio)
-        links = tiles.compare_in_tiles(sets, _prefixes(sets, ratio), compare, block_items)
+        links = tiles.compare_in_tiles(sets, _prefixes(sets, ratio), compare, block_items, count_links)
         classes = tiles.with_classes(members, links).withColumnsRenamed({"id": "doc_id", "size": "n_shingles"})
-        return keep(classes.select("doc_id", "n_shingles", "component_id", "n_links"))
+        return keep(classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -148,7 +153,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     Of rows that share the id, one with the longest text stays.
     """
     doc_id = F.col("doc_id").cast("bigint")
-    surplus = similarity_classes(docs, width, threshold).where("doc_id <> component_id")
+    surplus = similarity_classes(docs, width, threshold, count_links=False).where("doc_id <> component_id")
     kept = corpus.without(docs, doc_id, surplus.select("doc_id"))
     repeated = scratch_table(docs.groupBy(doc_id.alias("key")).count().where("count > 1").select("key").dropna())
     if repeated.isEmpty():

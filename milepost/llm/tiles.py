@@ -71,6 +71,13 @@ def _all_meetings(holders: DataFrame) -> DataFrame:
     return lower.join(holders, "key").where("band - lower_band IN (0, 1) AND (component = theirs) IS NOT TRUE")
 
 
+def _chained_meetings(holders: DataFrame) -> DataFrame:
+    """Let each block meet only the next one that holds a key."""
+    along = Window.partitionBy("key").orderBy("band", "own.block")
+    chained = holders.withColumns({"other": F.lag("own").over(along), "lower_band": F.lag("band").over(along)})
+    return chained.where("band - lower_band IN (0, 1)")
+
+
 def _tiles(meetings: DataFrame) -> DataFrame:
     """The blocks of each tile ``(left, part)``, and whether each ``is_right`` of the comparison."""
     pairs = meetings.select(F.greatest("own", "other").block.alias("left"), F.least("own", "other").alias("right"))
@@ -105,12 +112,16 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def compare_in_tiles(
-    items: DataFrame, keys: DataFrame, compare: Comparison, block_items: int
+    items: DataFrame, keys: DataFrame, compare: Comparison, block_items: int, count_links: bool = True
 ) -> DataFrame:
     """Test at least all pairs that share a key which is ``leading`` for the item of the lower or the same band.
 
     ``items`` is a stored table of ``(item, copies, band, size, values)``, where ``size`` counts the values, and
     ``keys`` one of ``(item, key, leading)``. Returns ``(item, least, n_links)`` per tile and linked item.
+
+    The links in a group of near copies grow with its square, and so does the work to count them. Without
+    ``count_links``, the blocks of a large group first meet only along a chain, and what that connects is not
+    compared again. The components are the same, but ``n_links`` means nothing.
     """
 
     def compared(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -120,7 +131,13 @@ def compare_in_tiles(
         return scratch_table(tiles.applyInArrow(lambda tile: _compare_tile(tile, compare), schema))
 
     blocks = _blocks(items.join(_anchors(keys), "item"), block_items)
-    return compared(blocks, _all_meetings(_holders(blocks, keys)))
+    crowded = blocks.where("parts > 1")
+    if count_links or crowded.isEmpty():
+        return compared(blocks, _all_meetings(_holders(blocks, keys)))
+    first_links = compared(crowded, _chained_meetings(_holders(crowded, keys)))
+    known = _components(first_links).toDF("item", "component")
+    blocks = _blocks(blocks.drop("component").join(known, "item", "left"), block_items)
+    return first_links.union(compared(blocks, _all_meetings(_holders(blocks, keys))))
 
 
 def with_classes(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, corpus, width, percen
     assert by_id(found) == all_pairs(corpus, width, percent)
 
 
+def test_classes_are_the_same_when_connected_blocks_are_not_compared(spark, corpus):
+    found = jaccard.similarity_classes(documents(spark, corpus), block_items=4, count_links=False)
+    assert by_id(found) == {doc_id: row[:3] for doc_id, row in all_pairs(corpus).items()}
+
+
 def test_buckets_that_are_thinned_on_the_way_lose_nothing(spark, corpus, monkeypatch):
     monkeypatch.setattr(recurrence, "_THINNED_FROM", 50)
     monkeypatch.setattr(jaccard, "_SLICE_BYTES", 1000)
