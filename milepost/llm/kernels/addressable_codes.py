@@ -19,6 +19,7 @@ from milepost.llm.kernels.arrays import to_offsets
 
 _MAGIC = b"DAC1"
 _RANK_STEP = 512
+_BITS_PER_MARK = 1 + 32 / _RANK_STEP
 _MAX_LEVELS = 4
 
 
@@ -28,7 +29,7 @@ def best_widths(ids: np.ndarray) -> list[int]:
     reaching = [len(ids), *(np.count_nonzero(ids >= 1 << bit) for bit in range(1, n_bits))]
 
     def cost(cuts: tuple[int, ...]) -> float:
-        return sum(reaching[low] * (high - low + (high < n_bits) * (1 + 32 / _RANK_STEP)) for low, high in pairwise(cuts))
+        return sum(reaching[low] * (high - low + (high < n_bits) * _BITS_PER_MARK) for low, high in pairwise(cuts))
 
     choices = ((0, *cuts, n_bits) for n_cuts in range(_MAX_LEVELS) for cuts in combinations(range(1, n_bits), n_cuts))
     return [high - low for low, high in pairwise(min(choices, key=cost))]

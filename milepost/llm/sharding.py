@@ -96,8 +96,8 @@ def assign_shards(
         ordered = running_total(on_curve, [], ["curve_index", "doc_id", "text_hash"], weight, "through")
         # A document belongs to the share that its middle lies in.
         middle = (2 * F.col("through") - weight).cast("decimal(20, 0)")
-        cut = ordered.withColumn("shard", F.call_function("div", middle * n_shards, F.lit(2 * (total or 1))).cast("int"))
-        slotted = running_total(cut, ["shard"], ["through"], F.lit(1), "slot")
+        shard = F.call_function("div", middle * n_shards, F.lit(2 * (total or 1))).cast("int")
+        slotted = running_total(ordered.withColumn("shard", shard), ["shard"], ["through"], F.lit(1), "slot")
         return keep(slotted.withColumn("slot", F.col("slot") - 1).drop("through"))
 
 

@@ -50,7 +50,7 @@ def test_copies_and_consistent_variants_leak_and_nothing_else(spark, items):
 
 
 def test_rows_are_judged_by_their_own_text(spark, items):
-    docs = documents(spark, [(None, ITEM), (None, "clean"), (1, ITEM), (1, ITEM), (1, "clean"), (1, "clean"), (2, None)])
+    docs = documents(spark, [(None, ITEM), (None, "clean"), *[(1, ITEM), (1, "clean")] * 2, (2, None)])
     kept = decontamination.drop_leaks(docs, items)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == {(None, "clean"): 1, (1, "clean"): 2, (2, None): 1}

@@ -67,7 +67,8 @@ def test_without_labels_nothing_is_identified_and_no_text_is_lost(spark):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    judged = queries.predicted_languages(spark, sample_dir).join(queries.read_table(spark, sample_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, sample_dir, "documents")
+    judged = queries.predicted_languages(spark, sample_dir).join(docs, "doc_id")
     right = (F.col("lang_pred") == F.col("lang")).cast("int")
     accuracy, least, most = judged.where("held_out").agg(F.avg(right), F.min("score"), F.max("score")).first()
     assert accuracy >= 0.97 and 0 <= least <= most <= 1

@@ -55,7 +55,9 @@ def test_index_finds_just_the_repeated_windows(tmp_path, window, n_texts):
     texts.append(texts[0] + b"x")
     collection, index, offsets = indexed(texts, window, tmp_path)
     windows = {
-        offset + at: text[at : at + window] for offset, text in zip(offsets, texts) for at in range(len(text) - window + 1)
+        offset + at: text[at : at + window]
+        for offset, text in zip(offsets, texts)
+        for at in range(len(text) - window + 1)
     }
     counts = Counter(windows.values())
     assert collection.repeated_positions(*index).tolist() == [at for at, text in windows.items() if counts[text] > 1]
