@@ -23,7 +23,7 @@ from milepost.operators.lineage import scratch_table
 
 @dataclass(frozen=True)
 class Detector:
-    """A match of ``pattern`` is a candidate if its value, a group of it, has ``min_length`` characters.
+    """A match of ``pattern`` is a candidate if its value, a group at its end, has ``min_length`` characters.
 
     The candidates of a ``base`` detector are reported whatever their verdict, the others only if they look real.
     """
@@ -39,7 +39,7 @@ DETECTORS = (
     Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Detector("access", r"AKIA[A-Z0-9]{14,}"),
     Detector("hex", r"[0-9a-f]{16,}"),
-    Detector("url", r"//[^\s:/@]++:([^\s/@]++)@", 1, 8, base=False),
+    Detector("url", r"//[^\s:/@]++:([^\s/@]++)(?![^@])", 1, 8, base=False),
     # A long word of digits and both cases, as most vendors' tokens are.
     Detector("opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]++", base=False),
 )
@@ -92,20 +92,22 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
         matched.select("row", "origin", F.posexplode(F.array(*map(described, DETECTORS))).alias("detector", "matches"))
         .select("row", "origin", "detector", F.posexplode("matches").alias("number", "match"))
         .select("row", "origin", "detector", "number", "match.*")
-        .withColumns({"digest": F.when(long_enough, F.sha2("value", 256)), "looks_real": looks_real})
+        .withColumn("digest", F.when(long_enough, F.sha2("value", 256)))
+        .withColumns({"looks_real": looks_real, "value_length": F.length("value")})
         .drop("value")
         .distinct()
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
         .where("digest IS NOT NULL")
-        .selectExpr("row", "origin", "detector", "end - length AS start", "end", "digest", "looks_real")
+        .withColumns({"start": F.expr("end - length"), "value_start": F.expr("end - value_length")})
+        .select("row", "origin", "detector", "start", "value_start", "end", "digest", "looks_real")
     )
 
 
 def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row per reported span of a distinct document.
 
-    Returns ``row`` (the document's ``corpus.row_key``), ``kind``, ``start`` and ``end`` of the whole match in code
-    points, the value's ``digest``, the ``n_repositories`` and ``n_owners`` that hold it, and the ``verdict``.
+    Returns ``row`` (the document's ``corpus.row_key``), ``kind``, the ``start``, ``value_start`` and ``end`` of the
+    match in code points, the value's ``digest``, the ``n_repositories`` and ``n_owners`` holding it, and a ``verdict``.
     Matches are leftmost and don't overlap within a kind. A null owner or repository counts as one of its own.
     """
     verdict = (
@@ -134,7 +136,7 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
             lookup(candidates.drop("origin").distinct(), holders, ["digest"], "inner")
             .withColumns({"kind": kind, "verdict": verdict})
             .where(F.col("kind").isin(*BASE_KINDS) | F.col("verdict").isin("live", "shared"))
-            .select("row", "kind", "start", "end", "digest", "n_repositories", "n_owners", "verdict")
+            .select("row", "kind", "start", "value_start", "end", "digest", "n_repositories", "n_owners", "verdict")
         )
 
 
@@ -145,7 +147,7 @@ def scan(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     the findings of their own text, and a repeated row adds nothing to the counts.
     """
     order = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind")).alias("detector")
-    finding = F.struct("start", order, "end", "kind", "verdict", "n_repositories", "n_owners", "digest")
+    finding = F.struct("start", order, "value_start", "end", "kind", "verdict", "n_repositories", "n_owners", "digest")
     found = find_secrets(docs, ownership).groupBy("row").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     rows = lookup(docs.select(corpus.row_key().alias("row")), found, ["row"])
     return rows.select("row.doc_id", F.coalesce("findings", F.array()).alias("findings"))
@@ -157,13 +159,13 @@ def redact(
     mask: str = "<SECRET>",
     example_mask: str | None = "<EXAMPLE_KEY>",
 ) -> DataFrame:
-    """All rows, with ``mask`` in place of what looks real and ``example_mask`` in place of the other findings.
+    """All rows, with ``mask`` in place of values that look real and ``example_mask`` in place of the others found.
 
     With ``example_mask=None``, examples and placeholders stay readable. Overlapping findings get one mask, the
     stricter. An ``n_chars`` column follows a changed text; rows without findings, null texts too, stay as they are.
     """
     found = find_secrets(docs, ownership).withColumn("real", F.col("verdict").isin("live", "shared"))
-    masked = found.where("real") if example_mask is None else found
+    masked = (found.where("real") if example_mask is None else found).withColumn("start", F.col("value_start"))
     spans = scratch_table(corpus.merge_spans(masked, "row", F.max("real").alias("real")))
 
     def up_to_mask(span: Column, number: Column) -> Column:

@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
         (50, f"{prose(50, 30)} {CREDENTIAL}"),
     ]
     encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [(1, prose(99, 30))]))
-    expected = {**clean, None: prose(11, 40), 50: f"{prose(50, 30)} <SECRET>"}
+    expected = {**clean, None: prose(11, 40), 50: f"{prose(50, 30)} password=<SECRET>"}
     assert sorted(map(tuple, bpe.decode(encoded).collect()), key=str) == sorted(expected.items(), key=str)
 
 
