@@ -5,11 +5,14 @@ that the stage before it kept. All but the last return the columns they were giv
 table passes through every stage, and no stage cuts a long text short.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.llm import bpe, decontamination, jaccard, language, secret_scan
 from milepost.llm.queries import read_table
 from milepost.operators.lineage import scratch_scope
+from milepost.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch_scope() as keep:
                 docs = keep(stage(spark, docs, sf_dir))
         return keep_result(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
