@@ -23,7 +23,12 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after
     rows and adds the sizes of the ranges before it, so only one number per partition is collected. The
     sorted rows are checkpointed, which keeps the numbers the same when a task is repeated.
     """
-    slotted = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return number_sorted(rows.orderBy(*order), name, after)
+
+
+def number_sorted(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """``number_rows`` for rows that are already partitioned by range and sorted within each."""
+    slotted = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     partitions = slotted.rdd.getNumPartitions()
     sizes = dict(slotted.groupBy(partition).count().collect()) if partitions > 1 else {}

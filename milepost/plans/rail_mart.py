@@ -11,7 +11,7 @@ from milepost.functions.geo import is_strict_point
 from milepost.operators.constraints import TableSpec, check, rules_of
 from milepost.operators.joins import ENDS, both_ends, end_columns, lookup, lookup_ends, maybe_matching, salted_lookups
 from milepost.operators.lineage import concurrently, scratch_table, scratch_tables
-from milepost.operators.numbering import number_rows
+from milepost.operators.numbering import number_rows, number_sorted
 from milepost.operators.selection import keep_first
 from milepost.plans.calendars import SERVICE, service_dates
 from milepost.plans.calls import STOP, TRIP, clean_stop_times
@@ -54,6 +54,7 @@ TABLES = (*DIMENSIONS, FACT)
 _ROUTE = ["route_id", "operator_id", "country_code"]
 _STATION = ["stop_id", "country_code"]
 _CALL = ["trip_id", "date_value", "stop_sequence"]
+_CALL_CHOICE = ["feed_id", "stop_id", "arrival_time", "departure_time"]
 CALL_DETAILS = (
     "stop_sequence",
     "stop_id",
@@ -225,11 +226,7 @@ def build_mart(links: DataFrame, country_list: DataFrame, night_operators: DataF
     return RailMart(country, operator, route, station, dim_time(links), dim_date(links), facts)
 
 
-def trip_calls(timetable: Timetable, countries: DataFrame, trip_ids: DataFrame | None = None) -> DataFrame:
-    """Every call at a located stop, once per trip id, date and sequence number even if several feeds have it.
-
-    Given a stored table of ``trip_ids``, nearly all calls of other trips are dropped as they are scanned.
-    """
+def _located_calls(timetable: Timetable, trip_ids: DataFrame | None = None) -> DataFrame:
     feeds = feeds_with_rows(timetable.feeds, timetable.trips)
     stops = located_stops(timetable.stops).join(feeds, "feed_id", "left_semi")
     stops = stops.selectExpr("feed_id", "stop_id", "stop_name", "lat AS stop_lat", "lon AS stop_lon")
@@ -239,13 +236,29 @@ def trip_calls(timetable: Timetable, countries: DataFrame, trip_ids: DataFrame |
     raw = timetable.stop_times
     calls = clean_stop_times(raw if trip_ids is None else maybe_matching(raw, trip_ids.toDF("trip_id"), ["trip_id"]))
     dates = dates.selectExpr(*TRIP, "service_date AS date_value")
-    calls = salted_lookups(calls, raw, (dates, TRIP, "left"), (stops, STOP, "inner")).select(*TRIP, *CALL_DETAILS)
-    calls = keep_first(calls, _CALL, ["feed_id", "stop_id", "arrival_time", "departure_time"])
-    owners = with_listed_country(timetable.feeds.select("feed_id", "country", "operator"), "country", countries)
-    owned = lookup(calls, scratch_table(owners), ["feed_id"], "inner")
-    return _with_mart_names(owned).select("country_code", "operator_id", "trip_id", *CALL_DETAILS)
+    return salted_lookups(calls, raw, (dates, TRIP, "left"), (stops, STOP, "inner")).select(*TRIP, *CALL_DETAILS)
+
+
+def _with_owners(calls: DataFrame, feeds: DataFrame, countries: DataFrame, *first: str) -> DataFrame:
+    owners = scratch_table(with_listed_country(feeds.select("feed_id", "country", "operator"), "country", countries))
+    owned = lookup(calls, _with_mart_names(owners), ["feed_id"], "inner")
+    return owned.select(*first, "country_code", "operator_id", "trip_id", *CALL_DETAILS)
+
+
+def trip_calls(timetable: Timetable, countries: DataFrame, trip_ids: DataFrame | None = None) -> DataFrame:
+    """Every call at a located stop, once per trip id, date and sequence number even if several feeds have it.
+
+    Given a stored table of ``trip_ids``, nearly all calls of other trips are dropped as they are scanned.
+    """
+    calls = keep_first(_located_calls(timetable, trip_ids), _CALL, _CALL_CHOICE)
+    return _with_owners(calls, timetable.feeds, countries)
 
 
 def trip_stops(timetable: Timetable, countries: DataFrame) -> DataFrame:
-    """The ``trip_stop`` table: all calls, numbered by trip id, date and sequence."""
-    return number_rows(trip_calls(timetable, countries), _CALL, TRIP_STOP.key)
+    """The ``trip_stop`` table: all ``trip_calls``, numbered by trip id, date and sequence.
+
+    One range shuffle and its sort serve both to remove the copies and to number the rest.
+    """
+    calls = keep_first(_located_calls(timetable).repartitionByRange(*_CALL), _CALL, _CALL_CHOICE)
+    numbered = number_sorted(calls.sortWithinPartitions(*_CALL), TRIP_STOP.key)
+    return _with_owners(numbered, timetable.feeds, countries, TRIP_STOP.key)
