@@ -113,10 +113,17 @@ def test_only_changed_archives_are_unpacked_again(spark, tmp_path):
 
     (inbox / "lark.zip").write_bytes(zipped(feed_members({"new": "Alder Cedar"})))
     os.utime(inbox / "lark.zip", (2e9, 2e9))
-    with mock.patch.object(staging, "unpack", wraps=staging.unpack) as unpack:
+    opened = []
+
+    def watched_unpack(files, unpack=staging.unpack):
+        opened.append([os.path.basename(path) for (path,) in rows(files, "path")])
+        assert "content" not in files.columns
+        return unpack(files)
+
+    with mock.patch.object(staging, "unpack", watched_unpack):
         for _ in range(2):
             area.stage_folder(str(inbox), "DE")
-    assert [call.args[0].count() for call in unpack.call_args_list] == [1]
+    assert opened == [["lark.zip"]]
     assert rows(area.segments(), "operator", "country", "trip_id") == [("lark", "DE", "new"), ("owl.v2", "DE", "kept")]
     assert [path.split("/")[-1] for _, path in rows(area.unreadable())] == ["broken.zip"]
 

@@ -1,6 +1,7 @@
 """Archives, workbooks, unpacked feeds, flight lists and text lists. All broken files are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -11,11 +12,11 @@ from milepost.queries import inputs
 from milepost.sources import archives, lists
 from milepost.sources.files import files_under, in_splits
 from milepost.sources.flight_files import read_flight_lists
-from milepost.sources.gtfs import GTFS_COLUMNS
+from milepost.sources.gtfs import GTFS_COLUMNS, REQUIRED_TABLES
 from milepost.sources.triage import triage
 from milepost.sources.unpack_tasks import CSV, RECORDS_PER_CHUNK
 from tests.support import configured, delivered, feed_members, frame, parquet_file, rows, workbook, write_files, zipped
-from tests.unpacked import deliveries, parse_csv
+from tests.unpacked import by_header, current_tree, deliveries, parse_csv
 
 # Makes every file of a few kilobytes too large for one value, and for one task.
 AS_IF_HUGE = {"spark.sql.sources.binaryFile.maxLength": "100", "spark.sql.files.maxPartitionBytes": "1k"}
@@ -37,6 +38,22 @@ def test_sample_archives_read_like_a_plain_unpacking(spark, sample_dir):
         )
 
 
+def test_sample_folders_read_like_a_plain_parsing(spark, sample_dir):
+    files = current_tree(sample_dir)
+    expected = Counter(
+        (folder, *record)
+        for folder in {path.rpartition("/")[0] for path in files}
+        if all(f"{folder}/{table}.txt" in files for table in REQUIRED_TABLES)
+        for record in by_header(parse_csv(files[f"{folder}/stops.txt"].content), GTFS_COLUMNS["stops"])
+    )
+    assert expected and Counter(rows(inputs.feed_folders_load(spark, sample_dir))) == expected
+
+
+def test_no_time_of_a_sample_workbook_is_a_fraction(spark, sample_dir):
+    calls = rows(inputs.workbook_tables_load(spark, sample_dir), "arrival_time", "departure_time")
+    assert calls and not [time for call in calls for time in call if re.fullmatch(r"\d*\.\d{3,}", time or "")]
+
+
 def test_every_sample_flight_list_gives_all_its_records(spark, sample_dir):
     verdicts = dict(rows(inputs.input_file_triage(spark, sample_dir), "file_id", "verdict"))
     files = deliveries(sample_dir)

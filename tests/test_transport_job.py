@@ -7,7 +7,7 @@ import pytest
 from milepost.jobs import transport as job
 from milepost.plans import flights, transport_search
 from milepost.queries.statements import SQL_FOLDER, load_statements
-from milepost.queries.transport import transport_mart_from_files
+from milepost.queries.transport import transport_mart_from_files, transport_mart_from_lists
 from milepost.settings import TransportSettings
 from milepost.sources.columns import MissingColumnsError
 from milepost.sources.tables import Tables
@@ -167,6 +167,28 @@ def test_sample_archives_give_the_mart_of_their_unpacked_tables(spark, sample_di
     support.assert_same_rows(transport_mart_from_files(spark, packed).toArrow(), expected)
 
 
+def test_sample_lists_give_the_mart_of_just_their_feeds(spark, sample_dir, tmp_path):
+    sql = load_statements(SQL_FOLDER)
+
+    def result(name, order):
+        return support.run_sql(sample_dir, sql[name]).sort_by(order).to_pylist()
+
+    countries, ignored = {}, {row["url"] for row in result("ignored_urls", "url")}
+    for row in result("input_manifest", "position") + result("catalog_first_feeds", "row_no"):
+        if (url := row.get("entry") or row["url"]) not in ignored:
+            countries[url] = countries.get(url) or row["country"]
+    downloads = result("newest_downloads", "url")
+    feeds = [row | {"country": countries[row["url"]]} for row in downloads if row["url"] in countries]
+    support.write_table(tmp_path / "feeds.parquet", "feeds", [tuple(row.values()) for row in feeds])
+    for table in support.SCHEMAS.keys() - {"feeds"}:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
+
+    expected = support.run_sql(str(tmp_path), sql["transport_mart_database_load"])
+    found = transport_mart_from_lists(spark, sample_dir).toArrow()
+    assert feeds
+    support.assert_same_rows(found.select(expected.column_names), expected)
+
+
 def test_flight_tables_and_airport_lists_need_only_their_essential_columns(spark):
     airports = frame(spark, [("aaaa", 48.0, 2.0), ("BBBB", 50.0, 4.0)], "ICAO string, lat double, Longitude double")
     bare = frame(spark, [("AAAA", " bbbb")] * 2, "ADEP string, ades string")

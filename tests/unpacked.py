@@ -57,6 +57,13 @@ def deliveries(data_dir: str) -> list[Delivery]:
     return sorted((file for file in files if file.kind == "input"), key=lambda file: (file.modified_at, file.file_id))
 
 
+def current_tree(data_dir: str) -> dict[str, Delivery]:
+    """The newest delivery of each path of the shared folder tree."""
+    table = pq.read_table(f"{data_dir}/delivered_files.parquet")
+    oldest_first = table.sort_by([("modified_at", "ascending"), ("file_id", "ascending")])
+    return {row["path"]: Delivery(kind="input", **row) for row in oldest_first.to_pylist()}
+
+
 def newest(files: list[Delivery]) -> list[Delivery]:
     return list({file.path: file for file in files}.values())
 
