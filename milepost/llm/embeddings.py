@@ -132,3 +132,37 @@ def similarity_classes(
         links = tiles.compare_in_tiles(items, keys, partial(_similar_vectors, threshold=threshold), block_items)
         classes = tiles.with_classes(members, links)
         return keep(classes.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept"))
+
+
+def _count_links(vectors: DataFrame, queries: pa.Table, threshold: float) -> int:
+    shared = corpus.share(vectors.sparkSession, queries)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_VALUES, max_rows=1024, column="values"):
+            for asked in filter(len, shared.value.to_batches()):
+                others = batch["id"].to_numpy()[:, None] != asked["id"].to_numpy()
+                links = _similar_vectors(batch["values"], asked["values"], others, threshold)
+                yield pa.record_batch({"n": [links.sum()]})
+
+    return vectors.mapInArrow(count, "n bigint").agg(F.sum("n")).first()[0] or 0
+
+
+def measure_recall(
+    embeddings: DataFrame, classes: DataFrame, threshold: float = 0.95, every: int = 50, block_queries: int = 4096
+) -> float | None:
+    """The share of their true links that ``classes`` has for the vectors whose id is divisible by ``every``.
+
+    These are compared with all vectors by brute force, about ``block_queries`` of them in each scan. Returns None
+    if they have no true link.
+    """
+    with corpus.in_steps(embeddings.sparkSession):
+        vectors = scratch_table(_vectors(embeddings).where("fingerprint IS NOT NULL").select("id", "values"))
+        queries = vectors.where(F.col("id") % every == 0)
+        n_true = 0
+        for length, n_queries in queries.groupBy(F.size("values")).count().collect():
+            same_length, n_blocks = F.size("values") == length, -(-n_queries // block_queries)
+            for block in range(n_blocks):
+                asked = queries.where(same_length & (F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block))
+                n_true += _count_links(vectors.where(same_length), asked.toArrow().combine_chunks(), threshold)
+    n_found = classes.where(F.col("vec_id") % every == 0).agg(F.sum("n_links")).first()[0]
+    return n_found / n_true if n_true else None
