@@ -10,6 +10,7 @@ from milepost.operators.lineage import scratch_table
 _BANDS = 170
 # With two samples per bin, the standard error of an estimate is about 0.011 at most.
 _BINS = 6 * _BANDS
+_GUESSES = 16
 
 
 def _sketches(members: DataFrame) -> DataFrame:
@@ -30,18 +31,22 @@ def _candidates(shapes: DataFrame) -> DataFrame:
     An empty bin borrows from a filled one that its own hash picks (Shrivastava, 2017). So the bands of a small set
     have six values too, and sharing a single element makes no candidates.
     """
-    lows = F.map_from_arrays("sketch.bin", "sketch.extremes.low")
+    every_bin = F.sequence(F.lit(0), F.lit(_BINS - 1))
+    dense = shapes.withColumn("by_bin", F.map_from_arrays("sketch.bin", "sketch.extremes.low")).withColumn(
+        "lows", F.transform(every_bin, lambda number: F.try_element_at("by_bin", number))
+    )
 
     def value(number: Column) -> Column:
-        lenders = F.transform("sketch", lambda own: F.struct(F.xxhash64(number, own.bin), own.extremes.alias("lent")))
-        return F.coalesce(F.try_element_at("lows", number), F.array_min(lenders).lent.low)
+        # A few guesses find a lender in all but the smallest sets, where ranking all filled bins is cheap.
+        guesses = (F.get("lows", F.pmod(F.hash(number, F.lit(guess)), F.lit(_BINS))) for guess in range(_GUESSES))
+        ranked = F.transform_values("by_bin", lambda other, low: F.struct(F.xxhash64(number, other), low.alias("low")))
+        return F.coalesce(F.get("lows", number), *guesses, F.array_min(F.map_values(ranked)).low)
 
     def signature(band: Column) -> Column:
         return F.xxhash64(F.transform(F.sequence(band, F.lit(_BINS - 1), F.lit(_BANDS)), value))
 
     signatures = F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), signature)
-    bands = shapes.withColumn("lows", lows).select("shape", F.posexplode(signatures).alias("band", "signature"))
-    bands = scratch_table(bands)
+    bands = scratch_table(dense.select("shape", F.posexplode(signatures).alias("band", "signature")))
     pairs = lookup(bands, bands.withColumnRenamed("shape", "other_shape"), ["band", "signature"], "inner")
     return pairs.where("shape < other_shape").select("shape", "other_shape").distinct()
 
