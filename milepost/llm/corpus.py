@@ -73,10 +73,19 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def _filtered(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    return sparse_lookup(keyed, scratch_table(keys.toDF("key")), ["key"], how).select("document.*")
+
+
+def only(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``key`` is in the only column of ``wanted``."""
+    return _filtered(docs, key, wanted, "left_semi")
+
+
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``key`` is not in the only column of ``unwanted``."""
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
-    return sparse_lookup(keyed, scratch_table(unwanted.toDF("key")), ["key"], "left_anti").select("document.*")
+    return _filtered(docs, key, unwanted, "left_anti")
 
 
 def merge_spans(spans: DataFrame, key: str, *summaries: Column) -> DataFrame:

@@ -159,5 +159,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     if repeated.isEmpty():
         return kept
     longest = F.max_by(F.struct("*"), F.struct(F.length("text"), corpus.row_hash())).alias("document")
-    chosen = kept.groupBy(doc_id.alias("key")).agg(longest).join(repeated, "key", "left_semi")
+    chosen = corpus.only(kept, doc_id, repeated).groupBy(doc_id).agg(longest)
     return corpus.without(kept, doc_id, repeated).union(chosen.select("document.*"))
