@@ -59,8 +59,8 @@ def test_every_dirty_stop_gets_exactly_one_station(spark, dirty_dir):
 
 
 def test_pairwise_precision_and_recall_on_the_sample(spark, sample_dir):
-    # The sample's publishers each wrap the number of the true place in their own kind of stop id.
-    place_number = re.compile(r"(?:Area:[A-Z]*|[a-z]+:\d+:|80+)?(\d+)")
+    # Three kinds of stop id in the sample hold the number of the true place. The others are serial numbers.
+    place_number = re.compile(r"(?:Area:[A-Z]*|[a-z]+:\d+:|8(?=\d{6}))0*(\d+)")
     matched = rows(station_fuzzy_matching(spark, sample_dir), "stop_id", "station_id")
     labelled = [(place[1], station) for stop_id, station in matched if (place := place_number.match(stop_id))]
 
@@ -68,5 +68,5 @@ def test_pairwise_precision_and_recall_on_the_sample(spark, sample_dir):
         return sum(math.comb(count, 2) for count in Counter(labels).values())
 
     true_pairs, found_pairs = map(n_pairs, zip(*labelled))
-    assert len(labelled) > 0.9 * len(matched)
+    assert len(labelled) > 3000
     assert n_pairs(labelled) / found_pairs >= 0.98 and n_pairs(labelled) / true_pairs >= 0.95
