@@ -9,7 +9,6 @@ A token is one 64-bit code: the hash of its lower-cased text, with its type in t
 """
 
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,24 +61,23 @@ def _with_codes(rows: DataFrame) -> DataFrame:
     return coded.withColumn("codes", F.filter("each", opens_token)).drop("text", "tokens", "each")
 
 
-def _window_key(codes: list[Column]) -> Column:
-    n_plain = reduce(add, ((_type(code) == _WORD).cast("int") for code in codes))
-    template = F.xxhash64(*(F.when(_type(code) == _WORD, code).otherwise(_type(code)) for code in codes))
-    return F.when(n_plain >= _MIN_PLAIN_WORDS, template).when(n_plain.isNotNull(), F.xxhash64(*codes))
+def _windows(rows: DataFrame, widths: Column) -> DataFrame:
+    """Replace ``codes`` by a row for each window of each width: ``width``, ``position``, ``key`` and ``window``.
 
-
-def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
-    """Replace ``codes`` by a row for each window of each width: ``position``, ``width``, ``key`` and ``window``."""
-    shifted = [F.slice("codes", step + 1, F.size("codes")).alias(f"code_{step}") for step in range(max(widths))]
-    codes = [F.col(f"ahead.code_{step}") for step in range(max(widths))]
-    keys = [F.struct(F.lit(width).alias("width"), _window_key(codes[:width]).alias("key")) for width in widths]
-    others = [name for name in rows.columns if name != "codes"]
-    ahead = rows.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("position", "ahead"))
-    if len(widths) > 1:
-        keyed = ahead.select("*", F.inline(F.array(*keys)))
-    else:
-        keyed = ahead.withColumns({"width": F.lit(widths[0]), "key": _window_key(codes)})
-    return keyed.withColumn("window", F.array(*codes)).drop("ahead")
+    Windows are array slices and not a column per token, whose generated code is too long for the JIT compiler.
+    """
+    templates = F.transform("codes", lambda code: F.when(_type(code) == _WORD, code).otherwise(_type(code)))
+    last = F.size("codes") - F.col("width") + 1
+    is_telling = F.size(reduce(F.array_remove, (_NUMBER, _NAME, _UNIT), F.col("template"))) >= _MIN_PLAIN_WORDS
+    window = F.slice("codes", "position", "width")
+    return (
+        rows.withColumn("templates", templates)
+        .withColumn("width", F.explode(widths))
+        .withColumn("position", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+        .withColumn("template", F.slice("templates", "position", "width"))
+        .withColumns({"key": F.xxhash64(F.when(is_telling, F.col("template")).otherwise(window)), "window": window})
+        .drop("codes", "templates", "template")
+    )
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -121,15 +119,14 @@ def find_leaks(
         own_width = F.least("n_tokens", F.lit(width))
         widths = sorted(row[0] for row in items.select(own_width).distinct().collect()) or [width]
         expected = scratch_table(
-            _windows(items, widths)
-            .where((F.col("width") == own_width) & F.col("key").isNotNull())
+            _windows(items, F.array(own_width))
             .withColumnsRenamed({"position": "item_position", "window": "expected"})
             .distinct()
         )
 
         coded = _with_codes(docs.select(corpus.row_key().alias("row"), corpus.whole_text().alias("text")))
-        found = _windows(coded, widths).drop("width").withColumnRenamed("window", "found")
-        pairs = F.slice(F.arrays_zip("expected", "found"), 1, F.col("width"))
+        found = _windows(coded, F.lit(widths)).drop("width").withColumnRenamed("window", "found")
+        pairs = F.arrays_zip("expected", "found")
         shared = lookup(maybe_matching(found, expected, ["key"]), expected, ["key"], "inner").withColumns(
             {
                 "covered": F.sequence("item_position", F.col("item_position") + F.col("width") - 1),
