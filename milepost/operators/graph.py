@@ -1,6 +1,5 @@
 """Graph algorithms over edge tables. None has a limit on depth; each pass is written to the shared folder."""
 
-import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,9 @@ from milepost.operators import graph_tasks
 from milepost.operators.joins import lookup, maybe_matching
 from milepost.operators.lineage import scratch_scope, scratch_table
 
+# So many edges take one task some tens of megabytes.
+_EDGES_PER_TASK = 250_000
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Give each edge between ``node`` and ``neighbour`` in both directions."""
@@ -18,15 +20,15 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), backward)), *others)
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the node of lowest hash that it reaches within one partition."""
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Map each node to the node of lowest hash that it reaches within each partition that has its edges."""
     node_type = edges.schema["node"].dataType.simpleString()
-    ranked = (
-        both_ways(edges)
-        .hint("rebalance", "node")
-        .select("node", "neighbour", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in edges.columns))
-    )
-    elected = ranked.mapInArrow(graph_tasks.local_leaders, f"node {node_type}, component {node_type}")
+    ranked = edges.select("*", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in edges.columns))
+    return ranked.mapInArrow(graph_tasks.local_leaders, f"node {node_type}, component {node_type}")
+
+
+def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    elected = _local_leaders(both_ways(edges).hint("rebalance", "node"), seed)
     return elected.groupBy("node").agg(F.min("component").alias("component"))
 
 
@@ -41,13 +43,13 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """Label the nodes of undirected ``(node, neighbour)`` edges; returns ``(node, component)``.
 
     The label is some member of the component. This is randomised contraction (Bögeholz, Brand and Todor,
     2020): each pass merges nodes into leaders, which shrinks the graph by a constant factor, so even a chain
     needs only logarithmically many passes. Tasks merge all they can see, not just direct neighbours, and the
-    edges of a hub may be split among tasks.
+    edges of a hub may be split among tasks. Once at most ``edges_per_task`` are left, one task ends the work.
     """
 
     def relabel(coarse: DataFrame, fine: DataFrame) -> DataFrame:
@@ -57,11 +59,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with scratch_scope() as keep:
         levels = []
         edges = scratch_table(edges.select("node", "neighbour"))
-        for seed in itertools.count():
-            levels.append(scratch_table(_elect_leaders(edges, seed)))
+        while edges.count() > edges_per_task:
+            levels.append(scratch_table(_elect_leaders(edges, seed=len(levels))))
             edges = scratch_table(_contract(edges, levels[-1]))
-            if edges.isEmpty():
-                return keep(reduce(relabel, reversed(levels)))
+        return keep(reduce(relabel, reversed(levels), _local_leaders(both_ways(edges).coalesce(1), len(levels))))
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:

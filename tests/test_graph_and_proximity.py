@@ -17,7 +17,8 @@ def many_partitions(spark):
         yield
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 30, 10_000])
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, edges_per_task):
     rng = random.Random(2)
     edges = [
         *itertools.pairwise(range(400)),
@@ -26,7 +27,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
         (5000, 5000),
         (0, 1),
     ]
-    labels = rows(connected_components(frame(spark, edges, "node bigint, neighbour bigint")))
+    labels = rows(connected_components(frame(spark, edges, "node bigint, neighbour bigint"), edges_per_task))
     assert len(labels) == len(dict(labels))
     assert partition_of(labels) == flood_fill(itertools.chain(*edges), edges)
 
