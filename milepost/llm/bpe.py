@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from milepost.llm import corpus
 from milepost.llm.kernels.arrays import binary_array, flat_bytes, flat_lists, list_array, slices
 from milepost.llm.kernels.byte_level import SLICE_BYTES, TextEncoder, Vocabulary, decode_ids
+from milepost.llm.kernels.memory import releasing_memory
 from milepost.llm.kernels.prefix_bpe import PrefixEncoder
 
 
@@ -27,6 +28,7 @@ def encode(
     vocabulary = Vocabulary(tokenizer_path)
     encoder = corpus.share(docs.sparkSession, TextEncoder(vocabulary, PrefixEncoder(vocabulary)))
 
+    @releasing_memory
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):
             ids, offsets = encoder.value.encode(batch["text"])
@@ -47,6 +49,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """
     tokens = corpus.share(encoded.sparkSession, Vocabulary(tokenizer_path).tokens)
 
+    @releasing_memory
     def decode_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES, column="ids"):
             if pa.types.is_list(batch["ids"].type):

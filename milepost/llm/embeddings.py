@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm import corpus, tiles
 from milepost.llm.kernels.arrays import flat_lists, least_connected, list_array, slices
+from milepost.llm.kernels.memory import releasing_memory
 from milepost.llm.kernels.quantisation import Quantiser, fit_quantiser, unit_matrix
 from milepost.operators.joins import lookup
 from milepost.operators.lineage import scratch_scope, scratch_table
@@ -72,6 +73,7 @@ def _candidates(items: DataFrame, quantiser: Quantiser, block_items: int) -> Dat
     """Keys for the tiles, shared by the items that the tables retrieve for each other."""
     shared, radius = corpus.share(items.sparkSession, quantiser), quantiser.radius
 
+    @releasing_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_VALUES, max_rows=2048, column="values"):
             codes, parts = map(_rows_as_lists, shared.value.encode(batch["values"]))
@@ -137,6 +139,7 @@ def similarity_classes(
 def _count_links(vectors: DataFrame, queries: pa.Table, threshold: float) -> int:
     shared = corpus.share(vectors.sparkSession, queries)
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_VALUES, max_rows=1024, column="values"):
             for asked in filter(len, shared.value.to_batches()):

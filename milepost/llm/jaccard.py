@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm import corpus, tiles
 from milepost.llm.kernels.arrays import list_array, mix, slices, sparse_batch, to_offsets
+from milepost.llm.kernels.memory import releasing_memory
 from milepost.llm.kernels.shingles import shingle_sets, similar_sets
 from milepost.llm.recurrence import BLOCKS, blocks, recurring
 from milepost.operators.joins import sparse_lookup
@@ -54,6 +55,7 @@ def _screen(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """
     n_buckets = corpus.bucket_count(texts, "text", _TEXT_BYTES_PER_BUCKET)
 
+    @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
             sets = shingle_sets(batch["text"], width)
@@ -81,6 +83,7 @@ def _screen(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 def _promising_sets(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The distinct promising sets, as items for the tiles."""
 
+    @releasing_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
             sets = shingle_sets(batch["text"], width)

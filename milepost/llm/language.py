@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from milepost.llm import corpus
 from milepost.llm.kernels import ngrams
 from milepost.llm.kernels.arrays import owners, ranges, slices
+from milepost.llm.kernels.memory import releasing_memory
 from milepost.operators.lineage import scratch_table
 
 UNDETERMINED = "und"
@@ -57,6 +58,7 @@ def fit_profiles(labelled: DataFrame, size: int = 1000, longest: int = 5) -> Pro
     Rows with a null label, with the label ``und`` or without letters teach nothing; a repeated row counts again.
     """
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = ngrams.letter_table()
         for batch in slices(batches, _COUNTED_AT_ONCE):
@@ -90,6 +92,7 @@ def _classify(rows: DataFrame, profiles: Profiles, document_size: int) -> DataFr
     """Replace the padded ``text`` of the rows by ``lang_pred``, ``score`` and ``n_ngrams``."""
     shared = corpus.share(rows.sparkSession, profiles)
 
+    @releasing_memory
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, letters = shared.value, ngrams.letter_table()
         labels = pa.array([*model.languages, UNDETERMINED])

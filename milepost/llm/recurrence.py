@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from milepost.llm.kernels.arrays import binary_array, flat_bytes, mix, run_offsets, sparse_batch
+from milepost.llm.kernels.memory import releasing_memory
 
 BLOCKS = pa.schema({"bucket": pa.int32(), "recurs": pa.bool_(), "entries": pa.binary()})
 
@@ -77,6 +78,7 @@ def recurring(
     ``stored`` is a written table of ``blocks``: a repeated task might send an entry along the other way.
     """
 
+    @releasing_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, limit = [np.empty(0, np.uint8)], _THINNED_FROM
         for batch in batches:
@@ -90,6 +92,7 @@ def recurring(
         counts = np.diff(run_offsets(entries["key"]))
         yield _pack_for_owners(entries.compress(np.repeat(counts > 1, counts)), n_buckets)
 
+    @releasing_memory
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [flat_bytes(batch["entries"])[0] for batch in batches if len(batch)]:
             yield summarise(np.concatenate(parts).view(entry))

@@ -24,6 +24,7 @@ from milepost.folders import Folder
 from milepost.llm import corpus
 from milepost.llm.kernels.arrays import flat_bytes, list_array, run_offsets, slices, sparse_batch
 from milepost.llm.kernels.burrows_wheeler import Collection, build_indexes
+from milepost.llm.kernels.memory import releasing_memory
 from milepost.llm.kernels.minimisers import window_runs
 from milepost.llm.recurrence import BLOCKS, blocks, recurring
 from milepost.operators.joins import lookup, sparse_lookup
@@ -64,6 +65,7 @@ def _screen(texts: DataFrame, window: int) -> DataFrame:
     """The distinct texts that may hold a repeat: ``digest``, ``n_bytes``, ``copies``, one ``owner``, and where."""
     n_buckets = corpus.bucket_count(texts, "text", _TEXT_BYTES_PER_BUCKET)
 
+    @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
             data, offsets = flat_bytes(batch["text"])
@@ -97,6 +99,7 @@ def _screen(texts: DataFrame, window: int) -> DataFrame:
 def _cut(stretches: DataFrame, window: int, seed: int) -> DataFrame:
     """Cut rows ``(digest, offset, bytes)`` into pieces: such rows with ``key``, ``periodic`` and ``piece``."""
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES // 4, column="bytes"):
             data, offsets = flat_bytes(batch["bytes"])
@@ -156,6 +159,7 @@ def _repeats_in_pieces(pieces: DataFrame, window: int) -> DataFrame:
     folder_uri = Folder(spark, scratch_folder(spark, "columns")).uri
     n_tasks = corpus.bucket_count(pieces, "bytes", _PIECE_BYTES_PER_TASK)
 
+    @releasing_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(filter(len, batches))):
             return
@@ -192,6 +196,7 @@ def _repeated_spans(texts: DataFrame, window: int, key_bytes: int) -> DataFrame:
         return keep(corpus.merge_spans(in_pieces.union(copied), "digest"))
 
 
+@releasing_memory
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES):
         kept = []

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.kernels.arrays import least_connected
+from milepost.llm.kernels.memory import release_memory
 from milepost.operators.graph import connected_components
 from milepost.operators.joins import lookup
 from milepost.operators.lineage import scratch_table
 
 BLOCK_ITEMS = 1024
 _BLOCK_VALUES = 1 << 20
+_LARGE_TILE_BYTES = 1 << 18
 
 # Takes the values of two lists of items and a matrix of the pairs to test; returns a matrix of the links.
 Comparison = Callable[[pa.Array, pa.Array, np.ndarray], np.ndarray]
@@ -124,11 +126,16 @@ def compare_in_tiles(
     compared again. The components are the same, but ``n_links`` means nothing.
     """
 
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        links = _compare_tile(tile, compare)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
+        return links
+
     def compared(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
         placed = items.select("item", "copies", "values").join(blocks.select("item", "block"), "item")
         tiles = placed.join(_tiles(meetings), "block").groupBy("left", "part")
-        schema = "item bigint, least bigint, n_links bigint"
-        return scratch_table(tiles.applyInArrow(lambda tile: _compare_tile(tile, compare), schema))
+        return scratch_table(tiles.applyInArrow(compare_tile, "item bigint, least bigint, n_links bigint"))
 
     blocks = _blocks(items.join(_anchors(keys), "item"), block_items)
     crowded = blocks.where("parts > 1")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from milepost.llm import corpus
 from milepost.llm.kernels.arrays import flat_bytes, list_array, owners, ranges, run_offsets, slices, to_offsets
 from milepost.llm.kernels.byte_level import SLICE_BYTES, TextEncoder, library_encoder
+from milepost.llm.kernels.memory import releasing_memory
 
 RULES = ("largest_overlap", "first", "last", "proportional")
 
@@ -127,6 +128,7 @@ def count_tokens(
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
     encoder = corpus.share(docs.sparkSession, library_encoder(tokenizer_path))
 
+    @releasing_memory
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_count(batch, encoder.value, rule) for batch in slices(batches, SLICE_BYTES))
 

@@ -24,6 +24,7 @@ from milepost.llm import corpus
 from milepost.llm.kernels import addressable_codes
 from milepost.llm.kernels.arrays import binary_array, list_array, slices, to_offsets
 from milepost.llm.kernels.byte_level import SLICE_BYTES, library_encoder
+from milepost.llm.kernels.memory import releasing_memory
 from milepost.operators.joins import lookup
 from milepost.operators.lineage import scratch_table
 from milepost.operators.numbering import running_total
@@ -61,6 +62,7 @@ class TokenStore:
             raise FileExistsError(self._folder.path)
         encoder, codes_uri = corpus.share(self._spark, library_encoder(tokenizer_path)), self._codes_uri
 
+        @releasing_memory
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             segments = slices(batches, segment_bytes)
             if (first := next(segments, None)) is None:
@@ -94,6 +96,7 @@ class TokenStore:
         """
         codes_uri = self._codes_uri
 
+        @releasing_memory
         def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, folder = fs.FileSystem.from_uri(codes_uri)
             for segment in chain.from_iterable(batch.to_struct_array() for batch in batches):
@@ -117,6 +120,7 @@ class TokenStore:
         """The ``token_id`` at each distinct ``position`` that lies within the store, by random access."""
         codes_uri = self._codes_uri
 
+        @releasing_memory
         def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, folder = fs.FileSystem.from_uri(codes_uri)
             for batch in batches:
