@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.folders import Folder
-from milepost.operators import numbering
+from milepost.operators import lineage, numbering
 from milepost.operators.constraints import TableSpec, check, rules_of
 from milepost.operators.joins import lookup, maybe_matching, salted_lookups, sparse_lookup
 from milepost.operators.lineage import scratch_folder, scratch_scope, scratch_tables
@@ -111,6 +111,13 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_the_warehouse_stands_in_for_the_checkpoint_folder_only_if_all_tasks_see_it(spark, monkeypatch):
+    assert lineage._warehouse_subfolder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    monkeypatch.setattr(lineage, "is_single_process", lambda _: False)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        lineage._warehouse_subfolder(spark)
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_keeps_its_results(spark):
     with scratch_scope():
         with scratch_scope() as keep:
