@@ -23,23 +23,28 @@ from milepost.operators.lineage import scratch_table
 
 @dataclass(frozen=True)
 class Detector:
-    """A match of ``pattern`` is a candidate if its value, a group at its end, has ``min_length`` characters.
+    """A match of the patterns ``lead`` and then ``value`` is a candidate if the value has ``min_length`` characters.
 
     The candidates of a ``base`` detector are reported whatever their verdict, the others only if they look real.
     """
 
     kind: str
-    pattern: str
-    value_group: int = 0
+    value: str
+    lead: str = ""
     min_length: int = 0
     base: bool = True
 
+    @property
+    def pattern(self) -> str:
+        """The regular expression of a whole match."""
+        return self.lead + self.value
+
 
 DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Detector("assign", r"[A-Za-z0-9+/_.=-]+", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", 12),
     Detector("access", r"AKIA[A-Z0-9]{14,}"),
     Detector("hex", r"[0-9a-f]{16,}"),
-    Detector("url", r"//[^\s:/@]++:([^\s/@]++)(?![^@])", 1, 8, base=False),
+    Detector("url", r"[^\s/@]++(?=@)", r"//[^\s:/@]++:", 8, base=False),
     # A long word of digits and both cases, as most vendors' tokens are.
     Detector("opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]++", base=False),
 )
@@ -78,7 +83,7 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
     def described(detector: Detector) -> Column:
         def describe(match: Column, gap: Column) -> Column:
-            value = F.regexp_extract(match, detector.pattern, detector.value_group) if detector.value_group else match
+            value = F.regexp_replace(match, f"^{detector.lead}", "") if detector.lead else match
             return F.struct(F.length(gap).alias("gap"), F.length(match).alias("length"), value.alias("value"))
 
         # Spark gives no positions of matches, but they follow from the lengths of matches and of the gaps between.
