@@ -51,6 +51,7 @@ DETECTORS = (
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.base)
 VERDICTS = ("live", "shared", "example", "placeholder")
 
+_PLACE = ("start", "value_start", "end", "bytes")
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|change.?me|placeholder|redacted|your|xxxx|12345678"
 
 
@@ -84,7 +85,12 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     def described(detector: Detector) -> Column:
         def describe(match: Column, gap: Column) -> Column:
             value = F.regexp_replace(match, f"^{detector.lead}", "") if detector.lead else match
-            return F.struct(F.length(gap).alias("gap"), F.length(match).alias("length"), value.alias("value"))
+            return F.struct(
+                (F.length(gap) + F.length(match)).alias("step"),
+                (F.octet_length(gap) + F.octet_length(match)).alias("step_bytes"),
+                F.length(match).alias("length"),
+                value.alias("value"),
+            )
 
         # Spark gives no positions of matches, but they follow from the lengths of matches and of the gaps between.
         matches = F.zip_with(detector.kind, F.split("text", detector.pattern), describe)
@@ -98,13 +104,15 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
         .select("row", "origin", "detector", F.posexplode("matches").alias("number", "match"))
         .select("row", "origin", "detector", "number", "match.*")
         .withColumn("digest", F.when(long_enough, F.sha2("value", 256)))
-        .withColumns({"looks_real": looks_real, "value_length": F.length("value")})
+        .withColumn("looks_real", looks_real)
+        .withColumns({"value_length": F.length("value"), "value_bytes": F.octet_length("value")})
         .drop("value")
         .distinct()
-        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
+        .withColumns({"end": F.sum("step").over(so_far), "end_byte": F.sum("step_bytes").over(so_far)})
         .where("digest IS NOT NULL")
         .withColumns({"start": F.expr("end - length"), "value_start": F.expr("end - value_length")})
-        .select("row", "origin", "detector", "start", "value_start", "end", "digest", "looks_real")
+        .withColumn("bytes", F.expr("struct(end_byte - value_bytes AS start, end_byte AS end)"))
+        .select("row", "origin", "detector", *_PLACE, "digest", "looks_real")
     )
 
 
@@ -112,8 +120,9 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     """One row per reported span of a distinct document.
 
     Returns ``row`` (the document's ``corpus.row_key``), ``kind``, the ``start``, ``value_start`` and ``end`` of the
-    match in code points, the value's ``digest``, the ``n_repositories`` and ``n_owners`` holding it, and a ``verdict``.
-    Matches are leftmost and don't overlap within a kind. A null owner or repository counts as one of its own.
+    match in code points, the value's span in UTF-8 as ``bytes``, its ``digest``, the ``n_repositories`` and
+    ``n_owners`` holding it, and a ``verdict``. Matches are leftmost and don't overlap within a kind. A null owner or
+    repository counts as one of its own.
     """
     verdict = (
         F.when(
@@ -141,7 +150,7 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
             lookup(candidates.drop("origin").distinct(), holders, ["digest"], "inner")
             .withColumns({"kind": kind, "verdict": verdict})
             .where(F.col("kind").isin(*BASE_KINDS) | F.col("verdict").isin("live", "shared"))
-            .select("row", "kind", "start", "value_start", "end", "digest", "n_repositories", "n_owners", "verdict")
+            .select("row", "kind", *_PLACE, "digest", "n_repositories", "n_owners", "verdict")
         )
 
 
@@ -158,6 +167,24 @@ def scan(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     return rows.select("row.doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
+def _with_masks(text: Column, spans: Column) -> Column:
+    """Replace ordered, disjoint spans ``(start, end, mask)`` of the text's UTF-8. Null spans give null.
+
+    Cuts are made in bytes, because Spark finds a character by counting from the start of the text each time.
+    """
+
+    def rewrite(data: Column) -> Column:
+        def up_to_mask(span: Column, number: Column) -> Column:
+            resumed = F.coalesce(F.get(spans, number - 1).end, F.lit(0))
+            return F.concat(F.substring(data, resumed + 1, span.start - resumed).cast("string"), span.mask)
+
+        rest = F.substr(data, F.element_at(spans, -1).end + 1).cast("string")
+        return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
+
+    # A binary column is copied whenever it is read, the argument of a lambda is not.
+    return F.when(spans.isNotNull(), F.transform(F.array(text.cast("binary")), rewrite)[0])
+
+
 def redact(
     docs: DataFrame,
     ownership: Ownership = Ownership(),
@@ -170,21 +197,13 @@ def redact(
     stricter. An ``n_chars`` column follows a changed text; rows without findings, null texts too, stay as they are.
     """
     found = find_secrets(docs, ownership).withColumn("real", F.col("verdict").isin("live", "shared"))
-    masked = (found.where("real") if example_mask is None else found).withColumn("start", F.col("value_start"))
-    spans = scratch_table(corpus.merge_spans(masked, "row", F.max("real").alias("real")))
+    masked = (found.where("real") if example_mask is None else found).select("row", "bytes.*", "real")
+    strictest = F.when(F.max("real"), mask).otherwise(example_mask).alias("mask")
+    spans = scratch_table(corpus.merge_spans(masked, "row", strictest))
 
-    def up_to_mask(span: Column, number: Column) -> Column:
-        resumed = F.coalesce(F.get("spans", number - 1).end, F.lit(0))
-        kept = F.substring("text", resumed + 1, span.start - resumed)
-        return F.concat(kept, F.when(span.real, mask).otherwise(example_mask))
-
-    rest = F.substr("text", F.element_at("spans", -1).end + 1)
     rows = docs.select(corpus.row_key().alias("row"), F.struct("*").alias("document"))
-    rewritten = (
-        sparse_lookup(rows, spans, ["row"])
-        .withColumn("text", F.make_valid_utf8(F.col("document.text").cast("string")))
-        .select("document", F.concat(F.array_join(F.transform("spans", up_to_mask), ""), rest).alias("redacted"))
-    )
+    redacted = _with_masks(F.make_valid_utf8(F.col("document.text").cast("string")), F.col("spans"))
+    rewritten = sparse_lookup(rows, spans, ["row"]).select("document", redacted.alias("redacted"))
     changed = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
