@@ -23,6 +23,7 @@ from milepost.operators.lineage import scratch_table
 BLOCK_ITEMS = 1024
 _BLOCK_VALUES = 1 << 20
 _LARGE_TILE_BYTES = 1 << 18
+_JOINED_ROWS = 64
 
 # Takes the values of two lists of items and a matrix of the pairs to test; returns a matrix of the links.
 Comparison = Callable[[pa.Array, pa.Array, np.ndarray], np.ndarray]
@@ -93,18 +94,31 @@ def _tiles(meetings: DataFrame) -> DataFrame:
     )
 
 
+def _least_linked(n_items: int, linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each item, the least that a matrix of links between the items ``rows`` and ``columns`` connects it with.
+
+    Takes a few rows at a time, and of their links only the new connections, so a full matrix never becomes a list.
+    """
+    least = np.arange(n_items)
+    for first in range(0, len(rows), _JOINED_ROWS):
+        some = slice(first, first + _JOINED_ROWS)
+        tails, heads = least[rows[some]], least[columns]
+        at_tail, at_head = np.nonzero(linked[some] & (tails[:, None] != heads))
+        least = least_connected(n_items, tails[at_tail], heads[at_head])[least]
+    return least
+
+
 def _compare_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     tile = tile.sort_by("item")
     items, copies, values = tile["item"].to_numpy(), tile["copies"].to_numpy(), tile["values"].combine_chunks()
     is_left = tile["block"].to_numpy() == tile["left"].to_numpy()
     left, right = np.flatnonzero(is_left), np.flatnonzero(tile["is_right"].to_numpy())
     wanted = ~is_left[right, None] | (right[:, None] < left)
-    rows, columns = np.nonzero(compare(values.take(right), values.take(left), wanted))
-    tails, heads = right[rows], left[columns]
+    links = compare(values.take(right), values.take(left), wanted)
     n_links = np.zeros(len(tile), np.int64)
-    np.add.at(n_links, tails, copies[heads])
-    np.add.at(n_links, heads, copies[tails])
-    least = items[least_connected(len(tile), tails, heads)]
+    n_links[right] += np.einsum("rl,l->r", links, copies[left])
+    n_links[left] += np.einsum("rl,r->l", links, copies[right])
+    least = items[_least_linked(len(tile), links, right, left)]
     linked = n_links > 0
     return pa.table({"item": items[linked], "least": least[linked], "n_links": n_links[linked]})
 
