@@ -1,4 +1,4 @@
-"""Operators give the same results when the first attempt of each Python task is lost halfway."""
+"""Operators give the same results when the first attempt of each ``mapInArrow`` task is lost halfway."""
 
 from itertools import islice
 
