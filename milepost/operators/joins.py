@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 ENDS = ("departure", "arrival")
 
-_KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _SAMPLED_SHARE = 0.005
 _MIN_HOT_ROWS = 10_000
@@ -26,11 +25,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Adaptive execution splits a hot key only if both sides arrive through a shuffle of the join's own, and a
     table that was just grouped by these keys would skip that shuffle. Joining on a hash of the keys as well
-    rules this out. There is no broadcast hint: Spark broadcasts the table if it finds it small enough.
+    rules this out. The hash is no column, as its random bytes would swell the shuffle. There is no broadcast
+    hint: Spark broadcasts the table if it finds it small enough.
+
+    ``how`` is ``inner`` or one of the left joins. The keys come first in the result.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-    return joined.drop(_KEY_HASH)
+    own, listed = ([f"_{side}_{name}" for name in keys] for side in ("own", "listed"))
+    rows, table = rows.withColumnsRenamed(dict(zip(keys, own))), table.withColumnsRenamed(dict(zip(keys, listed)))
+    matches = [F.xxhash64(*own) == F.xxhash64(*listed), *(F.col(a) == F.col(b) for a, b in zip(own, listed))]
+    joined = rows.join(table, matches, how)
+    return joined.select(*(F.col(name).alias(key) for name, key in zip(own, keys)), "*").drop(*own, *listed)
 
 
 def _probe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 The grid is made of cubes in space, so it has no seam at the date line and no crowding at the poles.
 """
 
-import itertools
 import math
 from collections.abc import Sequence
 
@@ -12,28 +11,47 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geo import EARTH_RADIUS_KM, from_grid, great_circle_km, position
 from milepost.operators.graph import connected_components
-from milepost.operators.joins import lookup
-from milepost.operators.lineage import checkpoint
+from milepost.operators.joins import lookup, maybe_matching, sparse_lookup
+from milepost.operators.lineage import checkpoint, scratch_table
 
 _AXES = ("x", "y", "z")
 _CUBE = [f"_cube_{axis}" for axis in _AXES]
-_CORNERS = ", ".join(f"named_struct('x', {x}, 'y', {y}, 'z', {z})" for x, y, z in itertools.product((0, 1), repeat=3))
+# Sides of cubes, as multiples of the reach. A point's reach touches 2 cubes of a join on average, and 1.1 regions.
+_JOIN_SIDE = 8
+_REGION_SIDE = 64
+
+
+def _in_own_cube(rows: DataFrame, at: Column, side: float) -> DataFrame:
+    return rows.withColumns({cube: F.floor(at[axis] / side) for cube, axis in zip(_CUBE, _AXES)})
+
+
+def _in_reached_cubes(rows: DataFrame, at: Column, km: float, side: float) -> DataFrame:
+    """Repeat each row for every cube that it comes within ``km`` of on all axes."""
+    for cube, axis in zip(_CUBE, _AXES):
+        reached = F.sequence(F.floor((at[axis] - km) / side), F.floor((at[axis] + km) / side))
+        rows = rows.withColumn(cube, F.explode(reached))
+    return rows
 
 
 def _nearby(
     rows: DataFrame, at: Column, probes: DataFrame, probe_at: Column, km: float, keys: Sequence[str]
 ) -> DataFrame:
-    """Pair each row, once, with at least all probes within ``km``.
+    """Pair each row, once, with at least all probes within ``km``. Only probes near a cube's face are repeated."""
+    side = _JOIN_SIDE * km
+    homes, reaches = _in_own_cube(rows, at, side), _in_reached_cubes(probes, probe_at, km, side)
+    return lookup(homes, reaches, [*keys, *_CUBE], "inner").drop(*_CUBE)
 
-    With cubes twice that wide, the reach of a probe touches eight cubes at most. Only probes are repeated.
-    """
-    side = 2 * km
-    homes = rows.withColumns({cube: F.floor(at[axis] / side) for cube, axis in zip(_CUBE, _AXES)})
-    lowest = probes.withColumns({cube: F.floor((probe_at[axis] - km) / side) for cube, axis in zip(_CUBE, _AXES)})
-    reaches = lowest.withColumn("_corner", F.explode(F.expr(f"array({_CORNERS})"))).withColumns(
-        {cube: F.col(cube) + F.col(f"_corner.{axis}") for cube, axis in zip(_CUBE, _AXES)}
-    )
-    return lookup(homes, reaches, [*keys, *_CUBE], "inner").drop("_corner", *_CUBE)
+
+def in_own_region(rows: DataFrame, point: tuple[str, str], km: float) -> DataFrame:
+    """Add the ``region`` that a point lies in. Regions are far wider than ``km``, and rule partners out cheaply."""
+    placed = _in_own_cube(rows, position(*point), _REGION_SIDE * km)
+    return placed.withColumn("region", F.xxhash64(*_CUBE)).drop(*_CUBE)
+
+
+def in_reached_regions(rows: DataFrame, point: tuple[str, str], km: float) -> DataFrame:
+    """Repeat each row for every ``region`` that ``in_own_region`` may give a point at most ``km`` away."""
+    placed = _in_reached_cubes(rows, position(*point), km, _REGION_SIDE * km)
+    return placed.withColumn("region", F.xxhash64(*_CUBE)).drop(*_CUBE)
 
 
 def join_within(
@@ -85,23 +103,25 @@ def _linked_cells(points: DataFrame, chord: float, keys: Sequence[str]) -> DataF
     )
 
 
-def cluster_points(points: DataFrame, km: float, keys: Sequence[str] = ()) -> DataFrame:
+def with_clusters(rows: DataFrame, km: float, keys: Sequence[str] = ()) -> DataFrame:
     """Single-linkage clusters: points with the same ``keys`` belong together if hops of at most ``km`` join them.
 
-    Takes ``lat_e4`` and ``lon_e4`` (see ``to_grid``) and returns the distinct points with a ``cluster`` label.
+    Takes stored rows with ``lat_e4`` and ``lon_e4`` (see ``to_grid``) and adds a ``cluster`` label to each.
 
     Pairs of points are never listed. Cells are so small that all points in one are linked anyway, so the graph
     has one node per cell, and geometry gives a cell a fixed number of neighbours. However many stops crowd a
-    place, a cell holds no more points than the coordinate grid has within it.
+    place, a cell holds no more points than the coordinate grid has within it. A cell without neighbours is its
+    own cluster, and its rows are labelled where they lie.
     """
     chord = 2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM))
-    cell = (F.floor(F.col(f"at.{axis}") / (chord / math.sqrt(3))) for axis in _AXES)
-    placed = checkpoint(
-        points.select(*keys, "lat_e4", "lon_e4")
-        .distinct()
-        .withColumn("at", position(from_grid("lat_e4"), from_grid("lon_e4")))
-        .withColumn("node", F.concat_ws(" ", *cell, *keys))
-    )
-    components = connected_components(_linked_cells(placed, chord, keys))
-    labelled = lookup(placed, components, ["node"])
-    return labelled.select(*keys, "lat_e4", "lon_e4", F.coalesce("component", "node").alias("cluster"))
+    at = position(from_grid("lat_e4"), from_grid("lon_e4"))
+    node = F.concat_ws(" ", *(F.floor(at[axis] / (chord / math.sqrt(3))) for axis in _AXES), *keys)
+    points = checkpoint(rows.select(*keys, "lat_e4", "lon_e4").distinct())
+    components = connected_components(_linked_cells(points.withColumns({"at": at, "node": node}), chord, keys))
+    labelled = sparse_lookup(rows.withColumn("_node", node), components.toDF("_node", "_component"), ["_node"])
+    return labelled.select(*rows.columns, F.coalesce("_component", "_node").alias("cluster"))
+
+
+def cluster_points(points: DataFrame, km: float, keys: Sequence[str] = ()) -> DataFrame:
+    """The distinct points, each with its ``keys`` and its label of ``with_clusters``."""
+    return with_clusters(scratch_table(points.select(*keys, "lat_e4", "lon_e4").distinct()), km, keys)

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.countries import plausible_country
-from milepost.functions.geo import is_strict_point, to_grid
+from milepost.functions.geo import great_circle_km, is_strict_point, to_grid
 from milepost.functions.names import name_key
 from milepost.functions.text import stated
 from milepost.operators.graph import connected_components
-from milepost.operators.joins import lookup
-from milepost.operators.lineage import checkpoint
-from milepost.operators.proximity import cluster_points, join_within
+from milepost.operators.joins import lookup, maybe_matching, sparse_lookup
+from milepost.operators.lineage import checkpoint, scratch_table
+from milepost.operators.partitioning import task_count
+from milepost.operators.proximity import in_own_region, in_reached_regions, join_within, with_clusters
 from milepost.operators.selection import keep_first
 
 _POINT = ["lat_e4", "lon_e4"]
@@ -42,28 +43,53 @@ def _assign_spots(stops: DataFrame, reach_km: float) -> DataFrame:
             plausible_country("country", "lat", "lon").isNull().alias("doubtful"),
         )
     )
-    clusters = cluster_points(keyed.dropna(subset=["name", *_POINT]), reach_km, ["name"])
+    placed = F.expr("name IS NOT NULL AND lat_e4 IS NOT NULL AND lon_e4 IS NOT NULL")
+    clustered = with_clusters(keyed.where(placed), reach_km, ["name"]).withColumnRenamed("cluster", "spot")
     alone = F.expr("IF(lat_e4 IS NULL, concat('stop ', feed_id, ' ', stop_id), concat('point ', lat_e4, ' ', lon_e4))")
-    return lookup(keyed, clusters, ["name", *_POINT]).withColumn("spot", F.coalesce("cluster", alone)).drop("cluster")
+    return clustered.unionByName(keyed.where(~placed).withColumn("spot", alone))
 
 
-def _typo_variants(names: DataFrame) -> DataFrame:
-    """Hashes of each name with one letter of a long word left out, as far as several names share them.
+def _typo_variants(spots: DataFrame) -> DataFrame:
+    """Repeat each spot for every ``variant`` of its name: a hash of it with one letter of a long word left out.
 
     Two names that are one slip apart have such a variant in common, which spares comparing all names.
     """
-    words = names.selectExpr("name", "split(name, ' ') AS words").selectExpr("*", "posexplode(words) AS (index, word)")
-    variants = (
+    words = spots.selectExpr("*", "split(name, ' ') AS words").selectExpr("*", "posexplode(words) AS (index, word)")
+    return (
         words.where(F.col("word").rlike(rf"^\p{{L}}{{{_MIN_WORD_WITH_TYPO - 1},}}\z"))
-        .selectExpr(
-            "name", "word", "xxhash64(index, slice(words, 1, index), slice(words, index + 2, size(words))) AS context"
-        )
+        .selectExpr("*", "xxhash64(index, slice(words, 1, index), slice(words, index + 2, size(words))) AS context")
         .selectExpr("*", f"explode(sequence(0, IF(length(word) < {_MIN_WORD_WITH_TYPO}, 0, length(word)))) AS gap")
-        .selectExpr("name", "xxhash64(context, IF(gap = 0, word, overlay(word, '', gap, 1))) AS variant")
+        .selectExpr(*spots.columns, "xxhash64(context, IF(gap = 0, word, overlay(word, '', gap, 1))) AS variant")
     )
+
+
+def _shared_variants(spots: DataFrame, reach_km: float) -> DataFrame:
+    """The spots with those of their variants that several names have, and that another spot in reach may have.
+
+    A name has a dozen variants, nearly all of them alone in their region. Only a short hash of each is shuffled
+    to find that out; a collision just keeps a variant that pairs with nothing.
+    """
+
+    def regional(placed: DataFrame) -> DataFrame:
+        return _typo_variants(placed).withColumn("key", F.shiftrightunsigned(F.xxhash64("variant", "region"), 24))
+
+    def has_partner(a: Column) -> Column:
+        return F.exists("points", lambda b: (a != b) & (great_circle_km(a.lat, a.lon, b.lat, b.lon) <= reach_km))
+
+    # A name counts once in a region, or twice if only rounding kept two of its spots apart.
+    names = in_reached_regions(spots, ("lat", "lon"), reach_km).groupBy("name", "region")
+    names = names.agg(F.collect_list(F.struct("lat", "lon")).alias("points"))
+    names = names.select("name", "region", F.when(F.exists("points", has_partner), 2).otherwise(1).alias("uses"))
+    tasks = task_count(spots.sparkSession, spots.agg(F.sum(F.length("name"))).first()[0] or 0)
+    uses = regional(names).repartition(tasks, "key").groupBy("key").agg(F.sum("uses").alias("uses"))
+    repeated = scratch_table(uses.where("uses > 1").select("key"))
+    suspects = maybe_matching(regional(in_own_region(spots, ("lat", "lon"), reach_km)), repeated, ["key"])
+    suspects = scratch_table(suspects.select("spot", "variant", "lat", "lon"))
+
     name_hash = F.xxhash64("name")
+    variants = maybe_matching(_typo_variants(spots), suspects, ["variant"])
     shared = variants.groupBy("variant").agg((F.min(name_hash) != F.max(name_hash)).alias("shared")).where("shared")
-    return variants.join(shared, "variant", "left_semi")
+    return lookup(suspects, shared, ["variant"], "left_semi")
 
 
 def _near(spots: DataFrame, probes: DataFrame, key: str, reach_km: float) -> DataFrame:
@@ -96,8 +122,19 @@ def _repairs(spots: DataFrame) -> DataFrame:
     return spots.select("spot", "name", F.inline(readings)).where(is_strict_point("lat", "lon"))
 
 
+def _near_when_repaired(spots: DataFrame, located: DataFrame, reach_km: float) -> DataFrame:
+    """Edges from spots to the located spots of their name that one of their ``_repairs`` is in reach of.
+
+    Most points were never broken, and repairing moves them to regions without any stop, so they go before the join.
+    """
+    repairs = in_own_region(_repairs(spots), ("lat", "lon"), reach_km)
+    repairs = scratch_table(maybe_matching(repairs, in_reached_regions(located, ("lat", "lon"), reach_km), ["region"]))
+    return _near(maybe_matching(located, repairs, ["name"]), repairs, "name", reach_km)
+
+
 def _only_one(spots: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
     """Edges from spots to the candidate with the same ``keys``, where there is exactly one."""
+    candidates = maybe_matching(candidates, spots, keys)
     sole = candidates.groupBy(*keys).agg(F.min("spot").alias("neighbour"), F.max("spot").alias("last"))
     return lookup(spots, sole.where("neighbour = last"), keys, "inner").selectExpr("spot AS node", "neighbour")
 
@@ -109,9 +146,9 @@ def _evidence(stops: DataFrame, reach_km: float) -> DataFrame:
     spots = checkpoint(spots.select("spot", "name", "typical.*"))
     located, lost = spots.where("lat_e4 IS NOT NULL"), spots.where("lat_e4 IS NULL")
 
-    spelled = checkpoint(lookup(located, _typo_variants(located.select("name").distinct()), ["name"], "inner"))
+    spelled = checkpoint(_shared_variants(located, reach_km))
     guesses = (
-        _near(located, _repairs(spots), "name", reach_km)
+        _near_when_repaired(spots, located, reach_km)
         .unionByName(_only_one(lost, located, ["name"]), allowMissingColumns=True)
         .unionByName(_only_one(lost, located.where("NOT doubtful"), ["name", "country"]), allowMissingColumns=True)
     )
@@ -160,6 +197,6 @@ def match_stations(resolved_stops: DataFrame, reach_km: float = 0.5) -> DataFram
     """
     stops = checkpoint(_assign_spots(resolved_stops, reach_km))
     stations = connected_components(_evidence(stops, reach_km)).toDF("spot", "component")
-    members = lookup(stops, stations, ["spot"]).withColumn("station", F.coalesce("component", "spot"))
+    members = sparse_lookup(stops, stations, ["spot"]).withColumn("station", F.coalesce("component", "spot"))
     identified = members.select("feed_id", "stop_id", "stop_name", "station")
     return lookup(identified, _describe_stations(members), ["station"], "inner").drop("station")

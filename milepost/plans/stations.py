@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import from_grid, is_valid_point, to_grid
 from milepost.operators.joins import lookup
 from milepost.operators.lineage import checkpoint
-from milepost.operators.proximity import cluster_points
+from milepost.operators.proximity import with_clusters
 from milepost.plans.stops import resolve_parents
 
 _POINT = ["lat_e4", "lon_e4"]
@@ -24,7 +24,7 @@ def point_clusters(stops: DataFrame, link_km: float = 0.1, wanted: Column | None
         .withColumn("wanted", F.lit(True) if wanted is None else wanted)
         .select("feed_id", "stop_id", "wanted", to_grid("lat").alias("lat_e4"), to_grid("lon").alias("lon_e4"))
     )
-    members = checkpoint(lookup(located, cluster_points(located, link_km), _POINT, "inner"))
+    members = checkpoint(with_clusters(located, link_km))
     clusters = (
         members.groupBy("cluster", "feed_id")
         .agg(F.min(F.struct(*_POINT)).alias("least"), F.count("*").alias("stops"))

@@ -1,6 +1,6 @@
 """Stops, and the stations they belong to."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.countries import plausible_country
@@ -12,36 +12,35 @@ from milepost.plans.countries import default_countries
 from milepost.plans.feeds import kept_rows
 from milepost.settings import TransportSettings
 
-_INHERITED = ("stop_name", "stop_lat", "stop_lon", "stop_country", "lat", "lon")
+_INHERITED = ("stop_name", "lat", "lon", "country")
 
 
-def resolve_parents(stops: DataFrame) -> DataFrame:
+def resolve_parents(stops: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per stop, with its parent station's name, point and country wherever the parent has them.
 
-    Only one level is resolved. ``own_country`` is what the stop itself states, as written.
+    Only one level is resolved. ``own_country`` is what the stop itself states, as written. Given ``wanted`` rows of
+    ``feed_id`` and ``stop_id``, there is one row for each that names a stop, with its further columns at the end.
     """
-    parsed = stops.drop("location_type").withColumns({"lat": number("stop_lat"), "lon": number("stop_lon")})
-    kept = kept_rows(parsed, "stop_id")
-    parents = kept.selectExpr(
-        "feed_id", "stop_id AS parent_station", *(f"{name} AS parent_{name}" for name in _INHERITED)
+    # Until it is inherited, a coordinate that is written but no number is NaN, since it too replaces the child's.
+    lat, lon = (
+        F.when(F.isnotnull(f"stop_{axis}"), F.coalesce(number(f"stop_{axis}"), F.lit(float("nan")))).alias(axis)
+        for axis in ("lat", "lon")
     )
-    # Most stops have no parent. Standing in for it themselves, they spread evenly instead of sharing a null key.
-    children = kept.withColumn("parent_station", F.coalesce(stated("parent_station"), "stop_id"))
-    family = lookup(children, parents, ["feed_id", "parent_station"])
-
-    def inherit(name: str, written_in: str) -> Column:
-        return F.expr(f"IF(parent_{written_in} IS NULL, {name}, parent_{name})").alias(name)
-
-    country = F.upper(F.trim(F.coalesce("parent_stop_country", "stop_country")))
-    return family.select(
-        "feed_id",
-        "stop_id",
-        inherit("stop_name", "stop_name"),
-        inherit("lat", "stop_lat"),
-        inherit("lon", "stop_lon"),
-        F.when(~country.isin("", "NAN", "NULL"), country).alias("country"),
-        F.col("stop_country").alias("own_country"),
+    countries = (F.col("stop_country").alias(name) for name in ("country", "own_country"))
+    kept = kept_rows(stops.drop("location_type"), "stop_id").select(
+        "feed_id", "stop_id", "stop_name", lat, lon, *countries, stated("parent_station").alias("parent")
     )
+    parents = kept.selectExpr("feed_id", "stop_id AS parent", *(f"{name} AS parent_{name}" for name in _INHERITED))
+    if wanted is not None:
+        kept = kept.join(wanted, ["feed_id", "stop_id"])
+
+    # Parents stay in the partitions in which they were chosen, so only stops that have a parent are shuffled again.
+    children = kept.where("parent IS NOT NULL").join(parents, ["feed_id", "parent"], "left")
+    children = children.withColumns({name: F.coalesce(f"parent_{name}", name) for name in _INHERITED})
+    resolved = kept.where("parent IS NULL").unionByName(children.select(*kept.columns)).drop("parent")
+    country = F.upper(F.trim("country"))
+    point = {axis: F.nanvl(axis, F.lit(None)) for axis in ("lat", "lon")}
+    return resolved.withColumns({**point, "country": F.when(~country.isin("", "NAN", "NULL"), country)})
 
 
 def resolve_stops(stops: DataFrame, feeds: DataFrame, settings: TransportSettings = TransportSettings()) -> DataFrame:
@@ -60,9 +59,9 @@ def resolve_stops(stops: DataFrame, feeds: DataFrame, settings: TransportSetting
     return resolved
 
 
-def located_stops(stops: DataFrame) -> DataFrame:
+def located_stops(stops: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The resolved stops that the rail mart trusts: those with a strict point."""
-    return resolve_parents(stops).where(is_strict_point("lat", "lon"))
+    return resolve_parents(stops, wanted).where(is_strict_point("lat", "lon"))
 
 
 def root_stations(stops: DataFrame) -> DataFrame:

@@ -219,6 +219,37 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_stages(result: DataFrame) -> list[tuple[int, list[str]]]:
+    """Run a query without broadcast joins; for each shuffle, the rows it wrote and the steps of the tasks before it."""
+    stages = []
+
+    def visit(node, steps: list[str]) -> None:
+        name = node.nodeName()
+        if name == "Exchange":
+            stages.append((node.metrics().apply("shuffleRecordsWritten").value(), steps := []))
+        steps.append(node.simpleString(100))
+        if name == "AdaptiveSparkPlan":
+            visit(node.executedPlan(), steps)
+        elif name.endswith("QueryStage"):
+            visit(node.plan(), steps)
+        for index in range(node.children().size()):
+            visit(node.children().apply(index), steps)
+
+    with configured(result.sparkSession, AS_IF_LARGE):
+        result = result.select("*")
+        result.collect()
+        visit(result._jdf.queryExecution().executedPlan(), [])
+    return stages
+
+
+def sorts_while_scanning(result: DataFrame, column: str) -> bool:
+    """Tell whether tasks that read ``column`` from files sort their rows, however many those files hold."""
+    stages = (steps for _, steps in plan_stages(result))
+    scanning = [steps for steps in stages if any(step.startswith("FileScan") and column in step for step in steps)]
+    assert scanning
+    return any(step.startswith("Sort") for steps in scanning for step in steps)
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 
