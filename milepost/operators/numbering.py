@@ -23,12 +23,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after
     rows and adds the sizes of the ranges before it, so only one number per partition is collected. The
     sorted rows are checkpointed, which keeps the numbers the same when a task is repeated.
     """
-    return number_sorted(rows.orderBy(*order), name, after)
-
-
-def number_sorted(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """``number_rows`` for rows that are already partitioned by range and sorted within each."""
-    slotted = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+    slotted = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     partitions = slotted.rdd.getNumPartitions()
     sizes = dict(slotted.groupBy(partition).count().collect()) if partitions > 1 else {}
@@ -38,6 +33,18 @@ def number_sorted(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     return slotted.select(dense.alias(name), *rows.columns)
 
 
+def number_ranges(rows: DataFrame, range_no: str, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """``number_rows`` for rows that are already partitioned by ``range_no``, which ascends with ``order``.
+
+    The ranges follow from the rows alone, so a repeated task gives the same numbers and nothing is stored.
+    """
+    sizes = rows.groupBy(range_no).count()
+    earlier = sizes.select(range_no, (F.sum("count").over(Window.orderBy(range_no)) - F.col("count")).alias("_earlier"))
+    placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(range_no).orderBy(*order)))
+    dense = F.col(name) + F.col("_earlier")
+    return placed.join(F.broadcast(earlier), range_no).select(dense.alias(name), *rows.columns)
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: Column, name: str
 ) -> DataFrame:

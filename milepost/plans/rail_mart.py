@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import date_key, is_night_time, service_seconds
 from milepost.functions.geo import is_strict_point
 from milepost.operators.constraints import TableSpec, check, rules_of
-from milepost.operators.joins import ENDS, both_ends, end_columns, lookup, lookup_ends, maybe_matching, salted_lookups
+from milepost.operators.joins import ENDS, both_ends, end_columns, lookup, lookup_ends, maybe_matching
 from milepost.operators.lineage import concurrently, scratch_table, scratch_tables
-from milepost.operators.numbering import number_rows, number_sorted
+from milepost.operators.numbering import number_ranges, number_rows
 from milepost.operators.selection import keep_first
 from milepost.plans.calendars import SERVICE, service_dates
-from milepost.plans.calls import STOP, TRIP, clean_stop_times
+from milepost.plans.call_ranges import RANGE, ranged_calls
+from milepost.plans.calls import TRIP, clean_stop_times
 from milepost.plans.countries import COUNTRY_ATTRIBUTES, clean_countries, with_listed_country
 from milepost.plans.feeds import feeds_with_rows, kept_rows
 from milepost.plans.stops import located_stops
@@ -227,16 +228,21 @@ def build_mart(links: DataFrame, country_list: DataFrame, night_operators: DataF
 
 
 def _located_calls(timetable: Timetable, trip_ids: DataFrame | None = None) -> DataFrame:
-    feeds = feeds_with_rows(timetable.feeds, timetable.trips)
-    stops = located_stops(timetable.stops).join(feeds, "feed_id", "left_semi")
-    stops = stops.selectExpr("feed_id", "stop_id", "stop_name", "lat AS stop_lat", "lon AS stop_lon")
-    trips = kept_rows(timetable.trips, "trip_id", through="service_id")
+    """The ``ranged_calls`` at located stops, one per trip id, date and sequence number."""
+    raw, trips = timetable.stop_times, timetable.trips
+    feeds = scratch_table(feeds_with_rows(timetable.feeds, trips).select("feed_id"))
+    if trip_ids is not None:
+        raw = maybe_matching(raw, trip_ids.toDF("trip_id"), ["trip_id"])
+    trips = kept_rows(trips, "trip_id", through="service_id")
     dates = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE, "inner")
 
-    raw = timetable.stop_times
-    calls = clean_stop_times(raw if trip_ids is None else maybe_matching(raw, trip_ids.toDF("trip_id"), ["trip_id"]))
-    dates = dates.selectExpr(*TRIP, "service_date AS date_value")
-    return salted_lookups(calls, raw, (dates, TRIP, "left"), (stops, STOP, "inner")).select(*TRIP, *CALL_DETAILS)
+    def find_stops(wanted: DataFrame) -> DataFrame:
+        stops = located_stops(timetable.stops, lookup(wanted, feeds, ["feed_id"], "left_semi"))
+        return stops.selectExpr(*wanted.columns, "stop_name", "lat AS stop_lat", "lon AS stop_lon")
+
+    calls = clean_stop_times(raw).drop(*end_columns("seconds"))
+    calls = ranged_calls(calls, raw, dates.selectExpr(*TRIP, "service_date AS date_value"), find_stops)
+    return keep_first(calls, [RANGE, *_CALL], _CALL_CHOICE)
 
 
 def _with_owners(calls: DataFrame, feeds: DataFrame, countries: DataFrame, *first: str) -> DataFrame:
@@ -250,15 +256,13 @@ def trip_calls(timetable: Timetable, countries: DataFrame, trip_ids: DataFrame |
 
     Given a stored table of ``trip_ids``, nearly all calls of other trips are dropped as they are scanned.
     """
-    calls = keep_first(_located_calls(timetable, trip_ids), _CALL, _CALL_CHOICE)
-    return _with_owners(calls, timetable.feeds, countries)
+    return _with_owners(_located_calls(timetable, trip_ids), timetable.feeds, countries)
 
 
 def trip_stops(timetable: Timetable, countries: DataFrame) -> DataFrame:
     """The ``trip_stop`` table: all ``trip_calls``, numbered by trip id, date and sequence.
 
-    One range shuffle and its sort serve both to remove the copies and to number the rest.
+    One shuffle of the calls serves to add their stops and dates, to remove the copies and to number the rest.
     """
-    calls = keep_first(_located_calls(timetable).repartitionByRange(*_CALL), _CALL, _CALL_CHOICE)
-    numbered = number_sorted(calls.sortWithinPartitions(*_CALL), TRIP_STOP.key)
+    numbered = number_ranges(_located_calls(timetable), RANGE, _CALL, TRIP_STOP.key)
     return _with_owners(numbered, timetable.feeds, countries, TRIP_STOP.key)
