@@ -232,7 +232,7 @@ def _located_calls(timetable: Timetable, trip_ids: DataFrame | None = None) -> D
     raw, trips = timetable.stop_times, timetable.trips
     feeds = scratch_table(feeds_with_rows(timetable.feeds, trips).select("feed_id"))
     if trip_ids is not None:
-        raw = maybe_matching(raw, trip_ids.toDF("trip_id"), ["trip_id"])
+        raw, trips = (maybe_matching(table, trip_ids.toDF("trip_id"), ["trip_id"]) for table in (raw, trips))
     trips = kept_rows(trips, "trip_id", through="service_id")
     dates = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE, "inner")
 
