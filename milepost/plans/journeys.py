@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import great_circle_km, is_strict_point
-from milepost.operators.joins import lookup, maybe_matching, salted_lookups, sparse_lookup
+from milepost.operators.joins import lookup, maybe_matching, sparse_lookup
 from milepost.operators.lineage import concurrently, scratch_scope, scratch_table
 from milepost.operators.selection import keep_first
 from milepost.plans.calendars import SERVICE, running_days
+from milepost.plans.call_ranges import RANGE, ranged_calls
 from milepost.plans.calls import STOP, TRIP, clean_stop_times
 from milepost.plans.feeds import newest_downloads
 from milepost.plans.stations import point_clusters
@@ -19,6 +20,7 @@ from milepost.settings import JourneyRules, TransportSettings
 from milepost.sources.gtfs import Timetable
 
 _STATION = ["lat", "lon"]
+_RANGED_TRIP = ["trip_id", "feed_id", RANGE]
 
 
 def _current_trains(timetable: Timetable, settings: TransportSettings) -> DataFrame:
@@ -33,10 +35,12 @@ def _station_calls(timetable: Timetable, trains: DataFrame) -> DataFrame:
         return clustered.selectExpr(*STOP, "cluster_lat AS lat", "cluster_lon AS lon")
 
     stored, stops = concurrently(trains.sparkSession, lambda: scratch_table(trains.select(*TRIP, "is_night")), stations)
-    calls = clean_stop_times(maybe_matching(timetable.stop_times, stored, TRIP))
-    calls = salted_lookups(calls, timetable.stop_times, (stored, TRIP, "inner"), (stops, STOP, "inner"))
-    return keep_first(calls, [*TRIP, "stop_sequence"], ["stop_id", "arrival_seconds", "departure_seconds"]).selectExpr(
-        *TRIP,
+    raw = maybe_matching(timetable.stop_times, stored, TRIP)
+    calls = clean_stop_times(raw).drop("arrival_time", "departure_time")
+    calls = ranged_calls(calls, raw, stored, lambda wanted: wanted.join(stops, STOP))
+    choice = ["stop_id", "arrival_seconds", "departure_seconds"]
+    return keep_first(calls, [*_RANGED_TRIP, "stop_sequence"], choice).selectExpr(
+        *_RANGED_TRIP,
         "is_night",
         "stop_sequence",
         *_STATION,
@@ -54,7 +58,7 @@ def direct_connections(timetable: Timetable, settings: TransportSettings = Trans
     call = F.struct("stop_sequence", F.struct(*_STATION).alias("station"), "arrival", "departure")
     trains = (
         _station_calls(timetable, _current_trains(timetable, settings))
-        .groupBy(*TRIP, "is_night")
+        .groupBy(*_RANGED_TRIP, "is_night")
         .agg(F.sort_array(F.collect_list(call)).alias("calls"), F.min("arrival").alias("origin"))
     )
     patterns = trains.groupBy(
