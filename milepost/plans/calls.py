@@ -1,12 +1,15 @@
 """Stop times: the calls of trips at stops, by far the largest table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import clock_time, day_offset, service_seconds
 from milepost.functions.text import blank_to_null, is_number, whole_part
+from milepost.operators.partitioning import task_count
 from milepost.operators.selection import sortable
 
 TRIP = ["feed_id", "trip_id"]
@@ -30,11 +33,45 @@ def clean_stop_times(stop_times: DataFrame) -> DataFrame:
     return sequenced_calls(stop_times, *_per_time(clock_time, "time"), *_per_time(service_seconds, "seconds"))
 
 
-def _packed_calls(stop_times: DataFrame, with_times: bool) -> DataFrame:
-    """Calls with their stop and times in the struct ``call``, whose order decides between equal sequence numbers."""
+def _outer_calls(calls: DataFrame, counted: bool) -> DataFrame:
+    """Drop the calls that lie between two others of their trip in the same batch of rows, and so are no end.
+
+    If they are to be ``counted``, this goes by blocks of 64 sequence numbers, and the calls that stay carry all the
+    numbers met in their block as the bit mask ``seen``.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sequence = batch["stop_sequence"].to_numpy().astype(np.int64)
+            trip = [batch[name].dictionary_encode("encode").indices.to_numpy() for name in TRIP]
+            keys = np.array([sequence >> 6, *trip] if counted else trip)
+            order = np.lexsort([sequence, *keys])
+            opens = np.append(True, np.diff(keys[:, order]).any(axis=0))
+            sequence, starts, group = sequence[order], np.flatnonzero(opens), np.cumsum(opens) - 1
+            outer = (sequence == sequence[starts][group]) | (sequence == np.maximum.reduceat(sequence, starts)[group])
+            kept = batch.take(order[outer])
+            if counted:
+                seen = np.bitwise_or.reduceat(1 << (sequence & 63), starts)[group[outer]]
+                kept = pa.record_batch([*kept.columns, seen], names=[*kept.column_names, "seen"])
+            yield kept
+
+    columns = [*calls.dtypes, ("seen", "bigint")] if counted else calls.dtypes
+    return calls.mapInArrow(thin_out, ", ".join(map(" ".join, columns)))
+
+
+def _packed_calls(stop_times: DataFrame, with_times: bool, counted: bool = False) -> DataFrame:
+    """The calls that may end a trip, with stop and times in the struct ``call``, whose order decides ties.
+
+    Taking the least struct sorts a task's rows. They are dealt out by trip first, since a task that scans holds as
+    many calls as its files happen to. A stream is dealt out to the partitions of its state.
+    """
+    raw_times = [F.col("arrival_time"), F.col("departure_time")] if with_times else []
+    tasks = [] if stop_times.isStreaming else [task_count(stop_times.sparkSession, stop_times.count())]
+    calls = _outer_calls(sequenced_calls(stop_times, *raw_times), counted).repartition(*tasks, *TRIP)
+    unpacked = [*TRIP, F.col("stop_sequence").cast("bigint"), *(["seen"] if counted else [])]
     times = [*_per_time(clock_time, "time"), *_per_time(day_offset, "day")] if with_times else []
-    calls = sequenced_calls(stop_times, *times)
-    return calls.select(*TRIP, F.col("stop_sequence").cast("bigint"), sortable(calls.columns[3:]).alias("call"))
+    calls = calls.select(*unpacked, "stop_id", *times)
+    return calls.select(*unpacked, sortable(calls.columns[len(unpacked) :]).alias("call"))
 
 
 def _first_and_last() -> list[Column]:
@@ -67,8 +104,7 @@ def end_stops(stop_times: DataFrame) -> DataFrame:
 def trip_endpoints(stop_times: DataFrame) -> DataFrame:
     """Stop, time and sequence number of the first and last call of every trip.
 
-    Both ends come from one aggregation, so a task sends one row per trip however many calls it has read.
-    Row order and repeats don't matter, and ``stop_times`` may be a stream.
+    Both ends come from one aggregation. Row order and repeats don't matter, and ``stop_times`` may be a stream.
     """
     ends = _packed_calls(stop_times, with_times=True).groupBy(*TRIP).agg(*_first_and_last())
     return ends.select(
@@ -84,12 +120,12 @@ def counted_endpoints(stop_times: DataFrame) -> DataFrame:
     """The ends of every trip, and its number of distinct sequence numbers as ``calls``.
 
     A plain distinct count would shuffle every call. Here 64 sequence numbers share one bit mask, so a typical
-    trip still leaves its task as a single row.
+    trip still leaves its task as two rows.
     """
     blocks = (
-        _packed_calls(stop_times, with_times=True)
+        _packed_calls(stop_times, with_times=True, counted=True)
         .groupBy(*TRIP, F.shiftright("stop_sequence", 6))
-        .agg(*_first_and_last(), F.expr("bit_or(shiftleft(1L, int(stop_sequence & 63))) AS seen"))
+        .agg(*_first_and_last(), F.bit_or("seen").alias("seen"))
     )
     ends = blocks.groupBy(*TRIP).agg(
         F.min("departure").alias("departure"),
