@@ -35,6 +35,9 @@ _SCHEMAS = {
     **{f"gtfs_{table}": gtfs_schema(table) for table in GTFS_COLUMNS},
 }
 
+# A stream cannot add partitions as its input grows. This is some 700,000 calls for each of them.
+_STOP_TIME_BYTES_PER_PARTITION = 4 << 20
+
 
 def with_size(files: DataFrame) -> DataFrame:
     """Add ``size_bytes`` to delivered files; missing content has size 0."""
@@ -117,10 +120,16 @@ class Tables:
         return with_size(self._declared("delivered_files", optional=True))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the Parquet files that arrive in it, with its declared schema."""
+        """A table as a stream of the Parquet files that arrive in it, with its declared schema.
+
+        Unless a number of files is given, a backlog of stop times is worked off in batches that fit the session.
+        """
         reader = self.spark.readStream.schema(_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif name == "gtfs_stop_times":
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            reader = reader.option("maxBytesPerTrigger", partitions * _STOP_TIME_BYTES_PER_PARTITION)
         table = self.folder / f"{name}.parquet"
         # A file stream takes a directory or a pattern, so a single file is named by a pattern that only it fits.
         return reader.parquet(re.sub(r"(.)\Z", r"[\1]", table.path) if table.is_file() else table.path)
