@@ -71,7 +71,9 @@ def keep_route_types(segments: DataFrame, routes: DataFrame, settings: RailSetti
 
 def drop_copies(segments: DataFrame) -> DataFrame:
     """Of a trip that several feeds deliver, keep the first feed's. A missing departure time takes the arrival's."""
-    single = keep_first(segments, ["trip_id", *end_columns("stop_id"), "service_date"], ["feed_id"])
+    # A trip has one row per feed at most, so sorting these wide rows before the shuffle would save next to nothing.
+    copy = ["trip_id", *end_columns("stop_id"), "service_date"]
+    single = keep_first(segments.repartition(*copy), copy, ["feed_id"])
     return single.withColumn("departure_time", F.coalesce(*end_columns("time")))
 
 
