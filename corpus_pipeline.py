@@ -9,7 +9,7 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.llm import bpe, decontamination, jaccard, language, secret_scan
+from milepost.llm import bpe, corpus, decontamination, jaccard, language, secret_scan
 from milepost.llm.queries import read_table
 from milepost.operators.lineage import scratch_scope
 from milepost.session import build_session
@@ -20,7 +20,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows with a null ``lang`` teach nothing but are judged like the rest, as are rows with a null or repeated id.
     """
-    return language.keep_identified(docs, language.fit_profiles(docs))
+    with corpus.small_batches(spark):
+        return language.keep_identified(docs, language.fit_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into ``doc_id``, ``n_tokens`` and ``ids``. A null text has no ids."""
-    return bpe.encode(docs)
+    with corpus.in_steps(spark) as keep:
+        return keep(bpe.encode(docs))
 
 
 STAGES = [

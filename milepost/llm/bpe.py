@@ -13,6 +13,16 @@ from milepost.llm.kernels.byte_level import SLICE_BYTES, TextEncoder, Vocabulary
 from milepost.llm.kernels.memory import releasing_memory
 from milepost.llm.kernels.prefix_bpe import PrefixEncoder
 
+# The automaton is large already, and encoding a slice takes some thirty times its size.
+_REMEMBERED_PIECES = 130_000
+_ENCODED_AT_ONCE = 256 << 10
+
+
+def text_encoder(tokenizer_path: str | None = None) -> TextEncoder:
+    """The encoder that each Python worker keeps, small enough to stand beside an executor's full heap."""
+    vocabulary = Vocabulary(tokenizer_path)
+    return TextEncoder(vocabulary, PrefixEncoder(vocabulary), _REMEMBERED_PIECES)
+
 
 def encode(
     docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False, round_trip: bool = False
@@ -25,12 +35,11 @@ def encode(
     A null text is empty and has no ids. Texts and words of any length are taken whole. Null and repeated
     ``doc_id`` values are passed through.
     """
-    vocabulary = Vocabulary(tokenizer_path)
-    encoder = corpus.share(docs.sparkSession, TextEncoder(vocabulary, PrefixEncoder(vocabulary)))
+    encoder = corpus.share(docs.sparkSession, text_encoder(tokenizer_path))
 
     @releasing_memory
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, SLICE_BYTES):
+        for batch in slices(batches, _ENCODED_AT_ONCE):
             ids, offsets = encoder.value.encode(batch["text"])
             listed = binary_array(ids.astype("<u4"), offsets) if packed else list_array(ids, offsets)
             columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": listed}

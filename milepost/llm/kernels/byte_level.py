@@ -118,12 +118,16 @@ class Splitter:
 
 
 class TextEncoder:
-    """Encodes whole texts, given a function from the bytes of one piece to its ids."""
+    """Encodes whole texts, given a function from the bytes of one piece to its ids.
 
-    def __init__(self, vocabulary: Vocabulary, encode_piece: Callable[[bytes], list[int]]):
+    The ids of at most ``room`` pieces are remembered from one call to the next.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, encode_piece: Callable[[bytes], list[int]], room=_REMEMBERED_PIECES):
         self.tokens, self._added, self._encode_piece = vocabulary.tokens, vocabulary.added, encode_piece
         self._splitter = Splitter(list(vocabulary.added))
         self._remembered: dict[bytes, bytes] = {}
+        self._room = room
 
     def _learn(self, piece: bytes) -> bytes:
         ids = array("i", [self._added[piece]] if piece in self._added else self._encode_piece(piece)).tobytes()
@@ -134,7 +138,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets into them."""
         # Frequent pieces are met early, so the latest ones make room.
-        while len(self._remembered) > _REMEMBERED_PIECES:
+        while len(self._remembered) > self._room:
             self._remembered.popitem()
         data, offsets = flat_bytes(texts)
         piece_offsets = self._splitter.piece_offsets(data, offsets)

@@ -9,7 +9,7 @@ import ahocorasick
 
 from milepost.llm.kernels.byte_level import Vocabulary
 
-_REMEMBERED_PAIRS = 400_000
+_REMEMBERED_PAIRS = 80_000
 _SINGLE_BYTE = -1
 
 

@@ -74,3 +74,11 @@ def test_query_on_the_sample(spark, data_root, library_ids):
         digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
         expected[doc_id] = (doc_id, len(ids), *digests)
     assert by_id(queries.bpe_round_trip(spark, folder)) == expected
+
+
+def test_a_worker_forgets_rare_pieces_and_changes_no_id():
+    encoder, reference = bpe.text_encoder(), library_encoder(None)
+    for first in range(0, 200_000, 10_000):
+        texts = pa.array([" ".join(map(str, range(first, first + 10_000)))])
+        assert encoder.encode(texts)[0].tolist() == reference.encode(texts)[0].tolist()
+    assert len(encoder._remembered) <= 150_000
