@@ -37,7 +37,8 @@ def _station_calls(timetable: Timetable, trains: DataFrame) -> DataFrame:
     stored, stops = concurrently(trains.sparkSession, lambda: scratch_table(trains.select(*TRIP, "is_night")), stations)
     raw = maybe_matching(timetable.stop_times, stored, TRIP)
     calls = clean_stop_times(raw).drop("arrival_time", "departure_time")
-    calls = ranged_calls(calls, raw, stored, lambda wanted: wanted.join(stops, STOP))
+    listed = stored.withColumn("is_listed", F.lit(True))
+    calls = ranged_calls(calls, raw, listed, lambda wanted: wanted.join(stops, STOP)).where("is_listed")
     choice = ["stop_id", "arrival_seconds", "departure_seconds"]
     return keep_first(calls, [*_RANGED_TRIP, "stop_sequence"], choice).selectExpr(
         *_RANGED_TRIP,

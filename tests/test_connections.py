@@ -1,5 +1,6 @@
 """How many rows it takes to find direct connections."""
 
+from milepost.plans import journeys
 from milepost.plans.journeys import direct_connections
 from milepost.sources.tables import Tables
 from tests.support import feed, plan_stages, rows, write_tables
@@ -10,3 +11,10 @@ def test_calls_are_shuffled_once(spark, tmp_path):
     connections = direct_connections(Tables(spark, write_tables(tmp_path, feed(1, trips))).timetable)
     assert rows(connections, "trains", "fastest_seconds") == [(100, 3600), (100, 3600), (100, 7200)]
     assert sum(written >= 300 for written, _ in plan_stages(connections)) == 1
+
+
+def test_a_bus_that_passes_the_rough_filter_is_no_train(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journeys, "maybe_matching", lambda calls, *_: calls)
+    feeds = feed(1, {"train": "Alder Birch"}), feed(2, {"bus": "Cedar Dale"}, route_type="3")
+    connections = direct_connections(Tables(spark, write_tables(tmp_path, *feeds)).timetable)
+    assert rows(connections, "from_lat", "to_lat") == [(48.0, 50.0)]
