@@ -59,7 +59,7 @@ def incomplete_feeds(feeds: DataFrame, needed: Mapping[str, DataFrame]) -> DataF
     return report.where("missing != ''")
 
 
-def drop_reasons(segments: DataFrame, settings: RailSettings = RailSettings()) -> DataFrame:
+def drop_reasons(segments: DataFrame, settings: RailSettings = RailSettings(), tasks: int | None = None) -> DataFrame:
     """Per country and operator, how many segments fail at each check; a segment counts at the first it fails.
 
     Missing and unwanted route types are counted on the side, whatever else happens to the segment.
@@ -69,7 +69,7 @@ def drop_reasons(segments: DataFrame, settings: RailSettings = RailSettings()) -
     outcome = F.coalesce(*(F.when(applies, name) for applies, name in zip(checks, DROP_OUTCOMES)))
     unwanted = ~in_ranges("route_type", settings.route_types.strip() or RAIL_MART_ROUTE_TYPES)
     return (
-        drop_copies(segments)
+        drop_copies(segments, tasks)
         .withColumn("outcome", outcome)
         .groupBy(or_empty("country").alias("country"), "operator")
         .agg(
