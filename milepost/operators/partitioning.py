@@ -29,6 +29,18 @@ def deal_out(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) ->
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def sized_for_join(table: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Have a lookup table shuffled if it may exceed one task's share, and broadcast if it is sure to be short.
+
+    Spark goes by the size of files, in which a million ids take a few megabytes, although their hash table takes
+    hundreds. The ``sources`` are counted: stored tables that together have at least as many rows as ``table``.
+    """
+    n_rows = sum(source.count() for source in sources)
+    if n_rows > _MOST_ROWS_PER_TASK:
+        return table.hint("merge")
+    return F.broadcast(table) if n_rows <= _LEAST_ROWS_PER_TASK else table
+
+
 def key_ranges(rows: DataFrame, key: str, samples_per_range: int = 100) -> tuple[Column, int]:
     """Cut the values of ``key`` into ranges of one task each; returns a row's range, from 0, and their number.
 

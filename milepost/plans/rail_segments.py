@@ -9,7 +9,7 @@ from milepost.functions.services import crosses_border, in_ranges
 from milepost.functions.text import integer, title_case, trimmed
 from milepost.operators.joins import ENDS, end_columns, lookup, lookup_ends, maybe_matching
 from milepost.operators.lineage import scratch_tables
-from milepost.operators.partitioning import deal_out, tasks_for
+from milepost.operators.partitioning import deal_out, sized_for_join, tasks_for
 from milepost.operators.selection import keep_first
 from milepost.plans.calendars import SERVICE, service_dates
 from milepost.plans.calls import TRIP, trip_endpoints
@@ -46,10 +46,12 @@ def extract_segments(
     stops = located_stops(timetable.stops, tasks=tasks_for(timetable.stops))
     stops = stops.select("feed_id", "stop_id", station, "lat", "lon", side)
     routes = kept_rows(timetable.routes, "route_id", through="route_type")
+    routes = sized_for_join(routes.withColumn("route_type", integer("route_type")), timetable.routes)
+    calendars = (timetable.calendar, timetable.calendar_dates)
     trips = kept_rows(timetable.trips, "trip_id", through="service_id", tasks=tasks_for(timetable.trips))
-    trips = lookup(trips, routes.withColumn("route_type", integer("route_type")), _ROUTE)
+    trips = lookup(trips, routes, _ROUTE)
     trips = keep_route_types(trips, timetable.routes, settings)
-    trips = lookup(trips, service_dates(timetable.calendar, timetable.calendar_dates), SERVICE)
+    trips = lookup(trips, sized_for_join(service_dates(*calendars), *calendars), SERVICE)
     trips, stops = scratch_tables(trips.select(*TRIP, "route_id", "route_type", "service_date"), stops)
 
     calls = maybe_matching(timetable.stop_times, trips, TRIP) if settings.route_types else timetable.stop_times
