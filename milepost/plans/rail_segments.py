@@ -8,7 +8,7 @@ from milepost.functions.geo import km_between_ends
 from milepost.functions.services import crosses_border, in_ranges
 from milepost.functions.text import integer, title_case, trimmed
 from milepost.operators.joins import ENDS, end_columns, lookup, lookup_ends, maybe_matching
-from milepost.operators.lineage import scratch_tables
+from milepost.operators.lineage import scratch_table, scratch_tables
 from milepost.operators.partitioning import deal_out, sized_for_join, tasks_for
 from milepost.operators.selection import keep_first
 from milepost.plans.calendars import SERVICE, service_dates
@@ -57,8 +57,9 @@ def extract_segments(
     calls = maybe_matching(timetable.stop_times, trips, TRIP) if settings.route_types else timetable.stop_times
     trips = lookup_ends(trips.join(trip_endpoints(calls), TRIP), stops, ["stop_id"], ["feed_id"])
     owners = feeds_with_rows(timetable.feeds, stops).select("feed_id", "country", "operator")
-    trips = lookup(trips, owners, ["feed_id"], "inner")
-    trips = with_listed_country(trips, "country", countries)
+    # Countries are found per feed, since joining trips by country can gather all those of a country in one task.
+    owners = scratch_table(with_listed_country(owners, "country", countries))
+    trips = lookup(trips, sized_for_join(owners, timetable.feeds), ["feed_id"], "inner")
     return trips.withColumn("is_cross_border", crosses_border(*end_columns("side"))).select(*SEGMENT_COLUMNS)
 
 

@@ -4,8 +4,9 @@ import pytest
 
 from milepost.operators import partitioning
 from milepost.plans import rail_segments
+from milepost.queries.rail import rail_segments_lenient
 from milepost.sources.tables import Tables
-from tests.support import feed, final_plan, rows, write_tables
+from tests.support import feed, final_plan, plan_stages, rows, write_tables
 
 
 @pytest.fixture
@@ -30,3 +31,14 @@ def test_many_routes_or_services_in_small_files_are_not_broadcast(timetable, mon
     trips, _ = stored
     assert rows(trips.where("service_date = '2025-01-05'"), "feed_id", "route_type") == [(0, 2), (1, 2), (2, 3)]
     assert not is_broadcast(trips, key)
+
+
+def test_trips_are_gathered_neither_by_country_nor_by_feed(spark, tmp_path):
+    trips = {f"T{number}": "Alder Birch" for number in range(22)}
+    data_dir = write_tables(tmp_path, feed(1, trips), {"country_ref": [("FR", "France", "France", "FRA")]})
+    segments = rail_segments_lenient(spark, data_dir)
+    assert rows(segments, "country", "operator") == [("FR", "rail")] * len(trips)
+    shuffles = [steps[0] for written, steps in plan_stages(segments) if written >= len(trips)]
+    keyed = [shuffle for shuffle in shuffles if "hashpartitioning" in shuffle]
+    assert keyed
+    assert [shuffle for shuffle in keyed if "trip_id" not in shuffle and "stop_id" not in shuffle] == []
